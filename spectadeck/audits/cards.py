@@ -9,7 +9,7 @@ from spectadeck.functions.events import all_present, has_type
 from spectadeck.functions.text import listed_card_id
 from spectadeck.functions.totals import largest
 from spectadeck.operators.as_of import join_as_of
-from spectadeck.operators.joins import join_null_safe, union_all
+from spectadeck.operators.joins import join_null_safe
 from spectadeck.schema import DEAL, EVENT_TIME, SEASON_KEY, SELECTION, VIEWER_KEY
 
 _HAND_ENTRY = ("event_id", "card_position", "card_id", "match_end_card")
@@ -33,17 +33,12 @@ def listed_hands(events: DataFrame) -> DataFrame:
 
 def hand_reconciliation(events: DataFrame, hands: DataFrame) -> DataFrame:
     """The hand entries that are `found_in` only the deal's 'list' or only the 'table'."""
-    sides = union_all(
-        [
-            listed_hands(events).withColumn("listed", F.lit(True)),
-            hands.withColumn("listed", F.lit(False)),
-        ]
-    )
     return (
-        sides.groupBy(*_HAND_ENTRY)
-        .agg(F.every("listed").alias("list_only"), F.every(~F.col("listed")).alias("table_only"))
-        .where("list_only OR table_only")
-        .selectExpr(*_HAND_ENTRY, "if(list_only, 'list', 'table') AS found_in")
+        listed_hands(events)
+        .withColumn("in_list", F.lit("list"))
+        .join(hands.withColumn("in_table", F.lit("table")), list(_HAND_ENTRY), "full")
+        .where("in_list IS NULL OR in_table IS NULL")
+        .select(*_HAND_ENTRY, F.coalesce("in_list", "in_table").alias("found_in"))
     )
 
 

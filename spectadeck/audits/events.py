@@ -11,6 +11,7 @@ from spectadeck.functions.totals import largest
 from spectadeck.operators.joins import join_null_safe
 from spectadeck.operators.timeline import Timeline
 from spectadeck.schema import EVENT_TIME, EVENTS, VIEWER_KEY
+from spectadeck.sources.scratch import Scratch
 
 
 def late_events(events: DataFrame) -> DataFrame:
@@ -35,8 +36,9 @@ def resent_events(events: DataFrame) -> DataFrame:
     timed = events.where(all_present([EVENT_TIME])).withColumn("digest", F.xxhash64(*content))
     # Counting 8-byte digests rules out almost every event. The rest are compared in full, so a
     # collision cannot change the result.
-    repeated = timed.groupBy("digest").count().where("count > 1").select("digest")
-    suspects = join_null_safe(timed, repeated, ["digest"], "left_semi")
+    scratch = Scratch(events.sparkSession)
+    repeated = scratch.save(timed.groupBy("digest").count().where("count > 1").select("digest"))
+    suspects = scratch.save(timed.join(repeated, "digest", "left_semi"))
     originals = suspects.groupBy(*content).agg(
         F.min("event_id").alias("original_event_id"), F.count("*").alias("copies")
     )

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spectadeck.audits import cards, constraints, events, tables
-from spectadeck.operators.integrity import accepted, mark_invalid_rows
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.plans.deliveries import apply_changes, changed_events
 from spectadeck.schema import (
@@ -76,8 +75,7 @@ def staging_copy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds in which a copy taken before the delivery is out of date after it."""
     read = partial(read_table, spark, data_dir)
     stored = read(EVENTS)
-    receipts = accepted(mark_invalid_rows(read(INCOMING_EVENTS), EVENTS, read))
-    merged = apply_changes(stored, saved(changed_events(stored, receipts)))
+    merged = apply_changes(stored, saved(changed_events(read(INCOMING_EVENTS), read)))
     return tables.drift(prediction_rounds(stored), prediction_rounds(merged), ["end_event_id"])
 
 

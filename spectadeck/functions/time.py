@@ -24,7 +24,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """`time` moved by whole seconds, keeping its fraction."""
-    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+    micros = F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
+    return F.timestamp_micros(F.unix_micros(time) + micros)
 
 
 def time_slot(time: Column | str, width_s: int) -> Column:

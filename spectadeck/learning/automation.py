@@ -93,8 +93,8 @@ def _presence(events: DataFrame) -> DataFrame:
 def _picking_habits(events: DataFrame, hands: DataFrame) -> DataFrame:
     """How fast, how evenly and from which slot each viewer picks right after a deal."""
     moves = events.where(has_type(DEAL, SELECTION) & all_present([EVENT_TIME]))
-    # Some clients' clocks tick in whole seconds, which makes a quick pick look instantaneous.
-    elapsed = (F.unix_micros(EVENT_TIME) - F.unix_micros(f"before.{EVENT_TIME}")) / MICROS_PER_SECOND
+    # A pick that took no time at all only shows a clock that ticks in whole seconds.
+    elapsed = F.unix_micros(EVENT_TIME) - F.unix_micros(f"before.{EVENT_TIME}")
     reactions = (
         Timeline.of(moves, VIEWER_KEY, [EVENT_TIME, "event_id"])
         .before(before=largest(F.struct(EVENT_TIME, "event_id", "message_type_id")))
@@ -103,7 +103,7 @@ def _picking_habits(events: DataFrame, hands: DataFrame) -> DataFrame:
             "user_id",
             F.col("before.event_id").alias("event_id"),
             F.col("selected_card_id").alias("card_id"),
-            elapsed.alias("reaction_s"),
+            (elapsed / MICROS_PER_SECOND).alias("reaction_s"),
         )
     )
     slots = hands.groupBy("event_id", "card_id").agg(

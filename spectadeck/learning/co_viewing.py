@@ -15,7 +15,7 @@ _INSTANT = (EVENT_TIME, "game_id")
 
 def co_viewing_groups(events: DataFrame) -> DataFrame:
     """Every viewer with the smallest `user_id` and the size of their group."""
-    outcomes = events.where(has_type(*OUTCOMES) & all_present(_INSTANT)).select(*_INSTANT, "user_id")
+    outcomes = events.where(has_type(*OUTCOMES) & all_present(_INSTANT))
     # Linking an instant's viewers to one of them connects them as well as linking every pair.
     shared_instants = (
         outcomes.groupBy(*_INSTANT)

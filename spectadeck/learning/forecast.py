@@ -68,5 +68,5 @@ def backtest(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
         .join(actual, ["game_id", "forecast_date"], "left")
         .join(baseline, ["game_id", "baseline_date"], "left")
         .fillna(0, subset=["actual_viewers", "baseline_viewers"])
-        .select("game_id", "forecast_date", "actual_viewers", "baseline_viewers", "forecast_viewers")
+        .select(*actual.columns, "baseline_viewers", "forecast_viewers")
     )

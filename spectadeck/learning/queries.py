@@ -47,7 +47,8 @@ def predict_card_success(
     warehouse = scratch_warehouse(spark)
     card_success.train(events, cards, cutoff, warehouse)
     later = ratings.card_trials(events.where(F.col(EVENT_TIME) >= utc_midnight(cutoff)))
-    return card_success.score(later.select("event_id", "user_id", "card_id", "succeeded"), warehouse)
+    trials = later.select("event_id", "user_id", "card_id", "succeeded")
+    return card_success.score(trials, warehouse)
 
 
 def predict_viewer_churn(

@@ -91,8 +91,9 @@ def viewer_skill_ratings(events: DataFrame, penalty: float = 10.0) -> DataFrame:
     with cached(cells.repartition("user_id").sortWithinPartitions("user_id")) as by_viewer:
 
         def gradient(card_effects: np.ndarray) -> np.ndarray:
-            errors = "trials * viewer_effect - surplus"
-            return penalty * card_effects + vector.sum_by_card(fitted(by_viewer, card_effects), errors)
+            rows = fitted(by_viewer, card_effects)
+            errors = vector.sum_by_card(rows, "trials * viewer_effect - surplus")
+            return errors + penalty * card_effects
 
         effects = minimize(gradient, curvature=trials + penalty)
 
@@ -139,7 +140,7 @@ def card_preference_strength(
 
 
 def card_duels(events: DataFrame, hands: DataFrame) -> DataFrame:
-    """How often each `winner` was picked in a round whose final hand also held `loser`, unpicked."""
+    """How often each `winner` was picked from a final hand in which `loser` was passed over."""
     offers = hands.groupBy("event_id").agg(F.collect_set("card_id").alias("offered"))
     return (
         final_deal_picks(events)
@@ -162,7 +163,8 @@ def _local_duel_slope(duels: DataFrame, vector: _CardVector) -> Gradient:
 
     def slope(point: np.ndarray) -> np.ndarray:
         surprise = counts * (1 - np.tanh((point[winners] - point[losers]) / 2)) / 2
-        return np.bincount(losers, surprise, len(point)) - np.bincount(winners, surprise, len(point))
+        lost, won = (np.bincount(side, surprise, len(point)) for side in (losers, winners))
+        return lost - won
 
     return slope
 

@@ -25,8 +25,9 @@ RECOMMENDATIONS = Table(
     key=("user_id", "place"),
 )
 
-# Cards go out of play overnight, while viewers stay with a game for weeks.
-CARD_HALF_LIFE_DAYS = 2
+# Cards go out of play overnight, so a pick stops vouching for one after a week. Viewers stay with
+# a game for much longer.
+IN_PLAY_DAYS = 7
 GAME_HALF_LIFE_DAYS = 21
 # A viewer's liking for a type starts from this many picks at the usual rate.
 PRIOR_PICKS = 2
@@ -42,36 +43,39 @@ def publish_recommendations(
     with Scratch(warehouse.spark) as scratch:
         picks = scratch.save(_picks(events, cards, cutoff))
         viewers = scratch.save(_viewer_tastes(picks))
-        trends = scratch.save(_card_trends(picks))
-        ranking = scratch.save(_overall_ranking(picks))
+        is_unpicked = "NOT array_contains(picked, card_id)"
 
         liking = F.expr(
             f"(coalesce(try_element_at(type_picks, card_type), 0) + {PRIOR_PICKS})"
             f" / (all_picks * type_share + {PRIOR_PICKS})"
         )
-        from_own_games = (
-            viewers.select("*", F.inline("games"))
-            .join(trends, "game_id")
-            .withColumn("score", F.col("activity") * F.col("recent_share") * liking)
+        # Viewers are shuffled before they meet the cards, so their scores never have to be.
+        scored = (
+            viewers.repartition("user_id")
+            .select("*", F.inline("games"))
+            .join(scratch.save(_card_trends(picks)), "game_id")
+            .where(is_unpicked)
+            .groupBy("user_id", "card_id")
+            .agg(F.sum(F.col("activity") * F.col("recent_share") * liking).alias("score"))
         )
         # Whatever a viewer has picked, this many of the most popular cards leave enough others.
-        most_popular = viewers.withColumn(
-            "rank", F.expr(f"explode(sequence(1, size(picked) + {places}))")
-        ).join(ranking, "rank")
-
-        best_first = Window.partitionBy("user_id").orderBy(
-            F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "card_id"
+        popular = (
+            viewers.withColumn("rank", F.expr(f"explode(sequence(1, size(picked) + {places}))"))
+            .join(scratch.save(_overall_ranking(picks)), "rank")
+            .where(is_unpicked)
+            .selectExpr("user_id", "card_id", "-rank AS score")
         )
-        best = (
-            union_all([from_own_games, most_popular])
-            .where("NOT array_contains(picked, card_id)")
-            .repartition("user_id")
+        shortlist = (
+            union_all([_best(scored, places), popular])
             .groupBy("user_id", "card_id")
-            .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= places)
+            .agg(F.max("score").alias("score"))
         )
-        warehouse.replace(RECOMMENDATIONS, best)
+        warehouse.replace(RECOMMENDATIONS, _best(shortlist, places))
+
+
+def _best(scored: DataFrame, places: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "card_id"))
+    return scored.withColumn("place", place).where(F.col("place") <= places)
 
 
 def _picks(events: DataFrame, cards: DataFrame, cutoff: date) -> DataFrame:
@@ -108,13 +112,13 @@ def _viewer_tastes(picks: DataFrame) -> DataFrame:
 
 
 def _card_trends(picks: DataFrame) -> DataFrame:
-    """Per game and card: its share of the recent pickers, and its type's share of all picks."""
+    """Per game and card in play: its share of recent pickers, and its type's share of all picks."""
     game, card_type = Window.partitionBy("game_id"), Window.partitionBy("game_id", "card_type")
     return (
         picks.groupBy("game_id", "card_id", "card_type")
         .agg(
             F.sum("picks").alias("picks"),
-            F.expr(f"sum(pow(0.5, age_days / {CARD_HALF_LIFE_DAYS}))").alias("recent"),
+            F.expr(f"sum(greatest(0, 1 - age_days / {IN_PLAY_DAYS}))").alias("recent"),
         )
         .select(
             "game_id",
@@ -123,6 +127,7 @@ def _card_trends(picks: DataFrame) -> DataFrame:
             F.try_divide("recent", F.sum("recent").over(game)).alias("recent_share"),
             (F.sum("picks").over(card_type) / F.sum("picks").over(game)).alias("type_share"),
         )
+        .where("recent_share > 0")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
-from spectadeck.functions.totals import Total
+from spectadeck.functions.totals import Total, largest
 from spectadeck.operators.joins import union_all
 from spectadeck.operators.timeline import Timeline
 
@@ -52,14 +52,38 @@ def join_as_of(
 
     timeline = Timeline.of(union_all([row_side, fact_side]), keys, ["_at", "_side", "_spread"])
     scan = timeline.before if comparison in ("<", "<=") else timeline.after
-    scanned = scan(
-        **{name: replace(total, value=f"_fact_{name}") for name, total in totals.items()}
+    scanned = scan(**{name: replace(totals[name], value=f"_fact_{name}") for name in totals})
+    results = (
+        total.finish(F.expr(f"if(_at IS NULL, NULL, `{name}`)")).alias(name)
+        for name, total in totals.items()
     )
-    matchable = all_present(["_at"])
-    return scanned.rows.where(F.col("_side") == facts_first).select(
-        *rows.columns,
-        *(total.finish(F.when(matchable, F.col(name))).alias(name) for name, total in totals.items()),
+    return scanned.rows.where(F.col("_side") == facts_first).select(*rows.columns, *results)
+
+
+def join_interval(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    between: tuple[str, str, str],
+    condition: Column | str = "true",
+) -> DataFrame:
+    """Left-join each interval to the points of its key that lie in it and meet `condition`.
+
+    `between` names the interval's start, the point's time and the interval's end; both ends are
+    included. A key's intervals must not overlap, so that only the latest to start can hold a point.
+    """
+    start, time, end = between
+    details = [name for name in intervals.columns if name not in (*keys, start)]
+    with_latest = join_as_of(
+        points, intervals, keys, (start, "<=", time), _interval=largest(F.struct(start, *details))
+    )
+    inside = (
+        with_latest.select(*points.columns, "_interval.*")
+        .where(F.col(time) <= F.col(end))
+        .where(condition)
+        .select(*points.columns, start)
     )
+    return intervals.join(inside, [*keys, start], "left")
 
 
 def _positioned(rows: DataFrame, at: Column | str, comes_second: bool) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
-from spectadeck.operators.joins import flag_present, join_null_safe
+from spectadeck.operators.joins import flag_present
 from spectadeck.schema import Table
+from spectadeck.sources.scratch import Scratch
 
 FAULT = "fault"
 NULL_REQUIRED = "null_required"
@@ -60,10 +61,13 @@ def find_key_violations(
     """
     row_count = F.sum(weight) if weight else F.count("*")
     keys = rows.groupBy(*key).agg(row_count.alias("row_count"), *measures)
-    flagged = flag_present(
-        keys.withColumn("has_null", ~all_present(key)), stored, key, "already_stored"
+    # Narrowing the stored side first lets a small batch be checked without shuffling the table.
+    taken = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return (
+        keys.withColumn("has_null", ~all_present(key))
+        .transform(flag_present, taken, key, ALREADY_STORED)
+        .where("has_null OR row_count > 1 OR already_stored")
     )
-    return flagged.where("has_null OR row_count > 1 OR already_stored")
 
 
 def find_orphans(
@@ -90,27 +94,20 @@ def mark_invalid_rows(
     return rows
 
 
-def mark_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Fault rows whose key the target holds already."""
-    flagged = flag_present(rows, stored, key, "_stored")
-    return _mark(flagged, F.col("_stored"), ALREADY_STORED).drop("_stored")
-
-
-def mark_repeated_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Among faultless rows that share a key, fault all but the first by `order`.
+def mark_key_violations(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Fault the rows whose key is stored already, and all but the first by `order` of a new key.
 
-    `order` must tell such rows apart. Only the keys that do repeat are joined back.
+    `rows` are read twice, and `order` must tell rows with one key apart. The offending keys are
+    saved before they are joined back. Spark then knows their size beforehand, and as they are
+    normally few it need not shuffle the wide rows.
     """
     position = F.struct(*order)
-    repeated = (
-        accepted(rows)
-        .groupBy(*key)
-        .agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
-    joined = join_null_safe(rows, repeated, key, "left")
-    return _mark(joined, position > F.col("_first"), REPEATED_KEY).drop("_first")
+    offending = find_key_violations(accepted(rows), stored, key, F.min(position).alias("_first"))
+    offending = scratch.save(offending.selectExpr(*key, "_first", "already_stored AS _stored"))
+    marked = _mark(rows.join(offending, list(key), "left"), F.col("_stored"), ALREADY_STORED)
+    return _mark(marked, position > F.col("_first"), REPEATED_KEY).drop("_first", "_stored")
 
 
 def accepted(marked: DataFrame) -> DataFrame:

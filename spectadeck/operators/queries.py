@@ -16,6 +16,16 @@ def next_event_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select(*_KEY, "timestamp_utc", "message_type_id", "gap_s")
 
 
+def later_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event, the number and the first of the viewer's strictly later events."""
+    return sequences.later_events(read_events(spark, data_dir))
+
+
+def later_higher_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event, the viewer's events of a higher type that are not timed before it."""
+    return sequences.later_higher_types(read_events(spark, data_dir))
+
+
 def distant_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, the number and the first of the viewer's events over 30 minutes later."""
     return sequences.distant_successors(read_events(spark, data_dir))

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from spectadeck.functions.events import all_present, has_type
 from spectadeck.functions.time import seconds_between
 from spectadeck.functions.totals import counted, largest, smallest
+from spectadeck.operators.slicing import BUSY, SLICE, Cuts
 from spectadeck.operators.timeline import Timeline
 from spectadeck.schema import DEAL, EVENT_TIME, OUTCOMES, SELECTION, VIEWER_KEY
 
 _HAND_COLUMNS = ("hand_shuffled_card_ids", "match_end_card_ids")
+_OPENS_UNPLAYED_ROUND = "event_id = opening.event_id AND selection_count = 0"
 
 
 @dataclass(frozen=True)
@@ -58,16 +60,12 @@ def prediction_rounds(events: DataFrame, rules: RoundRules = STANDARD_RULES) ->
     opening hand only in a round without re-deals.
     """
     is_selection = has_type(rules.selection)
-    final_deal = F.coalesce("last_redeal", "opening")
     return (
         _events_with_round(events, rules, deal_details=_HAND_COLUMNS)
-        .where(is_selection | F.expr("event_id = opening.event_id AND selection_count = 0"))
+        .where(is_selection | F.expr(_OPENS_UNPLAYED_ROUND))
         .select(
             *_round_columns(rules),
-            F.col("opening.hand_shuffled_card_ids").alias("first_hand"),
-            F.col("opening.match_end_card_ids").alias("first_special_hand"),
-            final_deal["hand_shuffled_card_ids"].alias("final_hand"),
-            final_deal["match_end_card_ids"].alias("final_special_hand"),
+            *_hand_columns(),
             F.when(is_selection, F.col("selected_card_id")).alias("selected_card_id"),
             F.col("closing.message_type").alias("outcome"),
         )
@@ -80,8 +78,7 @@ def round_facts(
     """One row per round, however many selections it has.
 
     Beside the published bounds and re-deal figures it has `outcome`, `outcome_type`,
-    `selection_count` and `first_selection_at`. `with_hands` adds the structs `opening` and
-    `last_redeal` with the card lists of those deals.
+    `selection_count` and `first_selection_at`. `with_hands` adds the first and final hands.
     """
     return (
         _events_with_round(events, rules, deal_details=_HAND_COLUMNS if with_hands else ())
@@ -92,16 +89,18 @@ def round_facts(
             F.col("closing.message_type_id").alias("outcome_type"),
             "selection_count",
             "first_selection_at",
-            *(("opening", "last_redeal") if with_hands else ()),
+            *(_hand_columns() if with_hands else ()),
         )
     )
 
 
 def final_deal_picks(events: DataFrame, rules: RoundRules = STANDARD_RULES) -> DataFrame:
     """The `event_id` of each round's final deal, with the distinct `picked_cards` of the round."""
-    picked = F.when(has_type(rules.selection), F.col("selected_card_id"))
+    is_selection = has_type(rules.selection)
+    picked = F.when(is_selection, F.col("selected_card_id"))
     return (
         _events_with_round(events, rules)
+        .where(is_selection | F.expr(_OPENS_UNPLAYED_ROUND))
         .groupBy(F.coalesce("last_redeal.event_id", "opening.event_id").alias("event_id"))
         .agg(F.collect_set(picked).alias("picked_cards"))
     )
@@ -147,11 +146,29 @@ def _tag_closing(events: DataFrame, rules: RoundRules) -> Timeline:
         }
     )
     outcome = F.struct("event_id", rules.time, "message_type_id", "message_type")
-    timeline = Timeline.of(ordered, rules.keys, [rules.time, "settles", "falling_id"])
+    timeline = _cut_between_rounds(ordered, rules.keys, (rules.time, "settles", "falling_id"))
     tagged = timeline.onward(closing=smallest(F.when(F.col("settles"), outcome)))
     return tagged.with_columns(closing=F.when(all_present([rules.time]), F.col("closing")))
 
 
+def _cut_between_rounds(
+    events: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
+) -> Timeline:
+    """Split busy keys into segments that no round crosses, and that need no summaries therefore.
+
+    Nothing before an outcome depends on what follows it, if no later outcome has a smaller id.
+    """
+    even_cuts = Cuts.at_quantiles(events, keys, order)
+    if not even_cuts:
+        return Timeline(events, keys, order)
+    round_ends = even_cuts.at_low_points(events.where("settles"), "event_id")
+    segments = round_ends.assign(events).drop(BUSY).withColumnRenamed(SLICE, "segment")
+    if round_ends.cut_count >= even_cuts.cut_count:
+        return Timeline(segments, (*keys, "segment"), order)
+    # Some rounds span several slices, and have to be cut like any other busy key.
+    return Timeline.of(segments, (*keys, "segment"), order)
+
+
 def _tag_opening(tagged: Timeline, rules: RoundRules, deal_details: Sequence[str] = ()) -> Timeline:
     """Add `opening`: the deal with the smallest id among those with the same `closing`."""
     settled_deal = has_type(rules.deal) & all_present(["closing"])
@@ -195,3 +212,12 @@ def _round_columns(rules: RoundRules) -> list[Column | str]:
         seconds_between(start, end).alias("duration_s"),
         "redeal_count",
     ]
+
+
+def _hand_columns() -> list[Column]:
+    deals = {"first": "opening", "final": "coalesce(last_redeal, opening)"}
+    return [
+        F.expr(f"{deal}.{card_list} AS {moment}_{hand}")
+        for moment, deal in deals.items()
+        for hand, card_list in zip(("hand", "special_hand"), _HAND_COLUMNS)
+    ]

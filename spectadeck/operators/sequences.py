@@ -11,9 +11,11 @@ from spectadeck.functions.events import all_present
 from spectadeck.functions.time import seconds_between
 from spectadeck.functions.totals import counted, largest, smallest
 from spectadeck.operators.as_of import join_as_of
+from spectadeck.operators.joins import join_null_safe
 from spectadeck.operators.sessions import SESSION_GAP_S
 from spectadeck.operators.timeline import Timeline
 from spectadeck.schema import EVENT_TIME, VIEWER_KEY
+from spectadeck.sources.scratch import saved
 
 
 def next_event_gap(
@@ -36,6 +38,53 @@ def next_event_gap(
     return gaps.rows.select(*keys, time, "message_type_id", gap.alias("gap_s"))
 
 
+def later_events(
+    events: DataFrame, keys: Sequence[str] = VIEWER_KEY, time: str = EVENT_TIME
+) -> DataFrame:
+    """Every event with the number and the first of its key's strictly later events."""
+    matched = join_as_of(
+        events.select(*keys, "event_id", time),
+        events,
+        keys,
+        when=(time, ">", time),
+        later_events=counted(),
+        nearest=smallest(F.struct(time, "event_id")),
+    )
+    return matched.selectExpr(
+        "event_id",
+        "later_events",
+        "nearest.event_id AS next_event_id",
+        f"nearest.{time} AS next_at",
+    )
+
+
+def later_higher_types(
+    events: DataFrame, keys: Sequence[str] = VIEWER_KEY, time: str = EVENT_TIME
+) -> DataFrame:
+    """Every event with the number and smallest id of those not before it that have a higher type.
+
+    Type codes rise as a round goes on, so these are the events that could carry it forward. Each
+    event is looked up once for every higher type that its key has.
+    """
+    facts = events.withColumnRenamed("message_type_id", "higher_type")
+    types = facts.groupBy(*keys).agg(F.collect_set("higher_type").alias("types"))
+    higher = F.explode_outer(F.expr("filter(types, code -> code > message_type_id)"))
+    lookups = join_null_safe(events, types, keys).select(
+        *keys, "event_id", time, higher.alias("higher_type")
+    )
+    matched = join_as_of(
+        saved(lookups),
+        facts,
+        [*keys, "higher_type"],
+        when=(time, ">=", time),
+        found=counted(),
+        lowest=smallest("event_id"),
+    )
+    return matched.groupBy("event_id").agg(
+        F.sum("found").alias("higher_events"), F.min("lowest").alias("first_higher_id")
+    )
+
+
 def distant_successors(
     events: DataFrame,
     distance_s: int = SESSION_GAP_S,

@@ -1,43 +1,25 @@
 """Window aggregates over per-key histories in which one key may hold most of the rows.
 
 `Window.partitionBy(key)` sends a whole key to one task, which a shared guest account turns into
-a straggler that never ends. A `Timeline` cuts such keys into consecutive slices of about equal
-size, runs the window inside each slice, and corrects the result with one summary row per slice.
-
-The cut points are quantiles of the key's own order, tie-breakers included, so slices stay even
-when the rows are packed into one hour or one instant. They only steer the distribution of work:
-every row is processed and the results are exact wherever the cuts fall. Ordinary keys are not
-cut, and without a busy key the plan is a plain window. Either way the input is shuffled once,
-however many aggregates are chained; only the busy keys' rows are read again for the summaries.
+a straggler that never ends. A `Timeline` cuts such keys into slices, runs the window inside each
+slice, and corrects the result with one broadcast summary row per slice.
+
+Ordinary keys are not cut, and without a busy key the plan is a plain window. Either way the input
+is shuffled once, however many aggregates are chained; only the busy keys' rows are used again for
+the summaries.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.totals import Total
 from spectadeck.operators.joins import join_null_safe
-
-# A key below this size is cheaper to sort in one task than to cut.
-MIN_SLICE_ROWS_SETTING = "spark.spectadeck.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-
-# Slices are sized so that the whole input would make this many per shuffle partition, up to
-# MAX_SLICES. That bounds the cut points and summaries, and so all that is broadcast here.
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 65_536
-PROBES_PER_SLICE = 32
-
-# Helper columns: whether the row's key is cut, and the number of its slice, -1 if it is not.
-_BUSY = "_busy"
-_SLICE = "_slice"
+from spectadeck.operators.slicing import BUSY, SLICE, Cuts
 
 
 @dataclass(frozen=True)
@@ -51,7 +33,7 @@ class Timeline:
     sliced_rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    is_cut: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -59,13 +41,12 @@ class Timeline:
 
         This runs two narrow jobs over `rows` at once, so save an expensive input first.
         """
-        cuts = _find_cuts(rows, keys, order)
-        sliced = rows if cuts is None else _assign_slices(rows, keys, order, cuts)
-        return cls(sliced, tuple(keys), tuple(order), is_cut=cuts is not None)
+        cuts = Cuts.at_quantiles(rows, keys, order)
+        return cls(cuts.assign(rows) if cuts else rows, cuts.keys, cuts.order, is_cut=bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced_rows.drop(_BUSY, _SLICE) if self.is_cut else self.sliced_rows
+        return self.sliced_rows.drop(BUSY, SLICE) if self.is_cut else self.sliced_rows
 
     def where(self, condition: Column | str) -> Timeline:
         return replace(self, sliced_rows=self.sliced_rows.where(condition))
@@ -94,14 +75,14 @@ class Timeline:
 
         Those rows must be consecutive, so that at most one run crosses each cut.
         """
-        window = Window.partitionBy(*self._partition, run)
+        window = Window.partitionBy(run, *self._partition)
         results = {name: total.of_rows().over(window) for name, total in totals.items()}
         if not self.is_cut:
             return self._finish(self.sliced_rows, results, totals)
 
         crossing = (
-            self._busy_rows.groupBy(*self.keys, run)
-            .agg((F.min(_SLICE) < F.max(_SLICE)).alias("_crosses"), *_summaries(totals))
+            self._busy_rows.groupBy(run, *self.keys)
+            .agg((F.min(SLICE) < F.max(SLICE)).alias("_crosses"), *_summaries(totals))
             .where("_crosses")
             .drop("_crosses")
         )
@@ -126,16 +107,16 @@ class Timeline:
 
         passed_slices = (
             Window.partitionBy(*self.keys)
-            .orderBy(direction(_SLICE))
+            .orderBy(direction(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carried = [
             total.aggregate(_summary(name)).over(passed_slices).alias(_summary(name))
             for name, total in totals.items()
         ]
-        per_slice = self._busy_rows.groupBy(*self.keys, _SLICE).agg(*_summaries(totals))
+        per_slice = self._busy_rows.groupBy(SLICE, *self.keys).agg(*_summaries(totals))
         joined = self.sliced_rows.withColumns(results).join(
-            F.broadcast(per_slice.select(_SLICE, *carried)), _SLICE, "left"
+            F.broadcast(per_slice.select(SLICE, *carried)), SLICE, "left"
         )
         whole = {
             name: total.merge(F.col(name), F.col(_summary(name))) for name, total in totals.items()
@@ -150,11 +131,12 @@ class Timeline:
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.is_cut else self.keys
+        # With BUSY among the partition columns, the summaries' filter moves below the shuffle.
+        return (*self.keys, SLICE, BUSY) if self.is_cut else self.keys
 
     @property
     def _busy_rows(self) -> DataFrame:
-        return self.sliced_rows.where(_BUSY)
+        return self.sliced_rows.where(BUSY)
 
 
 def _summary(name: str) -> str:
@@ -163,54 +145,3 @@ def _summary(name: str) -> str:
 
 def _summaries(totals: Mapping[str, Total]) -> list[Column]:
     return [total.of_rows().alias(_summary(name)) for name, total in totals.items()]
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """The busy keys, each with the sorted positions at which a new slice starts, if any.
-
-    They are collected, about MAX_SLICES positions at most, so that every branch of the plan and
-    every retried task sees the same cuts.
-    """
-    conf = rows.sparkSession.conf
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    slice_rows = max(min_slice_rows, math.ceil(row_count / slices))
-    if row_count <= slice_rows:
-        return None
-
-    stride = min(PROBES_PER_SLICE, slice_rows)
-    quantiles = F.expr(f"filter(sort_array(_probes), (probe, i) -> i > 0 AND i % {stride} = 0)")
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(stride / slice_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.collect_list("_position").alias("_probes"))
-        .where(f"size(_probes) > {stride}")
-        .select(*keys, quantiles.alias("_cuts"))
-        .toArrow()
-    )
-    return cuts if cuts.num_rows else None
-
-
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
-) -> DataFrame:
-    """Number each busy key's rows by a binary search of its cuts, one projection per step."""
-    steps = pc.max(pc.list_value_length(cuts["_cuts"])).as_py().bit_length()
-    first_slices = pa.array([key_no << steps for key_no in range(cuts.num_rows)], pa.int64())
-    busy_keys = rows.sparkSession.createDataFrame(cuts.append_column("_first_slice", first_slices))
-
-    position = f"struct({', '.join(f'`{name}`' for name in order)})"
-    searched = join_null_safe(rows, F.broadcast(busy_keys), keys, "left")
-    searched = searched.withColumn("_passed", F.lit(0))
-    for width in (1 << step for step in reversed(range(steps))):
-        advance = f"if(get(_cuts, _passed + {width - 1}) <= {position}, {width}, 0)"
-        searched = searched.withColumn("_passed", F.expr(f"_passed + {advance}"))
-    numbered = searched.withColumns(
-        {
-            _BUSY: F.expr("_first_slice IS NOT NULL"),
-            _SLICE: F.expr("coalesce(_first_slice + _passed, -1)"),
-        }
-    )
-    return numbered.drop("_cuts", "_first_slice", "_passed")

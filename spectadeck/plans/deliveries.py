@@ -6,6 +6,8 @@ delivery; it keeps a repeat from quarantining the same rows twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,11 @@ from spectadeck.operators.integrity import (
     REPEATED_KEY,
     accepted,
     mark_invalid_rows,
-    mark_repeated_keys,
-    mark_stored_keys,
+    mark_key_violations,
     rejected,
 )
 from spectadeck.schema import EVENTS, HANDS, INCOMING_EVENTS, INCOMING_HANDS, VIEWER_KEY, Table
-from spectadeck.sources.scratch import Scratch, saved
+from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
 
 APPENDED = "appended"
@@ -27,6 +28,8 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+_LOGGED = "logged changes"
+
 RECEIPT_ORDER = ("received_at", "receipt_id")
 
 REJECTED_RECEIPTS = Table("rejected_receipts", {**INCOMING_EVENTS.columns, FAULT: "string"})
@@ -48,14 +51,14 @@ EVENT_CHANGES = Table(
 
 def append_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> DataFrame:
     """Append the earliest valid receipt of each new event, and return every receipt's `verdict`."""
-    receipts = mark_invalid_rows(incoming.distinct(), EVENTS, warehouse.read)
-    receipts = mark_stored_keys(receipts, warehouse.read(EVENTS), EVENTS.key)
-    receipts = saved(mark_repeated_keys(receipts, EVENTS.key, RECEIPT_ORDER))
+    scratch, stored = Scratch(warehouse.spark), warehouse.read(EVENTS)
+    receipts = scratch.save(mark_invalid_rows(incoming.distinct(), EVENTS, warehouse.read))
+    receipts = mark_key_violations(receipts, stored, EVENTS.key, RECEIPT_ORDER, scratch)
 
     inserted = {"change_kind": F.lit(INSERTED), "viewers": F.array(F.struct(*VIEWER_KEY))}
     warehouse.append(REJECTED_RECEIPTS, rejected(receipts), _once(delivery))
     warehouse.append(EVENT_CHANGES, accepted(receipts).withColumns(inserted))
-    warehouse.append(EVENTS, accepted(receipts))
+    warehouse.append(EVENTS, accepted(receipts), _as_logged(warehouse))
     verdict = F.coalesce(FAULT, F.lit(APPENDED))
     return receipts.select("receipt_id", "event_id", verdict.alias("verdict"))
 
@@ -70,9 +73,9 @@ def append_hands(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
     distinct = incoming.groupBy(*INCOMING_HANDS.columns).agg(F.count("*").alias("copies"))
     flag_rank = F.expr("CASE match_end_card WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END")
     hands = mark_invalid_rows(distinct.withColumn("flag_rank", flag_rank), HANDS, warehouse.read)
-    hands = mark_stored_keys(hands, warehouse.read(HANDS), HANDS.key)
     with Scratch(warehouse.spark) as scratch:
-        hands = scratch.save(mark_repeated_keys(hands, HANDS.key, ["received_at", "flag_rank"]))
+        stored, order = warehouse.read(HANDS), ["received_at", "flag_rank"]
+        hands = mark_key_violations(scratch.save(hands), stored, HANDS.key, order, scratch)
         spare_copies = (
             accepted(hands)
             .where("copies > 1")
@@ -93,10 +96,10 @@ def merge_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
     receipts = mark_invalid_rows(incoming, EVENTS, warehouse.read)
     warehouse.append(REJECTED_RECEIPTS, rejected(receipts).distinct(), _once(delivery))
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.save(changed_events(warehouse.read(EVENTS), accepted(receipts)))
+        changes = scratch.save(changed_events(incoming, warehouse.read))
         corrected = changes.where(F.col("change_kind") == UPDATED).select(*EVENTS.key)
         warehouse.append(EVENT_CHANGES, changes)
-        warehouse.upsert(EVENTS, changes, replacing=[corrected])
+        warehouse.upsert(EVENTS, changes, [corrected], _as_logged(warehouse))
     return warehouse.read(EVENT_CHANGES, after=logged).select("event_id", "change_kind")
 
 
@@ -106,21 +109,23 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("event_id").agg(latest.alias("latest")).select("latest.*")
 
 
-def changed_events(stored: DataFrame, valid_receipts: DataFrame) -> DataFrame:
-    """The new version of each event that the receipts would change, as `EVENT_CHANGES` logs it."""
+def changed_events(incoming: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The new version of each event that merging would change, as `EVENT_CHANGES` logs it."""
     version = F.struct(*EVENTS.value_columns)
     # Narrowing the stored side first lets a small delivery be matched without shuffling the log.
-    previous = stored.join(valid_receipts.select("event_id"), "event_id", "left_semi").select(
-        "event_id", version.alias("previous"), F.struct(*VIEWER_KEY).alias("previous_viewer")
+    previous = (
+        read(EVENTS)
+        .join(incoming.select("event_id"), "event_id", "left_semi")
+        .select("event_id", version.alias("previous"), F.struct(*VIEWER_KEY).alias("old_viewer"))
     )
     return (
-        latest_receipts(valid_receipts)
+        latest_receipts(accepted(mark_invalid_rows(incoming, EVENTS, read)))
         .join(previous, "event_id", "left")
         .where(~version.eqNullSafe(F.col("previous")))
         .select(
             *EVENTS.columns,
             F.when(F.isnull("previous"), INSERTED).otherwise(UPDATED).alias("change_kind"),
-            F.array_compact(F.array(F.struct(*VIEWER_KEY), "previous_viewer")).alias("viewers"),
+            F.array_compact(F.array(F.struct(*VIEWER_KEY), "old_viewer")).alias("viewers"),
         )
     )
 
@@ -136,5 +141,15 @@ def touched_viewers(changes: DataFrame) -> DataFrame:
     return changes.select(F.inline("viewers")).distinct()
 
 
+def unlogged_changes(warehouse: Warehouse) -> int:
+    """How often the events have been changed in ways that `EVENT_CHANGES` does not show."""
+    revision = warehouse.revision(EVENTS)
+    return revision.number - revision.progress.get(_LOGGED, 0)
+
+
+def _as_logged(warehouse: Warehouse) -> Progress:
+    return {_LOGGED: warehouse.revision(EVENTS).progress.get(_LOGGED, 0) + 1}
+
+
 def _once(delivery: str) -> Progress:
     return {f"delivery {delivery}": 1}

@@ -8,18 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectadeck.operators.integrity import (
-    FAULT,
-    accepted,
-    mark_invalid_rows,
-    mark_repeated_keys,
-    mark_stored_keys,
-)
+from spectadeck.operators.integrity import FAULT, accepted, mark_key_violations
 from spectadeck.schema import Table
-from spectadeck.sources.scratch import Scratch, cached
+from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HEADER, Export, Stage, read_records
-from spectadeck.sources.warehouse import Progress, Warehouse
+from spectadeck.sources.warehouse import Progress, Warehouse, empty_rows
 
+_LINE_ORDER = ("file_path", "line_no")
 _FILE_LOAD = "file load"
 _FILE_COUNTS = {
     "file_path": "string",
@@ -36,7 +31,7 @@ def quarantine_of(table: Table) -> Table:
 
 
 def load_record_of(table: Table) -> Table:
-    """One row per completed load of a file into `table` by `load_new_files`."""
+    """One row per completed load of a file into `table`."""
     return Table(f"{table.name}_loaded_files", _FILE_COUNTS)
 
 
@@ -66,18 +61,26 @@ def load_lines(
 
     Beside the export's columns, `target` may keep `file_path` and `line_no`.
     """
-    with checked_records(lines, export, warehouse, warehouse.read(target)) as records:
+    with _checked_records(lines, export, warehouse, warehouse.read(target)) as records:
         _append_records(records, target, warehouse, progress)
 
 
 def reload_table(
     stage: Stage, warehouse: Warehouse, table: Table, progress: Progress | None = None
 ) -> None:
-    """Like `load_table` into an empty table, but readers see the old rows until it is done."""
+    """Like `load_table` into an empty table, but readers see the old rows until it is done.
+
+    The files become the table's load record, so that `load_new_files` can follow on. Being the
+    last step, that record is also what takes `progress`.
+    """
     export = stage.export_of(table)
-    with checked_records(stage.lines(export), export, warehouse, stored=None) as records:
+    runs_so_far = warehouse.revision(_journal_of(table)).progress
+    nothing = empty_rows(warehouse.spark, table)
+    with _checked_records(stage.lines(export), export, warehouse, stored=nothing) as records:
         warehouse.replace(quarantine_of(table), _rejected_lines(records))
-        warehouse.replace(table, accepted(records), progress)
+        warehouse.replace(table, accepted(records))
+        files = _count_by_file(records)
+        warehouse.replace(load_record_of(table), files, {**runs_so_far, **(progress or {})})
 
 
 def load_new_files(stage: Stage, warehouse: Warehouse, table: Table) -> None:
@@ -87,38 +90,27 @@ def load_new_files(stage: Stage, warehouse: Warehouse, table: Table) -> None:
     """
     export, record, journal = stage.export_of(table), load_record_of(table), _journal_of(table)
     warehouse.create(table, record)
-    if warehouse.revision(journal).progress != warehouse.revision(record).progress:
+    if _last_run(warehouse, journal) > _last_run(warehouse, record):
         _load_files(warehouse.read(journal), stage, warehouse, export)
     new_files = stage.files(export).join(warehouse.read(record), "file_path", "left_anti")
     _load_files(new_files, stage, warehouse, export)
 
 
-def forget_loaded_files(warehouse: Warehouse, table: Table) -> None:
-    """Empty the record of `load_new_files`, which no longer holds once `table` is rebuilt."""
-    for bookkeeping in (_journal_of(table), load_record_of(table)):
-        if warehouse.revision(bookkeeping).number:
-            warehouse.reset(bookkeeping)
-
-
 def load_history(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The line counts of each file that `load_new_files` has loaded, and how often it has."""
+    """The line counts of each recorded file, and how often it has been loaded."""
     counts = [F.max(name).alias(name) for name in _FILE_COUNTS if name != "file_path"]
     loads = warehouse.read(load_record_of(table))
     return loads.groupBy("file_path").agg(*counts, F.count("*").alias("times_loaded"))
 
 
 @contextmanager
-def checked_records(
-    lines: DataFrame, export: Export, warehouse: Warehouse, stored: DataFrame | None
+def _checked_records(
+    lines: DataFrame, export: Export, warehouse: Warehouse, stored: DataFrame
 ) -> Iterator[DataFrame]:
-    """Parse `lines` and give each its `fault`. Keys must also be absent from `stored`, if given."""
-    table = export.table
+    """Parse `lines` and give each its `fault`, for appending to the rows `stored`."""
     with Scratch(warehouse.spark) as scratch:
-        records = mark_invalid_rows(read_records(lines, export, scratch), table, warehouse.read)
-        if stored is not None:
-            records = mark_stored_keys(records, stored, table.key)
-        with cached(mark_repeated_keys(records, table.key, ["file_path", "line_no"])) as checked:
-            yield checked
+        records = read_records(lines, export, warehouse.read, scratch)
+        yield mark_key_violations(records, stored, export.table.key, _LINE_ORDER, scratch)
 
 
 def _load_files(files: DataFrame, stage: Stage, warehouse: Warehouse, export: Export) -> None:
@@ -128,15 +120,19 @@ def _load_files(files: DataFrame, stage: Stage, warehouse: Warehouse, export: Ex
         return
     table = export.table
     record, journal = load_record_of(table), _journal_of(table)
-    progress = {_FILE_LOAD: warehouse.revision(record).progress.get(_FILE_LOAD, 0) + 1}
+    progress = {_FILE_LOAD: _last_run(warehouse, record) + 1}
     if not warehouse.revision(table).has_reached(progress):
         lines = stage.lines(export, file_paths)
-        with checked_records(lines, export, warehouse, warehouse.read(table)) as records:
+        with _checked_records(lines, export, warehouse, warehouse.read(table)) as records:
             warehouse.replace(journal, _count_by_file(records), progress)
             _append_records(records, table, warehouse, progress)
     warehouse.append(record, warehouse.read(journal), progress)
 
 
+def _last_run(warehouse: Warehouse, table: Table) -> int:
+    return warehouse.revision(table).progress.get(_FILE_LOAD, 0)
+
+
 def _append_records(
     records: DataFrame, table: Table, warehouse: Warehouse, progress: Progress | None
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from spectadeck.operators.joins import join_null_safe
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.operators.sessions import viewing_sessions, viewing_sessions_corrected
-from spectadeck.plans.deliveries import EVENT_CHANGES, touched_viewers
+from spectadeck.plans.deliveries import EVENT_CHANGES, touched_viewers, unlogged_changes
 from spectadeck.schema import (
     CORRECTED_SESSIONS,
     DEAL,
@@ -25,7 +25,8 @@ from spectadeck.schema import (
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
 
-_CHANGES_SEEN = "event changes"
+_CHANGE_LOG = "revision of the change log"
+_OTHER_CHANGES = "unlogged event changes"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ GROUP BY user_id, game_id, season_id, closing
 
 def publish(warehouse: Warehouse, model: Model, progress: Progress | None = None) -> None:
     """Rebuild the model's table from the whole stored event log."""
-    progress = {**(progress or {}), _CHANGES_SEEN: warehouse.revision(EVENT_CHANGES).number}
+    progress = {**(progress or {}), **_state_of_events(warehouse)}
     warehouse.replace(model.table, model.build(warehouse.read(EVENTS)), progress)
 
 
@@ -111,20 +112,20 @@ def refresh(warehouse: Warehouse, model: Model) -> None:
     """Recompute the viewers whose events deliveries have changed since the table was last built.
 
     The table itself records how much of the change log it reflects, so a stopped or repeated
-    refresh is harmless.
+    refresh is harmless. If the events have also changed in another way, it is rebuilt in full.
     """
-    seen = warehouse.revision(model.table).progress.get(_CHANGES_SEEN)
-    latest = warehouse.revision(EVENT_CHANGES).number
-    if seen is None:
+    built_from, now = warehouse.revision(model.table).progress, _state_of_events(warehouse)
+    if built_from.get(_OTHER_CHANGES) != now[_OTHER_CHANGES]:
         publish(warehouse, model)
-    elif seen < latest:
+    elif built_from[_CHANGE_LOG] == now[_CHANGE_LOG]:
+        warehouse.create(model.table)
+    else:
+        changes = warehouse.read(EVENT_CHANGES, after=built_from[_CHANGE_LOG])
         with Scratch(warehouse.spark) as scratch:
-            touched = scratch.save(touched_viewers(warehouse.read(EVENT_CHANGES, after=seen)))
+            touched = scratch.save(touched_viewers(changes))
             events = warehouse.read(EVENTS).select(*model.reads)
             events = scratch.save(join_null_safe(events, touched, VIEWER_KEY, "left_semi"))
-            warehouse.upsert(model.table, model.build(events), [touched], {_CHANGES_SEEN: latest})
-    else:
-        warehouse.create(model.table)
+            warehouse.upsert(model.table, model.build(events), [touched], now)
 
 
 def copy_table(
@@ -139,3 +140,10 @@ def publish_round_durations(warehouse: Warehouse) -> None:
     events = warehouse.full_name(EVENTS.name)
     query = _ROUND_DURATIONS.format(events=events, deal=DEAL, outcomes=OUTCOMES)
     warehouse.publish_view(ROUND_DURATIONS_VIEW, query)
+
+
+def _state_of_events(warehouse: Warehouse) -> Progress:
+    return {
+        _CHANGE_LOG: warehouse.revision(EVENT_CHANGES).number,
+        _OTHER_CHANGES: unlogged_changes(warehouse),
+    }

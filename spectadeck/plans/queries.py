@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from spectadeck.plans import (
     sampling,
     strict_loading,
 )
+from spectadeck.reports.watch_time import daily_watch_time
 from spectadeck.schema import (
     BASE_TABLES,
     CARDS,
@@ -28,6 +31,7 @@ from spectadeck.schema import (
     INCOMING_EVENTS,
     INCOMING_HANDS,
     ROUNDS,
+    Table,
 )
 from spectadeck.sources.dataset import (
     copy_tables,
@@ -39,7 +43,8 @@ from spectadeck.sources.dataset import (
     scratch_warehouse,
     warehouse_over,
 )
-from spectadeck.sources.stage import CARD_FILES, EVENT_FILES, HAND_FILES, Export
+from spectadeck.sources.scratch import Scratch
+from spectadeck.sources.stage import CARD_FILES, EVENT_FILES, HAND_FILES, Export, read_records
 from spectadeck.sources.warehouse import Warehouse
 
 _DELIVERY = "incoming"
@@ -50,19 +55,32 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_stage(spark, data_dir).listing()
 
 
+def stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the staged event files with its own fault, if any; nothing is loaded."""
+    lines = restore_stage(spark, data_dir, EVENT_FILES).lines(EVENT_FILES)
+    records = read_records(lines, EVENT_FILES, partial(read_table, spark, data_dir), Scratch(spark))
+    is_record = F.col("line_no") > EVENT_FILES.header_lines
+    return records.where(is_record).select("file_path", "line_no", "line_text", "fault")
+
+
 def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card catalogue as loaded from its staged files."""
-    return _load_in_order(spark, data_dir, CARD_FILES)
+    return _load_in_order(spark, data_dir, CARD_FILES).read(CARDS)
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as loaded from its staged files."""
-    return _load_in_order(spark, data_dir, EVENT_FILES)
+    return _load_in_order(spark, data_dir, EVENT_FILES).read(EVENTS)
+
+
+def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading the event log sets aside, each with the reason."""
+    return _load_in_order(spark, data_dir, EVENT_FILES).read(loading.quarantine_of(EVENTS))
 
 
 def load_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand rows as loaded from their staged files, after the cards and events they name."""
-    return _load_in_order(spark, data_dir, CARD_FILES, EVENT_FILES, HAND_FILES)
+    return _load_in_order(spark, data_dir, CARD_FILES, EVENT_FILES, HAND_FILES).read(HANDS)
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +115,27 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.season_summary(warehouse, staging)
 
 
+def events_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log as SQL users reach it: through the catalog, by its qualified name."""
+    return spark.table(warehouse_over(spark, data_dir, EVENTS).full_name(EVENTS.name))
+
+
+def refilled_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hands table after it is reset to its declared types, empty, and filled again."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.reset(HANDS)
+    warehouse.append(HANDS, read_table(spark, data_dir, HANDS))
+    return warehouse.read(HANDS)
+
+
+def stored_daily_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily watch time report, published as a table for dashboards and read back."""
+    warehouse, report = scratch_warehouse(spark), daily_watch_time(read_events(spark, data_dir))
+    table = Table("daily_watch_time", dict(report.dtypes))
+    warehouse.replace(table, report)
+    return warehouse.read(table)
+
+
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published sessions table."""
     return _publish(spark, data_dir, publishing.SESSIONS_MODEL)
@@ -222,13 +261,12 @@ def _read_seeds(spark: SparkSession, data_dir: str) -> rebuild.Seeds:
     return rebuild.Seeds(games, seasons)
 
 
-def _load_in_order(spark: SparkSession, data_dir: str, *exports: Export) -> DataFrame:
-    """Load the exports into empty tables, and return the last of these."""
+def _load_in_order(spark: SparkSession, data_dir: str, *exports: Export) -> Warehouse:
     stage = restore_stage(spark, data_dir, *exports)
     warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
     for export in exports:
         loading.load_table(stage, warehouse, export.table)
-    return warehouse.read(exports[-1].table)
+    return warehouse
 
 
 def _publish(spark: SparkSession, data_dir: str, model: publishing.Model) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.joins import union_all
-from spectadeck.plans.loading import forget_loaded_files, quarantine_of, reload_table
+from spectadeck.plans.loading import load_record_of, quarantine_of, reload_table
 from spectadeck.plans.publishing import ROUNDS_MODEL, SESSIONS_MODEL, copy_table, publish
 from spectadeck.schema import (
     BASE_TABLES,
@@ -45,16 +45,12 @@ def ingest_all(stage: Stage, warehouse: Warehouse, seeds: Seeds, run_id: str | N
     the tables that were finished before the stop.
     """
     warehouse.create(*BASE_TABLES)
-
-    def reload(table: Table, progress: Progress | None) -> None:
-        forget_loaded_files(warehouse, table)
-        reload_table(stage, warehouse, table, progress)
-
     steps = [
         (GAMES, partial(warehouse.replace, GAMES, seeds.games)),
         (GAME_SEASONS, partial(warehouse.replace, GAME_SEASONS, seeds.game_seasons)),
-        *((table, partial(reload, table)) for table in _STAGED_TABLES),
     ]
+    for table in _STAGED_TABLES:
+        steps.append((load_record_of(table), partial(reload_table, stage, warehouse, table)))
     _run_unfinished(warehouse, steps, run_id)
 
 
@@ -122,7 +118,7 @@ def _run_unfinished(
     steps: Iterable[tuple[Table, Callable[[Progress | None], None]]],
     run_id: str | None,
 ) -> None:
-    """Build each table in turn, unless it bears the mark of this run already."""
+    """Run each step in turn, unless the last table it writes bears this run's mark already."""
     progress = {f"rebuild {run_id}": 1} if run_id else None
     for table, build in steps:
         if warehouse.revision(table).has_reached(progress):

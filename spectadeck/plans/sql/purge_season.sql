@@ -9,8 +9,11 @@ gone_hands AS (
 ),
 counts(table_name, rows_before, deleted_rows) AS (
     SELECT 'game_seasons', count(*), (SELECT count(*) FROM gone_seasons) FROM game_seasons
-    UNION ALL SELECT 'cards', count(*), (SELECT count(*) FROM gone_cards) FROM cards
-    UNION ALL SELECT 'viewer_events', count(*), (SELECT count(*) FROM gone_events) FROM viewer_events
-    UNION ALL SELECT 'card_hands', count(*), (SELECT count(*) FROM gone_hands) FROM card_hands
+    UNION ALL
+    SELECT 'cards', count(*), (SELECT count(*) FROM gone_cards) FROM cards
+    UNION ALL
+    SELECT 'viewer_events', count(*), (SELECT count(*) FROM gone_events) FROM viewer_events
+    UNION ALL
+    SELECT 'card_hands', count(*), (SELECT count(*) FROM gone_hands) FROM card_hands
 )
 SELECT *, rows_before - deleted_rows AS rows_after FROM counts

@@ -1,7 +1,8 @@
 -- The published sessions: one opening row per viewer key, and one row per break.
 WITH breaks AS {{inactivity_breaks}},
 viewers AS (
-    SELECT season_id, game_id, user_id, min(timestamp_utc) AS first_at, max(timestamp_utc) AS last_at
+    SELECT season_id, game_id, user_id,
+           min(timestamp_utc) AS first_at, max(timestamp_utc) AS last_at
     FROM viewer_events GROUP BY ALL
 ),
 bounds AS (

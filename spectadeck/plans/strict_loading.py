@@ -12,8 +12,7 @@ from spectadeck.operators.integrity import (
     FAULT,
     REPEATED_KEY,
     accepted,
-    mark_invalid_rows,
-    mark_stored_keys,
+    find_key_violations,
 )
 from spectadeck.operators.joins import flag_present, join_null_safe, union_all
 from spectadeck.schema import Table
@@ -32,49 +31,45 @@ def load_all_or_nothing(stage: Stage, warehouse: Warehouse, table: Table) -> Dat
     file. All files are checked in parallel and the good ones are appended in a single change.
     Returns each file's `data_lines`, `faulty_lines`, `verdict` and `loaded_rows`.
     """
-    export = stage.export_of(table)
+    export, key = stage.export_of(table), list(table.key)
     warehouse.create(table)
     is_loaded = F.col("verdict") == LOADED
     with Scratch(warehouse.spark) as scratch:
-        records = read_records(stage.lines(export), export, scratch)
-        records = mark_invalid_rows(records, table, warehouse.read)
-        records = scratch.save(
-            mark_stored_keys(records, warehouse.read(table), table.key).drop("line_text")
+        records = read_records(stage.lines(export), export, warehouse.read, scratch)
+        rows = accepted(records)
+        # Keys that occur once and are new cannot affect any verdict.
+        offending = scratch.save(find_key_violations(rows, warehouse.read(table), key))
+        claims = scratch.save(
+            rows.join(offending, key).groupBy("file_path", *key, ALREADY_STORED).count()
         )
-
-        def rows_of(files: DataFrame) -> DataFrame:
-            return accepted(records).join(files.where(is_loaded), "file_path", "left_semi")
-
-        alone = scratch.save(_judge_each_file(records, table.key))
-        beaten = _beaten_files(rows_of(alone).select("file_path", *table.key), table.key, scratch)
+        alone = scratch.save(_judge_each_file(records, claims))
+        rival_claims = claims.join(alone.where(is_loaded), "file_path", "left_semi")
+        beaten = _beaten_files(rival_claims.select("file_path", *key), key, scratch)
         verdicts = saved(
-            flag_present(alone, beaten, ["file_path"], "beaten").select(
-                "file_path",
-                "data_lines",
-                "faulty_lines",
-                F.expr(f"if(beaten, '{ALREADY_STORED}', verdict)").alias("verdict"),
-            )
+            flag_present(alone, beaten, ["file_path"], "beaten")
+            .withColumn("verdict", F.expr(f"if(beaten, '{ALREADY_STORED}', verdict)"))
+            .drop("beaten")
         )
-        warehouse.append(table, rows_of(verdicts))
+        warehouse.append(table, rows.join(verdicts.where(is_loaded), "file_path", "left_semi"))
     return verdicts.withColumn("loaded_rows", F.when(is_loaded, F.col("data_lines")).otherwise(0))
 
 
-def _judge_each_file(records: DataFrame, key: Sequence[str]) -> DataFrame:
+def _judge_each_file(records: DataFrame, claims: DataFrame) -> DataFrame:
     """The verdict that each file would get if it were the only one."""
-    fault = F.col(FAULT)
-    counts = records.groupBy("file_path").agg(
-        F.count_if(~fault.eqNullSafe(HEADER)).alias("data_lines"),
-        F.count_if(~fault.isin(HEADER, ALREADY_STORED)).alias("faulty_lines"),
-        F.count_if(fault == ALREADY_STORED).alias("stored_keys"),
-        F.count_distinct(F.when(~fault.eqNullSafe(HEADER), F.struct(*key))).alias("distinct_keys"),
+    lines = records.groupBy("file_path").agg(
+        F.count_if(~F.col(FAULT).eqNullSafe(HEADER)).alias("data_lines"),
+        F.count_if(F.col(FAULT) != HEADER).alias("faulty_lines"),
+    )
+    keys = claims.groupBy("file_path").agg(
+        F.expr("any(count > 1)").alias("repeats"), F.bool_or(ALREADY_STORED).alias("clashes")
     )
     verdict = (
-        F.when(F.expr("faulty_lines > 0"), FAULTY)
-        .when(F.expr("distinct_keys < data_lines"), REPEATED_KEY)
-        .when(F.expr("stored_keys > 0"), ALREADY_STORED)
+        F.when(F.col("faulty_lines") > 0, FAULTY)
+        .when(F.col("repeats"), REPEATED_KEY)
+        .when(F.col("clashes"), ALREADY_STORED)
         .otherwise(LOADED)
     )
-    return counts.select("file_path", "data_lines", "faulty_lines", verdict.alias("verdict"))
+    return lines.join(keys, "file_path", "left").select(*lines.columns, verdict.alias("verdict"))
 
 
 def _beaten_files(claims: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The named queries: functions of a session and a dataset folder, in each package's `queries`."""
+"""The named queries: each is a function of a Spark session and a dataset folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spectadeck.audits import queries as audits
 from spectadeck.learning import queries as learning
 from spectadeck.operators import queries as operators
+from spectadeck.operators import steps
 from spectadeck.plans import queries as plans
+from spectadeck.reports import extracts
 from spectadeck.reports import queries as reports
 from spectadeck.streaming import queries as streaming
 
@@ -20,7 +22,7 @@ NamedQuery = Callable[[SparkSession, str], DataFrame]
 def named_queries() -> dict[str, NamedQuery]:
     return {
         name: function
-        for module in (plans, operators, audits, reports, streaming, learning)
+        for module in (plans, operators, steps, audits, reports, extracts, streaming, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -56,9 +56,8 @@ def rolling_active_viewers(events: DataFrame) -> DataFrame:
         dated_game_events(events)
         .select(*_VIEWER_OF_GAME, utc_date(EVENT_TIME).alias("day"))
         .distinct()
-        .withColumns(
-            {"is_first": F.row_number().over(own_days) == 1, "next_day": F.lead("day").over(own_days)}
-        )
+        .withColumn("is_first", F.row_number().over(own_days) == 1)
+        .withColumn("next_day", F.lead("day").over(own_days))
         .selectExpr("game_id", changes)
         .groupBy("game_id", "activity_date")
         .agg(*(F.sum(name).alias(name) for name in counts))

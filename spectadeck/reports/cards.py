@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import has_type, played_card, points_missed, points_won
-from spectadeck.operators.joins import join_null_safe
+from spectadeck.operators.joins import join_null_safe, union_all
 from spectadeck.operators.rounds import final_deal_picks
 from spectadeck.schema import FAILURE, SUCCESS
-from spectadeck.sources.scratch import cached, saved
+from spectadeck.sources.scratch import Scratch
 
 
 def card_pick_rates(events: DataFrame, hands: DataFrame) -> DataFrame:
@@ -57,35 +56,57 @@ def frequent_card_sets(hands: DataFrame, min_hands: int = 5, one_in: int = 1000)
 
     `lift` compares a set's frequency with what independent draws would give.
     """
+    scratch = Scratch(hands.sparkSession)
     # Sets of distinct cards, so none is larger than the catalogue.
-    with cached(hands.groupBy("event_id").agg(F.collect_set("card_id").alias("items"))) as baskets:
-        hand_count = baskets.count()
-        needed = max(min_hands, math.ceil(hand_count / one_in))
-        miner = FPGrowth(
-            # The miner rounds its share up to whole hands; half a hand less absorbs float error.
-            minSupport=(needed - 0.5) / max(hand_count, needed),
-            numPartitions=int(hands.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        )
-        frequent = saved(miner.fit(baskets.where(F.lit(hand_count >= needed))).freqItemsets)
-
-    card_shares = frequent.where("size(items) = 1").select(
-        F.explode("items").alias("card_id"), (F.col("freq") / hand_count).alias("share")
+    held = F.sort_array(F.collect_set("card_id")).alias("held")
+    baskets = scratch.save(hands.groupBy("event_id").agg(held).select("held"))
+    hand_count = baskets.count()
+    frequent = _frequent_sets(baskets, max(min_hands, math.ceil(hand_count / one_in)), scratch)
+
+    share = F.try_divide("hands", F.lit(hand_count))
+    card_shares = frequent.where("size(cards) = 1").select(
+        F.explode("cards").alias("card_id"), share.alias("share")
     )
     return (
-        frequent.where("size(items) > 1")
-        .select(F.sort_array("items").alias("cards"), "freq", F.explode("items").alias("card_id"))
+        frequent.where("size(cards) > 1")
+        .withColumn("card_id", F.explode("cards"))
         .join(card_shares, "card_id")
-        .groupBy("cards", "freq")
+        .groupBy("cards", "hands")
         .agg(F.product("share").alias("expected_share"))
         .select(
             F.array_join(F.col("cards").cast("array<string>"), ",").alias("card_ids"),
             F.size("cards").alias("set_size"),
-            F.col("freq").alias("hands"),
-            (F.col("freq") / hand_count / F.col("expected_share")).alias("lift"),
+            "hands",
+            (share / F.col("expected_share")).alias("lift"),
         )
     )
 
 
+def _frequent_sets(baskets: DataFrame, min_hands: int, scratch: Scratch) -> DataFrame:
+    """The sorted `cards` of each set that `min_hands` baskets contain, and their number.
+
+    Sets are found by size, and only a frequent set is extended, by each later card of its basket.
+    A pass is a scan with a map-side count. On baskets this short that is several times faster
+    than FP-growth, whose trees find few prefixes to share.
+    """
+    found = []
+    members: list[str] = []
+    occurrences = baskets
+    while True:
+        card = f"card_{len(members)}"
+        extended = occurrences.select("*", F.posexplode("held").alias("place", card))
+        members = [*members, card]
+        counts = extended.groupBy(*members).agg(F.count("*").alias("hands"))
+        frequent = scratch.save(counts.where(F.col("hands") >= min_hands))
+        found.append(frequent.select(F.array(*members).alias("cards"), "hands"))
+        # A frequent set with one more card would have that many frequent subsets of this size.
+        if frequent.count() <= len(members):
+            return union_all(found)
+        occurrences = extended.join(frequent, members, "left_semi").selectExpr(
+            *members, "slice(held, place + 2, size(held)) AS held"
+        )
+
+
 def _pick_rates(offers: DataFrame, *group_by: str) -> DataFrame:
     counts = offers.groupBy(*group_by).agg(
         F.count("*").alias("offered"),

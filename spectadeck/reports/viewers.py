@@ -61,7 +61,11 @@ def winning_streaks(events: DataFrame) -> DataFrame:
         Timeline.of(results, VIEWER_KEY, _IN_ORDER)
         .up_to(failures=counted(has_type(FAILURE)))
         .rows.groupBy(*VIEWER_KEY, "failures")
-        .agg(F.count(won_at).alias("wins"), F.min(won_at).alias("began"), F.max(won_at).alias("ended"))
+        .agg(
+            F.count(won_at).alias("wins"),
+            F.min(won_at).alias("began"),
+            F.max(won_at).alias("ended"),
+        )
     )
     return streaks.groupBy(*SEASON_KEY, "user_id").agg(
         F.max("wins").alias("longest_streak"),

@@ -19,8 +19,6 @@ SUCCESS = 2
 FAILURE = 3
 OUTCOMES = (2, 3, 4, 5, 6)
 
-UNDATED = "undated"
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -39,8 +37,8 @@ class Table:
     """A table's declaration.
 
     `columns` maps names to SQL types, in the order in which CSV fields bind. `partition_by` maps
-    partition names to SQL expressions over the columns, and `sorted_by` orders rows within and
-    across the files of a partition.
+    partition names to SQL for a number or date that is never null, and `sorted_by` orders rows
+    within and across the files of a partition.
     """
 
     name: str
@@ -61,10 +59,14 @@ class Table:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    def pick(self, *names: str) -> dict[str, str]:
+        """Some of the columns with their types, for declaring a table that shares them."""
+        return {name: self.columns[name] for name in names}
+
 
 def by_week_of_date(date: str) -> dict[str, str]:
-    """A layout with one partition per week, named for its Monday."""
-    return {"week": f"coalesce(CAST(trunc({date}, 'week') AS string), '{UNDATED}')"}
+    """A layout with one partition per week, named for its Monday; 0001-01-01 if undated."""
+    return {"week": f"coalesce(trunc({date}, 'week'), DATE '0001-01-01')"}
 
 
 def by_week_of_time(time: str) -> dict[str, str]:
@@ -72,7 +74,7 @@ def by_week_of_time(time: str) -> dict[str, str]:
     return by_week_of_date(f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))")
 
 
-BY_SEASON = {"season": "coalesce(CAST(season_id AS string), 'none')"}
+BY_SEASON = {"season": "coalesce(season_id, -1)"}
 
 GAMES = Table(
     "games",

@@ -66,17 +66,18 @@ def _convert(lines: DataFrame, table: Table, enclosed: bool) -> DataFrame:
         # Matching stops at the first misplaced quote, which leaves part of the line uncovered.
         malformed += " OR array_join(_fields, ',') != line_text"
 
-    texts = [
-        f"{_field_text(f'get(_fields, {place})', enclosed)} AS `_raw_{name}`"
-        for place, name in enumerate(table.columns)
-    ]
+    # One loop over the fields, because code generated per column would outgrow what the JVM is
+    # willing to compile.
+    texts = f"transform(_fields, field -> {_field_text('field', enclosed)})"
+    raw = [f"get(_texts, {place}) AS `_raw_{name}`" for place, name in enumerate(table.columns)]
     values = [
         f"{_typed_value(f'`_raw_{name}`', sql_type)} AS `{name}`"
         for name, sql_type in table.columns.items()
     ]
     return (
         lines.selectExpr("*", f"{fields} AS _fields")
-        .selectExpr("*", f"{malformed} AS _malformed", *texts)
+        .selectExpr("*", f"{malformed} AS _malformed", f"{texts} AS _texts")
+        .selectExpr("*", *raw)
         .selectExpr("*", *values)
     )
 

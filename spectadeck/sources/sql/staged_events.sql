@@ -1,32 +1,5 @@
 -- The staged events that a load accepts, with the file that each comes from.
-SELECT * EXCLUDE (line_no)
-FROM (
-    SELECT max(number) FILTER (column_name = 'event_id') AS event_id,
-           max(number) FILTER (column_name = 'user_id') AS user_id,
-           max(raw_value) FILTER (column_name = 'message_type') AS message_type,
-           max(number) FILTER (column_name = 'message_type_id')::INTEGER AS message_type_id,
-           max(instant) AS timestamp_utc,
-           max(raw_value) FILTER (column_name = 'hand_shuffled_card_ids') AS hand_shuffled_card_ids,
-           max(raw_value) FILTER (column_name = 'match_end_card_ids') AS match_end_card_ids,
-           max(number) FILTER (column_name = 'selected_card_id') AS selected_card_id,
-           max(number) FILTER (column_name = 'failed_card_id') AS failed_card_id,
-           max(raw_value) FILTER (column_name = 'reason') AS reason,
-           max(number) FILTER (column_name = 'active_card_failed_card_id_points')::INTEGER
-               AS active_card_failed_card_id_points,
-           max(number) FILTER (column_name = 'succeeded_card_id') AS succeeded_card_id,
-           max(number) FILTER (column_name = 'active_card_id_succeeded_points')::INTEGER
-               AS active_card_id_succeeded_points,
-           max(number) FILTER (column_name = 'season_id') AS season_id,
-           max(number) FILTER (column_name = 'game_id') AS game_id,
-           file_path, line_no
-    FROM {{staged_fields}}
-    WHERE target_table = 'viewer_events'
-    GROUP BY file_path, line_no
-    HAVING NOT bool_or(is_mistyped)
-) e
-WHERE event_id IS NOT NULL AND user_id IS NOT NULL
-  AND (length(message_type) > 19 OR length(hand_shuffled_card_ids) > 40
-       OR length(match_end_card_ids) > 20 OR length(reason) > 12) IS NOT TRUE
-  AND (season_id IS NULL OR game_id IS NULL
-       OR EXISTS (FROM game_seasons s WHERE s.season_id = e.season_id AND s.game_id = e.game_id))
+SELECT * EXCLUDE (line_no, line_text, fault)
+FROM {{checked_event_lines}}
+WHERE fault IS NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_path, line_no) = 1

@@ -5,13 +5,13 @@ As everywhere in Spark, names that start with `_` or `.` mark unfinished files a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spectadeck.operators.integrity import FAULT
+from spectadeck.operators.integrity import FAULT, mark_invalid_rows
 from spectadeck.operators.joins import union_all
 from spectadeck.schema import CARDS, EVENTS, HANDS, Table
 from spectadeck.sources.csv_records import parse_records
@@ -106,8 +106,10 @@ class Stage:
         )
 
 
-def read_records(lines: DataFrame, export: Export, scratch: Scratch) -> DataFrame:
-    """Parse a stage's `lines` and number them.
+def read_records(
+    lines: DataFrame, export: Export, read_parent: Callable[[Table], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Parse a stage's `lines`, check each on its own and against its parents, and number them.
 
     The result has `file_path`, `line_no`, `line_text`, the typed columns and `fault`. Header lines
     are kept, with the fault 'header', so that a file without records still shows.
@@ -117,7 +119,8 @@ def read_records(lines: DataFrame, export: Export, scratch: Scratch) -> DataFram
     saved in between, which fixes the numbering and spares later checks from parsing again.
     """
     in_read_order = lines.withColumn("_ordinal", F.monotonically_increasing_id())
-    parsed = scratch.save(parse_records(in_read_order, export.table, export.enclosed))
+    parsed = parse_records(in_read_order, export.table, export.enclosed)
+    parsed = scratch.save(mark_invalid_rows(parsed, export.table, read_parent))
 
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = (
@@ -126,7 +129,7 @@ def read_records(lines: DataFrame, export: Export, scratch: Scratch) -> DataFram
         .select("file_path", "block_start", (lines_so_far - F.col("_last")).alias("_shift"))
     )
     return (
-        parsed.join(shifts, ["file_path", "block_start"])
+        parsed.join(scratch.save(shifts), ["file_path", "block_start"])
         .withColumn("line_no", F.expr("_ordinal + _shift"))
         .withColumn(FAULT, F.expr(f"if(line_no <= {export.header_lines}, '{HEADER}', {FAULT})"))
         .drop("block_start", "_ordinal", "_shift")

@@ -123,6 +123,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table, and `progress` all that is recorded with it."""
+        rows = _laid_out(table, rows, survivors=None)
         self._commit(table, self.revision(table), rows, kept=[], progress=progress or {})
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -149,16 +150,15 @@ class Warehouse:
             self._register(table, current)
             return
         affected = self._partitions_matching(table, current, replacing)
-        written = [] if rows is None else [rows.selectExpr(*_quoted(table.columns))]
+        survivors = None
         if affected:
             survivors = self._scan(table, sorted(affected))
             for keys in replacing:
                 survivors = join_null_safe(survivors, keys, keys.columns, "left_anti")
-            written.append(survivors)
         self._commit(
             table,
             current,
-            union_all(written) if written else None,
+            _laid_out(table, rows, survivors) if rows is not None or affected else None,
             kept=[partition for partition in current.partitions if partition not in affected],
             progress={**current.progress, **(progress or {})},
         )
@@ -181,13 +181,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
 
     def _scan(self, table: Table, partitions: Sequence[str]) -> DataFrame:
-        types = {**table.columns, **dict.fromkeys(_partition_columns(table), "string")}
+        layout = dict.fromkeys(_partition_columns(table), "string")
+        as_stored = Table(table.name, {**table.columns, **layout})
         if not partitions:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
+            return empty_rows(self.spark, as_stored)
         root = self.location / table.name
         return (
-            self.spark.read.schema(Table(table.name, types).ddl)
+            self.spark.read.schema(as_stored.ddl)
             .option("basePath", str(root))
             .parquet(*(f"{root.pattern}/{partition}" for partition in partitions))
         )
@@ -227,18 +227,7 @@ class Warehouse:
         self._register(table, revision)
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> list[str]:
-        """Write `rows` in the table's types and layout, and return the new partitions."""
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()),
-            *(f"{expression} AS `{name}`" for name, expression in table.partition_by.items()),
-        )
-        if table.sorted_by:
-            order = [*map(F.asc, table.partition_by), *map(F.asc_nulls_last, table.sorted_by)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif table.partition_by:
-            # Unlike repartition, this spreads a large partition over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-
+        """Write laid-out `rows` to a new folder, and return the partitions that they make."""
         root = self.location / table.name
         rows.write.partitionBy(*table.partition_by).parquet(str(root / load))
         partitions = [load]
@@ -266,6 +255,31 @@ class Warehouse:
         return self.location / f"{table.name}/_revisions/{number}.json"
 
 
+def empty_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """No rows of the table's type, in a form that lets Spark drop the joins with them."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
+def _laid_out(table: Table, new_rows: DataFrame | None, survivors: DataFrame | None) -> DataFrame:
+    """Rows in the table's types, with its partition columns, distributed for writing."""
+
+    def typed(rows: DataFrame | None) -> list[DataFrame]:
+        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+        layout = [f"{expression} AS `{name}`" for name, expression in table.partition_by.items()]
+        return [] if rows is None else [rows.selectExpr(*casts, *layout)]
+
+    new, old = typed(new_rows), typed(survivors)
+    if table.sorted_by:
+        order = [*map(F.asc, table.partition_by), *map(F.asc_nulls_last, table.sorted_by)]
+        return union_all(new + old).repartitionByRange(*order).sortWithinPartitions(*order)
+    if table.partition_by:
+        # Unlike repartition, this spreads a large partition over several tasks. Survivors are
+        # grouped by partition as they are read, and are not shuffled at all.
+        new = [rows.hint("rebalance", *table.partition_by) for rows in new]
+    return union_all(new + old)
+
+
 def _partition_columns(table: Table) -> list[str]:
     return ["load", *table.partition_by]
 

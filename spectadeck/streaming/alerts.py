@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from spectadeck.operators.rounds import STANDARD_RULES
 from spectadeck.schema import DEAL, EVENT_TIME, EVENTS, OUTCOMES, VIEWER_KEY, Table, by_week_of_time
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
-from spectadeck.streaming.runner import StreamingJob, record, with_neighbours
+from spectadeck.streaming.history import record, week_of, with_neighbours
+from spectadeck.streaming.runner import StreamingJob
 
 PATIENCE_S = 600
 
@@ -36,7 +36,7 @@ STALLED_DEALS = Table(
 )
 _SEEN_EVENTS = Table(
     "stalled_deals_history",
-    {name: EVENTS.columns[name] for name in (*VIEWER_KEY, EVENT_TIME, "event_id", "message_type_id")},
+    EVENTS.pick(*VIEWER_KEY, EVENT_TIME, "event_id", "message_type_id"),
     partition_by=EVENTS.partition_by,
 )
 _CLOCK = "latest event time in microseconds"
@@ -86,9 +86,9 @@ def stalled_deals(
         if old_clock is not None:
             # Deals whose deadline had not passed yet need another look, even without news.
             due_from = F.timestamp_micros(F.lit(old_clock - patience_s * MICROS_PER_SECOND))
-            recent = warehouse.read(_SEEN_EVENTS, week=with_neighbours([_week_of(old_clock)]))
+            recent = warehouse.read(_SEEN_EVENTS, week=with_neighbours([week_of(old_clock)]))
             changed = union_all([changed, recent.where(F.col(EVENT_TIME) >= due_from)])
-            weeks.add(_week_of(old_clock))
+            weeks.add(week_of(old_clock))
             clock = max(clock, old_clock)
 
         history = warehouse.read(_SEEN_EVENTS, week=with_neighbours(weeks))
@@ -190,8 +190,3 @@ def _card_coverage(cards: DataFrame, patience_s: int) -> DataFrame:
         "event_id", (received - reach).alias("at_micros"), F.col("received_at").alias("card_at")
     )
     return union_all([edges, sightings])
-
-
-def _week_of(epoch_micros: int) -> str:
-    day = date(1970, 1, 1) + timedelta(microseconds=epoch_micros)
-    return (day - timedelta(days=day.weekday())).isoformat()

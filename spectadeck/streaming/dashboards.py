@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type, points_won
-from spectadeck.functions.time import seconds_between, utc_date
+from spectadeck.functions.time import add_seconds, seconds_between, time_slot, utc_date
 from spectadeck.operators.integrity import FAULT, mark_invalid_rows
-from spectadeck.operators.joins import union_all
+from spectadeck.operators.joins import join_null_safe, union_all
 from spectadeck.schema import (
     EVENT_TIME,
     EVENTS,
@@ -23,9 +21,12 @@ from spectadeck.schema import (
 )
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
-from spectadeck.streaming.runner import StreamingJob, record
+from spectadeck.streaming.history import record, with_neighbours
+from spectadeck.streaming.runner import StreamingJob
 
-LATE_AFTER_S = 1800
+AUDIENCE_WINDOW_S = 30 * 60
+AUDIENCE_STEP_S = 5 * 60
+LATE_AFTER_S = 30 * 60
 
 LIVE_AUDIENCE = Table(
     "live_audience",
@@ -39,6 +40,18 @@ LIVE_AUDIENCE = Table(
     key=("game_id", "window_start"),
     partition_by=by_week_of_time("window_start"),
 )
+_AUDIENCE_STEPS = Table(
+    "live_audience_history",
+    {
+        "game_id": "bigint",
+        "step_start": "timestamp",
+        "user_id": "bigint",
+        "event_count": "bigint",
+        "selections": "bigint",
+    },
+    partition_by=by_week_of_time("step_start"),
+)
+
 DELIVERY_HEALTH = Table(
     "delivery_health",
     {
@@ -52,6 +65,7 @@ DELIVERY_HEALTH = Table(
     },
     key=("hour_start",),
 )
+
 DAILY_LEADERBOARD = Table(
     "daily_leaderboard",
     {
@@ -71,31 +85,45 @@ _DAILY_POINTS = Table(
 )
 
 
-def live_audience(
-    events: DataFrame, warehouse: Warehouse, max_lateness: str | None = None
-) -> StreamingJob:
+def live_audience(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Keep each game's exact audience in 30-minute windows that start every five minutes.
 
-    By default no event is too late, so the state store keeps every window's viewers. A
-    `max_lateness` such as '7 days' bounds it, at the price of ignoring later events.
+    Each batch is folded into one row per viewer and five-minute step, and the windows that
+    contain one of those steps are counted again.
     """
-    timed = _with_lateness(events.where(all_present([EVENT_TIME])), EVENT_TIME, max_lateness)
-    windowed = timed.select(
-        "game_id", F.window(EVENT_TIME, "30 minutes", "5 minutes"), "user_id", "message_type_id"
-    )
-    first_sightings = windowed.drop("message_type_id").dropDuplicates()
-    figures = (
-        union_all([first_sightings, windowed.drop("user_id").withColumn("event", F.lit(1))])
-        .groupBy("game_id", "window")
-        .agg(
-            F.count("user_id").alias("viewers"),
-            F.count("event").alias("event_count"),
-            F.count_if(has_type(SELECTION)).alias("selections"),
+    offsets = F.explode(F.lit(list(range(0, AUDIENCE_WINDOW_S, AUDIENCE_STEP_S))))
+
+    def shifted(rows: DataFrame, time: str, sign: int, name: str) -> DataFrame:
+        moved = add_seconds(time, sign * F.col("offset"))
+        return rows.withColumn("offset", offsets).withColumn(name, moved).drop("offset")
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        steps = batch.groupBy("game_id", "step_start", "user_id").agg(
+            F.count("*").alias("event_count"), F.count_if(has_type(SELECTION)).alias("selections")
         )
-        .withColumn("window_start", F.col("window.start"))
+        arrivals = record(warehouse, _AUDIENCE_STEPS, steps, progress)
+        history = warehouse.read(_AUDIENCE_STEPS, week=with_neighbours(arrivals.weeks))
+        new_steps = arrivals.rows.select("game_id", "step_start").distinct()
+        windows = shifted(new_steps, "step_start", -1, "window_start").select(*LIVE_AUDIENCE.key)
+        with Scratch(warehouse.spark) as scratch:
+            touched = scratch.save(windows.distinct())
+            their_steps = shifted(touched, "window_start", 1, "step_start")
+            figures = (
+                join_null_safe(history, their_steps, ["step_start", "game_id"])
+                .groupBy(*LIVE_AUDIENCE.key)
+                .agg(
+                    F.count_distinct("user_id").alias("viewers"),
+                    F.sum("event_count").alias("event_count"),
+                    F.sum("selections").alias("selections"),
+                )
+            )
+            warehouse.upsert(LIVE_AUDIENCE, figures, [touched], progress)
+
+    step_start = F.timestamp_seconds(time_slot(EVENT_TIME, AUDIENCE_STEP_S) * AUDIENCE_STEP_S)
+    feed = events.where(all_present([EVENT_TIME])).select(
+        "game_id", step_start.alias("step_start"), "user_id", "message_type_id"
     )
-    apply = _upsert_by_key(warehouse, LIVE_AUDIENCE)
-    return StreamingJob(warehouse, LIVE_AUDIENCE, figures, apply, output_mode="update")
+    return StreamingJob(warehouse, LIVE_AUDIENCE, feed, apply)
 
 
 def delivery_health(
@@ -103,10 +131,18 @@ def delivery_health(
 ) -> StreamingJob:
     """Keep hourly counts of replayed, invalid and late receipts.
 
-    The state store remembers receipt ids, for ever or for `max_lateness`. Validity is judged by
-    the seasons that exist when the job is built.
+    By default no replay is too late, so the state store keeps every receipt id. A `max_lateness`
+    such as '7 days' bounds it, at the price of ignoring rows that come later still. Validity is
+    judged by the seasons that exist when the job is built.
     """
-    rows = _with_lateness(receipts, "received_at", max_lateness)
+
+    def apply(updated: DataFrame, progress: Progress) -> None:
+        # Saving evaluates the stateful plan exactly once, which Spark requires even of a repeat.
+        with Scratch(warehouse.spark) as scratch:
+            hours = scratch.save(updated)
+            warehouse.upsert(DELIVERY_HEALTH, hours, [hours.select("hour_start")], progress)
+
+    rows = receipts.withWatermark("received_at", max_lateness) if max_lateness else receipts
     first_copies = (
         mark_invalid_rows(rows, EVENTS, warehouse.read)
         .select(
@@ -131,7 +167,6 @@ def delivery_health(
             {"hour_start": F.col("window.start"), "replays": F.expr("row_count - receipts")}
         )
     )
-    apply = _upsert_by_key(warehouse, DELIVERY_HEALTH)
     return StreamingJob(warehouse, DELIVERY_HEALTH, figures, apply, output_mode="update")
 
 
@@ -164,17 +199,3 @@ def daily_leaderboard(events: DataFrame, warehouse: Warehouse, places: int = 10)
         "game_id", utc_date(EVENT_TIME).alias("play_date"), "user_id", points_won().alias("points")
     )
     return StreamingJob(warehouse, DAILY_LEADERBOARD, feed, apply)
-
-
-def _with_lateness(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    return rows.withWatermark(time, max_lateness) if max_lateness else rows
-
-
-def _upsert_by_key(warehouse: Warehouse, table: Table) -> Callable[[DataFrame, Progress], None]:
-    def apply(updated: DataFrame, progress: Progress) -> None:
-        # Saving evaluates the stateful plan exactly once, as Spark requires even of a repeat.
-        with Scratch(warehouse.spark) as scratch:
-            rows = scratch.save(updated.select(*table.columns))
-            warehouse.upsert(table, rows, [rows.select(*table.key)], progress)
-
-    return apply

@@ -1,18 +1,14 @@
-"""Live sessions and rounds.
-
-Events may be months late and none may be dropped, so no watermark could ever release state.
-These jobs keep what they must remember in tables instead, and revise only what a batch touches.
-"""
+"""Live sessions and rounds, revised wherever a batch touches them, however late its events."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type
-from spectadeck.functions.time import seconds_between
+from spectadeck.functions.time import seconds_between, utc_date
 from spectadeck.operators.joins import join_null_safe, union_all
 from spectadeck.operators.rounds import STANDARD_RULES, prediction_rounds
 from spectadeck.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans
@@ -27,9 +23,10 @@ from spectadeck.schema import (
     Table,
     by_week_of_time,
 )
-from spectadeck.sources.scratch import Scratch, cached
+from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
-from spectadeck.streaming.runner import StreamingJob, record
+from spectadeck.streaming.history import record
+from spectadeck.streaming.runner import StreamingJob
 
 LIVE_SESSIONS = replace(
     CORRECTED_SESSIONS, name="live_sessions", partition_by=by_week_of_time("session_end")
@@ -37,7 +34,7 @@ LIVE_SESSIONS = replace(
 LIVE_ROUNDS = replace(ROUNDS, name="live_rounds", partition_by=by_week_of_time("round_end"))
 _PLAYS = Table(
     "live_rounds_history",
-    {name: EVENTS.columns[name] for name in ROUNDS_MODEL.reads},
+    EVENTS.pick(*ROUNDS_MODEL.reads),
     partition_by=EVENTS.partition_by,
 )
 
@@ -60,10 +57,9 @@ def live_sessions(
                 seconds_between("new_until", "session_start") < gap_s
             )
             stored = join_null_safe(warehouse.read(LIVE_SESSIONS), reach, VIEWER_KEY)
-            with cached(stored.where(in_reach)) as nearby:
-                merged = merge_spans(union_all([nearby, spans]), gap_s)
-                outdated = nearby.select(*LIVE_SESSIONS.key)
-                warehouse.upsert(LIVE_SESSIONS, merged, [outdated], progress)
+            nearby = scratch.save(stored.where(in_reach).select(*LIVE_SESSIONS.columns))
+            merged = merge_spans(union_all([nearby, spans]), gap_s)
+            warehouse.upsert(LIVE_SESSIONS, merged, [nearby.select(*LIVE_SESSIONS.key)], progress)
 
     feed = events.where(all_present([EVENT_TIME])).select(*VIEWER_KEY, EVENT_TIME)
     return StreamingJob(warehouse, LIVE_SESSIONS, feed, apply)
@@ -72,35 +68,58 @@ def live_sessions(
 def live_rounds(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Keep the rounds table current, in whatever order events arrive.
 
-    A viewer's rounds rise in both end time and end id. Those that end before all of the viewer's
-    new events, and below all new outcome ids, cannot change; only the rest is played again.
+    Only the stretches of a viewer's history around the new events are played again, so a late
+    event of a very busy account costs about a day of its play, not all of it.
     """
-    keys = list(VIEWER_KEY)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        news = (
-            record(warehouse, _PLAYS, batch, progress)
-            .rows.groupBy(*keys)
-            .agg(
-                F.min(EVENT_TIME).alias("new_from"),
-                F.min(F.when(has_type(*OUTCOMES), F.col("event_id"))).alias("new_outcome_id"),
+        arrivals = record(warehouse, _PLAYS, batch, progress)
+        rounds = warehouse.read(LIVE_ROUNDS)
+        with Scratch(warehouse.spark) as scratch:
+            stretches = scratch.save(_stretches_to_replay(rounds, arrivals.rows))
+            plays = scratch.save(_within(warehouse.read(_PLAYS), EVENT_TIME, stretches))
+            outdated = _within(rounds, "round_end", stretches).select("end_event_id")
+            warehouse.upsert(
+                LIVE_ROUNDS, prediction_rounds(plays), [scratch.save(outdated)], progress
             )
-        )
-        stands = F.expr("round_end < new_from AND coalesce(end_event_id < new_outcome_id, true)")
-        stored = warehouse.read(LIVE_ROUNDS).join(news, keys)
-        standing = stored.where(stands).groupBy(*keys).agg(F.max("round_end").alias("final_until"))
-        open_plays = (
-            warehouse.read(_PLAYS)
-            .transform(join_null_safe, news.join(standing, keys, "left"), keys)
-            .where(f"final_until IS NULL OR {EVENT_TIME} > final_until")
-            .select(*_PLAYS.columns)
-        )
-        with (
-            Scratch(warehouse.spark) as scratch,
-            cached(stored.where(~stands).select("end_event_id").distinct()) as outdated,
-        ):
-            replayed = prediction_rounds(scratch.save(open_plays))
-            warehouse.upsert(LIVE_ROUNDS, replayed, [outdated], progress)
 
     feed = events.where(STANDARD_RULES.is_play()).select(*_PLAYS.columns)
     return StreamingJob(warehouse, LIVE_ROUNDS, feed, apply)
+
+
+def _stretches_to_replay(rounds: DataFrame, new_plays: DataFrame) -> DataFrame:
+    """The times, past `since` and up to `until`, in which a viewer's rounds may have changed.
+
+    The end of a stored round separates a history into independent parts, unless a new outcome
+    with a smaller id is timed at or after it. Each day's last end is tried as such a fence, and a
+    stretch runs between the two fences around a new event. A missing bound is open.
+    """
+    news = new_plays.groupBy(*VIEWER_KEY, utc_date(EVENT_TIME).alias("day")).agg(
+        F.min(F.when(has_type(*OUTCOMES), F.col("event_id"))).alias("new_outcome_id"),
+        F.explode(F.array(F.min(EVENT_TIME), F.max(EVENT_TIME))).alias("at"),
+    )
+    last_ends = (
+        rounds.join(new_plays.select(*VIEWER_KEY), list(VIEWER_KEY), "left_semi")
+        .groupBy(*VIEWER_KEY, utc_date("round_end").alias("day"))
+        .agg(F.max("end_event_id").alias("end_id"), F.max("round_end").alias("at"))
+    )
+    viewer = Window.partitionBy(*VIEWER_KEY)
+    lowest_new_id = F.min("new_outcome_id").over(viewer.orderBy(F.desc("day")))
+    holds = F.expr("end_id IS NOT NULL AND coalesce(end_id < lowest_new_id, true)")
+    earlier = viewer.orderBy("at", "end_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([news, last_ends])
+        .withColumn("lowest_new_id", lowest_new_id)
+        .withColumn("fence", F.when(holds, F.col("at")))
+        .withColumn("since", F.max("fence").over(earlier))
+        .withColumn("until", F.min("fence").over(viewer.orderBy(F.desc("at"))))
+        .where("end_id IS NULL")
+        .select(*VIEWER_KEY, "since", "until")
+        .distinct()
+    )
+
+
+def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
+    """The rows timed in one of their viewer's stretches, of which there is one a day at most."""
+    inside = f"(since IS NULL OR {time} > since) AND (until IS NULL OR {time} <= until)"
+    return rows.join(stretches, list(VIEWER_KEY)).where(inside).select(*rows.columns)

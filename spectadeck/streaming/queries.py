@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spectadeck.plans.deliveries import RECEIPT_ORDER
-from spectadeck.schema import EVENTS, GAME_SEASONS, GAMES, HANDS, INCOMING_EVENTS, INCOMING_HANDS, Table
+from spectadeck.schema import (
+    EVENTS,
+    GAME_SEASONS,
+    GAMES,
+    HANDS,
+    INCOMING_EVENTS,
+    INCOMING_HANDS,
+    Table,
+)
 from spectadeck.sources.dataset import (
     empty_stage,
     extract_files,

@@ -45,6 +45,8 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
     hands = _hands(random, events)
     receipts = _receipts(random, events)
     staged_events = _events(random, range(5000, 5400))
+    # Unknown seasons go to the quarter of the rows that is corrupted anyway.
+    staged_events.sort(key=lambda row: (row["season_id"], row["game_id"]) != (2, 2))
     staged_hands = _hands(random, staged_events)
     return write_dataset(
         folder,
@@ -163,16 +165,17 @@ def _delivered_hands(random: Random, receipts: list[dict], stored: list[dict]) -
 def _stage(random: Random, prefix: str, table: Table, rows: list[dict]) -> list[dict]:
     """Archive lines for clean, broken, resent, empty and unrelated files of one table."""
     records = [[_spell(random, row[name]) for name in table.columns] for row in rows]
-    quarters = [records[start::4] for start in range(4)]
+    size = len(records) // 4
+    spoilt, first, second, third = (records[part * size :][:size] for part in range(4))
     files = {
-        f"{prefix}_1.csv": quarters[0],
-        f"{prefix}_1_resend.csv": quarters[0] + quarters[1][:2],
-        f"{prefix}/day=1/part [2]+é 50%.csv": [_corrupt(random, r) for r in quarters[2] * 2],
-        f"{prefix}_3.csv": quarters[1],
-        f"{prefix}_4.csv": quarters[3] + quarters[3][:1],
+        f"{prefix}_1.csv": first,
+        f"{prefix}_1_resend.csv": first + second[:2],
+        f"{prefix}/day=1/part [2]+é 50%.csv": [_corrupt(random, fields) for fields in spoilt * 3],
+        f"{prefix}_3.csv": second,
+        f"{prefix}_4.csv": third + third[:1],
         f"{prefix}_5.csv": [],
-        f"old/{prefix}.csv": quarters[2],
-        f"{prefix.title()}.tmp": quarters[2],
+        f"old/{prefix}.csv": spoilt,
+        f"{prefix.title()}.tmp": spoilt,
     }
     header = list(reversed(table.columns))
     lines = [

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spectadeck.operators.timeline import MIN_SLICE_ROWS_SETTING
+from spectadeck.operators.slicing import MIN_SLICE_ROWS_SETTING
 from spectadeck.session import build_session
 from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.warehouse import Warehouse
@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The inputs are tiny, so quick compilation beats well-optimized code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that anything that leans on the session zone fails.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,11 +13,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from spectadeck.schema import BASE_TABLES, INCOMING_EVENTS, INCOMING_HANDS, Table
 from spectadeck.sources.dataset import table_path
 from spectadeck.sources.line_archive import ARCHIVES
+from spectadeck.sources.paths import StoragePath
 
 DATASET_TABLES = (*BASE_TABLES, INCOMING_EVENTS, INCOMING_HANDS, *ARCHIVES.values())
 
@@ -108,6 +111,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: Table) -> Iterator[None]:
+    """Expect the block to be stopped as it is about to commit rows written for `table`."""
+    move_to = StoragePath.move_to
+
+    def move_or_stop(source: StoragePath, target: StoragePath) -> None:
+        committing = f"/{table.name}/_revisions/" in str(target)
+        if committing and json.loads(source.read_text())["partitions"]:
+            raise Stopped(f"stopped at {table.name}")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoragePath, "move_to", move_or_stop)
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped at"):
+            yield
+
+
 def _to_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
