@@ -7,7 +7,7 @@ that simple split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,6 +42,7 @@ MAX_PASSES = 200
 
 Centres = Sequence[Sequence[float]]
 
+_POINT = f"array({', '.join(f'z_{name}' for name in FEATURES)})"
 _MEAN = f"array({', '.join(f'avg(z_{name})' for name in FEATURES)}) AS mean"
 
 
@@ -95,7 +96,7 @@ def train(viewers: DataFrame, warehouse: Warehouse, segments: int = 4) -> None:
     centres = _means_by_activity(points, viewer_count, segments)
     groups = _assign_and_describe(points, centres, centres)
     for _ in range(MAX_PASSES):
-        moved = _move_centres(centres, groups)
+        moved = _move_centres(points, centres, groups)
         regrouped = _assign_and_describe(points, moved, centres)
         changes = sum(group.newcomers for group in regrouped)
         if changes <= SETTLED_SHARE * viewer_count and len(regrouped) == len(groups):
@@ -122,7 +123,7 @@ def assign(viewers: DataFrame, warehouse: Warehouse) -> DataFrame:
         return viewers.withColumn("segment", F.lit(None).cast("int"))
     points = _Scaling(model[0].feature_means, model[0].feature_scales).apply(viewers)
     nearest = _nearest([row.centre for row in model])
-    return points.selectExpr(*viewers.columns, f"{nearest}.place + 1 AS segment")
+    return points.selectExpr(*viewers.columns, f"{nearest} + 1 AS segment")
 
 
 def _means_by_activity(points: DataFrame, viewer_count: int, segments: int) -> Centres:
@@ -134,35 +135,36 @@ def _means_by_activity(points: DataFrame, viewer_count: int, segments: int) -> C
 
 def _assign_and_describe(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:
     """One row for each centre that has viewers, with how many were nearest another before."""
-    point = f"array({', '.join(f'z_{name}' for name in FEATURES)})"
     return (
-        points.selectExpr("*", f"{_nearest(centres)} AS now", f"{_nearest(previous)} AS before")
-        .groupBy(F.col("now.place").alias("nearest"))
+        points.withColumn("nearest", F.expr(_nearest(centres)))
+        .groupBy("nearest")
         .agg(
             F.expr(_MEAN),
             F.min("user_id").alias("first_viewer"),
-            F.expr("count_if(now.place != before.place)").alias("newcomers"),
-            F.expr(f"max(struct(now.distance, {point} AS point))").alias("outlier"),
+            F.expr(f"count_if(nearest != {_nearest(previous)}) AS newcomers"),
         )
         .collect()
     )
 
 
-def _move_centres(centres: Centres, groups: Sequence[Row]) -> Centres:
+def _move_centres(points: DataFrame, centres: Centres, groups: Sequence[Row]) -> Centres:
     """Move each centre to its viewers' mean, and one without viewers to the worst-served point."""
     means = {group.nearest: group.mean for group in groups}
-    outlier = max(group.outlier for group in groups)
-    return [means.get(place, outlier.point) for place in range(len(centres))]
+    outlier = None
+    if len(means) < len(centres):
+        farthest = f"max_by({_POINT}, (array_min({_distances(means.values())}), user_id))"
+        outlier = points.selectExpr(farthest).first()[0]
+    return [means.get(place, outlier) for place in range(len(centres))]
 
 
 def _nearest(centres: Centres) -> str:
-    """SQL for the squared `distance` to the nearest centre and its `place` in the list."""
+    """SQL for the place in the list, from 0, of the centre nearest to a point."""
+    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
 
-    def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow(z_{name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
 
-    options = (
-        f"struct({distance(centre)} AS distance, {place} AS place)"
-        for place, centre in enumerate(centres)
+def _distances(centres: Iterable[Sequence[float]]) -> str:
+    squares = (
+        " + ".join(f"pow(z_{name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
+        for centre in centres
     )
-    return f"array_min(array({', '.join(options)}))"
+    return f"array({', '.join(squares)})"

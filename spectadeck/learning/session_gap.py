@@ -2,7 +2,8 @@
 
 On a log scale the gaps form two humps: seconds to minutes within a visit, and hours to days
 between visits. Otsu's method tells the humps apart, and the threshold is put at the bottom of the
-valley between them, where moving it changes the fewest sessions.
+valley between them, where moving it affects the fewest viewers. Counting viewers there rather than
+gaps keeps one very busy account from deciding for its whole game.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def learn_session_gap(events: DataFrame) -> DataFrame:
             {
                 "below": F.sum("gaps").over(lower_bins),
                 "mass_below": F.sum(mass).over(lower_bins),
-                "density": F.sum("gaps").over(around),
+                "density": F.sum("viewers").over(around),
             }
         )
         .withColumn("above", F.sum("gaps").over(game) - F.col("below"))
@@ -83,7 +84,7 @@ def learn_session_gap(events: DataFrame) -> DataFrame:
 
 
 def _gap_histogram(events: DataFrame) -> DataFrame:
-    """The `gaps` per game and log `bin`, empty bins included. Bin 0 starts at the standard gap."""
+    """Gaps and viewers per game and log `bin`, empty ones too; bin 0 opens at the standard gap."""
     counts = (
         Timeline.of(dated_game_events(events), VIEWER_KEY, [EVENT_TIME, "event_id"])
         .before(previous_at=largest(EVENT_TIME))
@@ -91,13 +92,18 @@ def _gap_histogram(events: DataFrame) -> DataFrame:
         .where("gap_s > 0")
         .withColumn("bin", F.floor(F.log2(F.col("gap_s") / SESSION_GAP_S) * BINS_PER_DOUBLING))
         .groupBy("game_id", "bin")
-        .count()
+        .agg(F.count("*").alias("gaps"), F.count_distinct("user_id").alias("viewers"))
     )
     next_used = F.lead("bin").over(Window.partitionBy("game_id").orderBy("bin"))
     return (
         counts.withColumn("last_bin", F.coalesce(next_used - 1, "bin"))
-        .selectExpr("game_id", "count", "posexplode(sequence(bin, last_bin)) AS (step, bin)")
-        .selectExpr("game_id", "bin", "if(step = 0, count, 0) AS gaps")
+        .selectExpr("*", "explode(sequence(bin, last_bin)) AS filled_bin")
+        .selectExpr(
+            "game_id",
+            "filled_bin AS bin",
+            "if(filled_bin = bin, gaps, 0) AS gaps",
+            "if(filled_bin = bin, viewers, 0) AS viewers",
+        )
     )
 
 

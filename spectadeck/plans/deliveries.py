@@ -7,6 +7,7 @@ delivery; it keeps a repeat from quarantining the same rows twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spectadeck.operators.integrity import (
     rejected,
 )
 from spectadeck.schema import EVENTS, HANDS, INCOMING_EVENTS, INCOMING_HANDS, VIEWER_KEY, Table
+from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
 
@@ -56,8 +58,7 @@ def append_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> D
     receipts = mark_key_violations(receipts, stored, EVENTS.key, RECEIPT_ORDER, scratch)
 
     inserted = {"change_kind": F.lit(INSERTED), "viewers": F.array(F.struct(*VIEWER_KEY))}
-    warehouse.append(REJECTED_RECEIPTS, rejected(receipts), _once(delivery))
-    warehouse.append(EVENT_CHANGES, accepted(receipts).withColumns(inserted))
+    _write_ahead(warehouse, accepted(receipts).withColumns(inserted), rejected(receipts), delivery)
     warehouse.append(EVENTS, accepted(receipts), _as_logged(warehouse))
     verdict = F.coalesce(FAULT, F.lit(APPENDED))
     return receipts.select("receipt_id", "event_id", verdict.alias("verdict"))
@@ -93,12 +94,11 @@ def merge_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
     `change_kind` of what was inserted or updated.
     """
     logged = warehouse.revision(EVENT_CHANGES).number
-    receipts = mark_invalid_rows(incoming, EVENTS, warehouse.read)
-    warehouse.append(REJECTED_RECEIPTS, rejected(receipts).distinct(), _once(delivery))
+    invalid = rejected(mark_invalid_rows(incoming, EVENTS, warehouse.read)).distinct()
     with Scratch(warehouse.spark) as scratch:
         changes = scratch.save(changed_events(incoming, warehouse.read))
         corrected = changes.where(F.col("change_kind") == UPDATED).select(*EVENTS.key)
-        warehouse.append(EVENT_CHANGES, changes)
+        _write_ahead(warehouse, changes, invalid, delivery)
         warehouse.upsert(EVENTS, changes, [corrected], _as_logged(warehouse))
     return warehouse.read(EVENT_CHANGES, after=logged).select("event_id", "change_kind")
 
@@ -147,6 +147,17 @@ def unlogged_changes(warehouse: Warehouse) -> int:
     return revision.number - revision.progress.get(_LOGGED, 0)
 
 
+def _write_ahead(
+    warehouse: Warehouse, changes: DataFrame, refused: DataFrame, delivery: str
+) -> None:
+    """Store what a repeat could no longer work out once the events have changed."""
+    writes = [
+        partial(warehouse.append, EVENT_CHANGES, changes),
+        partial(warehouse.append, REJECTED_RECEIPTS, refused, _once(delivery)),
+    ]
+    run_together(warehouse.spark, writes)
+
+
 def _as_logged(warehouse: Warehouse) -> Progress:
     return {_LOGGED: warehouse.revision(EVENTS).progress.get(_LOGGED, 0) + 1}
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import FAULT, accepted, mark_key_violations
 from spectadeck.schema import Table
+from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HEADER, Export, Stage, read_records
 from spectadeck.sources.warehouse import Progress, Warehouse, empty_rows
@@ -70,17 +72,21 @@ def reload_table(
 ) -> None:
     """Like `load_table` into an empty table, but readers see the old rows until it is done.
 
-    The files become the table's load record, so that `load_new_files` can follow on. Being the
-    last step, that record is also what takes `progress`.
+    The files become the table's load record, so that `load_new_files` can follow on. A repeat is
+    skipped once the table, its quarantine and that record have all reached `progress`.
     """
-    export = stage.export_of(table)
-    runs_so_far = warehouse.revision(_journal_of(table)).progress
+    export, quarantine, record = stage.export_of(table), quarantine_of(table), load_record_of(table)
+    if warehouse.have_reached(progress, table, quarantine, record):
+        return
+    progress = {**(progress or {}), _FILE_LOAD: _last_run(warehouse, _journal_of(table))}
     nothing = empty_rows(warehouse.spark, table)
     with _checked_records(stage.lines(export), export, warehouse, stored=nothing) as records:
-        warehouse.replace(quarantine_of(table), _rejected_lines(records))
-        warehouse.replace(table, accepted(records))
-        files = _count_by_file(records)
-        warehouse.replace(load_record_of(table), files, {**runs_so_far, **(progress or {})})
+        writes = [
+            partial(warehouse.replace, table, accepted(records), progress),
+            partial(warehouse.replace, quarantine, _rejected_lines(records), progress),
+            partial(warehouse.replace, record, _count_by_file(records), progress),
+        ]
+        run_together(warehouse.spark, writes)
 
 
 def load_new_files(stage: Stage, warehouse: Warehouse, table: Table) -> None:

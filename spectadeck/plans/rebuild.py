@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.joins import union_all
-from spectadeck.plans.loading import load_record_of, quarantine_of, reload_table
+from spectadeck.plans.loading import quarantine_of, reload_table
 from spectadeck.plans.publishing import ROUNDS_MODEL, SESSIONS_MODEL, copy_table, publish
 from spectadeck.schema import (
     BASE_TABLES,
@@ -24,6 +23,7 @@ from spectadeck.schema import (
     SESSIONS,
     Table,
 )
+from spectadeck.session import run_together
 from spectadeck.sources.stage import Stage
 from spectadeck.sources.warehouse import Progress, Warehouse
 
@@ -44,47 +44,59 @@ def ingest_all(stage: Stage, warehouse: Warehouse, seeds: Seeds, run_id: str | N
     Running it again gives the same tables. With a `run_id`, a restart under the same id skips
     the tables that were finished before the stop.
     """
-    warehouse.create(*BASE_TABLES)
-    steps = [
-        (GAMES, partial(warehouse.replace, GAMES, seeds.games)),
-        (GAME_SEASONS, partial(warehouse.replace, GAME_SEASONS, seeds.game_seasons)),
+    progress = _mark_of(run_id)
+
+    def seed(table: Table, rows: DataFrame) -> None:
+        if not warehouse.have_reached(progress, table):
+            warehouse.replace(table, rows, progress)
+
+    # Each level depends only on the levels before it.
+    levels = [
+        [partial(warehouse.create, table) for table in BASE_TABLES],
+        [partial(seed, GAMES, seeds.games), partial(seed, GAME_SEASONS, seeds.game_seasons)],
+        [partial(reload_table, stage, warehouse, table, progress) for table in (CARDS, EVENTS)],
+        [partial(reload_table, stage, warehouse, HANDS, progress)],
     ]
-    for table in _STAGED_TABLES:
-        steps.append((load_record_of(table), partial(reload_table, stage, warehouse, table)))
-    _run_unfinished(warehouse, steps, run_id)
+    for steps in levels:
+        run_together(warehouse.spark, steps)
 
 
 def rebuild_warehouse(
     stage: Stage, warehouse: Warehouse, staging: Warehouse, seeds: Seeds, run_id: str | None = None
 ) -> None:
     """Ingest everything, publish sessions and rounds, and copy the rounds to `staging`."""
+    progress = _mark_of(run_id)
     ingest_all(stage, warehouse, seeds, run_id)
-    models = [
-        (model.table, partial(publish, warehouse, model))
+    unpublished = (
+        partial(publish, warehouse, model, progress)
         for model in (SESSIONS_MODEL, ROUNDS_MODEL)
-    ]
-    _run_unfinished(warehouse, models, run_id)
-    _run_unfinished(staging, [(ROUNDS, partial(copy_table, ROUNDS, warehouse, staging))], run_id)
+        if not warehouse.have_reached(progress, model.table)
+    )
+    run_together(warehouse.spark, unpublished)
+    if not staging.have_reached(progress, ROUNDS):
+        copy_table(ROUNDS, warehouse, staging, progress)
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """How many rows each base table was offered, how many it holds and how many it rejected."""
 
-    def tally(rows: DataFrame, table: Table, name: str) -> DataFrame:
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {name}")
+    def rows_of(stored: Table, table: Table) -> DataFrame:
+        labels = (f"'{table.name}' AS table_name", f"{stored is table} AS is_loaded")
+        return warehouse.read(stored).selectExpr(*labels)
 
-    loaded = [tally(warehouse.read(table), table, "loaded") for table in BASE_TABLES]
-    rejected = [
-        tally(warehouse.read(quarantine_of(table)), table, "rejected") for table in _STAGED_TABLES
-    ]
+    # A row without a verdict keeps an empty table in the summary.
+    every_table = warehouse.spark.range(1, numPartitions=1).select(
+        F.explode(F.lit([table.name for table in BASE_TABLES])).alias("table_name")
+    )
+    loaded = [rows_of(table, table) for table in BASE_TABLES]
+    rejected = [rows_of(quarantine_of(table), table) for table in _STAGED_TABLES]
     return (
-        union_all(loaded + rejected)
-        .fillna(0)
+        union_all([every_table, *loaded, *rejected])
         .groupBy("table_name")
         .agg(
-            F.expr("sum(loaded + rejected)").alias("offered_rows"),
-            F.sum("loaded").alias("loaded_rows"),
-            F.sum("rejected").alias("rejected_rows"),
+            F.count("is_loaded").alias("offered_rows"),
+            F.count_if("is_loaded").alias("loaded_rows"),
+            F.count_if(~F.col("is_loaded")).alias("rejected_rows"),
         )
     )
 
@@ -113,15 +125,5 @@ def season_summary(warehouse: Warehouse, staging: Warehouse) -> DataFrame:
     return tallies.groupBy(*SEASON_KEY).agg(*sums)
 
 
-def _run_unfinished(
-    warehouse: Warehouse,
-    steps: Iterable[tuple[Table, Callable[[Progress | None], None]]],
-    run_id: str | None,
-) -> None:
-    """Run each step in turn, unless the last table it writes bears this run's mark already."""
-    progress = {f"rebuild {run_id}": 1} if run_id else None
-    for table, build in steps:
-        if warehouse.revision(table).has_reached(progress):
-            warehouse.create(table)
-        else:
-            build(progress)
+def _mark_of(run_id: str | None) -> Progress | None:
+    return {f"rebuild {run_id}": 1} if run_id else None

@@ -1,9 +1,11 @@
-"""The Spark settings that the jobs run best with."""
+"""The Spark session: the settings that the jobs run best with, and sharing it between steps."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,10 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding carries statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Results do not depend on the zone; this only affects how times are displayed.
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a streaming batch runs more distinct stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -26,3 +28,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
     merged = {"spark.app.name": "spectadeck", **RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.config(map=merged).getOrCreate()
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Run independent steps at once, so that small ones do not leave the cluster idle.
+
+    Every step runs to its end, and the first failure is raised after that.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -7,13 +7,14 @@ folder, which lasts until the application ends.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectadeck.schema import EVENTS, Table
+from spectadeck.session import run_together
 from spectadeck.sources.line_archive import ARCHIVES, ExtractedFiles
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import Export, Stage
@@ -52,8 +53,9 @@ def warehouse_over(spark: SparkSession, data_dir: str, *tables: Table) -> Wareho
 
 def copy_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Store copies of the dataset's `tables`, for jobs that change them."""
-    for table in tables:
-        warehouse.replace(table, read_table(warehouse.spark, data_dir, table))
+    spark = warehouse.spark
+    copies = (partial(warehouse.replace, t, read_table(spark, data_dir, t)) for t in tables)
+    run_together(spark, copies)
 
 
 def extract_files(
@@ -77,8 +79,11 @@ def empty_stage(spark: SparkSession) -> Stage:
 def restore_stage(spark: SparkSession, data_dir: str, *exports: Export) -> Stage:
     """The dataset's archived stage as real files: those of `exports`, or else all of them."""
     stage = empty_stage(spark)
-    for folder in ARCHIVES:
+
+    def restore(folder: str) -> None:
         prefixes = [export.prefix for export in exports if export.folder == folder]
         if prefixes or not exports:
             extract_files(spark, data_dir, folder, *prefixes).deliver(stage.location / folder)
+
+    run_together(spark, (partial(restore, folder) for folder in ARCHIVES))
     return stage

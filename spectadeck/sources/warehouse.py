@@ -88,6 +88,14 @@ class Warehouse:
             return Revision()
         return Revision(**json.loads(self._revision_file(table, newest).read_text()))
 
+    def have_reached(self, progress: Progress | None, *tables: Table) -> bool:
+        """Whether the step that gives the tables this `progress` is done and can be skipped."""
+        done = all(self.revision(table).has_reached(progress) for table in tables)
+        if done:
+            # The step may have been stopped just before it updated the catalog.
+            self.create(*tables)
+        return done
+
     def read(self, table: Table, after: int = 0, **only: Collection[str]) -> DataFrame:
         """The table's rows as of now; later changes don't show in the result.
 

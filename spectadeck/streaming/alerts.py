@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type
 from spectadeck.functions.time import DAY_S, MICROS_PER_SECOND, add_seconds, time_slot
-from spectadeck.functions.totals import largest, smallest, summed
+from spectadeck.functions.totals import largest, summed
 from spectadeck.operators.as_of import join_as_of
 from spectadeck.operators.joins import join_null_safe, union_all
 from spectadeck.operators.rounds import STANDARD_RULES
@@ -92,24 +92,19 @@ def stalled_deals(
             clock = max(clock, old_clock)
 
         history = warehouse.read(_SEEN_EVENTS, week=with_neighbours(weeks))
+        nearby = _near(
+            history.where(has_type(DEAL, *OUTCOMES)), changed, VIEWER_KEY, EVENT_TIME, patience_s
+        )
         with Scratch(warehouse.spark) as scratch:
-            nearby = scratch.save(_near(history, changed, VIEWER_KEY, EVENT_TIME, patience_s))
-            deals = nearby.where(has_type(DEAL) & F.col("in_reach")).select(
-                "event_id",
-                *VIEWER_KEY,
-                F.col(EVENT_TIME).alias("dealt_at"),
-                add_seconds(EVENT_TIME, patience_s).alias("deadline_at"),
-            )
-            judged = join_as_of(
-                deals.where(F.unix_micros("deadline_at") < clock),
-                nearby.where(has_type(*OUTCOMES)),
-                VIEWER_KEY,
-                when=(EVENT_TIME, ">=", "dealt_at"),
-                settled_at=smallest(EVENT_TIME),
+            nearby = scratch.save(nearby)
+            deals = nearby.where(has_type(DEAL) & F.col("in_reach"))
+            unsettled = _unsettled(deals, nearby.where(has_type(*OUTCOMES)), patience_s)
+            warehouse.upsert(
+                STALLED_DEALS,
+                unsettled.where(F.unix_micros("deadline_at") < clock),
+                replacing=[deals.select("event_id")],
+                progress={**progress, _CLOCK: clock},
             )
-            stalled = judged.where("settled_at IS NULL OR settled_at > deadline_at")
-            reviewed = deals.select("event_id")
-            warehouse.upsert(STALLED_DEALS, stalled, [reviewed], {**progress, _CLOCK: clock})
 
     feed = events.where(STANDARD_RULES.is_placed()).select(*_SEEN_EVENTS.columns)
     return StreamingJob(warehouse, STALLED_DEALS, feed, apply)
@@ -170,6 +165,26 @@ def _near(
     return join_null_safe(history.withColumn("slot", slot), wanted, [*keys, "slot"])
 
 
+def _unsettled(deals: DataFrame, outcomes: DataFrame, patience_s: int) -> DataFrame:
+    """The deals without an outcome from `dealt_at` to `deadline_at`.
+
+    That span ends in the slot after the deal's. So only the last outcome of the one slot and the
+    first of the other matter.
+    """
+    sides = f"stack(2, slot, {EVENT_TIME}, NULL, slot - 1, NULL, {EVENT_TIME}) AS (slot, own, next)"
+    bounds = (
+        outcomes.selectExpr(*VIEWER_KEY, sides)
+        .groupBy(*VIEWER_KEY, "slot")
+        .agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"))
+    )
+    return (
+        join_null_safe(deals, bounds, [*VIEWER_KEY, "slot"], "left")
+        .withColumnRenamed(EVENT_TIME, "dealt_at")
+        .withColumn("deadline_at", add_seconds("dealt_at", patience_s))
+        .where("(last_own >= dealt_at OR first_next <= deadline_at) IS NOT TRUE")
+    )
+
+
 def _card_coverage(cards: DataFrame, patience_s: int) -> DataFrame:
     """When each card of an event starts (+1) and stops (-1) counting for a deal received then.
 

@@ -26,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # The inputs are tiny, so quick compilation beats well-optimized code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that anything that leans on the session zone fails.

@@ -6,7 +6,7 @@ import pytest
 
 from spectadeck.definitions import defined_names, sql_definition
 from spectadeck.registry import named_queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, write_dataset
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
@@ -18,3 +18,26 @@ def test_on_awkward_data(spark, awkward_dir, name):
     expected = run_sql(awkward_dir, sql_definition(name))
     assert expected.num_rows, "the data does not exercise this query"
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["load_events", "viewing_sessions", "prediction_rounds"])
+def test_on_realistic_data(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_definition(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_events",
+        "viewing_sessions",
+        "prediction_rounds",
+        "frequent_card_sets",
+        "approx_heavy_keys",
+        "stream_stalled_deals",
+        "viewer_skill_ratings",
+        "viewer_segments",
+    ],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_dataset(tmp_path, {})).isEmpty()
