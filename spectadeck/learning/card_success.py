@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.time import utc_midnight
-from spectadeck.learning.ratings import card_trials
+from spectadeck.learning.ratings import sum_trials, trial_counts
 from spectadeck.schema import EVENT_TIME, Table
 from spectadeck.sources.scratch import cached
 from spectadeck.sources.warehouse import Warehouse
@@ -33,14 +33,8 @@ MAX_LOG_ODDS = 15.0
 
 def train(events: DataFrame, cards: DataFrame, cutoff: date, warehouse: Warehouse) -> None:
     """Fit the model to the trials before `cutoff`, and store it as three tables."""
-    cells = (
-        card_trials(events.where(F.col(EVENT_TIME) < utc_midnight(cutoff)))
-        .groupBy("user_id", "card_id")
-        .agg(F.count("*").alias("trials"), F.count_if("succeeded").alias("successes"))
-    )
-    totals = (F.sum("trials").alias("trials"), F.sum("successes").alias("successes"))
-    with cached(cells):
-        trials, successes = cells.agg(*totals).fillna(0).first()
+    with cached(trial_counts(events.where(F.col(EVENT_TIME) < utc_midnight(cutoff)))) as cells:
+        trials, successes = sum_trials(cells).fillna(0).first()
         base_rate = (successes + 1) / (trials + 2)
         base_odds = F.lit(math.log(base_rate / (1 - base_rate))).alias("log_odds")
         warehouse.replace(BASE_ODDS, warehouse.spark.range(1, numPartitions=1).select(base_odds))
@@ -48,7 +42,7 @@ def train(events: DataFrame, cards: DataFrame, cutoff: date, warehouse: Warehous
         kind = Window.partitionBy("card_type", "card_level")
         kind_rate = _shrunk(F.sum("successes").over(kind), F.sum("trials").over(kind), base_rate)
         card_odds = (
-            cards.join(cells.groupBy("card_id").agg(*totals), "card_id", "full")
+            cards.join(sum_trials(cells, "card_id"), "card_id", "full")
             .fillna(0, subset=["trials", "successes"])
             .withColumn("rate", _shrunk(F.col("successes"), F.col("trials"), kind_rate))
             .withColumn("log_odds", F.expr("ln(rate / (1 - rate))"))

@@ -2,53 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import has_type, played_card
-from spectadeck.learning.solver import Gradient, minimize
+from spectadeck.learning.solver import lbfgs, minimize
 from spectadeck.operators.joins import union_all
 from spectadeck.operators.rounds import final_deal_picks
 from spectadeck.schema import FAILURE, SUCCESS
 from spectadeck.sources.scratch import cached, saved
 
-# A fit keeps a few numbers per card in memory. Far more ids than any catalogue has mean bad data.
-MAX_CARDS = 1_000_000
-
 # The counts per pair of cards depend on the catalogue, not on the length of the log. Up to this
 # many (24 MB) are iterated over in memory; beyond that, each iteration is a Spark job.
 MAX_LOCAL_PAIRS = 1_000_000
 
 
-@dataclass(frozen=True)
-class _CardVector:
-    """Converts between a table of values by `card_id` and an array in the order of `ids`."""
-
-    spark: SparkSession
-    ids: np.ndarray
-
-    @classmethod
-    def of(cls, cards: DataFrame) -> _CardVector:
-        if cards.count() > MAX_CARDS:
-            raise ValueError(f"The log names more than {MAX_CARDS} different cards")
-        ids = cards.select("card_id").toArrow()["card_id"].to_numpy()
-        return cls(cards.sparkSession, np.sort(ids))
-
-    def places(self, card_ids: pa.ChunkedArray) -> np.ndarray:
-        return np.searchsorted(self.ids, card_ids.to_numpy())
-
-    def to_table(self, values: np.ndarray, name: str) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"card_id": self.ids, name: values}))
-
-    def sum_by_card(self, rows: DataFrame, term: str) -> np.ndarray:
-        sums = rows.groupBy("card_id").agg(F.sum(F.expr(term)).alias("sum")).toArrow()
-        return np.bincount(self.places(sums["card_id"]), sums["sum"].to_numpy(), len(self.ids))
-
-
 def card_trials(events: DataFrame) -> DataFrame:
     """The successes and failures that name a card, with `card_id` and `succeeded`."""
     return (
@@ -58,56 +28,57 @@ def card_trials(events: DataFrame) -> DataFrame:
     )
 
 
+def trial_counts(events: DataFrame) -> DataFrame:
+    """The `trials` and `successes` of each viewer with each card."""
+    counts = (F.count("*").alias("trials"), F.count_if("succeeded").alias("successes"))
+    return card_trials(events).groupBy("user_id", "card_id").agg(*counts)
+
+
+def sum_trials(counts: DataFrame, *group_by: str) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("trials", "successes"))
+    return counts.groupBy(*group_by).agg(*totals)
+
+
 def viewer_skill_ratings(events: DataFrame, penalty: float = 10.0) -> DataFrame:
     """A rating around 1 for each viewer and card: its effect on the chance of success.
 
     This is a ridge regression with one effect per viewer and one per card. Given the card effects,
-    each viewer's has a closed form. So only the card effects are searched for, and the viewers'
-    exist only inside Spark.
+    each viewer's has a closed form, so only the card effects are searched for.
     """
-    cells = saved(
-        card_trials(events)
-        .groupBy("user_id", "card_id")
-        .agg(F.count("*").alias("trials"), F.count_if("succeeded").alias("successes"))
-    )
-    totals = (F.sum("trials").alias("trials"), F.sum("successes").alias("successes"))
-    cards = cells.groupBy("card_id").agg(*totals)
-    vector = _CardVector.of(cards)
-    trials = vector.sum_by_card(cells, "trials")
-    mean = float(vector.sum_by_card(cells, "successes").sum() / max(trials.sum(), 1))
+    cells = saved(trial_counts(events))
+    trials, successes = sum_trials(cells).first()
+    mean = successes / trials if trials else 0.0
 
     viewer = Window.partitionBy("user_id")
-    surplus = F.col("successes") - F.col("trials") * (F.col("card_effect") + mean)
-    viewer_effect = F.sum("surplus").over(viewer) / (F.sum("trials").over(viewer) + penalty)
-
-    def fitted(rows: DataFrame, card_effects: np.ndarray) -> DataFrame:
-        return (
-            rows.join(vector.to_table(card_effects, "card_effect"), "card_id")
-            .withColumn("surplus", surplus)
-            .withColumn("viewer_effect", viewer_effect)
-        )
+    surplus = F.col("successes") - F.col("trials") * (F.col("value") + mean)
+    viewer_effect = F.sum(surplus).over(viewer) / (F.sum("trials").over(viewer) + penalty)
+    error = (F.col("trials") * viewer_effect - surplus).alias("slope")
+    shrinkage = (F.col("value") * penalty).alias("slope")
 
+    cards = sum_trials(cells, "card_id").withColumn("curvature", F.col("trials") + penalty)
     # A viewer has one cell per card at most. Laid out by viewer once, no pass shuffles them again.
     with cached(cells.repartition("user_id").sortWithinPartitions("user_id")) as by_viewer:
 
-        def gradient(card_effects: np.ndarray) -> np.ndarray:
-            rows = fitted(by_viewer, card_effects)
-            errors = vector.sum_by_card(rows, "trials * viewer_effect - surplus")
-            return errors + penalty * card_effects
+        def slope_terms(effects: DataFrame) -> DataFrame:
+            errors = by_viewer.join(effects, "card_id").select("card_id", error)
+            return errors.union(effects.select("card_id", shrinkage))
 
-        effects = minimize(gradient, curvature=trials + penalty)
+        card_effects = minimize(cards, slope_terms)
 
-    viewers = fitted(cells, effects).groupBy("user_id", "viewer_effect").agg(*totals)
-    cards = cards.join(vector.to_table(effects, "card_effect"), "card_id")
+    viewer_cells = cells.join(card_effects, "card_id").withColumn("value", viewer_effect)
+    rated = [
+        ("viewer", "user_id", sum_trials(viewer_cells, "user_id", "value")),
+        ("card", "card_id", cards.join(card_effects, "card_id")),
+    ]
     return union_all(
         rows.selectExpr(
             f"'{entity}' AS entity",
             f"{id_column} AS entity_id",
             "trials",
             "successes",
-            f"1 + {entity}_effect AS rating",
+            "1 + value AS rating",
         )
-        for entity, id_column, rows in (("viewer", "user_id", viewers), ("card", "card_id", cards))
+        for entity, id_column, rows in rated
     )
 
 
@@ -128,15 +99,11 @@ def card_preference_strength(
         .groupBy("card_id")
         .agg(F.sum("won").alias("wins"), F.sum("lost").alias("losses"))
     )
-    vector = _CardVector.of(records)
-    fits_in_memory = duels.count() <= max_local_pairs
-    duel_slope = (_local_duel_slope if fits_in_memory else _distributed_duel_slope)(duels, vector)
-
-    log_strengths = minimize(
-        lambda point: duel_slope(point) + prior_wins * np.tanh(point / 2),
-        curvature=vector.sum_by_card(records, "wins / (wins + losses) * losses") + prior_wins / 2,
-    )
-    return records.join(vector.to_table(np.exp(log_strengths), "strength"), "card_id")
+    if duels.count() <= max_local_pairs:
+        log_strengths = _fit_duels_in_memory(duels, prior_wins)
+    else:
+        log_strengths = _fit_duels_in_spark(duels, records, prior_wins)
+    return records.join(log_strengths.selectExpr("card_id", "exp(value) AS strength"), "card_id")
 
 
 def card_duels(events: DataFrame, hands: DataFrame) -> DataFrame:
@@ -155,31 +122,35 @@ def card_duels(events: DataFrame, hands: DataFrame) -> DataFrame:
     )
 
 
-def _local_duel_slope(duels: DataFrame, vector: _CardVector) -> Gradient:
-    """The gradient of the duels' negative log-likelihood in the log strengths, in memory."""
+def _fit_duels_in_memory(duels: DataFrame, prior_wins: int) -> DataFrame:
     pairs = duels.toArrow()
-    winners, losers = vector.places(pairs["winner"]), vector.places(pairs["loser"])
     counts = pairs["duels"].to_numpy()
+    sides = np.concatenate([pairs["winner"].to_numpy(), pairs["loser"].to_numpy()])
+    ids, places = np.unique(sides, return_inverse=True)
+    winners, losers = np.split(places, 2)
 
-    def slope(point: np.ndarray) -> np.ndarray:
-        surprise = counts * (1 - np.tanh((point[winners] - point[losers]) / 2)) / 2
-        lost, won = (np.bincount(side, surprise, len(point)) for side in (losers, winners))
-        return lost - won
+    def by_card(side: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(side, amounts, len(ids))
 
-    return slope
+    def gradient(levels: np.ndarray) -> np.ndarray:
+        surprise = counts * (1 - np.tanh((levels[winners] - levels[losers]) / 2)) / 2
+        from_prior = prior_wins * np.tanh(levels / 2)
+        return by_card(losers, surprise) - by_card(winners, surprise) + from_prior
 
+    wins, losses = (by_card(side, counts) + prior_wins for side in (winners, losers))
+    levels = lbfgs(gradient, curvature=wins * losses / (wins + losses))
+    return duels.sparkSession.createDataFrame(pa.table({"card_id": ids, "value": levels}))
 
-def _distributed_duel_slope(duels: DataFrame, vector: _CardVector) -> Gradient:
-    """The same gradient, as one Spark job per call."""
 
-    def slope(point: np.ndarray) -> np.ndarray:
-        levels = vector.to_table(point, "level")
-        terms = (
+def _fit_duels_in_spark(duels: DataFrame, records: DataFrame, prior_wins: int) -> DataFrame:
+    def slope_terms(levels: DataFrame) -> DataFrame:
+        return (
             duels.join(levels.toDF("winner", "winner_level"), "winner")
             .join(levels.toDF("loser", "loser_level"), "loser")
             .withColumn("surprise", F.expr("duels / (1 + exp(winner_level - loser_level))"))
-            .selectExpr("stack(2, loser, surprise, winner, -surprise) AS (card_id, term)")
+            .selectExpr("stack(2, loser, surprise, winner, -surprise) AS (card_id, slope)")
+            .union(levels.selectExpr("card_id", f"{prior_wins} * tanh(value / 2)"))
         )
-        return vector.sum_by_card(terms, "term")
 
-    return slope
+    curvature = (F.col("wins") + F.col("losses") + prior_wins) / 2
+    return minimize(records.withColumn("curvature", curvature), slope_terms)

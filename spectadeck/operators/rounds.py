@@ -163,9 +163,9 @@ def _cut_between_rounds(
         return Timeline(events, keys, order)
     round_ends = even_cuts.at_low_points(events.where("settles"), "event_id")
     segments = round_ends.assign(events).drop(BUSY).withColumnRenamed(SLICE, "segment")
-    if round_ends.cut_count >= even_cuts.cut_count:
+    if round_ends.cut_count == even_cuts.slice_count:
         return Timeline(segments, (*keys, "segment"), order)
-    # Some rounds span several slices, and have to be cut like any other busy key.
+    # No round ends in some slices. Segments that are still too large are cut like any busy key.
     return Timeline.of(segments, (*keys, "segment"), order)
 
 

@@ -81,6 +81,10 @@ class Cuts:
     def cut_count(self) -> int:
         return len(pc.list_flatten(self.by_key["_cuts"])) if self else 0
 
+    @property
+    def slice_count(self) -> int:
+        return self.cut_count + self.key_count
+
     def at_low_points(self, rows: DataFrame, value: str) -> Cuts:
         """New cuts, one per slice at most, after rows whose `value` no later row falls below."""
         if not self:

@@ -171,9 +171,13 @@ class Warehouse:
             progress={**current.progress, **(progress or {})},
         )
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small loads have fragmented."""
-        self.replace(table, self.read(table), self.revision(table).progress)
+    def compact(self, table: Table, after: int = 0) -> None:
+        """Merge the table's loads, or those since revision `after`, into one."""
+        current = self.revision(table)
+        merged = current.select(after)
+        rows = _laid_out(table, self._scan(table, merged), survivors=None)
+        kept = sorted(set(current.partitions) - set(merged))
+        self._commit(table, current, rows, kept, current.progress)
 
     def unused_partitions(self, table: Table) -> list[str]:
         """The folders of replaced partitions and of stopped writes."""

@@ -107,7 +107,7 @@ def stalled_deals(
             )
 
     feed = events.where(STANDARD_RULES.is_placed()).select(*_SEEN_EVENTS.columns)
-    return StreamingJob(warehouse, STALLED_DEALS, feed, apply)
+    return StreamingJob(warehouse, STALLED_DEALS, feed, apply, (_SEEN_EVENTS,))
 
 
 def deal_hands(
@@ -143,7 +143,7 @@ def deal_hands(
             hand_rows.where(all_present(["card_position", "card_id"])).drop("match_end_card"),
         ]
     ).where("event_id IS NOT NULL")
-    return StreamingJob(warehouse, DEAL_HANDS, feed, apply)
+    return StreamingJob(warehouse, DEAL_HANDS, feed, apply, (_DEALS_AND_CARDS,))
 
 
 def _near(

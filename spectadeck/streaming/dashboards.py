@@ -123,7 +123,7 @@ def live_audience(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
     feed = events.where(all_present([EVENT_TIME])).select(
         "game_id", step_start.alias("step_start"), "user_id", "message_type_id"
     )
-    return StreamingJob(warehouse, LIVE_AUDIENCE, feed, apply)
+    return StreamingJob(warehouse, LIVE_AUDIENCE, feed, apply, (_AUDIENCE_STEPS,))
 
 
 def delivery_health(
@@ -198,4 +198,4 @@ def daily_leaderboard(events: DataFrame, warehouse: Warehouse, places: int = 10)
     feed = events.where(has_type(SUCCESS) & all_present([EVENT_TIME, "game_id"])).select(
         "game_id", utc_date(EVENT_TIME).alias("play_date"), "user_id", points_won().alias("points")
     )
-    return StreamingJob(warehouse, DAILY_LEADERBOARD, feed, apply)
+    return StreamingJob(warehouse, DAILY_LEADERBOARD, feed, apply, (_DAILY_POINTS,))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import accepted, mark_invalid_rows, rejected
 from spectadeck.plans.deliveries import RECEIPT_ORDER, REJECTED_RECEIPTS, latest_receipts
-from spectadeck.plans.loading import load_lines
+from spectadeck.plans.loading import load_lines, quarantine_of
 from spectadeck.schema import EVENTS, RECEIPT_COLUMNS
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import Stage
@@ -34,12 +34,11 @@ def landed_events(stage: Stage, warehouse: Warehouse, files_per_batch: int = 100
         load_lines(lines, export, warehouse, LANDED_EVENTS, progress)
 
     feed = stage.stream_lines(export, files_per_batch)
-    return StreamingJob(warehouse, LANDED_EVENTS, feed, apply)
+    return StreamingJob(warehouse, LANDED_EVENTS, feed, apply, (quarantine_of(LANDED_EVENTS),))
 
 
 def latest_events(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Keep the latest valid receipt of each event, and each invalid receipt once in quarantine."""
-    warehouse.create(INVALID_RECEIPTS)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with Scratch(warehouse.spark) as scratch:
@@ -65,4 +64,4 @@ def latest_events(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
             outdated = newer.where("held IS NOT NULL").select("event_id")
             warehouse.upsert(LATEST_EVENTS, newer, [outdated], progress)
 
-    return StreamingJob(warehouse, LATEST_EVENTS, receipts, apply)
+    return StreamingJob(warehouse, LATEST_EVENTS, receipts, apply, (INVALID_RECEIPTS,))

@@ -84,7 +84,7 @@ def live_rounds(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
             )
 
     feed = events.where(STANDARD_RULES.is_play()).select(*_PLAYS.columns)
-    return StreamingJob(warehouse, LIVE_ROUNDS, feed, apply)
+    return StreamingJob(warehouse, LIVE_ROUNDS, feed, apply, (_PLAYS,))
 
 
 def _stretches_to_replay(rounds: DataFrame, new_plays: DataFrame) -> DataFrame:

@@ -15,31 +15,42 @@ from pyspark.sql.streaming import StreamingQuery
 from spectadeck.schema import Table
 from spectadeck.sources.warehouse import Progress, Warehouse
 
+# After this many batches their loads are merged, after this many merges those, and so on. A table
+# thus stays in few pieces, and each row is rewritten only a few times.
+LOADS_PER_MERGE = 16
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """Keeps `table` up to date by passing each batch of `feed` to `apply`."""
+    """Keeps `table` up to date by passing each batch of `feed` to `apply`.
+
+    `side_tables` are the other tables that `apply` adds to.
+    """
 
     warehouse: Warehouse
     table: Table
     feed: DataFrame
     apply: Callable[[DataFrame, Progress], None]
+    side_tables: tuple[Table, ...] = ()
     output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress: for good, with a batch `every` so often, or for now."""
-        self.warehouse.create(self.table)
-        source = f"stream to {self.table.name}"
+        """Resume from the saved progress.
+
+        With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has
+        processed what had arrived.
+        """
+        self.warehouse.create(self.table, *self.side_tables)
         # Progress lives with the tables, since neither is of any use without the other.
         checkpoint = self.warehouse.location / f"_streams/{self.table.name}"
         writer = (
             self.feed.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(checkpoint))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda batch, number: self.apply(batch, {source: number}))
+            .foreachBatch(self._process)
         )
         # State may outgrow the heap, so it is kept on disk unless the session says otherwise. A
         # query copies the settings as it starts, which lets us put this one back at once.
@@ -56,3 +67,12 @@ class StreamingJob:
         """Process all that has arrived, stop, and return the table."""
         self.start().awaitTermination()
         return self.warehouse.read(self.table)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, {f"stream to {self.table.name}": number})
+        for table in (self.table, *self.side_tables):
+            upcoming, span = self.warehouse.revision(table).number + 1, 1
+            while upcoming % (span * LOADS_PER_MERGE) == 0:
+                span *= LOADS_PER_MERGE
+            if span > 1:
+                self.warehouse.compact(table, after=upcoming - span)

@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spectadeck.definitions import defined_names, sql_definition
+from spectadeck.operators.slicing import MIN_SLICE_ROWS_SETTING
 from spectadeck.registry import named_queries
-from tests.helpers import assert_same_rows, run_sql, write_dataset
+from tests.helpers import assert_same_rows, run_sql, settings, write_dataset
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
 
-@pytest.mark.usefixtures("small_slices")
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """The selected queries' results as futures, with even tiny keys cut into slices.
+
+    On so little data a query mostly waits for its planning, so several run side by side.
+    """
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "awkward_results" in item.fixturenames
+    ]
+
+    def run(name: str):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}), ThreadPoolExecutor(5) as threads:
+        return {name: threads.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(spark, awkward_dir, name):
+def test_on_awkward_data(awkward_results, awkward_dir, name):
     expected = run_sql(awkward_dir, sql_definition(name))
     assert expected.num_rows, "the data does not exercise this query"
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["load_events", "viewing_sessions", "prediction_rounds"])
@@ -36,6 +57,7 @@ def test_on_realistic_data(spark, data_root, name):
         "approx_heavy_keys",
         "stream_stalled_deals",
         "viewer_skill_ratings",
+        "card_preference_strength",
         "viewer_segments",
     ],
 )

@@ -16,6 +16,7 @@ from spectadeck.learning import queries, ratings
 from spectadeck.learning.automation import detect_automated_viewers
 from spectadeck.learning.segments import FEATURES
 from spectadeck.learning.session_gap import learn_session_gap
+from spectadeck.learning.solver import minimize
 from spectadeck.operators.components import connected_components
 from spectadeck.schema import EVENTS, HANDS
 from tests.helpers import assert_same_rows, event, frame, run_sql, tuples, write_dataset
@@ -54,6 +55,16 @@ def test_components_follow_long_chains(spark):
     assert tuples(found) == sorted(expected)
 
 
+def test_the_solver_also_works_when_the_parameters_stay_in_spark(spark):
+    cards = spark.range(4).selectExpr("id AS card_id", "1 + id / 50 AS curvature")
+
+    def slope_terms(values):
+        return values.selectExpr("card_id", "value - card_id AS slope")
+
+    found = minimize(cards, slope_terms, max_local_cards=3)
+    assert tuples(found) == [(card, pytest.approx(card, abs=1e-8)) for card in range(4)]
+
+
 def test_skill_ratings_solve_the_ridge_regression(spark, awkward_dir):
     trials = run_sql(awkward_dir, TRIALS).to_pandas()
     design = pd.get_dummies(trials[["user_id", "card_id"]].astype(str), prefix=["viewer", "card"])

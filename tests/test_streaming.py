@@ -13,7 +13,7 @@ from spectadeck.plans.loading import quarantine_of
 from spectadeck.schema import EVENTS, GAME_SEASONS, GAMES, INCOMING_EVENTS, INCOMING_HANDS, Table
 from spectadeck.sources.dataset import empty_stage, extract_files, table_path, warehouse_over
 from spectadeck.sources.stage import EVENT_FILES
-from spectadeck.streaming import alerts, dashboards, ingest, models
+from spectadeck.streaming import alerts, dashboards, ingest, models, runner
 from spectadeck.streaming.feeds import file_feed
 from tests.helpers import arrow_table, assert_same_rows, event, run_sql, stopping_at, tuples
 
@@ -110,3 +110,11 @@ def test_a_late_outcome_with_a_small_id_swallows_days_of_stored_rounds(warehouse
     )
     _, revised = [tuples(table, "start_event_id", "end_event_id") for table in tables]
     assert revised == [(0, 2), (10, 5), (40, 42)]
+
+
+def test_a_long_stream_merges_its_small_loads(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "LOADS_PER_MERGE", 2)
+    batches = [[event(hour, hour * 3600)] for hour in range(3)]
+    *_, sessions = after_each_batch(models.live_sessions, warehouse, tmp_path, *batches)
+    assert sessions.count() == 3
+    assert len(warehouse.revision(models.LIVE_SESSIONS).partitions) == 2
