@@ -35,9 +35,8 @@ def type_errors(lines_by_folder: Mapping[str, DataFrame]) -> DataFrame:
     """Every malformed line and mistyped value in the numbered lines of each stage folder."""
 
     def errors_in(export: Export) -> DataFrame:
-        records = lines_by_folder[export.folder].where(
-            F.col("file_path").startswith(export.prefix) & (F.col("line_no") > export.header_lines)
-        )
+        is_record = export.covers_path() & (F.col("line_no") > export.header_lines)
+        records = lines_by_folder[export.folder].where(is_record)
         return find_type_errors(records, export.table, export.enclosed).select(
             F.lit(export.table.name).alias("target_table"),
             "file_path",
@@ -96,7 +95,8 @@ def orphans(read: TableReader) -> DataFrame:
 
     A delivered hand may belong to an event of the same delivery.
     """
-    any_event = read(EVENTS).select("event_id").union(read(INCOMING_EVENTS).select("event_id"))
+    delivered = read(INCOMING_EVENTS).select("event_id").distinct()
+    any_event = read(EVENTS).select("event_id").union(delivered)
     links = [
         (GAME_SEASONS, "game_id", read(GAMES)),
         (HANDS, "card_id", read(CARDS)),

@@ -16,6 +16,7 @@ from spectadeck.functions.events import all_present
 from spectadeck.functions.totals import Total, largest
 from spectadeck.operators.joins import union_all
 from spectadeck.operators.timeline import Timeline
+from spectadeck.sources.scratch import saved
 
 _COMPARISONS = ("<", "<=", ">", ">=")
 
@@ -77,13 +78,14 @@ def join_interval(
     with_latest = join_as_of(
         points, intervals, keys, (start, "<=", time), _interval=largest(F.struct(start, *details))
     )
-    inside = (
+    matched = saved(
         with_latest.select(*points.columns, "_interval.*")
         .where(F.col(time) <= F.col(end))
         .where(condition)
-        .select(*points.columns, start)
     )
-    return intervals.join(inside, [*keys, start], "left")
+    # A plain left join would bring all of an interval's points together in one task.
+    occupied = matched.select(*keys, start).distinct()
+    return union_all([intervals.join(occupied, [*keys, start], "left_anti"), matched])
 
 
 def _positioned(rows: DataFrame, at: Column | str, comes_second: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
-from spectadeck.operators.joins import flag_present
+from spectadeck.operators.joins import flag_present, having_keys_of
 from spectadeck.schema import Table
 from spectadeck.sources.scratch import Scratch
 
@@ -62,7 +62,7 @@ def find_key_violations(
     row_count = F.sum(weight) if weight else F.count("*")
     keys = rows.groupBy(*key).agg(row_count.alias("row_count"), *measures)
     # Narrowing the stored side first lets a small batch be checked without shuffling the table.
-    taken = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    taken = having_keys_of(stored, rows, key)
     return (
         keys.withColumn("has_null", ~all_present(key))
         .transform(flag_present, taken, key, ALREADY_STORED)

@@ -27,6 +27,14 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def having_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` occurs in `others`, where it may repeat any number of times.
+
+    Spark cannot split the right side of a semi join, so its repeats are removed map-side.
+    """
+    return join_null_safe(rows, others.select(*key).distinct(), key, "left_semi")
+
+
 def flag_present(rows: DataFrame, parent: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `parent`, in which `key` is unique, has the row's key."""
     marked = parent.select(*key, F.lit(True).alias(flag))

@@ -20,6 +20,7 @@ from spectadeck.operators.integrity import (
     mark_key_violations,
     rejected,
 )
+from spectadeck.operators.joins import having_keys_of
 from spectadeck.schema import EVENTS, HANDS, INCOMING_EVENTS, INCOMING_HANDS, VIEWER_KEY, Table
 from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch
@@ -113,10 +114,8 @@ def changed_events(incoming: DataFrame, read: Callable[[Table], DataFrame]) -> D
     """The new version of each event that merging would change, as `EVENT_CHANGES` logs it."""
     version = F.struct(*EVENTS.value_columns)
     # Narrowing the stored side first lets a small delivery be matched without shuffling the log.
-    previous = (
-        read(EVENTS)
-        .join(incoming.select("event_id"), "event_id", "left_semi")
-        .select("event_id", version.alias("previous"), F.struct(*VIEWER_KEY).alias("old_viewer"))
+    previous = having_keys_of(read(EVENTS), incoming, EVENTS.key).select(
+        "event_id", version.alias("previous"), F.struct(*VIEWER_KEY).alias("old_viewer")
     )
     return (
         latest_receipts(accepted(mark_invalid_rows(incoming, EVENTS, read)))

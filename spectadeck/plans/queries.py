@@ -35,15 +35,15 @@ from spectadeck.schema import (
 )
 from spectadeck.sources.dataset import (
     copy_tables,
-    empty_stage,
-    extract_files,
     read_events,
     read_table,
-    restore_stage,
+    read_tables,
+    restored_stage,
     scratch_warehouse,
+    stage_in_waves,
     warehouse_over,
 )
-from spectadeck.sources.scratch import Scratch
+from spectadeck.sources.scratch import Scratch, saved
 from spectadeck.sources.stage import CARD_FILES, EVENT_FILES, HAND_FILES, Export, read_records
 from spectadeck.sources.warehouse import Warehouse
 
@@ -52,13 +52,15 @@ _DELIVERY = "incoming"
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files, with their sizes and the table that each would be loaded into."""
-    return restore_stage(spark, data_dir).listing()
+    with restored_stage(spark, data_dir) as stage:
+        return saved(stage.listing())
 
 
 def stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the staged event files with its own fault, if any; nothing is loaded."""
-    lines = restore_stage(spark, data_dir, EVENT_FILES).lines(EVENT_FILES)
-    records = read_records(lines, EVENT_FILES, partial(read_table, spark, data_dir), Scratch(spark))
+    read_parent = partial(read_table, spark, data_dir)
+    with restored_stage(spark, data_dir, EVENT_FILES) as stage:
+        records = read_records(stage.lines(EVENT_FILES), EVENT_FILES, read_parent, Scratch(spark))
     is_record = F.col("line_no") > EVENT_FILES.header_lines
     return records.where(is_record).select("file_path", "line_no", "line_text", "fault")
 
@@ -85,17 +87,16 @@ def load_hands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of a strict load on each staged event file."""
-    stage = restore_stage(spark, data_dir, EVENT_FILES)
     warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
-    return strict_loading.load_all_or_nothing(stage, warehouse, EVENTS)
+    with restored_stage(spark, data_dir, EVENT_FILES) as stage:
+        return strict_loading.load_all_or_nothing(stage, warehouse, EVENTS)
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load record after the event files have come in two waves, and a run with none."""
-    warehouse, stage = warehouse_over(spark, data_dir, GAME_SEASONS), empty_stage(spark)
-    files = extract_files(spark, data_dir, EVENT_FILES.folder, EVENT_FILES.prefix)
-    for wave in (*files.waves(2), []):
-        files.deliver(stage.location / EVENT_FILES.folder, wave)
+    """The load record after two waves of event files, each followed by a load and an idle run."""
+    warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
+    for stage in stage_in_waves(spark, data_dir, EVENT_FILES, waves=2):
+        loading.load_new_files(stage, warehouse, EVENTS)
         loading.load_new_files(stage, warehouse, EVENTS)
     return loading.load_history(warehouse, EVENTS)
 
@@ -103,15 +104,16 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows offered, loaded and rejected per table when the warehouse is filled from the stage."""
     warehouse = scratch_warehouse(spark)
-    rebuild.ingest_all(restore_stage(spark, data_dir), warehouse, _read_seeds(spark, data_dir))
+    with restored_stage(spark, data_dir) as stage:
+        rebuild.ingest_all(stage, warehouse, _read_seeds(spark, data_dir))
     return rebuild.ingest_summary(warehouse)
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every table holds per season after a full rebuild from the stage."""
     warehouse, staging = scratch_warehouse(spark), scratch_warehouse(spark)
-    stage = restore_stage(spark, data_dir)
-    rebuild.rebuild_warehouse(stage, warehouse, staging, _read_seeds(spark, data_dir))
+    with restored_stage(spark, data_dir) as stage:
+        rebuild.rebuild_warehouse(stage, warehouse, staging, _read_seeds(spark, data_dir))
     return rebuild.season_summary(warehouse, staging)
 
 
@@ -257,15 +259,14 @@ def viewer_sample(spark: SparkSession, data_dir: str, share: float = 0.1) -> Dat
 
 
 def _read_seeds(spark: SparkSession, data_dir: str) -> rebuild.Seeds:
-    games, seasons = (read_table(spark, data_dir, table) for table in (GAMES, GAME_SEASONS))
-    return rebuild.Seeds(games, seasons)
+    return rebuild.Seeds(*read_tables(spark, data_dir, GAMES, GAME_SEASONS))
 
 
 def _load_in_order(spark: SparkSession, data_dir: str, *exports: Export) -> Warehouse:
-    stage = restore_stage(spark, data_dir, *exports)
     warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
-    for export in exports:
-        loading.load_table(stage, warehouse, export.table)
+    with restored_stage(spark, data_dir, *exports) as stage:
+        for export in exports:
+            loading.load_table(stage, warehouse, export.table)
     return warehouse
 
 

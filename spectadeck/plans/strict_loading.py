@@ -89,7 +89,7 @@ def _beaten_files(claims: DataFrame, key: Sequence[str], scratch: Scratch) -> Da
         if contested.isEmpty():
             return union_all(beaten)
         outrun = contested.where("file_path != first_path")
-        in_doubt = outrun.select(F.col("file_path").alias("first_path"))
-        losers = outrun.join(in_doubt, "first_path", "left_anti").select("file_path").distinct()
-        beaten.append(scratch.save(losers))
+        in_doubt = outrun.select(F.col("file_path").alias("first_path")).distinct()
+        losers = join_null_safe(outrun, in_doubt, ["first_path"], "left_anti")
+        beaten.append(scratch.save(losers.select("file_path").distinct()))
         claims = contested.join(beaten[-1], "file_path", "left_anti").select("file_path", *key)

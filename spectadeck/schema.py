@@ -74,7 +74,8 @@ def by_week_of_time(time: str) -> dict[str, str]:
     return by_week_of_date(f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))")
 
 
-BY_SEASON = {"season": "coalesce(season_id, -1)"}
+# One partition per season, and a last one for the rows without any.
+BY_SEASON = {"season": f"coalesce(season_id, {2**63 - 1})"}
 
 GAMES = Table(
     "games",

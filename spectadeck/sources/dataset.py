@@ -1,17 +1,18 @@
 """A dataset: a folder with one `<table>.parquet` per table, which the named queries run on.
 
-Queries never change a dataset. Those that store tables or read CSV files do so in a scratch
-folder, which lasts until the application ends.
+Queries never change a dataset. Those that store tables do so in a scratch database, whose files
+last until the application ends.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spectadeck.schema import EVENTS, Table
 from spectadeck.session import run_together
@@ -58,32 +59,32 @@ def copy_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     run_together(spark, copies)
 
 
-def extract_files(
-    spark: SparkSession, data_dir: str, folder: str, *prefixes: str
-) -> ExtractedFiles:
-    """The archived files of a stage folder: those with one of `prefixes`, or else all."""
-    lines = read_table(spark, data_dir, ARCHIVES[folder])
-    if prefixes:
-        lines = lines.where(reduce(or_, map(F.col("file_path").startswith, prefixes)))
-    return ExtractedFiles(lines, Scratch(spark) / "files")
-
-
-def empty_stage(spark: SparkSession) -> Stage:
-    """A stage with the standard folders and no files, in a scratch folder."""
-    stage = Stage(spark, str(Scratch(spark)))
-    for folder in ARCHIVES:
-        (stage.location / folder).make_folder()
-    return stage
-
-
-def restore_stage(spark: SparkSession, data_dir: str, *exports: Export) -> Stage:
+@contextmanager
+def restored_stage(spark: SparkSession, data_dir: str, *exports: Export) -> Iterator[Stage]:
     """The dataset's archived stage as real files: those of `exports`, or else all of them."""
-    stage = empty_stage(spark)
-
-    def restore(folder: str) -> None:
-        prefixes = [export.prefix for export in exports if export.folder == folder]
-        if prefixes or not exports:
-            extract_files(spark, data_dir, folder, *prefixes).deliver(stage.location / folder)
-
-    run_together(spark, (partial(restore, folder) for folder in ARCHIVES))
-    return stage
+    with Scratch(spark) as scratch:
+        stage = Stage(spark, str(scratch / "stage"))
+
+        def restore(folder: str) -> None:
+            lines = read_table(spark, data_dir, ARCHIVES[folder])
+            if exports:
+                wanted = (export.covers_path() for export in exports if export.folder == folder)
+                lines = lines.where(reduce(or_, wanted))
+            ExtractedFiles(lines, scratch / folder).deliver(stage.location / folder)
+
+        folders = {export.folder for export in exports or stage.exports}
+        run_together(spark, (partial(restore, folder) for folder in folders))
+        yield stage
+
+
+def stage_in_waves(
+    spark: SparkSession, data_dir: str, export: Export, waves: int
+) -> Iterator[Stage]:
+    """One stage, again after each wave of the export's archived files has landed in path order."""
+    with Scratch(spark) as scratch:
+        stage = Stage(spark, str(scratch / "stage"))
+        lines = read_table(spark, data_dir, ARCHIVES[export.folder]).where(export.covers_path())
+        files = ExtractedFiles(lines, scratch / export.folder)
+        for wave in files.waves(waves):
+            files.deliver(stage.location / export.folder, wave)
+            yield stage

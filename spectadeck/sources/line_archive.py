@@ -53,6 +53,7 @@ class ExtractedFiles:
 
     def deliver(self, folder: StoragePath, file_paths: list[str] | None = None) -> None:
         """Move the named files, or all that are waiting, to their paths under `folder`."""
+        folder.make_folder()
         for file_path in self.waiting if file_paths is None else file_paths:
             if {"", ".", ".."} & set(file_path.split("/")):
                 raise ValueError(f"{file_path!r} is not a plain relative path")

@@ -35,6 +35,10 @@ class Export:
     header_lines: int = 1
     line_end: str = "\n"
 
+    def covers_path(self) -> Column:
+        """Whether `file_path` names one of these files."""
+        return F.col("file_path").startswith(self.prefix)
+
 
 CARD_FILES = Export(CARDS, folder="cards", prefix="cards_export")
 EVENT_FILES = Export(EVENTS, folder="log", prefix="viewer_events")
@@ -65,7 +69,7 @@ class Stage:
 
     def files(self, export: Export) -> DataFrame:
         """The `file_path` of each of the export's files."""
-        return self._list_folder(export.folder).where(_has_prefix(export)).select("file_path")
+        return self._list_folder(export.folder).where(export.covers_path()).select("file_path")
 
     def lines(self, export: Export, file_paths: Sequence[str] | None = None) -> DataFrame:
         """The lines of the export's files, or of the named ones, as input for `read_records`."""
@@ -76,21 +80,20 @@ class Stage:
         text = self.spark.read.text(paths, lineSep=export.line_end, recursiveFileLookup=True)
         return _locate_lines(text, folder, export)
 
-    def stream_lines(self, export: Export, files_per_batch: int) -> DataFrame:
+    def stream_lines(self, export: Export, files_per_batch: int | None = None) -> DataFrame:
         """Like `lines`, as a stream of the files in the order in which they land."""
         folder = self.location / export.folder
-        text = (
-            self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", ANY_FILE_AGE)
-            .text(folder.pattern, lineSep=export.line_end, recursiveFileLookup=True)
-        )
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        text = reader.text(folder.pattern, lineSep=export.line_end, recursiveFileLookup=True)
         return _locate_lines(text, folder, export)
 
     def _list_folder(self, name: str) -> DataFrame:
         folder = self.location / name
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         targets = [
-            F.when(_has_prefix(export), export.table.name)
+            F.when(export.covers_path(), export.table.name)
             for export in self.exports
             if export.folder == name
         ]
@@ -142,14 +145,10 @@ def _locate_lines(text: DataFrame, folder: StoragePath, export: Export) -> DataF
         _relative_path(folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
-    ).where(_has_prefix(export))
+    ).where(export.covers_path())
 
 
 def _relative_path(folder: StoragePath) -> Column:
     # Spark reports paths percent-encoded, but leaves a plus sign as it is.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(f"{folder}/") + 1))
-
-
-def _has_prefix(export: Export) -> Column:
-    return F.col("file_path").startswith(export.prefix)

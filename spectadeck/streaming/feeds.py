@@ -23,14 +23,16 @@ def file_feed(spark: SparkSession, table: Table, folder: str, files_per_batch: i
     )
 
 
-def replay(rows: DataFrame, table: Table, order: Sequence[str], batches: int = 3) -> DataFrame:
+def replay(
+    rows: DataFrame, table: Table, order: Sequence[str], scratch: Scratch, batches: int = 3
+) -> DataFrame:
     """Stored rows as a feed of about equal batches in `order`, to backfill or try out a job.
 
     Each batch consists of enough files to be written and read in parallel.
     """
     spark = rows.sparkSession
     files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
-    folder = Scratch(spark) / table.name
+    folder = scratch / table.name
     rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(folder))
     # File names follow the ranges, but a stream takes files by their modification time.
     for place, name in enumerate(folder.names(), start=1):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import accepted, mark_invalid_rows, rejected
+from spectadeck.operators.joins import having_keys_of
 from spectadeck.plans.deliveries import RECEIPT_ORDER, REJECTED_RECEIPTS, latest_receipts
 from spectadeck.plans.loading import load_lines, quarantine_of
 from spectadeck.schema import EVENTS, RECEIPT_COLUMNS
@@ -23,7 +24,9 @@ LATEST_EVENTS = replace(EVENTS, name="latest_events", columns={**EVENTS.columns,
 INVALID_RECEIPTS = replace(REJECTED_RECEIPTS, name="latest_events_quarantine")
 
 
-def landed_events(stage: Stage, warehouse: Warehouse, files_per_batch: int = 1000) -> StreamingJob:
+def landed_events(
+    stage: Stage, warehouse: Warehouse, files_per_batch: int | None = None
+) -> StreamingJob:
     """Load event files as they land, with the same checks and quarantine as a batch load.
 
     Keys are checked against the table itself, so a repeat is caught however long after it comes.
@@ -42,7 +45,8 @@ def latest_events(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with Scratch(warehouse.spark) as scratch:
-            checked = mark_invalid_rows(scratch.save(batch), EVENTS, warehouse.read)
+            batch = scratch.save(batch)
+            checked = mark_invalid_rows(batch, EVENTS, warehouse.read)
             newly_invalid = (
                 rejected(checked)
                 .distinct()
@@ -51,14 +55,10 @@ def latest_events(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
             warehouse.append(INVALID_RECEIPTS, newly_invalid, progress)
 
             version = F.struct(*RECEIPT_ORDER)
-            held = (
-                warehouse.read(LATEST_EVENTS)
-                .join(checked.select("event_id"), "event_id", "left_semi")
-                .select("event_id", version.alias("held"))
-            )
+            stored = having_keys_of(warehouse.read(LATEST_EVENTS), batch, EVENTS.key)
             newer = scratch.save(
                 latest_receipts(accepted(checked))
-                .join(held, "event_id", "left")
+                .join(stored.select("event_id", version.alias("held")), "event_id", "left")
                 .where(F.isnull("held") | (version > F.col("held")))
             )
             outdated = newer.where("held IS NOT NULL").select("event_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type
 from spectadeck.functions.time import seconds_between, utc_date
-from spectadeck.operators.joins import join_null_safe, union_all
+from spectadeck.operators.joins import having_keys_of, join_null_safe, union_all
 from spectadeck.operators.rounds import STANDARD_RULES, prediction_rounds
 from spectadeck.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans
 from spectadeck.plans.publishing import ROUNDS_MODEL
@@ -78,7 +78,7 @@ def live_rounds(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
         with Scratch(warehouse.spark) as scratch:
             stretches = scratch.save(_stretches_to_replay(rounds, arrivals.rows))
             plays = scratch.save(_within(warehouse.read(_PLAYS), EVENT_TIME, stretches))
-            outdated = _within(rounds, "round_end", stretches).select("end_event_id")
+            outdated = _within(rounds, "round_end", stretches).select("end_event_id").distinct()
             warehouse.upsert(
                 LIVE_ROUNDS, prediction_rounds(plays), [scratch.save(outdated)], progress
             )
@@ -99,7 +99,7 @@ def _stretches_to_replay(rounds: DataFrame, new_plays: DataFrame) -> DataFrame:
         F.explode(F.array(F.min(EVENT_TIME), F.max(EVENT_TIME))).alias("at"),
     )
     last_ends = (
-        rounds.join(new_plays.select(*VIEWER_KEY), list(VIEWER_KEY), "left_semi")
+        having_keys_of(rounds, new_plays, VIEWER_KEY)
         .groupBy(*VIEWER_KEY, utc_date("round_end").alias("day"))
         .agg(F.max("end_event_id").alias("end_id"), F.max("round_end").alias("at"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spectadeck.plans.deliveries import RECEIPT_ORDER
@@ -14,16 +16,13 @@ from spectadeck.schema import (
     INCOMING_HANDS,
     Table,
 )
-from spectadeck.sources.dataset import (
-    empty_stage,
-    extract_files,
-    read_table,
-    scratch_warehouse,
-    warehouse_over,
-)
+from spectadeck.sources.dataset import read_table, scratch_warehouse, stage_in_waves, warehouse_over
+from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import EVENT_FILES
+from spectadeck.sources.warehouse import Warehouse
 from spectadeck.streaming import alerts, dashboards, ingest, models
 from spectadeck.streaming.feeds import replay
+from spectadeck.streaming.runner import StreamingJob
 
 # The order in which each table's rows first arrived.
 _ARRIVAL_ORDER = {
@@ -34,60 +33,65 @@ _ARRIVAL_ORDER = {
 
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events loaded from files that land in two waves, with a restart in between."""
-    warehouse, stage = warehouse_over(spark, data_dir, GAME_SEASONS), empty_stage(spark)
-    files = extract_files(spark, data_dir, EVENT_FILES.folder, EVENT_FILES.prefix)
-    for wave in files.waves(2):
-        files.deliver(stage.location / EVENT_FILES.folder, wave)
-        ingest.landed_events(stage, warehouse, files_per_batch=len(wave) or 1).catch_up()
+    """The events loaded from files that land in three waves, with a restart after each."""
+    warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
+    for stage in stage_in_waves(spark, data_dir, EVENT_FILES, waves=3):
+        ingest.landed_events(stage, warehouse).catch_up()
     return warehouse.read(ingest.LANDED_EVENTS)
 
 
 def stream_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of each event in the feed of receipts."""
     warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
-    return ingest.latest_events(_feed(spark, data_dir, INCOMING_EVENTS), warehouse).catch_up()
+    return _replay_into(ingest.latest_events, warehouse, data_dir, INCOMING_EVENTS)
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's replays, invalid receipts and late events, hour by hour."""
     warehouse = warehouse_over(spark, data_dir, GAME_SEASONS)
-    return dashboards.delivery_health(_feed(spark, data_dir, INCOMING_EVENTS), warehouse).catch_up()
+    return _replay_into(dashboards.delivery_health, warehouse, data_dir, INCOMING_EVENTS)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected sessions, maintained batch by batch."""
-    return models.live_sessions(_feed(spark, data_dir, EVENTS), scratch_warehouse(spark)).catch_up()
+    return _replay_into(models.live_sessions, scratch_warehouse(spark), data_dir, EVENTS)
 
 
 def stream_prediction_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds table, maintained batch by batch."""
-    return models.live_rounds(_feed(spark, data_dir, EVENTS), scratch_warehouse(spark)).catch_up()
+    return _replay_into(models.live_rounds, scratch_warehouse(spark), data_dir, EVENTS)
 
 
 def stream_stalled_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for deals that no outcome settled within ten minutes."""
-    return alerts.stalled_deals(_feed(spark, data_dir, EVENTS), scratch_warehouse(spark)).catch_up()
+    return _replay_into(alerts.stalled_deals, scratch_warehouse(spark), data_dir, EVENTS)
 
 
 def stream_deal_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal receipt with the cards that arrived within ten minutes of it."""
-    receipts, hands = (_feed(spark, data_dir, table) for table in (INCOMING_EVENTS, INCOMING_HANDS))
-    joined = alerts.deal_hands(receipts, hands, scratch_warehouse(spark)).catch_up()
+    warehouse = scratch_warehouse(spark)
+    joined = _replay_into(alerts.deal_hands, warehouse, data_dir, INCOMING_EVENTS, INCOMING_HANDS)
     return joined.drop("received_at")
 
 
 def stream_live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's viewers in the last 30 minutes, every five minutes."""
-    warehouse = scratch_warehouse(spark)
-    return dashboards.live_audience(_feed(spark, data_dir, EVENTS), warehouse).catch_up()
+    return _replay_into(dashboards.live_audience, scratch_warehouse(spark), data_dir, EVENTS)
 
 
 def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten viewers by points for each game and day."""
     warehouse = warehouse_over(spark, data_dir, GAMES)
-    return dashboards.daily_leaderboard(_feed(spark, data_dir, EVENTS), warehouse).catch_up()
-
-
-def _feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table, _ARRIVAL_ORDER[table.name])
+    return _replay_into(dashboards.daily_leaderboard, warehouse, data_dir, EVENTS)
+
+
+def _replay_into(
+    job_of: Callable[..., StreamingJob], warehouse: Warehouse, data_dir: str, *tables: Table
+) -> DataFrame:
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        feeds = [
+            replay(read_table(spark, data_dir, table), table, _ARRIVAL_ORDER[table.name], scratch)
+            for table in tables
+        ]
+        return job_of(*feeds, warehouse).catch_up()

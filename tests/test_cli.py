@@ -8,7 +8,7 @@ from spectadeck.cli import main
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.registry import named_queries
 from spectadeck.schema import EVENTS, ROUNDS
-from spectadeck.sources.dataset import restore_stage, table_path
+from spectadeck.sources.dataset import restored_stage, table_path
 from tests.helpers import assert_same_rows
 
 
@@ -27,11 +27,10 @@ def test_query_writes_its_result(spark, awkward_dir, tmp_path):
 def test_a_week_in_the_life_of_a_warehouse(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     target = ["--database", "weekly", "--root", str(tmp_path)]
-    stage = ["--stage", str(restore_stage(spark, data_dir).location)]
-
-    main(["rebuild", *target, *stage, "--seeds", data_dir])
-    loaded = spark.table("weekly.viewer_events").count()
-    main(["load-new", *target, *stage])
+    with restored_stage(spark, data_dir) as stage:
+        main(["rebuild", *target, "--stage", str(stage.location), "--seeds", data_dir])
+        loaded = spark.table("weekly.viewer_events").count()
+        main(["load-new", *target, "--stage", str(stage.location)])
     assert spark.table("weekly.viewer_events").count() == loaded
 
     main(["deliver", data_dir, "--name", "first", "--merge", *target])

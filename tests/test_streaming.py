@@ -11,8 +11,7 @@ import pytest
 from spectadeck.definitions import sql_definition
 from spectadeck.plans.loading import quarantine_of
 from spectadeck.schema import EVENTS, GAME_SEASONS, GAMES, INCOMING_EVENTS, INCOMING_HANDS, Table
-from spectadeck.sources.dataset import empty_stage, extract_files, table_path, warehouse_over
-from spectadeck.sources.stage import EVENT_FILES
+from spectadeck.sources.dataset import restored_stage, table_path, warehouse_over
 from spectadeck.streaming import alerts, dashboards, ingest, models, runner
 from spectadeck.streaming.feeds import file_feed
 from tests.helpers import arrow_table, assert_same_rows, event, run_sql, stopping_at, tuples
@@ -71,14 +70,14 @@ def test_any_order_of_arrival_and_a_stop_in_mid_batch(spark, awkward_dir, tmp_pa
 
 
 def test_landed_files_load_and_quarantine_once_across_a_stop(spark, awkward_dir):
-    warehouse, stage = warehouse_over(spark, awkward_dir, GAME_SEASONS), empty_stage(spark)
-    files = extract_files(spark, awkward_dir, EVENT_FILES.folder)
-    files.deliver(stage.location / EVENT_FILES.folder)
-    job = ingest.landed_events(stage, warehouse)
-    with stopping_at(job.table):
-        job.catch_up()
-
-    assert_same_rows(job.catch_up(), run_sql(awkward_dir, sql_definition("stream_load_events")))
+    warehouse = warehouse_over(spark, awkward_dir, GAME_SEASONS)
+    with restored_stage(spark, awkward_dir) as stage:
+        job = ingest.landed_events(stage, warehouse)
+        with stopping_at(job.table):
+            job.catch_up()
+        loaded = job.catch_up()
+
+    assert_same_rows(loaded, run_sql(awkward_dir, sql_definition("stream_load_events")))
     quarantined = run_sql(awkward_dir, sql_definition("quarantined_events"))
     assert_same_rows(warehouse.read(quarantine_of(job.table)), quarantined)
 
