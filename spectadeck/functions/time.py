@@ -33,6 +33,11 @@ def time_slot(time: Column | str, width_s: int) -> Column:
     return F.floor(F.unix_seconds(time) / width_s)
 
 
+def slot_start(time: Column | str, width_s: int) -> Column:
+    """The instant at which the slot that holds `time` starts."""
+    return F.timestamp_seconds(time_slot(time, width_s) * width_s)
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(time_slot(time, DAY_S).cast("int"))

@@ -49,7 +49,10 @@ class Cuts:
     def at_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
         """Cut the keys that fill two slices or more. This runs two narrow jobs over `rows`."""
         conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(
+            conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+            or conf.get("spark.sql.shuffle.partitions")
+        )
         row_count = rows.count()
         slice_rows = max(
             int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),

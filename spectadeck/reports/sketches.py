@@ -29,6 +29,7 @@ RANK_ACCURACY = 2000
 # With this many counters, a key's estimated count is off by under 0.04 percent of all rows.
 TRACKED_KEYS = 10_000
 MAX_COUNT_ERROR = 0.0004
+MERGE_GROUPS = 1024
 
 
 def daily_viewer_sketches(events: DataFrame) -> DataFrame:
@@ -84,11 +85,20 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.005) -> DataFrame
     if min_share <= 2 * MAX_COUNT_ERROR:
         raise ValueError(f"Shares up to {2 * MAX_COUNT_ERROR} are lost in the estimation error")
     most_reported = min(TRACKED_KEYS, int(1 / (min_share - 2 * MAX_COUNT_ERROR)))
+    # Merging in two steps spares one task from receiving the sketch of every input partition.
     return (
-        rows.selectExpr(
-            f"approx_top_k(`{key}`, {most_reported}, {TRACKED_KEYS}) AS top",
-            "count(*) AS total_rows",
+        rows.groupBy(F.pmod(F.spark_partition_id(), MERGE_GROUPS))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(`{key}`, {TRACKED_KEYS})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        # One constant group rather than none, because combining no sketches at all fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
+            F.sum("rows").alias("total_rows"),
         )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
         .select(F.inline("top").alias("key_id", "rows_estimate"), "total_rows")
         .where(F.col("rows_estimate") >= (min_share - MAX_COUNT_ERROR) * F.col("total_rows"))
     )

@@ -180,7 +180,7 @@ class Warehouse:
         self._commit(table, current, rows, kept, current.progress)
 
     def unused_partitions(self, table: Table) -> list[str]:
-        """The folders of replaced partitions and of stopped writes."""
+        """The folders of replaced partitions, and of writes that stopped or are still running."""
         root = self.location / table.name
         found = root.names()
         for _ in table.partition_by:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type, points_won
-from spectadeck.functions.time import add_seconds, seconds_between, time_slot, utc_date
+from spectadeck.functions.time import HOUR_S, add_seconds, seconds_between, slot_start, utc_date
 from spectadeck.operators.integrity import FAULT, mark_invalid_rows
-from spectadeck.operators.joins import join_null_safe, union_all
+from spectadeck.operators.joins import having_keys_of, join_null_safe
 from spectadeck.schema import (
     EVENT_TIME,
     EVENTS,
@@ -65,6 +65,17 @@ DELIVERY_HEALTH = Table(
     },
     key=("hour_start",),
 )
+_SEEN_RECEIPTS = Table(
+    "delivery_health_history",
+    {
+        "hour_start": "timestamp",
+        "receipt_id": "bigint",
+        "lag_s": "bigint",
+        "is_valid": "boolean",
+        "copies": "bigint",
+    },
+    partition_by=by_week_of_time("hour_start"),
+)
 
 DAILY_LEADERBOARD = Table(
     "daily_leaderboard",
@@ -119,55 +130,52 @@ def live_audience(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
             )
             warehouse.upsert(LIVE_AUDIENCE, figures, [touched], progress)
 
-    step_start = F.timestamp_seconds(time_slot(EVENT_TIME, AUDIENCE_STEP_S) * AUDIENCE_STEP_S)
+    step_start = slot_start(EVENT_TIME, AUDIENCE_STEP_S)
     feed = events.where(all_present([EVENT_TIME])).select(
         "game_id", step_start.alias("step_start"), "user_id", "message_type_id"
     )
     return StreamingJob(warehouse, LIVE_AUDIENCE, feed, apply, (_AUDIENCE_STEPS,))
 
 
-def delivery_health(
-    receipts: DataFrame, warehouse: Warehouse, max_lateness: str | None = None
-) -> StreamingJob:
+def delivery_health(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Keep hourly counts of replayed, invalid and late receipts.
 
-    By default no replay is too late, so the state store keeps every receipt id. A `max_lateness`
-    such as '7 days' bounds it, at the price of ignoring rows that come later still. Validity is
-    judged by the seasons that exist when the job is built.
+    Each batch is folded into one row per receipt, so that a storm of replays costs little, and
+    the hours that it touches are counted again.
     """
+    receipt = ("hour_start", "receipt_id", "lag_s")
 
-    def apply(updated: DataFrame, progress: Progress) -> None:
-        # Saving evaluates the stateful plan exactly once, which Spark requires even of a repeat.
-        with Scratch(warehouse.spark) as scratch:
-            hours = scratch.save(updated)
-            warehouse.upsert(DELIVERY_HEALTH, hours, [hours.select("hour_start")], progress)
+    def fold(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*receipt).agg(
+            F.sum("copies").alias("copies"), F.bool_or("is_valid").alias("is_valid")
+        )
 
-    rows = receipts.withWatermark("received_at", max_lateness) if max_lateness else receipts
-    first_copies = (
-        mark_invalid_rows(rows, EVENTS, warehouse.read)
-        .select(
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        checked = mark_invalid_rows(batch, EVENTS, warehouse.read).select(
+            slot_start("received_at", HOUR_S).alias("hour_start"),
             "receipt_id",
-            "received_at",
-            FAULT,
             seconds_between(EVENT_TIME, "received_at").alias("lag_s"),
+            F.isnull(FAULT).alias("is_valid"),
+            F.lit(1).alias("copies"),
         )
-        .dropDuplicates(["receipt_id", "received_at"])
-    )
-    figures = (
-        union_all([first_copies, rows.select("received_at", F.lit(1).alias("copy"))])
-        .groupBy(F.window("received_at", "1 hour"))
-        .agg(
-            F.count("copy").alias("row_count"),
-            F.count("receipt_id").alias("receipts"),
-            F.count(FAULT).alias("invalid_receipts"),
-            F.count_if(F.col("lag_s") >= LATE_AFTER_S).alias("late_receipts"),
-            F.max("lag_s").alias("max_lag_s"),
-        )
-        .withColumns(
-            {"hour_start": F.col("window.start"), "replays": F.expr("row_count - receipts")}
+        arrivals = record(warehouse, _SEEN_RECEIPTS, fold(checked), progress)
+        touched = arrivals.rows.select("hour_start").distinct()
+        history = warehouse.read(_SEEN_RECEIPTS, week=arrivals.weeks)
+        hours = (
+            fold(having_keys_of(history, touched, ["hour_start"]))
+            .groupBy("hour_start")
+            .agg(
+                F.sum("copies").alias("row_count"),
+                F.count("*").alias("receipts"),
+                F.expr("sum(copies - 1)").alias("replays"),
+                F.count_if(~F.col("is_valid")).alias("invalid_receipts"),
+                F.count_if(F.col("lag_s") >= LATE_AFTER_S).alias("late_receipts"),
+                F.max("lag_s").alias("max_lag_s"),
+            )
         )
-    )
-    return StreamingJob(warehouse, DELIVERY_HEALTH, figures, apply, output_mode="update")
+        warehouse.upsert(DELIVERY_HEALTH, hours, [touched], progress)
+
+    return StreamingJob(warehouse, DELIVERY_HEALTH, receipts, apply, (_SEEN_RECEIPTS,))
 
 
 def daily_leaderboard(events: DataFrame, warehouse: Warehouse, places: int = 10) -> StreamingJob:

@@ -19,9 +19,6 @@ from spectadeck.sources.warehouse import Progress, Warehouse
 # thus stays in few pieces, and each row is rewritten only a few times.
 LOADS_PER_MERGE = 16
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -35,7 +32,6 @@ class StreamingJob:
     feed: DataFrame
     apply: Callable[[DataFrame, Progress], None]
     side_tables: tuple[Table, ...] = ()
-    output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.
@@ -46,22 +42,12 @@ class StreamingJob:
         self.warehouse.create(self.table, *self.side_tables)
         # Progress lives with the tables, since neither is of any use without the other.
         checkpoint = self.warehouse.location / f"_streams/{self.table.name}"
-        writer = (
-            self.feed.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(checkpoint))
+        return (
+            self.feed.writeStream.option("checkpointLocation", str(checkpoint))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._process)
+            .start()
         )
-        # State may outgrow the heap, so it is kept on disk unless the session says otherwise. A
-        # query copies the settings as it starts, which lets us put this one back at once.
-        conf = self.feed.sparkSession.conf
-        if conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            conf.unset(_STATE_STORE_SETTING)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""

@@ -14,7 +14,14 @@ from spectadeck.plans.deliveries import (
     append_hands,
     merge_events,
 )
-from spectadeck.plans.publishing import ROUNDS_MODEL, copy_table, publish, refresh
+from spectadeck.plans.publishing import (
+    ROUND_DURATIONS_VIEW,
+    ROUNDS_MODEL,
+    copy_table,
+    publish,
+    publish_round_durations,
+    refresh,
+)
 from spectadeck.plans.purge import purge_season
 from spectadeck.schema import (
     CARDS,
@@ -142,6 +149,14 @@ def test_a_refresh_notices_other_changes_and_a_copy_does_not(spark, filled):
     assert tuples(staging.read(ROUNDS), "start_event_id") == [(1,), (3,)]
 
 
+def test_publishing_replaces_the_view_which_then_follows_the_events(spark, filled):
+    filled.publish_view(ROUND_DURATIONS_VIEW, "SELECT 1 AS outdated")
+    publish_round_durations(filled)
+    filled.append(EVENTS, frame(spark, EVENTS, [event(7, 20), event(8, 21, 2)]))
+    durations = spark.table(filled.full_name(ROUND_DURATIONS_VIEW))
+    assert tuples(durations, "start_event_id", "duration_s") == [(1, 9), (3, 9), (7, 1)]
+
+
 def test_a_stopped_purge_leaves_no_orphans_and_can_be_finished(filled):
     publish(filled, ROUNDS_MODEL)
     with stopping_at(CARDS):
