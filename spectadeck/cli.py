@@ -98,9 +98,11 @@ def _deliver(args: Namespace) -> None:
     """Apply a typed delivery of events and hands."""
     warehouse = _warehouse(args)
     events, hands = read_tables(warehouse.spark, args.folder, INCOMING_EVENTS, INCOMING_HANDS)
-    apply_events = deliveries.merge_events if args.merge else deliveries.append_events
-    apply_events(warehouse, events, args.name)
-    deliveries.append_hands(warehouse, hands, args.name)
+    if args.merge:
+        deliveries.merge_events(warehouse, events, args.name).groupBy("change_kind").count().show()
+    else:
+        deliveries.append_events(warehouse, events, args.name).groupBy("verdict").count().show()
+    print(f"{deliveries.append_hands(warehouse, hands, args.name).count()} hand rows appended")
 
 
 def _publish(args: Namespace) -> None:
@@ -161,7 +163,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spectadeck")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser):
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser

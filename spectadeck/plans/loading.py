@@ -78,6 +78,7 @@ def reload_table(
     export, quarantine, record = stage.export_of(table), quarantine_of(table), load_record_of(table)
     if warehouse.have_reached(progress, table, quarantine, record):
         return
+    # This also settles any run of `load_new_files` that was left unfinished.
     progress = {**(progress or {}), _FILE_LOAD: _last_run(warehouse, _journal_of(table))}
     nothing = empty_rows(warehouse.spark, table)
     with _checked_records(stage.lines(export), export, warehouse, stored=nothing) as records:

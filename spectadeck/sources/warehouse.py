@@ -120,10 +120,10 @@ class Warehouse:
         """Create the missing tables, empty, and enter the others in this session's catalog."""
         for table in tables:
             current = self.revision(table)
-            if current.number:
-                self._register(table, current)
-            else:
+            if not current.number:
                 self.reset(table)
+            elif not self._is_registered(table, current):
+                self._register(table, current)
 
     def reset(self, table: Table) -> None:
         """Make the table empty and forget the progress recorded with it."""
@@ -148,16 +148,18 @@ class Warehouse:
         rows: DataFrame | None,
         replacing: Sequence[DataFrame],
         progress: Progress | None = None,
+        **only: Collection[str],
     ) -> None:
         """Delete what `replacing` matches and add `rows`, in one change.
 
-        Only the partitions that hold a match are rewritten. `replacing` is evaluated twice.
+        Just the partitions that hold a match are rewritten, and `only` may narrow the search for
+        them as in `read`. `replacing` is evaluated twice and should hold each key once.
         """
         current = self.revision(table)
         if current.has_reached(progress):
-            self._register(table, current)
+            self.create(table)
             return
-        affected = self._partitions_matching(table, current, replacing)
+        affected = self._partitions_matching(table, current.select(**only), replacing)
         survivors = None
         if affected:
             survivors = self._scan(table, sorted(affected))
@@ -182,9 +184,7 @@ class Warehouse:
     def unused_partitions(self, table: Table) -> list[str]:
         """The folders of replaced partitions, and of writes that stopped or are still running."""
         root = self.location / table.name
-        found = root.names()
-        for _ in table.partition_by:
-            found = [f"{parent}/{name}" for parent in found for name in (root / parent).names()]
+        found = self._partitions_in(table, root.names())
         unused = set(found) - set(self.revision(table).partitions)
         return [f"{root}/{partition}" for partition in sorted(unused)]
 
@@ -205,12 +205,12 @@ class Warehouse:
         )
 
     def _partitions_matching(
-        self, table: Table, current: Revision, matching: Sequence[DataFrame]
+        self, table: Table, partitions: Sequence[str], matching: Sequence[DataFrame]
     ) -> set[str]:
-        if not matching or not current.partitions:
+        if not matching or not partitions:
             return set()
         names = _partition_columns(table)
-        stored = self._scan(table, current.partitions)
+        stored = self._scan(table, partitions)
         matches = union_all(
             join_null_safe(stored, keys, keys.columns, "left_semi").select(*names)
             for keys in matching
@@ -226,11 +226,16 @@ class Warehouse:
         kept: list[str],
         progress: Progress,
     ) -> None:
+        """Write laid-out `rows`, and make them and the `kept` partitions the next revision."""
         if not current.number and self.spark.catalog.tableExists(self.full_name(table.name)):
             raise ValueError(f"{self.full_name(table.name)} is kept elsewhere and is read-only")
         number = current.number + 1
         load = f"load={number}-{uuid.uuid4().hex[:8]}"
-        added = [] if rows is None else self._write(table, rows, load)
+        added = []
+        if rows is not None:
+            folder = self.location / f"{table.name}/{load}"
+            rows.write.partitionBy(*table.partition_by).parquet(str(folder))
+            added = self._partitions_in(table, [load])
         revision = Revision(number, kept + added, dict(progress))
 
         draft = self.location / f"{table.name}/_revisions/draft-{uuid.uuid4().hex}"
@@ -238,15 +243,20 @@ class Warehouse:
         draft.move_to(self._revision_file(table, number))
         self._register(table, revision)
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> list[str]:
-        """Write laid-out `rows` to a new folder, and return the partitions that they make."""
-        root = self.location / table.name
-        rows.write.partitionBy(*table.partition_by).parquet(str(root / load))
-        partitions = [load]
+    def _partitions_in(self, table: Table, loads: list[str]) -> list[str]:
+        """The partitions found in storage under the given load folders."""
+        root, partitions = self.location / table.name, loads
         for _ in table.partition_by:
             partitions = [f"{path}/{name}" for path in partitions for name in (root / path).names()]
         return partitions
 
+    def _is_registered(self, table: Table, revision: Revision) -> bool:
+        name = self.full_name(table.name)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('revision')").first()
+        return noted.value == str(revision.number)
+
     def _register(self, table: Table, revision: Revision) -> None:
         """Build the catalog entry aside and swap it in, so that it is never seen incomplete."""
         name = self.full_name(table.name)
@@ -256,6 +266,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {successor} ({table.ddl}) USING parquet"
             f" PARTITIONED BY ({layout}) LOCATION {_literal(str(root))}"
+            f" TBLPROPERTIES ('revision' = '{revision.number}')"
         )
         if revision.partitions:
             clauses = " ".join(_partition_clause(root, path) for path in revision.partitions)

@@ -91,7 +91,8 @@ def stalled_deals(
             weeks.add(week_of(old_clock))
             clock = max(clock, old_clock)
 
-        history = warehouse.read(_SEEN_EVENTS, week=with_neighbours(weeks))
+        weeks = with_neighbours(weeks)
+        history = warehouse.read(_SEEN_EVENTS, week=weeks)
         nearby = _near(
             history.where(has_type(DEAL, *OUTCOMES)), changed, VIEWER_KEY, EVENT_TIME, patience_s
         )
@@ -104,6 +105,7 @@ def stalled_deals(
                 unsettled.where(F.unix_micros("deadline_at") < clock),
                 replacing=[deals.select("event_id")],
                 progress={**progress, _CLOCK: clock},
+                week=weeks,
             )
 
     feed = events.where(STANDARD_RULES.is_placed()).select(*_SEEN_EVENTS.columns)
@@ -117,7 +119,8 @@ def deal_hands(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         arrivals = record(warehouse, _DEALS_AND_CARDS, batch, progress)
-        history = warehouse.read(_DEALS_AND_CARDS, week=with_neighbours(arrivals.weeks))
+        weeks = with_neighbours(arrivals.weeks)
+        history = warehouse.read(_DEALS_AND_CARDS, week=weeks)
         with Scratch(warehouse.spark) as scratch:
             nearby = _near(history, arrivals.rows, ["event_id"], "received_at", patience_s)
             nearby = scratch.save(nearby)
@@ -135,7 +138,7 @@ def deal_hands(
                 hand_cards=summed("change"),
                 last_card_at=largest("card_at"),
             ).withColumn("last_card_at", F.expr("if(hand_cards > 0, last_card_at, NULL)"))
-            warehouse.upsert(DEAL_HANDS, joined, [deals.select("receipt_id")], progress)
+            warehouse.upsert(DEAL_HANDS, joined, [deals.select("receipt_id")], progress, week=weeks)
 
     feed = union_all(
         [

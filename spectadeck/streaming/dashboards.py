@@ -113,7 +113,8 @@ def live_audience(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
             F.count("*").alias("event_count"), F.count_if(has_type(SELECTION)).alias("selections")
         )
         arrivals = record(warehouse, _AUDIENCE_STEPS, steps, progress)
-        history = warehouse.read(_AUDIENCE_STEPS, week=with_neighbours(arrivals.weeks))
+        weeks = with_neighbours(arrivals.weeks)
+        history = warehouse.read(_AUDIENCE_STEPS, week=weeks)
         new_steps = arrivals.rows.select("game_id", "step_start").distinct()
         windows = shifted(new_steps, "step_start", -1, "window_start").select(*LIVE_AUDIENCE.key)
         with Scratch(warehouse.spark) as scratch:
@@ -128,7 +129,7 @@ def live_audience(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
                     F.sum("selections").alias("selections"),
                 )
             )
-            warehouse.upsert(LIVE_AUDIENCE, figures, [touched], progress)
+            warehouse.upsert(LIVE_AUDIENCE, figures, [touched], progress, week=weeks)
 
     step_start = slot_start(EVENT_TIME, AUDIENCE_STEP_S)
     feed = events.where(all_present([EVENT_TIME])).select(

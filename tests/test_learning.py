@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -38,6 +39,13 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+def with_events(data_dir: str, events_sql: str, folder: Path) -> str:
+    """A dataset with the same cards and other events."""
+    tables = {"viewer_events": events_sql, "cards": "FROM cards"}
+    rows = {name: run_sql(data_dir, sql).to_pylist() for name, sql in tables.items()}
+    return write_dataset(folder, rows)
+
+
 def log_loss(succeeded: pd.Series, probability: pd.Series) -> float:
     return -np.log(np.where(succeeded, probability, 1 - probability)).mean()
 
@@ -125,6 +133,22 @@ def test_success_predictions_beat_each_cards_own_rate(spark, large_dir):
     assert log_loss(scored.succeeded, scored.probability) < log_loss(scored.succeeded, own_rate)
 
 
+def test_success_predictions_do_not_see_the_results_they_predict(spark, awkward_dir, tmp_path):
+    reversed_results = """
+        SELECT * EXCLUDE (flip) REPLACE (
+            if(flip, 5 - message_type_id, message_type_id) AS message_type_id,
+            if(flip, failed_card_id, succeeded_card_id) AS succeeded_card_id,
+            if(flip, succeeded_card_id, failed_card_id) AS failed_card_id
+        )
+        FROM (
+            SELECT *, timestamp_utc >= '2025-04-07' AND message_type_id IN (2, 3) AS flip
+            FROM viewer_events
+        )
+    """
+    datasets = awkward_dir, with_events(awkward_dir, reversed_results, tmp_path)
+    assert_same_rows(*(queries.predict_card_success(spark, d).drop("succeeded") for d in datasets))
+
+
 def test_churn_predictions_rank_as_well_as_idle_days(spark, large_dir):
     facts = """
         SELECT user_id,
@@ -184,6 +208,33 @@ def test_segments_are_settled_and_beat_a_split_by_activity(spark, large_dir):
     assert cost(viewers.segment) < cost(np.arange(len(viewers)) * 4 // len(viewers))
 
 
+def test_segment_features_count_timed_events_only(spark, awkward_dir):
+    features = """
+        SELECT user_id, ln(count(*)) AS activity,
+               ln(count(*) / count(DISTINCT timestamp_utc::DATE)) AS intensity,
+               count(*) FILTER (message_type_id = 0) / count(*) AS deal_share,
+               count(*) FILTER (message_type_id = 1) / count(*) AS selection_share
+        FROM viewer_events WHERE timestamp_utc IS NOT NULL GROUP BY user_id
+    """
+    segmented = queries.viewer_segments(spark, awkward_dir)
+    assert_same_rows(segmented.drop("segment"), run_sql(awkward_dir, features))
+
+
+@pytest.mark.parametrize(
+    ("event_counts", "expected"),
+    [([1, 1], [1, 1]), ([1] * 20 + [5, 20, 90], [1] * 20 + [2, 3, 4])],
+    ids=["all alike", "three starting groups alike"],
+)
+def test_segments_of_viewers_who_are_alike(spark, tmp_path, event_counts, expected):
+    events = [
+        event(viewer * 100 + number, number, user_id=viewer)
+        for viewer, count in enumerate(event_counts)
+        for number in range(count)
+    ]
+    segmented = queries.viewer_segments(spark, write_dataset(tmp_path, {EVENTS.name: events}))
+    assert tuples(segmented, "user_id", "segment") == list(enumerate(expected))
+
+
 def test_the_forecast_is_no_worse_than_repeating_last_week(spark, large_dir):
     daily = """
         SELECT game_id, timestamp_utc::DATE, count(DISTINCT user_id) FROM viewer_events GROUP BY ALL
@@ -210,11 +261,8 @@ def test_the_forecast_is_no_worse_than_repeating_last_week(spark, large_dir):
 )
 def test_later_events_change_no_prediction(spark, awkward_dir, tmp_path, query, cutoff, outcomes):
     earlier = f"FROM viewer_events WHERE timestamp_utc < '{cutoff}'"
-    tables = {"viewer_events": earlier, "cards": "FROM cards"}
-    truncated_dir = write_dataset(
-        tmp_path, {name: run_sql(awkward_dir, sql).to_pylist() for name, sql in tables.items()}
-    )
-    assert_same_rows(*(query(spark, d).drop(*outcomes) for d in (awkward_dir, truncated_dir)))
+    datasets = awkward_dir, with_events(awkward_dir, earlier, tmp_path)
+    assert_same_rows(*(query(spark, data_dir).drop(*outcomes) for data_dir in datasets))
 
 
 def test_scripts_and_shared_accounts_are_flagged_and_people_are_not(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -81,6 +82,15 @@ def test_tables_outlive_the_catalog(spark, filled):
     assert_holds(reopened, 1, 2, 3)
 
 
+def test_a_stop_just_before_the_catalog_update_is_made_good(spark, filled, monkeypatch):
+    rows = frame(spark, EVENTS, [event(4, 0)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_register", lambda *_: None)
+        filled.append(EVENTS, rows, {"feed": 1})
+    filled.append(EVENTS, rows, {"feed": 1})
+    assert_holds(filled, 1, 2, 3, 4)
+
+
 def test_the_newest_of_many_revisions_is_found(warehouse):
     for number in range(1, 10):
         warehouse.reset(GAMES)
@@ -122,3 +132,9 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
         assert scratch.save(spark.range(3)).count() == 3
     assert str(scratch).startswith(str(StoragePath(spark, checkpoint_root(spark))))
     assert neighbour.exists() and not scratch.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
