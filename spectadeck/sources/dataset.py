@@ -63,7 +63,7 @@ def copy_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
 def restored_stage(spark: SparkSession, data_dir: str, *exports: Export) -> Iterator[Stage]:
     """The dataset's archived stage as real files: those of `exports`, or else all of them."""
     with Scratch(spark) as scratch:
-        stage = Stage(spark, str(scratch / "stage"))
+        stage = Stage(spark, str(scratch / "stage"), escaped_names=True)
 
         def restore(folder: str) -> None:
             lines = read_table(spark, data_dir, ARCHIVES[folder])
@@ -82,7 +82,7 @@ def stage_in_waves(
 ) -> Iterator[Stage]:
     """One stage, again after each wave of the export's archived files has landed in path order."""
     with Scratch(spark) as scratch:
-        stage = Stage(spark, str(scratch / "stage"))
+        stage = Stage(spark, str(scratch / "stage"), escaped_names=True)
         lines = read_table(spark, data_dir, ARCHIVES[export.folder]).where(export.covers_path())
         files = ExtractedFiles(lines, scratch / export.folder)
         for wave in files.waves(waves):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.schema import Table
-from spectadeck.sources.paths import StoragePath
+from spectadeck.sources.paths import StoragePath, escape_name
 
 _LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 
@@ -52,14 +52,14 @@ class ExtractedFiles:
         return [paths[start:end] for start, end in pairwise(bounds)]
 
     def deliver(self, folder: StoragePath, file_paths: list[str] | None = None) -> None:
-        """Move the named files, or all that are waiting, to their paths under `folder`."""
+        """Move the named files, or all that are waiting, to their escaped paths under `folder`."""
         folder.make_folder()
         for file_path in self.waiting if file_paths is None else file_paths:
             if {"", ".", ".."} & set(file_path.split("/")):
                 raise ValueError(f"{file_path!r} is not a plain relative path")
             written = self._workspace / self._folders.pop(file_path)
             (part,) = written.names()
-            (written / part).move_to(folder / file_path)
+            (written / part).move_to(folder / escape_name(file_path))
 
 
 def _file_path(partition_name: str) -> str:

@@ -69,3 +69,8 @@ class StoragePath:
 
 def escape_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def escape_name(path: str) -> str:
+    """`path` with percent escapes for whatever would make Spark hide, refuse or unzip the file."""
+    return re.sub(r"[%:]|(?<![^/])[_.]|\.(?!csv\Z)", lambda found: f"%{ord(found[0]):02X}", path)

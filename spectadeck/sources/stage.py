@@ -15,7 +15,7 @@ from spectadeck.operators.integrity import FAULT, mark_invalid_rows
 from spectadeck.operators.joins import union_all
 from spectadeck.schema import CARDS, EVENTS, HANDS, Table
 from spectadeck.sources.csv_records import parse_records
-from spectadeck.sources.paths import StoragePath, escape_wildcards
+from spectadeck.sources.paths import StoragePath, escape_name, escape_wildcards
 from spectadeck.sources.scratch import Scratch
 
 HEADER = "header"
@@ -47,14 +47,22 @@ STANDARD_EXPORTS = (CARD_FILES, EVENT_FILES, HAND_FILES)
 
 
 class Stage:
-    """A stage location, and the exports found under it, parents first."""
+    """A stage location, and the exports found under it, parents first.
+
+    With `escaped_names`, files are stored under `escape_name` of the paths that they go by.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, exports: Sequence[Export] = STANDARD_EXPORTS
+        self,
+        spark: SparkSession,
+        location: str,
+        exports: Sequence[Export] = STANDARD_EXPORTS,
+        escaped_names: bool = False,
     ) -> None:
         self.spark = spark
         self.location = StoragePath(spark, location)
         self.exports = tuple(exports)
+        self.escaped_names = escaped_names
 
     def export_of(self, table: Table) -> Export:
         for export in self.exports:
@@ -76,9 +84,10 @@ class Stage:
         folder = self.location / export.folder
         paths = [folder.pattern]
         if file_paths is not None:
-            paths = [f"{folder.pattern}/{escape_wildcards(path)}" for path in file_paths]
+            stored = map(escape_name, file_paths) if self.escaped_names else file_paths
+            paths = [f"{folder.pattern}/{escape_wildcards(path)}" for path in stored]
         text = self.spark.read.text(paths, lineSep=export.line_end, recursiveFileLookup=True)
-        return _locate_lines(text, folder, export)
+        return self._locate_lines(text, folder, export)
 
     def stream_lines(self, export: Export, files_per_batch: int | None = None) -> DataFrame:
         """Like `lines`, as a stream of the files in the order in which they land."""
@@ -87,7 +96,7 @@ class Stage:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         text = reader.text(folder.pattern, lineSep=export.line_end, recursiveFileLookup=True)
-        return _locate_lines(text, folder, export)
+        return self._locate_lines(text, folder, export)
 
     def _list_folder(self, name: str) -> DataFrame:
         folder = self.location / name
@@ -99,7 +108,7 @@ class Stage:
         ]
         return (
             reader.load(folder.pattern)
-            .withColumn("file_path", _relative_path(folder))
+            .withColumn("file_path", self._relative_path(folder))
             .select(
                 F.lit(name).alias("folder"),
                 "file_path",
@@ -108,6 +117,19 @@ class Stage:
             )
         )
 
+    def _locate_lines(self, text: DataFrame, folder: StoragePath, export: Export) -> DataFrame:
+        # The prefix is a filter on file metadata, so Spark skips other files without opening them.
+        return text.select(
+            self._relative_path(folder).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line_text"),
+        ).where(export.covers_path())
+
+    def _relative_path(self, folder: StoragePath) -> Column:
+        # Spark itself reports paths with percent escapes.
+        stored = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(f"{folder}/") + 1))
+        return _unescaped(stored) if self.escaped_names else stored
+
 
 def read_records(
     lines: DataFrame, export: Export, read_parent: Callable[[Table], DataFrame], scratch: Scratch
@@ -139,16 +161,6 @@ def read_records(
     )
 
 
-def _locate_lines(text: DataFrame, folder: StoragePath, export: Export) -> DataFrame:
-    # The prefix is a filter on file metadata, so Spark skips other files without opening them.
-    return text.select(
-        _relative_path(folder).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    ).where(export.covers_path())
-
-
-def _relative_path(folder: StoragePath) -> Column:
-    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(f"{folder}/") + 1))
+def _unescaped(path: Column) -> Column:
+    """`path` with its percent escapes undone. Unlike in a URL's query, a plus sign is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -172,7 +172,7 @@ def _stage(random: Random, prefix: str, table: Table, rows: list[dict]) -> list[
         f"{prefix}_1_resend.csv": first + second[:2],
         f"{prefix}/day=1/part [2]+é 50%.csv": [_corrupt(random, fields) for fields in spoilt * 3],
         f"{prefix}_3.csv": second,
-        f"{prefix}_4.csv": third + third[:1],
+        f"{prefix}_4/_late 10:00.gz": third + third[:1],
         f"{prefix}_5.csv": [],
         f"old/{prefix}.csv": spoilt,
         f"{prefix.title()}.tmp": spoilt,
