@@ -1,8 +1,8 @@
-"""Connected components, by the alternating large-star and small-star steps of Kiveris et al.
+"""Connected components, by alternating large-star and small-star steps.
 
-("Connected Components in MapReduce and Beyond", SoCC 2014.) The number of passes grows with the
-logarithm of a component's size rather than with its diameter, the edges never multiply, and both
-steps are a minimum per node joined back to the edges, so no neighbourhood is ever collected.
+The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Even
+a long chain takes few passes, the edges never multiply, and both steps are a minimum per node
+joined back to the edges, so no neighbourhood is ever collected.
 """
 
 from __future__ import annotations
