@@ -10,6 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spectadeck-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="spectadeck-")).as_uri()
 
 
 def saved(rows: DataFrame) -> DataFrame:
