@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spectadeck.llm.corpus import one_row_per_document, settle
+from spectadeck.llm.corpus import join_by_id, one_row_per_document, settle
 from spectadeck.llm.decontamination import find_overlaps
 from spectadeck.llm.jaccard_join import jaccard_components
 from spectadeck.llm.line_frequency import apply_quality_rules
@@ -28,9 +28,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """The documents that the quality rules keep, without their boilerplate lines."""
     docs = one_row_per_document(docs)
     cleaned = apply_quality_rules(docs).where("kept").select("doc_id", "text")
-    kept = docs.drop("text").join(cleaned, "doc_id")
-    kept = kept.withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*(kept[f"`{name}`"] for name in docs.columns))
+    kept = join_by_id(cleaned, docs.drop("text"))
+    return _shaped_like(docs, kept.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """
     docs = one_row_per_document(docs)
     order = mix_sources(docs, exponent=1).select("doc_id", "slot", "offset")
-    ordered = docs.select("doc_id", "text").join(order, "doc_id")
+    ordered = join_by_id(docs.select("doc_id", "text"), settle(order))
     return written_token_digests(ordered, order_by=["slot", "offset"])
 
 
@@ -83,5 +82,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return docs.alias("docs").join(ids, F.expr("docs.doc_id = unwanted.doc_id"), "left_anti")
+    return _shaped_like(docs, join_by_id(docs, unwanted.select("doc_id").distinct(), "left_anti"))
+
+
+def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

@@ -54,6 +54,14 @@ def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_by_id(docs: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide documents with narrow `marks`, of which each `doc_id` has one row at most.
+
+    Marks grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    """
+    return docs.join(marks.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: list[str],

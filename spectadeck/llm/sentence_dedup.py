@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spectadeck.llm.arrays import GOLDEN, merged_intervals
-from spectadeck.llm.corpus import document_texts, settle, with_group_totals
+from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.tasks import Columns, map_texts
 from spectadeck.llm.text import Spans, TextBatch, byte_class, without_ranges
 from spectadeck.sources.scratch import Scratch
@@ -60,7 +60,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         )
         later = repeated.where("again OR doc_id > first_doc_id").groupBy("doc_id")
         cuts = settle(later.agg(F.collect_list(F.struct("first", "size")).alias("cuts")))
-    return map_texts(texts.join(cuts, "doc_id", "left"), _cut_sentences, _RESULT)
+    return map_texts(join_by_id(texts, cuts, "left"), _cut_sentences, _RESULT)
 
 
 def _sentences(batch: TextBatch, words: Spans) -> tuple[np.ndarray, np.ndarray]:

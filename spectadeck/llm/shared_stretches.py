@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spectadeck.llm.arrays import GOLDEN, from_cells, index_ranges, to_cells, true_runs
-from spectadeck.llm.corpus import settle
+from spectadeck.llm.corpus import join_by_id, settle
 from spectadeck.llm.repeated_keys import RepeatedKeys, map_repeated_keys
 from spectadeck.llm.tasks import Columns, map_texts
 from spectadeck.llm.text import Spans, TextBatch, leading_bytes
@@ -38,7 +38,7 @@ def shared_stretches(
         expected = 2 * n_bytes // (winnow.size + 1)
         schema = "doc_id long, anchors binary"
         repeated = map_repeated_keys(texts, winnow.keys, expected, _by_document, schema)
-        marked = texts.join(settle(repeated.where("length(anchors) > 0"), here), "doc_id")
+        marked = join_by_id(texts, settle(repeated.where("length(anchors) > 0"), here))
         found = map_texts(marked, winnow.stretches, "doc_id long, start long, content binary")
         return settle(found, scratch)
 

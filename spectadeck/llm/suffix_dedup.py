@@ -21,7 +21,7 @@ from spectadeck.llm.arrays import (
     owners_of,
     to_lists,
 )
-from spectadeck.llm.corpus import document_texts, settle, with_group_totals
+from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.difference_cover import Row, Strings, visit_sorted_suffixes
 from spectadeck.llm.parcels import PACKED, Mail, Network, Records, pack, unpack
 from spectadeck.llm.shared_stretches import shared_stretches
@@ -65,13 +65,13 @@ def remove_repeated_bytes(
         )
         digests = settle(digests, scratch)
         copies = settle(_later_copies(digests), scratch)
-        originals = long_enough.join(copies, "doc_id", "left_anti")
+        originals = join_by_id(long_enough, copies, "left_anti")
         n_bytes = digests.agg(F.sum("end")).first()[0] or 0
         stretches = shared_stretches(originals, n_bytes, min_length, scratch)
         repeats = _repeats(stretches, min_length, node_bytes, scratch).unionByName(copies)
         cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
         cuts = settle(cuts)
-    return map_texts(texts.join(cuts, "doc_id", "left"), _cut, _RESULT)
+    return map_texts(join_by_id(texts, cuts, "left"), _cut, _RESULT)
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
