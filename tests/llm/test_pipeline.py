@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spectadeck.llm import queries
+from spectadeck.llm.mixing import BLOCK_CHARS
 from spectadeck.llm.token_files import tokenizer_file
 from spectadeck.sources.scratch import saved
 from tests.helpers import tuples
@@ -51,8 +53,11 @@ def test_each_stage_takes_effect(spark, dataset):
     assert all(row["n_chars"] == len(row["text"]) for row in passed.values())
     assert distinct.keys() == passed.keys() - copies.keys()
     assert unseen.keys() == clean.keys()
-    # Four times the size earns twice the weight, to within a block.
-    assert set(range(32, 40)) < mixed.keys() and 14 <= len(mixed) - 8 <= 20
+    # Four times the size earns twice the weight, and the small source ends the mix.
+    assert set(range(32, 40)) < mixed.keys() < clean.keys()
+    sizes = (sum(len(clean[d]) + 1 for d in mixed if sources[d] == s) for s in ("large", None))
+    large, small = (size / BLOCK_CHARS for size in sizes)
+    assert abs(math.ceil(small) - (large + math.ceil(small)) / 3) < 1
     assert written.keys() == mixed.keys()
 
     encode, start = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY)).encode, 0
