@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import has_type, played_card
-from spectadeck.learning.solver import lbfgs, minimize
+from spectadeck.learning.solver import minimize
 from spectadeck.operators.joins import union_all
 from spectadeck.operators.rounds import final_deal_picks
 from spectadeck.schema import FAILURE, SUCCESS
 from spectadeck.sources.scratch import cached, saved
 
-# The counts per pair of cards depend on the catalogue, not on the length of the log. Up to this
-# many (24 MB) are iterated over in memory; beyond that, each iteration is a Spark job.
-MAX_LOCAL_PAIRS = 1_000_000
-
 
 def card_trials(events: DataFrame) -> DataFrame:
     """The successes and failures that name a card, with `card_id` and `succeeded`."""
@@ -83,10 +77,7 @@ def viewer_skill_ratings(events: DataFrame, penalty: float = 10.0) -> DataFrame:
 
 
 def card_preference_strength(
-    events: DataFrame,
-    hands: DataFrame,
-    prior_wins: int = 10,
-    max_local_pairs: int = MAX_LOCAL_PAIRS,
+    events: DataFrame, hands: DataFrame, prior_wins: int = 10
 ) -> DataFrame:
     """Each card's Bradley-Terry strength, from the cards it was picked over in final hands.
 
@@ -99,10 +90,7 @@ def card_preference_strength(
         .groupBy("card_id")
         .agg(F.sum("won").alias("wins"), F.sum("lost").alias("losses"))
     )
-    if duels.count() <= max_local_pairs:
-        log_strengths = _fit_duels_in_memory(duels, prior_wins)
-    else:
-        log_strengths = _fit_duels_in_spark(duels, records, prior_wins)
+    log_strengths = _fit_duels(duels, records, prior_wins)
     return records.join(log_strengths.selectExpr("card_id", "exp(value) AS strength"), "card_id")
 
 
@@ -122,27 +110,7 @@ def card_duels(events: DataFrame, hands: DataFrame) -> DataFrame:
     )
 
 
-def _fit_duels_in_memory(duels: DataFrame, prior_wins: int) -> DataFrame:
-    pairs = duels.toArrow()
-    counts = pairs["duels"].to_numpy()
-    sides = np.concatenate([pairs["winner"].to_numpy(), pairs["loser"].to_numpy()])
-    ids, places = np.unique(sides, return_inverse=True)
-    winners, losers = np.split(places, 2)
-
-    def by_card(side: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(side, amounts, len(ids))
-
-    def gradient(levels: np.ndarray) -> np.ndarray:
-        surprise = counts * (1 - np.tanh((levels[winners] - levels[losers]) / 2)) / 2
-        from_prior = prior_wins * np.tanh(levels / 2)
-        return by_card(losers, surprise) - by_card(winners, surprise) + from_prior
-
-    wins, losses = (by_card(side, counts) + prior_wins for side in (winners, losers))
-    levels = lbfgs(gradient, curvature=wins * losses / (wins + losses))
-    return duels.sparkSession.createDataFrame(pa.table({"card_id": ids, "value": levels}))
-
-
-def _fit_duels_in_spark(duels: DataFrame, records: DataFrame, prior_wins: int) -> DataFrame:
+def _fit_duels(duels: DataFrame, records: DataFrame, prior_wins: int) -> DataFrame:
     def slope_terms(levels: DataFrame) -> DataFrame:
         return (
             duels.join(levels.toDF("winner", "winner_level"), "winner")
@@ -152,5 +120,5 @@ def _fit_duels_in_spark(duels: DataFrame, records: DataFrame, prior_wins: int) -
             .union(levels.selectExpr("card_id", f"{prior_wins} * tanh(value / 2)"))
         )
 
-    curvature = (F.col("wins") + F.col("losses") + prior_wins) / 2
-    return minimize(records.withColumn("curvature", curvature), slope_terms)
+    wins, losses = F.col("wins") + prior_wins, F.col("losses") + prior_wins
+    return minimize(records.withColumn("curvature", wins / (wins + losses) * losses), slope_terms)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import has_type
@@ -43,36 +43,55 @@ def publish_recommendations(
     with Scratch(warehouse.spark) as scratch:
         picks = scratch.save(_picks(events, cards, cutoff))
         viewers = scratch.save(_viewer_tastes(picks))
-        is_unpicked = "NOT array_contains(picked, card_id)"
-
-        liking = F.expr(
-            f"(coalesce(try_element_at(type_picks, card_type), 0) + {PRIOR_PICKS})"
-            f" / (all_picks * type_share + {PRIOR_PICKS})"
-        )
-        # Viewers are shuffled before they meet the cards, so their scores never have to be.
+        # Each viewer meets one row per game, and takes only their leading cards from it.
         scored = (
-            viewers.repartition("user_id")
-            .select("*", F.inline("games"))
-            .join(scratch.save(_card_trends(picks)), "game_id")
-            .where(is_unpicked)
-            .groupBy("user_id", "card_id")
-            .agg(F.sum(F.col("activity") * F.col("recent_share") * liking).alias("score"))
+            viewers.select("*", F.inline("games"))
+            .join(scratch.save(_ranked_decks(_card_trends(picks))), "game_id")
+            .select("user_id", F.inline(_leading_cards(places)))
+            .selectExpr("user_id", "card_id", "-falling_score AS score")
         )
         # Whatever a viewer has picked, this many of the most popular cards leave enough others.
         popular = (
             viewers.withColumn("rank", F.expr(f"explode(sequence(1, size(picked) + {places}))"))
             .join(scratch.save(_overall_ranking(picks)), "rank")
-            .where(is_unpicked)
+            .where("NOT array_contains(picked, card_id)")
             .selectExpr("user_id", "card_id", "-rank AS score")
         )
         shortlist = (
-            union_all([_best(scored, places), popular])
+            union_all([scored, popular])
             .groupBy("user_id", "card_id")
             .agg(F.max("score").alias("score"))
         )
         warehouse.replace(RECOMMENDATIONS, _best(shortlist, places))
 
 
+def _ranked_decks(trends: DataFrame) -> DataFrame:
+    """One row per game, with the cards in play of each type from the most picked down."""
+    ranked = F.sort_array(F.collect_list(F.expr("struct(-recent_share AS falling_share, card_id)")))
+    by_type = trends.groupBy("game_id", "card_type", "type_share").agg(ranked.alias("cards"))
+    deck = F.collect_list(F.struct("card_type", "type_share", "cards"))
+    return by_type.groupBy("game_id").agg(deck.alias("deck"))
+
+
+def _leading_cards(places: int) -> Column:
+    """A viewer's best unpicked cards of a deck. Within a type, their order is everyone's."""
+
+    def of_type(kind: Column) -> Column:
+        own_picks = F.coalesce(F.try_element_at("type_picks", kind["card_type"]), F.lit(0))
+        liking = (own_picks + PRIOR_PICKS) / (F.col("all_picks") * kind["type_share"] + PRIOR_PICKS)
+        most_picked = F.least(own_picks, F.size("picked")).cast("int")
+        enough = F.slice(kind["cards"], 1, most_picked + places)
+        return F.transform(
+            F.filter(enough, lambda card: ~F.array_contains("picked", card["card_id"])),
+            lambda card: F.struct(
+                (card["falling_share"] * F.col("activity") * liking).alias("falling_score"),
+                card["card_id"].alias("card_id"),
+            ),
+        )
+
+    return F.slice(F.sort_array(F.flatten(F.transform("deck", of_type))), 1, places)
+
+
 def _best(scored: DataFrame, places: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "card_id"))
     return scored.withColumn("place", place).where(F.col("place") <= places)

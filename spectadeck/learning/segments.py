@@ -36,9 +36,9 @@ SEGMENT_MODEL = Table(
     key=("segment",),
 )
 
-# The search ends once no more than this share of the viewers would change segment.
+# The search ends once no more than this share of the viewers would change segment. It always gets
+# there, since every pass that moves a viewer lowers the sum of squared distances.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 200
 
 Centres = Sequence[Sequence[float]]
 
@@ -95,7 +95,7 @@ def train(viewers: DataFrame, warehouse: Warehouse, segments: int = 4) -> None:
 
     centres = _means_by_activity(points, viewer_count, segments)
     groups = _assign_and_describe(points, centres, centres)
-    for _ in range(MAX_PASSES):
+    while True:
         moved = _move_centres(points, centres, groups)
         regrouped = _assign_and_describe(points, moved, centres)
         changes = sum(group.newcomers for group in regrouped)

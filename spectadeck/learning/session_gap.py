@@ -21,16 +21,14 @@ from spectadeck.schema import EVENT_TIME, VIEWER_KEY
 BINS_PER_DOUBLING = 4
 # The valley is sought in sums over this many bins to either side.
 SMOOTHING_BINS = 3
-# With fewer gaps than this in either hump, the standard threshold is kept.
-MIN_GAPS_PER_HUMP = 20
 
 
 def learn_session_gap(events: DataFrame) -> DataFrame:
     """One row per game with gaps.
 
-    `threshold_s` is the learned threshold if `is_learned`, else the standard one. `typical_step_s`
-    and `typical_absence_s` are the geometric means of the gaps below it and from it on, `breaks`
-    counts the latter, and `standard_breaks` counts the gaps that the standard threshold splits.
+    `typical_step_s` and `typical_absence_s` are the geometric means of the gaps below `threshold_s`
+    and from it on, and `breaks` counts the latter. All four are null if the game's gaps are too
+    alike to be split. `standard_breaks` counts the gaps that the standard threshold splits.
     """
     game = Window.partitionBy("game_id")
     lower_bins = game.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,9 +53,7 @@ def learn_session_gap(events: DataFrame) -> DataFrame:
             }
         )
     )
-    separation = F.when(
-        F.least("below", "above") >= MIN_GAPS_PER_HUMP, F.expr("pow(high - low, 2) * below * above")
-    )
+    separation = F.expr("pow(high - low, 2) * below * above")
     depth = F.when(
         F.expr("bin BETWEEN humps.low AND humps.high"),
         F.expr("(density, abs(bin - humps.bin), bin)"),
@@ -66,17 +62,16 @@ def learn_session_gap(events: DataFrame) -> DataFrame:
         "humps", F.max_by(F.struct("bin", "low", "high"), separation).over(game)
     ).withColumn("valley", F.min_by("bin", depth).over(game))
 
-    is_break = F.expr("bin >= coalesce(valley, 0)")
+    is_break = F.expr("bin >= valley")
 
     def typical_gap(side: Column) -> Column:
         return _edge_s(F.try_divide(F.sum(F.when(side, mass)), F.sum(F.when(side, F.col("gaps")))))
 
     per_game = chosen.groupBy("game_id", "valley").agg(
-        F.ceil(_edge_s(F.expr("coalesce(valley, 0)"))).alias("threshold_s"),
-        F.expr("valley IS NOT NULL").alias("is_learned"),
+        F.ceil(_edge_s(F.col("valley"))).alias("threshold_s"),
         typical_gap(~is_break).alias("typical_step_s"),
         typical_gap(is_break).alias("typical_absence_s"),
-        F.sum(F.when(is_break, F.col("gaps")).otherwise(0)).alias("breaks"),
+        F.sum(F.when(is_break, F.col("gaps"))).alias("breaks"),
         F.expr("sum(if(bin >= 0, gaps, 0))").alias("standard_breaks"),
         F.sum("gaps").alias("gap_count"),
     )

@@ -1,7 +1,7 @@
-"""Minimize a smooth, strictly convex function with one parameter per card.
+"""Minimize a smooth, strictly convex function with one parameter per card, by L-BFGS.
 
-Spark computes the gradient over the data. For any real catalogue the parameters fit in memory,
-where L-BFGS needs few passes; beyond MAX_LOCAL_CARDS they stay in a table as well.
+Spark sums the gradient over the data in every step. Only the parameters are held in one place, and
+their number is that of the catalogue, however long the log grows.
 """
 
 from __future__ import annotations
@@ -14,13 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectadeck.sources.scratch import Scratch
-
 # From each card's `value` to rows of `card_id` and `slope`, which sum to the gradient by card.
 SlopeTerms = Callable[[DataFrame], DataFrame]
 
-MAX_LOCAL_CARDS = 200_000
-
 # A search ends when a step would move no parameter by more than this.
 TOLERANCE = 1e-9
 
@@ -28,34 +24,26 @@ _MEMORY = 50
 _MAX_STEPS = 10_000
 
 
-def minimize(
-    cards: DataFrame, slope_terms: SlopeTerms, max_local_cards: int = MAX_LOCAL_CARDS
-) -> DataFrame:
+def minimize(cards: DataFrame, slope_terms: SlopeTerms) -> DataFrame:
     """The `value` of each `card_id` at the minimum.
 
-    The `curvature` of `cards` must form a diagonal matrix that is nowhere below the Hessian.
+    The `curvature` of `cards` estimates the Hessian's diagonal. A close one saves steps.
     """
-    cards = cards.select("card_id", "curvature")
-    listed = cards.limit(max_local_cards + 1).toArrow().sort_by("card_id")
-    if listed.num_rows > max_local_cards:
-        return _descend_in_spark(cards, slope_terms)
+    listed = cards.select("card_id", "curvature").toArrow().sort_by("card_id")
     ids = listed["card_id"].to_numpy()
 
     def as_table(values: np.ndarray) -> DataFrame:
         return cards.sparkSession.createDataFrame(pa.table({"card_id": ids, "value": values}))
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        slopes = _sum_by_card(slope_terms(as_table(values))).toArrow()
-        return slopes.sort_by("card_id")["slope"].to_numpy()
-
-    return as_table(lbfgs(gradient, listed["curvature"].to_numpy()))
+        slopes = slope_terms(as_table(values)).groupBy("card_id").agg(F.sum("slope").alias("slope"))
+        return slopes.toArrow().sort_by("card_id")["slope"].to_numpy()
 
+    return as_table(_lbfgs(gradient, listed["curvature"].to_numpy()))
 
-def lbfgs(gradient: Callable[[np.ndarray], np.ndarray], curvature: np.ndarray) -> np.ndarray:
-    """The minimum, searched from the origin with about one call of `gradient` per step.
 
-    `curvature` estimates the diagonal of the Hessian.
-    """
+def _lbfgs(gradient: Callable[[np.ndarray], np.ndarray], curvature: np.ndarray) -> np.ndarray:
+    """The minimum, searched from the origin with about one call of `gradient` per step."""
     point = np.zeros_like(curvature, dtype=float)
     slope = gradient(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
@@ -86,31 +74,3 @@ def _apply_inverse_hessian(
     for (step, change), weight in zip(history, reversed(weights)):
         vector = vector + step * (weight - (change @ vector) / (step @ change))
     return vector
-
-
-def _descend_in_spark(cards: DataFrame, slope_terms: SlopeTerms) -> DataFrame:
-    """Nesterov's accelerated descent, whose momentum restarts whenever it points uphill."""
-    scratch = Scratch(cards.sparkSession)
-    state = scratch.save(cards.selectExpr("*", "0D AS value", "0D AS move"))
-    streak = 0
-    for _ in range(_MAX_STEPS):
-        ahead = F.col("value") + streak / (streak + 3) * F.col("move")
-        slopes = _sum_by_card(slope_terms(state.select("card_id", ahead.alias("value"))))
-        stepped = ahead - F.col("slope") / F.col("curvature")
-        moved = (
-            state.drop("slope")
-            .join(slopes, "card_id")
-            .withColumns({"value": stepped, "move": stepped - F.col("value")})
-        )
-        with scratch:
-            scratch = Scratch(cards.sparkSession)
-            state = scratch.save(moved)
-        longest_move, uphill = state.selectExpr("max(abs(move))", "sum(slope * move) > 0").first()
-        if longest_move <= TOLERANCE:
-            return state.select("card_id", "value")
-        streak = 0 if uphill else streak + 1
-    raise RuntimeError(f"The fit did not converge in {_MAX_STEPS} steps")
-
-
-def _sum_by_card(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("card_id").agg(F.sum("slope").alias("slope"))

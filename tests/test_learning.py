@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from spectadeck.definitions import sql_definition
-from spectadeck.learning import queries, ratings
+from spectadeck.learning import queries
 from spectadeck.learning.automation import detect_automated_viewers
 from spectadeck.learning.segments import FEATURES
 from spectadeck.learning.session_gap import learn_session_gap
@@ -63,13 +63,9 @@ def test_components_follow_long_chains(spark):
     assert tuples(found) == sorted(expected)
 
 
-def test_the_solver_also_works_when_the_parameters_stay_in_spark(spark):
-    cards = spark.range(4).selectExpr("id AS card_id", "1 + id / 50 AS curvature")
-
-    def slope_terms(values):
-        return values.selectExpr("card_id", "value - card_id AS slope")
-
-    found = minimize(cards, slope_terms, max_local_cards=3)
+def test_the_solver_copes_with_a_poor_estimate_of_the_curvature(spark):
+    cards = spark.range(4).selectExpr("id AS card_id", "0.2D + id AS curvature")
+    found = minimize(cards, lambda values: values.selectExpr("card_id", "value - card_id AS slope"))
     assert tuples(found) == [(card, pytest.approx(card, abs=1e-8)) for card in range(4)]
 
 
@@ -110,18 +106,6 @@ def test_card_strengths_maximize_the_likelihood(spark, awkward_dir):
         assert expected_wins == pytest.approx(wins + 10, abs=1e-6)
 
 
-def test_card_strengths_are_the_same_when_the_pairs_stay_in_spark(spark):
-    events = [event(n, n, n % 3, selected_card_id=1 + n % 4 // 3) for n in range(60)]
-    hands = [
-        {"card_position": card, "card_id": card, "event_id": deal}
-        for deal in range(0, 60, 3)
-        for card in (1, 2, 3)
-    ]
-    inputs = frame(spark, EVENTS, events), frame(spark, HANDS, hands)
-    distributed = ratings.card_preference_strength(*inputs, max_local_pairs=0)
-    assert_same_rows(distributed, ratings.card_preference_strength(*inputs))
-
-
 def test_success_predictions_beat_each_cards_own_rate(spark, large_dir):
     trials = run_sql(large_dir, TRIALS).to_pandas()
     record = trials[trials.timestamp_utc < "2025-04-07"].groupby("card_id").succeeded
@@ -299,9 +283,11 @@ def test_the_learned_gap_separates_steps_from_absences(spark):
         for number in range(401):
             events.append(event(len(events), clock, game_id=game))
             clock += random.randint(*(absences if number % 10 == 0 else steps))
+    events += [event(-second, second, game_id=4) for second in (1, 11, 9011)]
 
     learned = learn_session_gap(frame(spark, EVENTS, events))
-    quick, slow, flat = tuples(learned, "game_id", "is_learned", "breaks", "threshold_s")
-    assert quick[:3] == (1, True, 40) and 60 < quick[3] <= 600
-    assert slow[:3] == (2, True, 40) and 5000 < slow[3] <= 50_000
-    assert flat == (3, False, 0, 1800)
+    quick, slow, flat, sparse = tuples(learned, "game_id", "breaks", "threshold_s")
+    assert quick[:2] == (1, 40) and 60 < quick[2] <= 600
+    assert slow[:2] == (2, 40) and 5000 < slow[2] <= 50_000
+    assert flat == (3, None, None)
+    assert sparse[:2] == (4, 1) and 10 < sparse[2] <= 9000
