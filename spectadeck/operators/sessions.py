@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
 from spectadeck.functions.time import DAY_S, add_seconds, seconds_between, time_slot
-from spectadeck.functions.totals import Total
+from spectadeck.functions.totals import Total, smallest
 from spectadeck.schema import EVENT_TIME, VIEWER_KEY
 
 SESSION_GAP_S = 30 * 60
@@ -124,10 +124,14 @@ def session_markers(
     """One marker per session: the key's first time, or else the break before the session.
 
     A break has the pause as `gap_s`, and `resume_at` that many whole seconds after `marker_at`.
-    A key with a null part, or without any time, has a single marker that is null throughout.
+    A key with a null part has no breaks, so its first time is its only marker; that marker stands
+    for no true session, and has null for `first_seen` and `last_seen`.
     """
-    placed = events.withColumn(time, F.when(all_present(keys), F.col(time)))
-    sessions = merge_spans(activity_spans(placed, gap_s, keys, time), gap_s, keys)
+    given = F.col(time)
+    placed = events.withColumns({"given_at": given, time: F.when(all_present(keys), given)})
+    first = smallest("given_at")
+    spans = activity_spans(placed, gap_s, keys, time, first_at=first)
+    sessions = merge_spans(spans, gap_s, keys, first_at=first)
 
     in_order = Window.partitionBy(*keys).orderBy("session_start")
     neighbours = sessions.withColumns(
@@ -139,7 +143,7 @@ def session_markers(
     pause = seconds_between("break_at", "session_start")
     return neighbours.where("session_start IS NOT NULL OR next_start IS NULL").select(
         *keys,
-        F.coalesce("break_at", "session_start").alias("marker_at"),
+        F.coalesce("break_at", "first_at").alias("marker_at"),
         pause.alias("gap_s"),
         add_seconds("break_at", pause).alias("resume_at"),
         F.col("session_start").alias("first_seen"),

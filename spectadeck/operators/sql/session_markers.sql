@@ -1,7 +1,5 @@
--- Each key's first time, null if the key is incomplete, and its breaks.
+-- Each key's first time, and its breaks.
 SELECT user_id, game_id, season_id, break_at AS marker_at, gap_s, resume_at
 FROM {{inactivity_breaks}}
 UNION ALL
-SELECT user_id, game_id, season_id, if(game_id IS NULL OR season_id IS NULL, NULL, first_at),
-       NULL, NULL
-FROM {{first_events}}
+SELECT user_id, game_id, season_id, first_at, NULL, NULL FROM {{first_events}}

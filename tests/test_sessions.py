@@ -6,7 +6,11 @@ from datetime import UTC, datetime, time
 
 import pytest
 
-from spectadeck.operators.sessions import viewing_sessions, viewing_sessions_corrected
+from spectadeck.operators.sessions import (
+    published_beside_true_sessions,
+    viewing_sessions,
+    viewing_sessions_corrected,
+)
 from spectadeck.schema import EVENTS
 from tests.helpers import START, at, event, frame, tuples
 
@@ -121,3 +125,14 @@ def test_times_before_1970_are_truncated_downward(spark):
 def test_a_gap_under_a_second_is_refused(events):
     with pytest.raises(ValueError, match="at least one second"):
         viewing_sessions(events, gap_s=0)
+
+
+def test_a_key_without_a_season_has_its_first_time_as_its_only_marker(spark):
+    events = [event(n, second, season_id=None) for n, second in enumerate([9000, None, 5, 60])]
+    events += [event(9, None, user_id=2, game_id=None)]
+    steps = published_beside_true_sessions(frame(spark, EVENTS, events))
+    unknown = ("gap_s", "next_marker_at", "session_start", "session_end", "first_seen", "last_seen")
+    assert tuples(steps, "marker_at", "is_open", *unknown) == [
+        (at(5), True, *[None] * 6),
+        (None, True, *[None] * 6),
+    ]
