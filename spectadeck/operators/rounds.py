@@ -166,7 +166,7 @@ def _cut_between_rounds(
     if round_ends.cut_count == even_cuts.slice_count:
         return Timeline(segments, (*keys, "segment"), order)
     # No round ends in some slices. Segments that are still too large are cut like any busy key.
-    return Timeline.of(segments, (*keys, "segment"), order)
+    return Timeline.of(segments, (*keys, "segment"), order).for_chaining()
 
 
 def _tag_opening(tagged: Timeline, rules: RoundRules, deal_details: Sequence[str] = ()) -> Timeline:

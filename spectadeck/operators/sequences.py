@@ -26,9 +26,11 @@ def next_event_gap(
     It is null for the last time, and wherever the time or a key part is null.
     """
     moment = F.struct(time, "message_type_id")
+    order = [time, "message_type_id", "event_id"]
     # Keeping the last of equal neighbours removes duplicates without a shuffle of its own.
     distinct = (
-        Timeline.of(events, keys, [time, "message_type_id", "event_id"])
+        Timeline.of(events.select(*keys, *order), keys, order)
+        .for_chaining()
         .after(following=smallest(moment))
         .where(~moment.eqNullSafe(F.col("following")))
     )
@@ -120,7 +122,8 @@ def event_session_tags(
     All three are null for an event without a time.
     """
     timed = all_present([time])
-    looked_back = Timeline.of(events, keys, [time, "event_id"]).before(
+    timeline = Timeline.of(events.select(*keys, time, "event_id"), keys, [time, "event_id"])
+    looked_back = timeline.for_chaining().before(
         previous_at=largest(time), earlier_events=counted()
     )
     opens = timed & F.coalesce(seconds_between("previous_at", time) >= gap_s, F.lit(True))

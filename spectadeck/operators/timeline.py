@@ -6,12 +6,12 @@ slice, and corrects the result with one broadcast summary row per slice.
 
 Ordinary keys are not cut, and without a busy key the plan is a plain window. Either way the input
 is shuffled once, however many aggregates are chained; only the busy keys' rows are used again for
-the summaries.
+the summaries. For a chain, `for_chaining` saves those rows, so that the input is not read per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spectadeck.functions.totals import Total
 from spectadeck.operators.joins import join_null_safe
 from spectadeck.operators.slicing import BUSY, SLICE, Cuts
+from spectadeck.sources.scratch import saved
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: bool = False
+    saved_busy_rows: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -48,11 +50,18 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.sliced_rows.drop(BUSY, SLICE) if self.is_cut else self.sliced_rows
 
+    def for_chaining(self) -> Timeline:
+        """Save the busy keys' rows, and take the summaries of all later steps from them.
+
+        All columns are saved, so select the ones that are needed first.
+        """
+        return replace(self, saved_busy_rows=saved(self._busy_rows)) if self.is_cut else self
+
     def where(self, condition: Column | str) -> Timeline:
-        return replace(self, sliced_rows=self.sliced_rows.where(condition))
+        return self._then(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, sliced_rows=self.sliced_rows.withColumns(columns))
+        return self._then(lambda rows: rows.withColumns(columns))
 
     def before(self, **totals: Total) -> Timeline:
         """Totals over the key's earlier rows."""
@@ -78,19 +87,19 @@ class Timeline:
         window = Window.partitionBy(run, *self._partition)
         results = {name: total.of_rows().over(window) for name, total in totals.items()}
         if not self.is_cut:
-            return self._finish(self.sliced_rows, results, totals)
+            return self._finish(results, totals)
 
-        crossing = (
+        crossing = self._shared(
             self._busy_rows.groupBy(run, *self.keys)
             .agg((F.min(SLICE) < F.max(SLICE)).alias("_crosses"), *_summaries(totals))
             .where("_crosses")
             .drop("_crosses")
         )
-        joined = join_null_safe(
-            self.sliced_rows.withColumns(results), F.broadcast(crossing), [*self.keys, run], "left"
+        joined = self.with_columns(**results)._then(
+            lambda rows: join_null_safe(rows, crossing, [*self.keys, run], "left")
         )
         whole = {name: F.coalesce(_summary(name), name) for name in totals}
-        return self._finish(joined, whole, totals)
+        return joined._finish(whole, totals)
 
     def _running(self, totals: Mapping[str, Total], backward: bool, own_row: bool) -> Timeline:
         # Looking ahead is done by sorting backward: Spark evaluates a frame that ends at
@@ -103,7 +112,7 @@ class Timeline:
         )
         results = {name: total.of_rows().over(window) for name, total in totals.items()}
         if not self.is_cut:
-            return self._finish(self.sliced_rows, results, totals)
+            return self._finish(results, totals)
 
         passed_slices = (
             Window.partitionBy(*self.keys)
@@ -115,19 +124,26 @@ class Timeline:
             for name, total in totals.items()
         ]
         per_slice = self._busy_rows.groupBy(SLICE, *self.keys).agg(*_summaries(totals))
-        joined = self.sliced_rows.withColumns(results).join(
-            F.broadcast(per_slice.select(SLICE, *carried)), SLICE, "left"
-        )
+        passed = self._shared(per_slice.select(SLICE, *carried))
+        joined = self.with_columns(**results)._then(lambda rows: rows.join(passed, SLICE, "left"))
         whole = {
             name: total.merge(F.col(name), F.col(_summary(name))) for name, total in totals.items()
         }
-        return self._finish(joined, whole, totals)
+        return joined._finish(whole, totals)
+
+    def _finish(self, results: Mapping[str, Column], totals: Mapping[str, Total]) -> Timeline:
+        done = self.with_columns(**{name: totals[name].finish(results[name]) for name in totals})
+        return done._then(lambda rows: rows.drop(*map(_summary, totals))) if self.is_cut else done
+
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        busy_rows = None if self.saved_busy_rows is None else step(self.saved_busy_rows)
+        return replace(self, sliced_rows=step(self.sliced_rows), saved_busy_rows=busy_rows)
 
-    def _finish(
-        self, rows: DataFrame, results: Mapping[str, Column], totals: Mapping[str, Total]
-    ) -> Timeline:
-        rows = rows.withColumns({name: totals[name].finish(results[name]) for name in totals})
-        return replace(self, sliced_rows=rows.drop(*map(_summary, totals)) if self.is_cut else rows)
+    def _shared(self, summaries: DataFrame) -> DataFrame:
+        """Broadcast at most one row per slice. In a chain, later steps get them as values."""
+        if self.saved_busy_rows is not None:
+            summaries = summaries.sparkSession.createDataFrame(summaries.toArrow())
+        return F.broadcast(summaries)
 
     @property
     def _partition(self) -> tuple[str, ...]:
@@ -136,7 +152,9 @@ class Timeline:
 
     @property
     def _busy_rows(self) -> DataFrame:
-        return self.sliced_rows.where(BUSY)
+        if self.saved_busy_rows is None:
+            return self.sliced_rows.where(BUSY)
+        return self.saved_busy_rows
 
 
 def _summary(name: str) -> str:

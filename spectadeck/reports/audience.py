@@ -104,10 +104,11 @@ def viewer_funnel(events: DataFrame) -> DataFrame:
     """Per game and week of first deal: who went on to select, to win, and to return a day later."""
     time = F.col(EVENT_TIME)
     # Within an instant the type codes put a deal before a selection, and that before a success.
+    order = [EVENT_TIME, "message_type_id", "event_id"]
+    moves = dated_game_events(events).select(*_VIEWER_OF_GAME, *order)
     steps = (
-        Timeline.of(
-            dated_game_events(events), _VIEWER_OF_GAME, [EVENT_TIME, "message_type_id", "event_id"]
-        )
+        Timeline.of(moves, _VIEWER_OF_GAME, order)
+        .for_chaining()
         .up_to(dealt_at=smallest(F.when(has_type(DEAL), time)))
         .where("dealt_at IS NOT NULL")
         .up_to(selected_at=smallest(F.when(has_type(SELECTION), time)))
