@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ from spectadeck.sources.stage import STANDARD_EXPORTS, Export
 TableReader = Callable[[Table], DataFrame]
 
 
-def type_errors(lines_by_folder: Mapping[str, DataFrame]) -> DataFrame:
+def type_errors(
+    lines_by_folder: Mapping[str, DataFrame], exports: Sequence[Export] = STANDARD_EXPORTS
+) -> DataFrame:
     """Every malformed line and mistyped value in the numbered lines of each stage folder."""
 
     def errors_in(export: Export) -> DataFrame:
         is_record = export.covers_path() & (F.col("line_no") > export.header_lines)
         records = lines_by_folder[export.folder].where(is_record)
-        return find_type_errors(records, export.table, export.enclosed).select(
+        return find_type_errors(records, export.table, export.dialect).select(
             F.lit(export.table.name).alias("target_table"),
             "file_path",
             "line_no",
@@ -45,7 +47,7 @@ def type_errors(lines_by_folder: Mapping[str, DataFrame]) -> DataFrame:
             "raw_value",
         )
 
-    return union_all(map(errors_in, STANDARD_EXPORTS))
+    return union_all(map(errors_in, exports))
 
 
 def missing_values(incoming_events: DataFrame, incoming_hands: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spectadeck.audits import cards, constraints, events, tables
+from spectadeck.audits import cards, constraints, events, stage, tables
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.plans.deliveries import apply_changes, changed_events
 from spectadeck.schema import (
@@ -19,7 +19,7 @@ from spectadeck.schema import (
     INCOMING_EVENTS,
     INCOMING_HANDS,
 )
-from spectadeck.sources.dataset import read_events, read_table, read_tables
+from spectadeck.sources.dataset import read_events, read_table, read_tables, restored_stage
 from spectadeck.sources.line_archive import ARCHIVES
 from spectadeck.sources.scratch import saved
 
@@ -30,6 +30,12 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.type_errors(lines)
 
 
+def inspect_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged file with its size, its lines, its type errors and the file that it repeats."""
+    with restored_stage(spark, data_dir) as restored:
+        return stage.inspect_stage(restored).files
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows that lack a required value."""
     delivery = read_tables(spark, data_dir, INCOMING_EVENTS, INCOMING_HANDS)

@@ -6,7 +6,21 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from spectadeck.plans import deliveries, loading, publishing, purge, rebuild, strict_loading
+from spectadeck.audits.stage import inspect_stage
+from spectadeck.plans import (
+    catalogue,
+    deliveries,
+    exporting,
+    loading,
+    lookups,
+    publishing,
+    purge,
+    rebuild,
+    replay,
+    seeding,
+    strict_loading,
+    update,
+)
 from spectadeck.registry import named_queries
 from spectadeck.schema import (
     BASE_TABLES,
@@ -18,7 +32,7 @@ from spectadeck.schema import (
 )
 from spectadeck.session import build_session
 from spectadeck.sources.dataset import read_tables
-from spectadeck.sources.stage import STANDARD_EXPORTS, Stage
+from spectadeck.sources.stage import STANDARD_EXPORTS, Export, Stage
 from spectadeck.sources.warehouse import Warehouse
 from spectadeck.streaming import alerts, dashboards, ingest, models
 from spectadeck.streaming.feeds import file_feed
@@ -60,6 +74,19 @@ def _query(args: Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _inspect(args: Namespace) -> None:
+    """List and type-check every file of a stage, and spot files that were sent twice."""
+    found = inspect_stage(_stage(args))
+    found.files.write.parquet(f"{args.report}/files")
+    found.errors.write.parquet(f"{args.report}/errors")
+    found.files.orderBy("folder", "file_path").show(_SHOWN_ROWS, truncate=False)
+
+
+def _seed(args: Namespace) -> None:
+    """Replace games and seasons, unless the seeds break a constraint."""
+    seeding.load_seeds(_warehouse(args), _seeds(args)).show()
+
+
 def _ingest(args: Namespace) -> None:
     """Replace the five base tables from the stage."""
     warehouse = _warehouse(args)
@@ -71,7 +98,12 @@ def _rebuild(args: Namespace) -> None:
     """Replace the base tables, sessions, rounds and the staging copy from the stage."""
     warehouse, staging = _warehouse(args), _warehouse(args, "_staging")
     rebuild.rebuild_warehouse(_stage(args), warehouse, staging, _seeds(args), args.run_id)
-    rebuild.season_summary(warehouse, staging).show(_SHOWN_ROWS)
+    rebuild.table_summary(warehouse, staging).show(_SHOWN_ROWS)
+
+
+def _update(args: Namespace) -> None:
+    """Load new event and hand files, refresh both models, and publish the view and the copy."""
+    update.update_warehouse(_stage(args), _warehouse(args), _warehouse(args, "_staging"))
 
 
 def _load_new(args: Namespace) -> None:
@@ -88,6 +120,33 @@ def _load_strict(args: Namespace) -> None:
     verdicts.orderBy("file_path").show(_SHOWN_ROWS, truncate=False)
 
 
+def _sync_cards(args: Namespace) -> None:
+    """Bring the card catalogue in line with the edition on the stage."""
+    changes = catalogue.sync_card_catalogue(_stage(args), _warehouse(args))
+    changes.groupBy("change_kind").count().show()
+
+
+def _replay(args: Namespace) -> None:
+    """Load the quarantined lines that no longer break a constraint."""
+    warehouse, exports = _warehouse(args), _exports(args)
+    if args.register_seasons:
+        replay.register_missing_seasons(warehouse, exports[EVENTS.name])
+    replay.replay_quarantine(warehouse, list(exports.values()))
+    rebuild.ingest_summary(warehouse).show()
+
+
+def _export(args: Namespace) -> None:
+    """Write cards, events and hands to a new stage, as delimited files."""
+    exporting.export_tables(_warehouse(args), _stage(args))
+
+
+def _look_up(args: Namespace) -> None:
+    """Find rows by one column, in a clustered copy that is made once and then kept current."""
+    warehouse = _warehouse(args)
+    lookup = lookups.cluster(warehouse, _STAGED_TABLES[args.table], args.column)
+    lookups.look_up(warehouse, lookup, args.column, *args.values).show(_SHOWN_ROWS, truncate=False)
+
+
 def _watch(args: Namespace) -> None:
     """Keep loading event files as they land in the stage."""
     job = ingest.landed_events(_stage(args), _warehouse(args), args.files_per_batch)
@@ -106,10 +165,12 @@ def _deliver(args: Namespace) -> None:
 
 
 def _publish(args: Namespace) -> None:
-    """Bring sessions, rounds and the staging copy up to date with the stored events."""
+    """Bring sessions, rounds, the view and the staging copy up to date with the stored events."""
     warehouse = _warehouse(args)
+    warehouse.create(EVENTS)
     for model in publishing.MODELS:
         (publishing.publish if args.full else publishing.refresh)(warehouse, model)
+    publishing.publish_round_durations(warehouse)
     publishing.copy_table(publishing.ROUNDS_MODEL.table, warehouse, _warehouse(args, "_staging"))
 
 
@@ -143,15 +204,33 @@ def _warehouse(args: Namespace, suffix: str = "") -> Warehouse:
 
 
 def _stage(args: Namespace) -> Stage:
-    return Stage(build_session(), args.stage)
+    return Stage(build_session(), args.stage, list(_exports(args).values()))
+
+
+def _exports(args: Namespace) -> dict[str, Export]:
+    exports = {export.table.name: export for export in STANDARD_EXPORTS}
+    for table_name, delimiter in args.delimiter:
+        if table_name not in exports:
+            raise SystemExit(f"--delimiter takes one of {', '.join(exports)}, not {table_name}")
+        exports[table_name] = exports[table_name].delimited_by(delimiter.replace("\\t", "\t"))
+    return exports
 
 
-def _seeds(args: Namespace) -> rebuild.Seeds:
-    return rebuild.Seeds(*read_tables(build_session(), args.seeds, GAMES, GAME_SEASONS))
+def _seeds(args: Namespace) -> seeding.Seeds:
+    return seeding.Seeds(*read_tables(build_session(), args.seeds, GAMES, GAME_SEASONS))
 
 
 def _parser() -> ArgumentParser:
-    target, staged, seeded, running = (ArgumentParser(add_help=False) for _ in range(4))
+    target, delimited, seeded, running = (ArgumentParser(add_help=False) for _ in range(4))
+    delimited.add_argument(
+        "--delimiter",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "CHARACTER"),
+        help=r"what separates the fields of a table's files, if not a comma; \t is a tab",
+    )
+    staged = ArgumentParser(add_help=False, parents=[delimited])
     target.add_argument("--database", required=True)
     target.add_argument("--root", help="folder for the databases; by default Spark's own")
     staged.add_argument("--stage", required=True, help="folder with the CSV files")
@@ -173,11 +252,24 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     query.add_argument("--output", help="new folder for the result; by default it is shown")
+    inspection = command("inspect", _inspect, staged)
+    inspection.add_argument("--report", required=True, help="new folder for the files and errors")
+    command("seed", _seed, target, seeded)
     command("ingest", _ingest, target, staged, seeded)
     command("rebuild", _rebuild, target, staged, seeded)
+    command("update", _update, target, staged)
     command("load-new", _load_new, target, staged)
     strict = command("load-strict", _load_strict, target, staged)
     strict.add_argument("table", choices=_STAGED_TABLES)
+    command("sync-cards", _sync_cards, target, staged)
+    command("replay", _replay, target, delimited).add_argument(
+        "--register-seasons", action="store_true", help="first store the seasons that events lack"
+    )
+    command("export", _export, target, staged)
+    search = command("look-up", _look_up, target)
+    search.add_argument("table", choices=_STAGED_TABLES)
+    search.add_argument("column")
+    search.add_argument("values", nargs="+")
     command("watch", _watch, target, staged, running)
     deliver = command("deliver", _deliver, target)
     deliver.add_argument("folder", help="folder with incoming_events and incoming_hands")

@@ -1,4 +1,4 @@
-"""Readers for the free-form text columns of the event log."""
+"""Readers for the free-form text columns of the event log, and text as a SQL constant."""
 
 from __future__ import annotations
 
@@ -20,3 +20,7 @@ def normalized_label(label: Column | str) -> Column:
     Other letters keep their case, since lower-casing them depends on the locale.
     """
     return F.nullif(F.translate(F.trim(label), ascii_uppercase, ascii_lowercase), F.lit(""))
+
+
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

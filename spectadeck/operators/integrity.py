@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
 from spectadeck.operators.joins import flag_present, having_keys_of
-from spectadeck.schema import Table
+from spectadeck.schema import SEEDED_TABLES, Table
 from spectadeck.sources.scratch import Scratch
 
 FAULT = "fault"
@@ -89,7 +89,10 @@ def mark_invalid_rows(
     rows = _mark(rows, ~all_present(table.not_null), NULL_REQUIRED)
     rows = _mark(rows, _has_long_text(table.max_lengths), TOO_LONG)
     for link in table.foreign_keys:
-        rows = flag_present(rows, read_parent(link.parent), link.columns, "_known")
+        keys = read_parent(link.parent).select(*link.columns)
+        # Seeds may be kept elsewhere, where nothing guards their key.
+        keys = keys.distinct() if link.parent in SEEDED_TABLES else keys
+        rows = flag_present(rows, keys, link.columns, "_known")
         rows = _mark(rows, all_present(link.columns) & ~F.col("_known"), link.fault).drop("_known")
     return rows
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,3 +45,21 @@ def flag_present(rows: DataFrame, parent: DataFrame, key: Sequence[str], flag: s
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that occur more or less often than before: `old_copies`, `new_copies`."""
+    both = union_all([old.withColumn("_is_old", F.lit(True)), new.select(*old.columns)])
+    counted = both.groupBy(*old.columns).agg(
+        F.count("_is_old").alias("old_copies"), F.expr("count_if(_is_old IS NULL) AS new_copies")
+    )
+    return counted.where("old_copies != new_copies")
+
+
+def in_range_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether the numeric `columns` lie within their ranges in `rows`, which are read to find out.
+
+    As a filter on a stored table, it lets a small batch skip the files with only other keys.
+    """
+    ends = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return reduce(and_, (F.col(name).between(*bounds) for name, bounds in zip(columns, ends)))

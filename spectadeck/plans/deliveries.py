@@ -21,9 +21,10 @@ from spectadeck.operators.integrity import (
     rejected,
 )
 from spectadeck.operators.joins import having_keys_of
+from spectadeck.plans.lookups import keep_current
 from spectadeck.schema import EVENTS, HANDS, INCOMING_EVENTS, INCOMING_HANDS, VIEWER_KEY, Table
 from spectadeck.session import run_together
-from spectadeck.sources.scratch import Scratch
+from spectadeck.sources.scratch import Scratch, saved
 from spectadeck.sources.warehouse import Progress, Warehouse
 
 APPENDED = "appended"
@@ -54,15 +55,17 @@ EVENT_CHANGES = Table(
 
 def append_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> DataFrame:
     """Append the earliest valid receipt of each new event, and return every receipt's `verdict`."""
-    scratch, stored = Scratch(warehouse.spark), warehouse.read(EVENTS)
-    receipts = scratch.save(mark_invalid_rows(incoming.distinct(), EVENTS, warehouse.read))
-    receipts = mark_key_violations(receipts, stored, EVENTS.key, RECEIPT_ORDER, scratch)
-
+    stored = warehouse.read(EVENTS)
     inserted = {"change_kind": F.lit(INSERTED), "viewers": F.array(F.struct(*VIEWER_KEY))}
-    _write_ahead(warehouse, accepted(receipts).withColumns(inserted), rejected(receipts), delivery)
-    warehouse.append(EVENTS, accepted(receipts), _as_logged(warehouse))
-    verdict = F.coalesce(FAULT, F.lit(APPENDED))
-    return receipts.select("receipt_id", "event_id", verdict.alias("verdict"))
+    with Scratch(warehouse.spark) as scratch:
+        receipts = scratch.save(mark_invalid_rows(incoming.distinct(), EVENTS, warehouse.read))
+        receipts = mark_key_violations(receipts, stored, EVENTS.key, RECEIPT_ORDER, scratch)
+        new_events = accepted(receipts)
+        _write_ahead(warehouse, new_events.withColumns(inserted), rejected(receipts), delivery)
+        warehouse.append(EVENTS, new_events, _as_logged(warehouse))
+        keep_current(warehouse, EVENTS)
+        verdict = F.coalesce(FAULT, F.lit(APPENDED))
+        return saved(receipts.select("receipt_id", "event_id", verdict.alias("verdict")))
 
 
 def append_hands(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> DataFrame:
@@ -85,13 +88,14 @@ def append_hands(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
         )
         warehouse.append(REJECTED_HANDS, rejected(hands).unionByName(spare_copies), _once(delivery))
         warehouse.append(HANDS, accepted(hands))
+    keep_current(warehouse, HANDS)
     return warehouse.read(HANDS, after=before)
 
 
 def merge_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> DataFrame:
     """Upsert the latest valid receipt of each event, in one atomic change.
 
-    Only the weeks that hold a corrected event are rewritten. Returns the `event_id` and
+    Only the pieces that hold a corrected event are rewritten. Returns the `event_id` and
     `change_kind` of what was inserted or updated.
     """
     logged = warehouse.revision(EVENT_CHANGES).number
@@ -101,6 +105,7 @@ def merge_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
         corrected = changes.where(F.col("change_kind") == UPDATED).select(*EVENTS.key)
         _write_ahead(warehouse, changes, invalid, delivery)
         warehouse.upsert(EVENTS, changes, [corrected], _as_logged(warehouse))
+    keep_current(warehouse, EVENTS)
     return warehouse.read(EVENT_CHANGES, after=logged).select("event_id", "change_kind")
 
 

@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import FAULT, accepted, mark_key_violations
+from spectadeck.operators.joins import in_range_of
+from spectadeck.plans.lookups import keep_current
 from spectadeck.schema import Table
 from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HEADER, Export, Stage, read_records
 from spectadeck.sources.warehouse import Progress, Warehouse, empty_rows
 
+# New files are loaded in runs of this many, so that their names need bounded memory.
+FILES_PER_RUN = 20_000
+
 _LINE_ORDER = ("file_path", "line_no")
 _FILE_LOAD = "file load"
 _FILE_COUNTS = {
@@ -63,7 +68,7 @@ def load_lines(
 
     Beside the export's columns, `target` may keep `file_path` and `line_no`.
     """
-    with _checked_records(lines, export, warehouse, warehouse.read(target)) as records:
+    with checked_records(lines, export, warehouse, warehouse.read(target)) as records:
         _append_records(records, target, warehouse, progress)
 
 
@@ -80,14 +85,14 @@ def reload_table(
         return
     # This also settles any run of `load_new_files` that was left unfinished.
     progress = {**(progress or {}), _FILE_LOAD: _last_run(warehouse, _journal_of(table))}
-    nothing = empty_rows(warehouse.spark, table)
-    with _checked_records(stage.lines(export), export, warehouse, stored=nothing) as records:
+    with checked_records(stage.lines(export), export, warehouse) as records:
         writes = [
             partial(warehouse.replace, table, accepted(records), progress),
-            partial(warehouse.replace, quarantine, _rejected_lines(records), progress),
+            partial(warehouse.replace, quarantine, rejected_lines(records), progress),
             partial(warehouse.replace, record, _count_by_file(records), progress),
         ]
         run_together(warehouse.spark, writes)
+    keep_current(warehouse, table)
 
 
 def load_new_files(stage: Stage, warehouse: Warehouse, table: Table) -> None:
@@ -98,9 +103,14 @@ def load_new_files(stage: Stage, warehouse: Warehouse, table: Table) -> None:
     export, record, journal = stage.export_of(table), load_record_of(table), _journal_of(table)
     warehouse.create(table, record)
     if _last_run(warehouse, journal) > _last_run(warehouse, record):
-        _load_files(warehouse.read(journal), stage, warehouse, export)
+        picked = [row.file_path for row in warehouse.read(journal).collect()]
+        _load_files(picked, stage, warehouse, export)
     new_files = stage.files(export).join(warehouse.read(record), "file_path", "left_anti")
-    _load_files(new_files, stage, warehouse, export)
+    while picked := [row.file_path for row in new_files.orderBy("file_path").take(FILES_PER_RUN)]:
+        _load_files(picked, stage, warehouse, export)
+        if len(picked) < FILES_PER_RUN:
+            break
+        new_files = new_files.where(F.col("file_path") > picked[-1])
 
 
 def load_history(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -111,26 +121,30 @@ def load_history(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 @contextmanager
-def _checked_records(
-    lines: DataFrame, export: Export, warehouse: Warehouse, stored: DataFrame
+def checked_records(
+    lines: DataFrame, export: Export, warehouse: Warehouse, stored: DataFrame | None = None
 ) -> Iterator[DataFrame]:
-    """Parse `lines` and give each its `fault`, for appending to the rows `stored`."""
+    """Parse `lines` and give each its `fault`, for appending to the rows `stored`, if any."""
+    table = export.table
     with Scratch(warehouse.spark) as scratch:
         records = read_records(lines, export, warehouse.read, scratch)
-        yield mark_key_violations(records, stored, export.table.key, _LINE_ORDER, scratch)
+        rivals = empty_rows(warehouse.spark, table)
+        if stored is not None:
+            rivals = stored.where(in_range_of(accepted(records), table.key))
+        yield mark_key_violations(records, rivals, table.key, _LINE_ORDER, scratch)
 
 
-def _load_files(files: DataFrame, stage: Stage, warehouse: Warehouse, export: Export) -> None:
-    # Only names are collected, which Spark needs in one place anyway to plan the read.
-    file_paths = [row.file_path for row in files.select("file_path").collect()]
-    if not file_paths:
-        return
+def rejected_lines(records: DataFrame) -> DataFrame:
+    return records.where(F.col(FAULT) != HEADER)
+
+
+def _load_files(file_paths: list[str], stage: Stage, warehouse: Warehouse, export: Export) -> None:
     table = export.table
     record, journal = load_record_of(table), _journal_of(table)
     progress = {_FILE_LOAD: _last_run(warehouse, record) + 1}
     if not warehouse.revision(table).has_reached(progress):
         lines = stage.lines(export, file_paths)
-        with _checked_records(lines, export, warehouse, warehouse.read(table)) as records:
+        with checked_records(lines, export, warehouse, warehouse.read(table)) as records:
             warehouse.replace(journal, _count_by_file(records), progress)
             _append_records(records, table, warehouse, progress)
     warehouse.append(record, warehouse.read(journal), progress)
@@ -144,12 +158,9 @@ def _append_records(
     records: DataFrame, table: Table, warehouse: Warehouse, progress: Progress | None
 ) -> None:
     # The table goes last: once it has the rows, a retry would judge them as stored already.
-    warehouse.append(quarantine_of(table), _rejected_lines(records), progress)
+    warehouse.append(quarantine_of(table), rejected_lines(records), progress)
     warehouse.append(table, accepted(records), progress)
-
-
-def _rejected_lines(records: DataFrame) -> DataFrame:
-    return records.where(F.col(FAULT) != HEADER)
+    keep_current(warehouse, table)
 
 
 def _count_by_file(records: DataFrame) -> DataFrame:

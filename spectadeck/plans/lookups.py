@@ -1,62 +1,98 @@
 """Copies of the large tables laid out for selective reads, in place of secondary indexes.
 
-Rows are partitioned by a hash bucket of each lookup column and sorted by its value. A lookup
-opens one bucket only, and Parquet statistics skip the other values in it. Hashing keeps the
-number of folders fixed whatever the values are, and a common value is spread over many files.
+Rows are partitioned by a hash bucket of each lookup column and sorted by its value. A lookup opens
+only the buckets of its values. Hashing keeps the number of folders fixed whatever the values are,
+and a common value is spread over many files.
+
+A copy records the revision of its table that it shows. Jobs that change a table bring its copies
+along, and a lookup does so too if a stop came in between, so no answer is ever stale.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spectadeck.operators.joins import having_keys_of
 from spectadeck.schema import Table
+from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Warehouse
 
-BUCKETS = 16
+# The folders of a copy. Its lookup columns share them, so one column alone is the most selective.
+FOLDERS = 400
+
+_SHOWN = "revision shown"
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Selective reads of `source` by any one of `columns`."""
 
-# Up to this many wanted values become a filter inside the scan; more are joined instead.
-MAX_LISTED_VALUES = 1000
+    source: Table
+    columns: tuple[str, ...]
 
+    @property
+    def copy(self) -> Table:
+        buckets = round(FOLDERS ** (1 / len(self.columns)))
+        return Table(
+            f"{self.source.name}_by_{'_and_'.join(self.columns)}",
+            self.source.columns,
+            self.source.key,
+            partition_by={_bucket(c): f"pmod(xxhash64({c}), {buckets})" for c in self.columns},
+            sorted_by=tuple(dict.fromkeys([*self.columns, *self.source.key])),
+        )
 
-def clustered(table: Table, *columns: str) -> Table:
-    """The declaration of a copy of `table` for lookups by any of `columns`."""
-    return Table(
-        f"{table.name}_by_{'_and_'.join(columns)}",
-        table.columns,
-        table.key,
-        partition_by={_bucket_name(name): f"pmod(xxhash64({name}), {BUCKETS})" for name in columns},
-        sorted_by=(*columns, *(name for name in table.key if name not in columns)),
-    )
 
+def cluster(warehouse: Warehouse, table: Table, *columns: str) -> Lookup:
+    """Store `table` for lookups by `columns`. From then on the copy follows the table."""
+    lookup = Lookup(table, columns)
+    _catch_up(warehouse, lookup)
+    return lookup
 
-def cluster(warehouse: Warehouse, table: Table, *columns: str) -> Table:
-    """Rebuild the copy of `table` for lookups by `columns`, and return its declaration."""
-    copy = clustered(table, *columns)
-    warehouse.replace(copy, warehouse.read(table))
-    return copy
 
+def keep_current(warehouse: Warehouse, table: Table) -> None:
+    """Apply the latest changes of `table` to all of its copies, if it has any."""
+    prefix = f"{table.name}_by_"
+    for name in warehouse.location.glob(f"{prefix}*"):
+        columns = tuple(name.removeprefix(prefix).split("_and_"))
+        if table.columns.keys() >= set(columns):
+            _catch_up(warehouse, Lookup(table, columns))
 
-def look_up(warehouse: Warehouse, copy: Table, column: str, *values: object) -> DataFrame:
-    """The rows of a clustered copy whose `column` equals one of `values`."""
-    listed = F.array(*map(F.lit, values)).cast(f"array<{copy.columns[column]}>")
+
+def look_up(warehouse: Warehouse, lookup: Lookup, column: str, *values: object) -> DataFrame:
+    """The rows whose `column` equals one of `values`. Statistics skip the rest of their buckets."""
+    listed = F.array(*map(F.lit, values)).cast(f"array<{lookup.source.columns[column]}>")
     wanted = warehouse.spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))
-    return look_up_all(warehouse, copy, wanted)
+    return _buckets_of(warehouse, lookup, wanted).where(F.col(column).isin(*values))
+
+
+def look_up_all(warehouse: Warehouse, lookup: Lookup, wanted: DataFrame) -> DataFrame:
+    """The rows that match `wanted`, which has just the lookup column and may be of any size."""
+    return having_keys_of(_buckets_of(warehouse, lookup, wanted), wanted, wanted.columns)
+
+
+def _buckets_of(warehouse: Warehouse, lookup: Lookup, wanted: DataFrame) -> DataFrame:
+    _catch_up(warehouse, lookup)
+    (column,), copy = wanted.columns, lookup.copy
+    values = wanted.select(F.col(column).cast(copy.columns[column]))
+    buckets = values.selectExpr(copy.partition_by[_bucket(column)]).distinct().collect()
+    return warehouse.read(copy, **{_bucket(column): {str(number) for (number,) in buckets}})
 
 
-def look_up_all(warehouse: Warehouse, copy: Table, wanted: DataFrame) -> DataFrame:
-    """The rows of a clustered copy that match `wanted`, which has just the lookup column."""
-    (column,) = wanted.columns
-    bucket = _bucket_name(column)
-    located = wanted.select(F.col(column).cast(copy.columns[column])).withColumn(
-        bucket, F.expr(copy.partition_by[bucket]).cast("string")
-    )
-    listed = located.take(MAX_LISTED_VALUES + 1)
-    if len(listed) > MAX_LISTED_VALUES:
-        return warehouse.read(copy).join(wanted, column, "left_semi").select(*copy.columns)
-    rows = warehouse.read(copy, **{bucket: {row[bucket] for row in listed}})
-    return rows.where(F.col(column).isin([row[column] for row in listed]))
+def _catch_up(warehouse: Warehouse, lookup: Lookup) -> None:
+    now = {_SHOWN: warehouse.revision(lookup.source).number}
+    revision = warehouse.revision(lookup.copy)
+    if revision.has_reached(now):
+        return
+    changes = warehouse.changes_since(lookup.source, revision.progress.get(_SHOWN, 0))
+    if changes is None:
+        warehouse.replace(lookup.copy, warehouse.read(lookup.source), now)
+        return
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.apply_differences(lookup.copy, scratch.save(changes), now)
 
 
-def _bucket_name(column: str) -> str:
+def _bucket(column: str) -> str:
     return f"{column}_bucket"

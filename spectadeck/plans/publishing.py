@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from spectadeck.operators.joins import join_null_safe
+from spectadeck.operators.joins import join_null_safe, row_differences
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.operators.sessions import viewing_sessions, viewing_sessions_corrected
 from spectadeck.plans.deliveries import EVENT_CHANGES, touched_viewers, unlogged_changes
@@ -25,6 +26,7 @@ from spectadeck.schema import (
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.warehouse import Progress, Warehouse
 
+_EVENT_LOG = "revision of the event log"
 _CHANGE_LOG = "revision of the change log"
 _OTHER_CHANGES = "unlogged event changes"
 
@@ -109,30 +111,34 @@ def publish(warehouse: Warehouse, model: Model, progress: Progress | None = None
 
 
 def refresh(warehouse: Warehouse, model: Model) -> None:
-    """Recompute the viewers whose events deliveries have changed since the table was last built.
+    """Recompute the viewers whose events have changed since the table was last built.
 
-    The table itself records how much of the change log it reflects, so a stopped or repeated
-    refresh is harmless. If the events have also changed in another way, it is rebuilt in full.
+    Only partitions whose rows come out differently are rewritten. The table records the state of
+    the events that it reflects, so a stopped or repeated refresh is harmless. It is built in full
+    only the first time, or if the events were replaced as a whole.
     """
     built_from, now = warehouse.revision(model.table).progress, _state_of_events(warehouse)
-    if built_from.get(_OTHER_CHANGES) != now[_OTHER_CHANGES]:
+    if warehouse.have_reached(now, model.table):
+        return
+    touched = _touched_since(warehouse, built_from, now)
+    if touched is None:
         publish(warehouse, model)
-    elif built_from[_CHANGE_LOG] == now[_CHANGE_LOG]:
-        warehouse.create(model.table)
-    else:
-        changes = warehouse.read(EVENT_CHANGES, after=built_from[_CHANGE_LOG])
-        with Scratch(warehouse.spark) as scratch:
-            touched = scratch.save(touched_viewers(changes))
-            events = warehouse.read(EVENTS).select(*model.reads)
-            events = scratch.save(join_null_safe(events, touched, VIEWER_KEY, "left_semi"))
-            warehouse.upsert(model.table, model.build(events), [touched], now)
+        return
+    with Scratch(warehouse.spark) as scratch:
+        touched = scratch.save(touched)
+        events = warehouse.read(EVENTS).select(*model.reads)
+        events = scratch.save(join_null_safe(events, touched, VIEWER_KEY, "left_semi"))
+        stored = join_null_safe(warehouse.read(model.table), touched, VIEWER_KEY, "left_semi")
+        changes = scratch.save(row_differences(stored, model.build(events)))
+        warehouse.apply_differences(model.table, changes, now)
 
 
-def copy_table(
-    table: Table, source: Warehouse, target: Warehouse, progress: Progress | None = None
-) -> None:
-    """Replace `table` in `target` with a physical copy of it as it now stands in `source`."""
-    target.replace(table, source.read(table), progress)
+def copy_table(table: Table, source: Warehouse, target: Warehouse) -> None:
+    """Make `table` in `target` a physical copy of it as it stands in `source`, unless it is one."""
+    partitions = source.revision(table).partitions
+    copied = {f"copy of {sha256(' '.join(partitions).encode()).hexdigest()}": 1}
+    if not (partitions and target.have_reached(copied, table)):
+        target.replace(table, source.read(table), copied)
 
 
 def publish_round_durations(warehouse: Warehouse) -> None:
@@ -144,6 +150,18 @@ def publish_round_durations(warehouse: Warehouse) -> None:
 
 def _state_of_events(warehouse: Warehouse) -> Progress:
     return {
+        _EVENT_LOG: warehouse.revision(EVENTS).number,
         _CHANGE_LOG: warehouse.revision(EVENT_CHANGES).number,
         _OTHER_CHANGES: unlogged_changes(warehouse),
     }
+
+
+def _touched_since(warehouse: Warehouse, built_from: Progress, now: Progress) -> DataFrame | None:
+    """The viewer keys with changed events, or None if that may be all of them.
+
+    Deliveries log these keys. After loads and other changes, they are read off the changed files.
+    """
+    if built_from.get(_OTHER_CHANGES) == now[_OTHER_CHANGES]:
+        return touched_viewers(warehouse.read(EVENT_CHANGES, after=built_from[_CHANGE_LOG]))
+    changes = warehouse.changes_since(EVENTS, built_from.get(_EVENT_LOG, 0))
+    return None if changes is None else changes.select(*VIEWER_KEY).distinct()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.joins import union_all
+from spectadeck.plans.lookups import keep_current
 from spectadeck.plans.publishing import MODELS
 from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS, SEASON_KEY, Table
+from spectadeck.session import run_together
 from spectadeck.sources.warehouse import Warehouse
 
 _PURGED_TABLES = (GAME_SEASONS, CARDS, EVENTS, HANDS)
@@ -29,6 +33,7 @@ def purge_season(warehouse: Warehouse, season_name: str) -> DataFrame:
     published = [model.table for model in MODELS if warehouse.revision(model.table).number]
     for table in (*published, EVENTS, CARDS, GAME_SEASONS):
         warehouse.delete(table, seasons)
+    run_together(warehouse.spark, (partial(keep_current, warehouse, t) for t in _PURGED_TABLES))
 
     counts = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {moment}")

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spectadeck.operators.joins import union_all
+from spectadeck.operators.joins import flag_present, union_all
 from spectadeck.plans import (
+    catalogue,
     deliveries,
     enrichment,
+    exporting,
     loading,
     lookups,
     publishing,
     purge,
     rebuild,
+    replay,
     sampling,
+    seeding,
     strict_loading,
+    update,
 )
 from spectadeck.reports.watch_time import daily_watch_time
 from spectadeck.schema import (
@@ -31,8 +37,12 @@ from spectadeck.schema import (
     INCOMING_EVENTS,
     INCOMING_HANDS,
     ROUNDS,
+    SEASON_KEY,
+    SEEDED_TABLES,
+    STAGED_TABLES,
     Table,
 )
+from spectadeck.session import run_together
 from spectadeck.sources.dataset import (
     copy_tables,
     read_events,
@@ -44,10 +54,21 @@ from spectadeck.sources.dataset import (
     warehouse_over,
 )
 from spectadeck.sources.scratch import Scratch, saved
-from spectadeck.sources.stage import CARD_FILES, EVENT_FILES, HAND_FILES, Export, read_records
+from spectadeck.sources.stage import (
+    CARD_FILES,
+    EVENT_FILES,
+    HAND_FILES,
+    STANDARD_EXPORTS,
+    Export,
+    Stage,
+    read_records,
+)
 from spectadeck.sources.warehouse import Warehouse
 
 _DELIVERY = "incoming"
+_TRIAL_SEASON = "warmup"
+_WANTED_EVENTS = {"message_type": "card_voided", "reason": "disconnect"}
+_WANTED_CARD_TYPE = "photo_finish"
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +124,7 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows offered, loaded and rejected per table when the warehouse is filled from the stage."""
-    warehouse = scratch_warehouse(spark)
-    with restored_stage(spark, data_dir) as stage:
-        rebuild.ingest_all(stage, warehouse, _read_seeds(spark, data_dir))
-    return rebuild.ingest_summary(warehouse)
+    return rebuild.ingest_summary(_ingested(spark, data_dir))
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +132,83 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, staging = scratch_warehouse(spark), scratch_warehouse(spark)
     with restored_stage(spark, data_dir) as stage:
         rebuild.rebuild_warehouse(stage, warehouse, staging, _read_seeds(spark, data_dir))
-    return rebuild.season_summary(warehouse, staging)
+    return rebuild.table_summary(warehouse, staging)
+
+
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every table holds per viewer key after a filled warehouse takes in the staged log."""
+    warehouse = warehouse_over(spark, data_dir, *SEEDED_TABLES, CARDS)
+    staging = scratch_warehouse(spark)
+    copy_tables(warehouse, data_dir, EVENTS, HANDS)
+    models = (publishing.SESSIONS_MODEL, publishing.ROUNDS_MODEL)
+    run_together(spark, (partial(publishing.publish, warehouse, model) for model in models))
+    publishing.copy_table(ROUNDS, warehouse, staging)
+
+    filled = warehouse.revision(EVENTS).number
+    with restored_stage(spark, data_dir, EVENT_FILES, HAND_FILES) as stage:
+        update.update_warehouse(stage, warehouse, staging)
+    leading = [*SEASON_KEY, "user_id", "event_rows", "new_events"]
+    summary = rebuild.table_summary(
+        warehouse,
+        staging,
+        keys=leading[:3],
+        new_events=warehouse.read(EVENTS, after=filled),
+        view_rows=spark.table(warehouse.full_name(publishing.ROUND_DURATIONS_VIEW)),
+    )
+    return summary.select(*dict.fromkeys([*leading, *summary.columns]))
+
+
+def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the dataset's games and seasons fare as seeds, and how those copied onto cards do."""
+    cards = read_table(spark, data_dir, CARDS)
+    copied = seeding.Seeds(
+        cards.selectExpr("game_id", "game_name AS name").distinct(),
+        cards.selectExpr("season_id", "season_name AS name", "game_id").distinct(),
+    )
+    return union_all(
+        seeding.load_seeds(scratch_warehouse(spark), seeds).selectExpr(f"'{name}' AS seed_set", "*")
+        for name, seeds in (("given", _read_seeds(spark, data_dir)), ("catalogue", copied))
+    )
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined line, and whether it is released once missing seasons are registered."""
+    warehouse = _ingested(spark, data_dir)
+
+    def quarantined() -> DataFrame:
+        return union_all(
+            warehouse.read(loading.quarantine_of(table)).select(
+                F.lit(table.name).alias("target_table"), "file_path", "line_no"
+            )
+            for table in STAGED_TABLES
+        )
+
+    before = quarantined()
+    replay.register_missing_seasons(warehouse)
+    replay.replay_quarantine(warehouse)
+    held = flag_present(before, quarantined(), before.columns, "is_held")
+    return held.selectExpr(*before.columns, "NOT is_held AS released")
+
+
+def sync_card_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card after the staged edition is applied to the catalogue, with what happened to it."""
+    warehouse = warehouse_over(spark, data_dir, GAME_SEASONS, HANDS)
+    copy_tables(warehouse, data_dir, CARDS)
+    with restored_stage(spark, data_dir, CARD_FILES) as stage:
+        changes = catalogue.sync_card_catalogue(stage, warehouse)
+    return warehouse.read(CARDS).join(changes, "card_id", "right")
+
+
+def export_warehouse(spark: SparkSession, data_dir: str, delimiters: str = "|;\t") -> DataFrame:
+    """The events, with their hand sizes, of a second warehouse filled from exported files."""
+    source, target = warehouse_over(spark, data_dir, *STAGED_TABLES), scratch_warehouse(spark)
+    exports = list(map(Export.delimited_by, STANDARD_EXPORTS, delimiters))
+    with Scratch(spark) as scratch:
+        stage = Stage(spark, str(scratch), exports)
+        exporting.export_tables(source, stage)
+        rebuild.ingest_all(stage, target, _read_seeds(spark, data_dir))
+    hand_sizes = target.read(HANDS).groupBy("event_id").agg(F.count("*").alias("hand_rows"))
+    return target.read(EVENTS).join(hand_sizes, "event_id", "left").fillna(0, ["hand_rows"])
 
 
 def events_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,31 +274,47 @@ def events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_event_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    message_type: str = "card_voided",
-    reason: str = "disconnect",
+    spark: SparkSession, data_dir: str, wanted: Mapping[str, str] = _WANTED_EVENTS
 ) -> DataFrame:
     """The events of one message type, and those of one reason, from a copy laid out for both."""
     warehouse = warehouse_over(spark, data_dir, EVENTS)
-    copy = lookups.cluster(warehouse, EVENTS, "message_type", "reason")
-    found = union_all(
-        lookups.look_up(warehouse, copy, column, value).withColumn("lookup_column", F.lit(column))
-        for column, value in (("message_type", message_type), ("reason", reason))
-    )
-    return found.select(
-        "lookup_column", "event_id", "user_id", "message_type", "reason", EVENT_TIME
-    )
+    found = _find_events(warehouse, lookups.cluster(warehouse, EVENTS, *wanted), wanted)
+    return found.select("lookup_column", "event_id", "user_id", *wanted, EVENT_TIME)
 
 
 def clustered_hand_lookup(
-    spark: SparkSession, data_dir: str, card_type: str = "photo_finish"
+    spark: SparkSession, data_dir: str, card_type: str = _WANTED_CARD_TYPE
 ) -> DataFrame:
     """The hand rows that hold cards of one type, from a copy laid out by card."""
-    warehouse = warehouse_over(spark, data_dir, HANDS, CARDS)
-    copy = lookups.cluster(warehouse, HANDS, "card_id")
-    wanted = warehouse.read(CARDS).where(F.col("card_type") == card_type).select("card_id")
-    return lookups.look_up_all(warehouse, copy, wanted)
+    warehouse = warehouse_over(spark, data_dir, HANDS)
+    by_card = lookups.cluster(warehouse, HANDS, "card_id")
+    return lookups.look_up_all(warehouse, by_card, _cards_of_type(spark, data_dir, card_type))
+
+
+def refresh_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the event and hand lookups find after a delivery, then a file load, then a purge."""
+    warehouse = scratch_warehouse(spark)
+    copy_tables(warehouse, data_dir, GAME_SEASONS, *STAGED_TABLES)
+    by_label = lookups.cluster(warehouse, EVENTS, *_WANTED_EVENTS)
+    by_card = lookups.cluster(warehouse, HANDS, "card_id")
+    cards = _cards_of_type(spark, data_dir, _WANTED_CARD_TYPE)
+
+    def found_after(phase: str) -> DataFrame:
+        hands = lookups.look_up_all(warehouse, by_card, cards)
+        hands = hands.withColumn("lookup_column", F.lit("card_id"))
+        return union_all([hands, _find_events(warehouse, by_label, _WANTED_EVENTS)]).select(
+            F.lit(phase).alias("phase"),
+            *("lookup_column", "event_id", "card_position", "card_id", "user_id", EVENT_TIME),
+        )
+
+    deliveries.merge_events(warehouse, read_table(spark, data_dir, INCOMING_EVENTS), _DELIVERY)
+    deliveries.append_hands(warehouse, read_table(spark, data_dir, INCOMING_HANDS), _DELIVERY)
+    delivered = found_after("delivery")
+    with restored_stage(spark, data_dir, EVENT_FILES) as stage:
+        loading.load_table(stage, warehouse, EVENTS)
+    loaded = found_after("load")
+    purge.purge_season(warehouse, _TRIAL_SEASON)
+    return union_all([delivered, loaded, found_after("purge")])
 
 
 def append_incoming_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +354,7 @@ def refresh_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh_after_delivery(spark, data_dir, publishing.ROUNDS_MODEL)
 
 
-def purge_season(spark: SparkSession, data_dir: str, season_name: str = "warmup") -> DataFrame:
+def purge_season(spark: SparkSession, data_dir: str, season_name: str = _TRIAL_SEASON) -> DataFrame:
     """Each table's rows before and after a trial season is deleted."""
     warehouse = scratch_warehouse(spark)
     copy_tables(warehouse, data_dir, GAME_SEASONS, CARDS, EVENTS, HANDS)
@@ -258,8 +368,29 @@ def viewer_sample(spark: SparkSession, data_dir: str, share: float = 0.1) -> Dat
     return sampling.rows_per_viewer(sample.read(EVENTS), sample.read(HANDS))
 
 
-def _read_seeds(spark: SparkSession, data_dir: str) -> rebuild.Seeds:
-    return rebuild.Seeds(*read_tables(spark, data_dir, GAMES, GAME_SEASONS))
+def _read_seeds(spark: SparkSession, data_dir: str) -> seeding.Seeds:
+    return seeding.Seeds(*read_tables(spark, data_dir, GAMES, GAME_SEASONS))
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    with restored_stage(spark, data_dir) as stage:
+        rebuild.ingest_all(stage, warehouse, _read_seeds(spark, data_dir))
+    return warehouse
+
+
+def _find_events(
+    warehouse: Warehouse, lookup: lookups.Lookup, wanted: Mapping[str, str]
+) -> DataFrame:
+    return union_all(
+        lookups.look_up(warehouse, lookup, column, value).withColumn("lookup_column", F.lit(column))
+        for column, value in wanted.items()
+    )
+
+
+def _cards_of_type(spark: SparkSession, data_dir: str, card_type: str) -> DataFrame:
+    cards = read_table(spark, data_dir, CARDS)
+    return cards.where(F.col("card_type") == card_type).select("card_id")
 
 
 def _load_in_order(spark: SparkSession, data_dir: str, *exports: Export) -> Warehouse:

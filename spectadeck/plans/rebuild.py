@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,39 +11,31 @@ from pyspark.sql import functions as F
 from spectadeck.operators.joins import union_all
 from spectadeck.plans.loading import quarantine_of, reload_table
 from spectadeck.plans.publishing import ROUNDS_MODEL, SESSIONS_MODEL, copy_table, publish
+from spectadeck.plans.seeding import Seeds, require_sound_keys
 from spectadeck.schema import (
     BASE_TABLES,
     CARDS,
     EVENTS,
-    GAME_SEASONS,
-    GAMES,
     HANDS,
     ROUNDS,
     SEASON_KEY,
     SESSIONS,
+    STAGED_TABLES,
     Table,
 )
 from spectadeck.session import run_together
 from spectadeck.sources.stage import Stage
 from spectadeck.sources.warehouse import Progress, Warehouse
 
-_STAGED_TABLES = (CARDS, EVENTS, HANDS)
-
-
-@dataclass(frozen=True)
-class Seeds:
-    """The hand-maintained dimensions, which are stored as they are."""
-
-    games: DataFrame
-    game_seasons: DataFrame
-
 
 def ingest_all(stage: Stage, warehouse: Warehouse, seeds: Seeds, run_id: str | None = None) -> None:
     """Replace the five base tables, parents first: seed two, and load three from the stage.
 
     Running it again gives the same tables. With a `run_id`, a restart under the same id skips
-    the tables that were finished before the stop.
+    the tables that were finished before the stop. Seeds with a null or repeated key are refused
+    before anything is written; all others are stored as they are.
     """
+    require_sound_keys(seeds)
     progress = _mark_of(run_id)
 
     def seed(table: Table, rows: DataFrame) -> None:
@@ -52,8 +44,8 @@ def ingest_all(stage: Stage, warehouse: Warehouse, seeds: Seeds, run_id: str | N
 
     # Each level depends only on the levels before it.
     levels = [
-        [partial(warehouse.create, table) for table in BASE_TABLES],
-        [partial(seed, GAMES, seeds.games), partial(seed, GAME_SEASONS, seeds.game_seasons)],
+        [partial(seed, table, rows) for table, rows in seeds.tables()]
+        + [partial(warehouse.create, table) for table in STAGED_TABLES],
         [partial(reload_table, stage, warehouse, table, progress) for table in (CARDS, EVENTS)],
         [partial(reload_table, stage, warehouse, HANDS, progress)],
     ]
@@ -73,8 +65,7 @@ def rebuild_warehouse(
         if not warehouse.have_reached(progress, model.table)
     )
     run_together(warehouse.spark, unpublished)
-    if not staging.have_reached(progress, ROUNDS):
-        copy_table(ROUNDS, warehouse, staging, progress)
+    copy_table(ROUNDS, warehouse, staging)
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
@@ -89,7 +80,7 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
         F.explode(F.lit([table.name for table in BASE_TABLES])).alias("table_name")
     )
     loaded = [rows_of(table, table) for table in BASE_TABLES]
-    rejected = [rows_of(quarantine_of(table), table) for table in _STAGED_TABLES]
+    rejected = [rows_of(quarantine_of(table), table) for table in STAGED_TABLES]
     return (
         union_all([every_table, *loaded, *rejected])
         .groupBy("table_name")
@@ -101,28 +92,34 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def season_summary(warehouse: Warehouse, staging: Warehouse) -> DataFrame:
-    """What each stored table holds per season and game, for comparing one rebuild with another."""
+def table_summary(
+    warehouse: Warehouse, staging: Warehouse, keys: Sequence[str] = SEASON_KEY, **more: DataFrame
+) -> DataFrame:
+    """What each stored table holds per value of `keys`, for comparing one run with another.
+
+    The rows of `more` are counted as well, each under its keyword.
+    """
 
-    def tally(rows: DataFrame, count_name: str, seconds_name: str | None = None) -> DataFrame:
+    def tally(count_name: str, rows: DataFrame, seconds_name: str | None = None) -> DataFrame:
         seconds = [F.sum("duration_s").alias(seconds_name)] if seconds_name else []
-        return rows.groupBy(*SEASON_KEY).agg(F.count("*").alias(count_name), *seconds)
+        return rows.groupBy(*keys).agg(F.count("*").alias(count_name), *seconds)
 
     events = warehouse.read(EVENTS)
     hand_sizes = warehouse.read(HANDS).groupBy("event_id").count()
     tallies = union_all(
         [
             events.join(hand_sizes, "event_id", "left")
-            .groupBy(*SEASON_KEY)
+            .groupBy(*keys)
             .agg(F.count("*").alias("event_rows"), F.sum("count").alias("hand_rows")),
-            tally(warehouse.read(SESSIONS), "session_rows", "session_seconds"),
-            tally(warehouse.read(ROUNDS), "round_rows", "round_seconds"),
-            tally(staging.read(ROUNDS), "staging_rows"),
+            tally("session_rows", warehouse.read(SESSIONS), "session_seconds"),
+            tally("round_rows", warehouse.read(ROUNDS), "round_seconds"),
+            *(tally(name, rows) for name, rows in more.items()),
+            tally("staging_rows", staging.read(ROUNDS)),
         ]
     )
-    figures = [name for name in tallies.columns if name not in SEASON_KEY]
+    figures = [name for name in tallies.columns if name not in keys]
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
-    return tallies.groupBy(*SEASON_KEY).agg(*sums)
+    return tallies.groupBy(*keys).agg(*sums)
 
 
 def _mark_of(run_id: str | None) -> Progress | None:

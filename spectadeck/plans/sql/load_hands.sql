@@ -1,19 +1,5 @@
 -- The hand rows as loaded from the stage, after their cards and events.
-SELECT card_position, card_id, event_id, match_end_card
-FROM (
-    SELECT max(number) FILTER (column_name = 'card_position') AS card_position,
-           max(number) FILTER (column_name = 'card_id') AS card_id,
-           max(number) FILTER (column_name = 'event_id') AS event_id,
-           max(flag) AS match_end_card,
-           file_path, line_no
-    FROM {{staged_fields}}
-    WHERE target_table = 'card_hands'
-    GROUP BY file_path, line_no
-    HAVING NOT bool_or(is_mistyped)
-)
-WHERE card_position IS NOT NULL
-  AND card_id IN (SELECT card_id FROM {{load_cards}})
+SELECT * EXCLUDE (file_path, line_no)
+FROM {{staged_hands}}
+WHERE card_id IN (SELECT card_id FROM {{load_cards}})
   AND event_id IN (SELECT event_id FROM {{load_events}})
-QUALIFY row_number() OVER (
-    PARTITION BY card_position, card_id, event_id ORDER BY file_path, line_no
-) = 1

@@ -15,6 +15,7 @@ from spectadeck.operators.integrity import (
     find_key_violations,
 )
 from spectadeck.operators.joins import flag_present, join_null_safe, union_all
+from spectadeck.plans.lookups import keep_current
 from spectadeck.schema import Table
 from spectadeck.sources.scratch import Scratch, saved
 from spectadeck.sources.stage import HEADER, Stage, read_records
@@ -51,6 +52,7 @@ def load_all_or_nothing(stage: Stage, warehouse: Warehouse, table: Table) -> Dat
             .drop("beaten")
         )
         warehouse.append(table, rows.join(verdicts.where(is_loaded), "file_path", "left_semi"))
+    keep_current(warehouse, table)
     return verdicts.withColumn("loaded_rows", F.when(is_loaded, F.col("data_lines")).otherwise(0))
 
 

@@ -64,9 +64,12 @@ class Table:
         return {name: self.columns[name] for name in names}
 
 
+UNDATED_WEEK = "0001-01-01"
+
+
 def by_week_of_date(date: str) -> dict[str, str]:
-    """A layout with one partition per week, named for its Monday; 0001-01-01 if undated."""
-    return {"week": f"coalesce(trunc({date}, 'week'), DATE '0001-01-01')"}
+    """A layout with one partition per week, named for its Monday, and one for undated rows."""
+    return {"week": f"coalesce(trunc({date}, 'week'), DATE '{UNDATED_WEEK}')"}
 
 
 def by_week_of_time(time: str) -> dict[str, str]:
@@ -157,10 +160,13 @@ HANDS = Table(
     key=("card_position", "card_id", "event_id"),
     not_null=("card_position", "card_id", "event_id"),
     foreign_keys=(ForeignKey(CARDS, "unknown_card"), ForeignKey(EVENTS, "unknown_event")),
+    sorted_by=("event_id",),
 )
 
 # Parents before children, which is the order in which they must be loaded.
-BASE_TABLES = (GAMES, GAME_SEASONS, CARDS, EVENTS, HANDS)
+SEEDED_TABLES = (GAMES, GAME_SEASONS)
+STAGED_TABLES = (CARDS, EVENTS, HANDS)
+BASE_TABLES = (*SEEDED_TABLES, *STAGED_TABLES)
 
 # Deliveries are typed but unchecked. Rows with the same receipt_id are replays of one receipt.
 RECEIPT_COLUMNS = {"receipt_id": "bigint", "received_at": "timestamp"}
@@ -208,5 +214,5 @@ ROUNDS = Table(
         "selected_card_id": "bigint",
         "outcome": "string",
     },
-    partition_by=BY_SEASON,
+    partition_by=by_week_of_time("round_end"),
 )

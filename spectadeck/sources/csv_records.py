@@ -1,4 +1,4 @@
-r"""The strict CSV dialect of the exports, parsed with built-in expressions.
+r"""The strict CSV dialect of the exports, parsed and written with built-in expressions.
 
 Each line is one record, whose fields bind to the table's columns by position. Nothing is trimmed.
 A bare field that is empty or `\N` is null. Where enclosure is allowed, a whole field may stand in
@@ -10,18 +10,24 @@ lines, repairs stray quotes and cannot tell an enclosed null mark from a bare on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spectadeck.functions.text import sql_literal
 from spectadeck.operators.integrity import FAULT
 from spectadeck.schema import Table
 
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
+UNWRITABLE = "unwritable"
 
-# One field and its comma. The quantifiers are possessive so that long fields cannot overflow the
-# matcher's stack.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# One field and its delimiter. The quantifiers are possessive so that long fields cannot overflow
+# the matcher's stack.
+_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^"{delimiter}]*+){delimiter}'
 
 # The accepted spellings of each type. Times without a zone are UTC.
 _INTEGER = r"\A-?[0-9]+(\.0)?\z"
@@ -31,7 +37,19 @@ _LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def parse_records(lines: DataFrame, table: Table, enclosed: bool) -> DataFrame:
+@dataclass(frozen=True)
+class Dialect:
+    """What separates the fields, and whether they may be enclosed in quotes."""
+
+    delimiter: str = ","
+    enclosed: bool = True
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter.isalnum() or self.delimiter in '"\\\r\n':
+            raise ValueError(f"{self.delimiter!r} cannot separate fields")
+
+
+def parse_records(lines: DataFrame, table: Table, dialect: Dialect) -> DataFrame:
     """Add the table's typed columns to `lines`, which hold one record each in `line_text`.
 
     `fault` is 'malformed' for a wrong field count or a misplaced quote, 'bad_value' if a field is
@@ -39,12 +57,12 @@ def parse_records(lines: DataFrame, table: Table, enclosed: bool) -> DataFrame:
     """
     any_bad = " OR ".join(_is_bad(name) for name in _converted_columns(table)) or "false"
     fault = f"CASE WHEN _malformed THEN '{MALFORMED}' WHEN {any_bad} THEN '{BAD_VALUE}' END"
-    return _convert(lines, table, enclosed).selectExpr(
+    return _convert(lines, table, dialect).selectExpr(
         *(f"`{name}`" for name in (*lines.columns, *table.columns)), f"{fault} AS {FAULT}"
     )
 
 
-def find_type_errors(lines: DataFrame, table: Table, enclosed: bool) -> DataFrame:
+def find_type_errors(lines: DataFrame, table: Table, dialect: Dialect) -> DataFrame:
     """Each line once per field that is not of its type, with `column_name` and `raw_value`.
 
     A malformed line is reported once, whole, under the column name '*'.
@@ -54,21 +72,52 @@ def find_type_errors(lines: DataFrame, table: Table, enclosed: bool) -> DataFram
         for name in _converted_columns(table)
     )
     errors = f"if(_malformed, array({_error('*', 'line_text')}), array_compact(array({fields})))"
-    return _convert(lines, table, enclosed).select(*lines.columns, F.inline(F.expr(errors)))
+    return _convert(lines, table, dialect).select(*lines.columns, F.inline(F.expr(errors)))
+
+
+def format_records(rows: DataFrame, table: Table, dialect: Dialect) -> DataFrame:
+    """Add the `line_text` that `parse_records` turns back into the same values.
+
+    `fault` is 'unwritable' where there is no such line: for a line break in a text, a time outside
+    the years 1 to 9999, or a field that needs quotes in a dialect without them.
+    """
+    fields, flaws = [], []
+    for name, sql_type in table.columns.items():
+        text, is_unwritable = _spelling(F.col(name), sql_type)
+        needs_quotes = text.isin("", "\\N") | text.contains(dialect.delimiter)
+        if dialect.enclosed:
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when(needs_quotes | text.contains('"'), quoted).otherwise(text)
+        fields.append(F.coalesce(text, F.lit("")))
+        flaws.append(is_unwritable if dialect.enclosed else is_unwritable | needs_quotes)
+    line = F.concat_ws(dialect.delimiter, *fields)
+    return rows.withColumns({"line_text": line, FAULT: F.when(reduce(or_, flaws), UNWRITABLE)})
+
+
+def _spelling(value: Column, sql_type: str) -> tuple[Column, Column]:
+    """A value as text, and whether no field can hold it."""
+    if sql_type == "timestamp":
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+        in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+        return in_utc.cast("string"), ~F.year(in_utc).between(1, 9999)
+    return value.cast("string"), value.rlike("[\r\n]") if sql_type == "string" else F.lit(False)
 
 
-def _convert(lines: DataFrame, table: Table, enclosed: bool) -> DataFrame:
+def _convert(lines: DataFrame, table: Table, dialect: Dialect) -> DataFrame:
     """Add `_malformed`, and for each column its text as `_raw_<name>` and its typed value."""
-    fields, malformed = "split(line_text, ',')", f"size(_fields) != {len(table.columns)}"
-    if enclosed:
-        matched = f"regexp_extract_all(line_text || ',', r'{_FIELD}', 1)"
+    delimiter, escaped = sql_literal(dialect.delimiter), f"\\{dialect.delimiter}"
+    fields = f"split(line_text, {sql_literal(escaped)})"
+    malformed = f"size(_fields) != {len(table.columns)}"
+    if dialect.enclosed:
+        field = sql_literal(_FIELD.format(delimiter=escaped))
+        matched = f"regexp_extract_all(line_text || {delimiter}, {field}, 1)"
         fields = f"""if(contains(line_text, '"'), {matched}, {fields})"""
         # Matching stops at the first misplaced quote, which leaves part of the line uncovered.
-        malformed += " OR array_join(_fields, ',') != line_text"
+        malformed += f" OR array_join(_fields, {delimiter}) != line_text"
 
     # One loop over the fields, because code generated per column would outgrow what the JVM is
     # willing to compile.
-    texts = f"transform(_fields, field -> {_field_text('field', enclosed)})"
+    texts = f"transform(_fields, field -> {_field_text('field', dialect.enclosed)})"
     raw = [f"get(_texts, {place}) AS `_raw_{name}`" for place, name in enumerate(table.columns)]
     values = [
         f"{_typed_value(f'`_raw_{name}`', sql_type)} AS `{name}`"

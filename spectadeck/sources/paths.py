@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class StoragePath:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        path = _hadoop_path(spark, location)
         self._spark = spark
         self._filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._filesystem.makeQualified(path)
@@ -36,6 +37,12 @@ class StoragePath:
         found = (status.getPath().getName() for status in self._filesystem.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths in this folder that match `pattern`, relative to it and sorted."""
+        wildcards = _hadoop_path(self._spark, f"{self.pattern}/{pattern}")
+        found = (status.getPath().toString() for status in self._filesystem.globStatus(wildcards))
+        return sorted(path.removeprefix(f"{self}/") for path in found)
+
     def make_folder(self) -> StoragePath:
         self._filesystem.mkdirs(self._path)
         return self
@@ -66,6 +73,10 @@ class StoragePath:
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder with all in it. It is only for folders that this run has made."""
+        self._filesystem.delete(self._path, True)
+
     def set_modified(self, epoch_ms: int) -> None:
         self._filesystem.setTimes(self._path, epoch_ms, -1)
 
@@ -77,3 +88,7 @@ def escape_wildcards(path: str) -> str:
 def escape_name(path: str) -> str:
     """`path` with percent escapes for whatever would make Spark hide, refuse or unzip the file."""
     return re.sub(r"[%:]|(?<![^/])[_.]|\.(?!csv\Z)", lambda found: f"%{ord(found[0]):02X}", path)
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

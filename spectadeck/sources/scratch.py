@@ -36,7 +36,7 @@ class Scratch(StoragePath):
 
     def remove(self) -> None:
         self._filesystem.cancelDeleteOnExit(self._path)
-        self._filesystem.delete(self._path, True)
+        super().remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and return a scan of what was written."""

@@ -6,15 +6,16 @@ As everywhere in Spark, names that start with `_` or `.` mark unfinished files a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import FAULT, mark_invalid_rows
 from spectadeck.operators.joins import union_all
 from spectadeck.schema import CARDS, EVENTS, HANDS, Table
-from spectadeck.sources.csv_records import parse_records
+from spectadeck.sources.csv_records import Dialect, parse_records
 from spectadeck.sources.paths import StoragePath, escape_name, escape_wildcards
 from spectadeck.sources.scratch import Scratch
 
@@ -31,10 +32,13 @@ class Export:
     table: Table
     folder: str
     prefix: str
-    enclosed: bool = True
+    dialect: Dialect = Dialect()
     header_lines: int = 1
     line_end: str = "\n"
 
+    def delimited_by(self, delimiter: str) -> Export:
+        return replace(self, dialect=replace(self.dialect, delimiter=delimiter))
+
     def covers_path(self) -> Column:
         """Whether `file_path` names one of these files."""
         return F.col("file_path").startswith(self.prefix)
@@ -42,7 +46,7 @@ class Export:
 
 CARD_FILES = Export(CARDS, folder="cards", prefix="cards_export")
 EVENT_FILES = Export(EVENTS, folder="log", prefix="viewer_events")
-HAND_FILES = Export(HANDS, folder="log", prefix="card_hands", enclosed=False)
+HAND_FILES = Export(HANDS, folder="log", prefix="card_hands", dialect=Dialect(enclosed=False))
 STANDARD_EXPORTS = (CARD_FILES, EVENT_FILES, HAND_FILES)
 
 
@@ -73,11 +77,12 @@ class Stage:
     def listing(self) -> DataFrame:
         """Every file's `folder`, `file_path`, `target_table` and `size_bytes`; none is opened."""
         folders = dict.fromkeys(export.folder for export in self.exports)
-        return union_all(map(self._list_folder, folders))
+        return union_all(self._list_folder(name, with_empty=True) for name in folders)
 
     def files(self, export: Export) -> DataFrame:
-        """The `file_path` of each of the export's files."""
-        return self._list_folder(export.folder).where(export.covers_path()).select("file_path")
+        """The `file_path` of each of the export's files that has any content."""
+        listed = self._list_folder(export.folder, with_empty=False)
+        return listed.where(export.covers_path()).select("file_path")
 
     def lines(self, export: Export, file_paths: Sequence[str] | None = None) -> DataFrame:
         """The lines of the export's files, or of the named ones, as input for `read_records`."""
@@ -98,23 +103,26 @@ class Stage:
         text = reader.text(folder.pattern, lineSep=export.line_end, recursiveFileLookup=True)
         return self._locate_lines(text, folder, export)
 
-    def _list_folder(self, name: str) -> DataFrame:
+    def _list_folder(self, name: str, with_empty: bool) -> DataFrame:
         folder = self.location / name
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        scan = self.spark.read.load(folder.pattern, "binaryFile", recursiveFileLookup=True)
+        files = scan.select(self._relative_path(folder).alias("file_path"), "length")
+        if with_empty:
+            # A scan has no row for a file of zero bytes, but the listing behind it names the file.
+            uris = pa.array([uri.replace(":///", ":/", 1) for uri in scan.inputFiles()], "string")
+            names = self.spark.createDataFrame(pa.table({"uri": uris}))
+            names = names.select(self._relative_path(folder, "uri").alias("file_path"))
+            files = names.join(files, "file_path", "left").fillna(0)
         targets = [
             F.when(export.covers_path(), export.table.name)
             for export in self.exports
             if export.folder == name
         ]
-        return (
-            reader.load(folder.pattern)
-            .withColumn("file_path", self._relative_path(folder))
-            .select(
-                F.lit(name).alias("folder"),
-                "file_path",
-                F.coalesce(*targets).alias("target_table"),
-                F.col("length").alias("size_bytes"),
-            )
+        return files.select(
+            F.lit(name).alias("folder"),
+            "file_path",
+            F.coalesce(*targets).alias("target_table"),
+            F.col("length").alias("size_bytes"),
         )
 
     def _locate_lines(self, text: DataFrame, folder: StoragePath, export: Export) -> DataFrame:
@@ -125,9 +133,9 @@ class Stage:
             F.col("value").alias("line_text"),
         ).where(export.covers_path())
 
-    def _relative_path(self, folder: StoragePath) -> Column:
+    def _relative_path(self, folder: StoragePath, uri: str = "_metadata.file_path") -> Column:
         # Spark itself reports paths with percent escapes.
-        stored = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(f"{folder}/") + 1))
+        stored = F.substr(_unescaped(F.col(uri)), F.lit(len(f"{folder}/") + 1))
         return _unescaped(stored) if self.escaped_names else stored
 
 
@@ -138,25 +146,37 @@ def read_records(
 
     The result has `file_path`, `line_no`, `line_text`, the typed columns and `fault`. Header lines
     are kept, with the fault 'header', so that a file without records still shows.
+    """
+
+    def parse(in_read_order: DataFrame) -> DataFrame:
+        parsed = parse_records(in_read_order, export.table, export.dialect)
+        return mark_invalid_rows(parsed, export.table, read_parent)
+
+    fault = F.expr(f"if(line_no <= {export.header_lines}, '{HEADER}', {FAULT})")
+    return numbered(lines, scratch, parse).withColumn(FAULT, fault)
+
+
+def numbered(
+    lines: DataFrame,
+    scratch: Scratch,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A stage's `lines` with their `line_no`, and with whatever columns `prepare` adds.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the blocks'
-    line counts then give the offsets, so no line is shuffled to be numbered. The parsed lines are
-    saved in between, which fixes the numbering and spares later checks from parsing again.
+    line counts then give the offsets, so no line is shuffled to be numbered. The prepared lines are
+    saved in between, which fixes the numbering and spares later steps from preparing them again.
     """
-    in_read_order = lines.withColumn("_ordinal", F.monotonically_increasing_id())
-    parsed = parse_records(in_read_order, export.table, export.enclosed)
-    parsed = scratch.save(mark_invalid_rows(parsed, export.table, read_parent))
-
+    prepared = scratch.save(prepare(lines.withColumn("_ordinal", F.monotonically_increasing_id())))
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = (
-        parsed.groupBy("file_path", "block_start")
+        prepared.groupBy("file_path", "block_start")
         .agg(F.count("*").alias("_lines"), F.max("_ordinal").alias("_last"))
         .select("file_path", "block_start", (lines_so_far - F.col("_last")).alias("_shift"))
     )
     return (
-        parsed.join(scratch.save(shifts), ["file_path", "block_start"])
+        prepared.join(scratch.save(shifts), ["file_path", "block_start"])
         .withColumn("line_no", F.expr("_ordinal + _shift"))
-        .withColumn(FAULT, F.expr(f"if(line_no <= {export.header_lines}, '{HEADER}', {FAULT})"))
         .drop("block_start", "_ordinal", "_shift")
     )
 

@@ -2,11 +2,12 @@
 
 Spark's own overwrite deletes a table before it writes, and its append shows files one by one.
 Here every change is written to a new `load=` folder first. It takes effect when a small numbered
-file lists the partitions that now make up the table, and the catalog entry is then pointed at
-them. That file also records how far each feeding job has got, so a retry is applied only once.
+file lists the partitions that now make up the table, and the view that bears the table's name is
+then pointed at them. That file also records how far each feeding job has got, so a retry is applied
+only once.
 
-Nothing is deleted, so running readers can finish; `unused_partitions` lists what a retention job
-may remove. A table must have one writer at a time.
+Replaced partitions stay in storage, so running readers can finish; `unused_partitions` lists them
+for a retention job. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,19 +16,29 @@ import json
 import re
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spectadeck.operators.joins import join_null_safe, union_all
+from spectadeck.functions.text import sql_literal
+from spectadeck.operators.joins import join_null_safe, row_differences, union_all
 from spectadeck.schema import Table
 from spectadeck.sources.paths import StoragePath
 
 # How far a job has got, by name: a batch number, a run number or any other rising counter.
 Progress = Mapping[str, int]
 
+# The files of this many writing tasks form one `piece=` folder. A change rewrites only the pieces
+# that hold a changed row, so its cost does not grow with the size of a week or a load.
+TASKS_PER_PIECE_SETTING = "spark.spectadeck.tasksPerPiece"
+DEFAULT_TASKS_PER_PIECE = 32
+
+_PARTITIONS_PER_STATEMENT = 500
+
 
 @dataclass(frozen=True)
 class Revision:
@@ -64,11 +75,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
         self.database = _identifier(database)
-        placement = f" LOCATION {_literal(str(StoragePath(spark, location)))}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{placement}")
+        place = f" LOCATION {sql_literal(str(StoragePath(spark, location)))}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{place}")
         self.location = StoragePath(
             spark, location or spark.catalog.getDatabase(database).locationUri
         )
+        # For each partition that this object wrote, the revision in which it replaced it again.
+        self._written: dict[str, dict[str, int | None]] = defaultdict(dict)
 
     def full_name(self, name: str) -> str:
         return f"{self.database}.{_identifier(name)}"
@@ -84,9 +97,7 @@ class Warehouse:
         while not is_missing(beyond):
             beyond *= 2
         newest = beyond // 2 + bisect_left(range(beyond // 2 + 1, beyond), True, key=is_missing)
-        if not newest:
-            return Revision()
-        return Revision(**json.loads(self._revision_file(table, newest).read_text()))
+        return self._revision_at(table, newest)
 
     def have_reached(self, progress: Progress | None, *tables: Table) -> bool:
         """Whether the step that gives the tables this `progress` is done and can be skipped."""
@@ -109,11 +120,24 @@ class Warehouse:
             rows = self.spark.table(self.full_name(table.name))
         return rows.selectExpr(*_quoted(table.columns))
 
+    def changes_since(self, table: Table, number: int) -> DataFrame | None:
+        """The `row_differences` from revision `number` to now; only changed partitions are read.
+
+        It is None if that is no cheaper than reading the table, or the old partitions are gone.
+        """
+        before = set(self._revision_at(table, number).partitions)
+        now = set(self.revision(table).partitions)
+        root = self.location / table.name
+        if not before & now or not all((root / partition).exists() for partition in before - now):
+            return None
+        sides = (self._scan(table, sorted(side)) for side in (before - now, now - before))
+        return row_differences(*(rows.selectExpr(*_quoted(table.columns)) for rows in sides))
+
     def attach(self, table: Table, path: str) -> None:
         """Make Parquet data kept elsewhere readable under the table's name. It is never changed."""
         self.spark.sql(
             f"CREATE TABLE {self.full_name(table.name)} ({table.ddl}) USING parquet"
-            f" LOCATION {_literal(str(StoragePath(self.spark, path)))}"
+            f" LOCATION {sql_literal(str(StoragePath(self.spark, path)))}"
         )
 
     def create(self, *tables: Table) -> None:
@@ -148,18 +172,20 @@ class Warehouse:
         rows: DataFrame | None,
         replacing: Sequence[DataFrame],
         progress: Progress | None = None,
+        where: Column | None = None,
         **only: Collection[str],
     ) -> None:
         """Delete what `replacing` matches and add `rows`, in one change.
 
-        Just the partitions that hold a match are rewritten, and `only` may narrow the search for
-        them as in `read`. `replacing` is evaluated twice and should hold each key once.
+        Just the partitions that hold a match are rewritten. The search for them may be narrowed by
+        `only`, as in `read`, and by a condition `where` that every match meets. `replacing` is
+        evaluated twice and should hold each key once.
         """
         current = self.revision(table)
         if current.has_reached(progress):
             self.create(table)
             return
-        affected = self._partitions_matching(table, current.select(**only), replacing)
+        affected = self._partitions_matching(table, current.select(**only), replacing, where)
         survivors = None
         if affected:
             survivors = self._scan(table, sorted(affected))
@@ -173,6 +199,19 @@ class Warehouse:
             progress={**current.progress, **(progress or {})},
         )
 
+    def apply_differences(
+        self,
+        table: Table,
+        differences: DataFrame,
+        progress: Progress | None = None,
+        **only: Collection[str],
+    ) -> None:
+        """Give each row of the saved `row_differences` its new number of copies, in one change."""
+        copies = F.explode(F.sequence(F.lit(1), "new_copies"))
+        rows = differences.where("new_copies > 0").withColumn("_copy", copies)
+        outdated = differences.where("old_copies > 0").select(*_quoted(table.key or table.columns))
+        self.upsert(table, rows, [outdated], progress, **only)
+
     def compact(self, table: Table, after: int = 0) -> None:
         """Merge the table's loads, or those since revision `after`, into one."""
         current = self.revision(table)
@@ -183,14 +222,25 @@ class Warehouse:
 
     def unused_partitions(self, table: Table) -> list[str]:
         """The folders of replaced partitions, and of writes that stopped or are still running."""
-        root = self.location / table.name
-        found = self._partitions_in(table, root.names())
-        unused = set(found) - set(self.revision(table).partitions)
-        return [f"{root}/{partition}" for partition in sorted(unused)]
+        unused = set(self._partitions_in(table, "load=*")) - set(self.revision(table).partitions)
+        return [f"{self.location}/{table.name}/{partition}" for partition in sorted(unused)]
+
+    def discard_replaced(self, table: Table, kept_revisions: int) -> None:
+        """Delete what this object itself wrote and none of the latest revisions uses any more.
+
+        It keeps a long-running job from piling up copies. Partitions of other runs are left alone.
+        """
+        written, newest = self._written[table.name], self.revision(table).number
+        for partition, replaced_in in list(written.items()):
+            if replaced_in is not None and replaced_in <= newest - kept_revisions + 1:
+                (self.location / f"{table.name}/{partition}").remove()
+                del written[partition]
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which stores no rows and follows its tables."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        # Unlike CREATE OR REPLACE, which drops the view first, ALTER is a single step.
+        verb = "ALTER" if self.spark.catalog.tableExists(self.full_name(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.full_name(name)} AS {query}")
 
     def _scan(self, table: Table, partitions: Sequence[str]) -> DataFrame:
         layout = dict.fromkeys(_partition_columns(table), "string")
@@ -205,12 +255,17 @@ class Warehouse:
         )
 
     def _partitions_matching(
-        self, table: Table, partitions: Sequence[str], matching: Sequence[DataFrame]
+        self,
+        table: Table,
+        partitions: Sequence[str],
+        matching: Sequence[DataFrame],
+        where: Column | None,
     ) -> set[str]:
         if not matching or not partitions:
             return set()
         names = _partition_columns(table)
         stored = self._scan(table, partitions)
+        stored = stored if where is None else stored.where(where)
         matches = union_all(
             join_null_safe(stored, keys, keys.columns, "left_semi").select(*names)
             for keys in matching
@@ -234,45 +289,56 @@ class Warehouse:
         added = []
         if rows is not None:
             folder = self.location / f"{table.name}/{load}"
-            rows.write.partitionBy(*table.partition_by).parquet(str(folder))
-            added = self._partitions_in(table, [load])
+            rows.write.partitionBy(*table.partition_by, "piece").parquet(str(folder))
+            added = self._partitions_in(table, load)
         revision = Revision(number, kept + added, dict(progress))
 
         draft = self.location / f"{table.name}/_revisions/draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(revision)))
         draft.move_to(self._revision_file(table, number))
+        written = self._written[table.name]
+        written |= dict.fromkeys(written.keys() & set(current.partitions).difference(kept), number)
+        written |= dict.fromkeys(added)
         self._register(table, revision)
 
-    def _partitions_in(self, table: Table, loads: list[str]) -> list[str]:
-        """The partitions found in storage under the given load folders."""
-        root, partitions = self.location / table.name, loads
-        for _ in table.partition_by:
-            partitions = [f"{path}/{name}" for path in partitions for name in (root / path).names()]
-        return partitions
+    def _partitions_in(self, table: Table, load: str) -> list[str]:
+        """The partitions found in storage under the load folders that match `load`."""
+        levels = (f"{name}=*" for name in _partition_columns(table)[1:])
+        return (self.location / table.name).glob("/".join([load, *levels]))
 
     def _is_registered(self, table: Table, revision: Revision) -> bool:
         name = self.full_name(table.name)
         if not self.spark.catalog.tableExists(name):
             return False
-        noted = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('revision')").first()
-        return noted.value == str(revision.number)
+        definition = self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+        return definition.split()[-1] == self._files_name(table, revision.number)
 
     def _register(self, table: Table, revision: Revision) -> None:
-        """Build the catalog entry aside and swap it in, so that it is never seen incomplete."""
-        name = self.full_name(table.name)
-        successor = f"{name}_{uuid.uuid4().hex[:8]}"
-        root = self.location / table.name
+        """Enter the revision under a name of its own, and then point the table's view at it.
+
+        The table's name thus always gives the old or the new rows, in just the declared columns.
+        """
+        files, root = self._files_name(table, revision.number), self.location / table.name
         layout = ", ".join(f"`{column}` string" for column in _partition_columns(table))
         self.spark.sql(
-            f"CREATE TABLE {successor} ({table.ddl}) USING parquet"
-            f" PARTITIONED BY ({layout}) LOCATION {_literal(str(root))}"
-            f" TBLPROPERTIES ('revision' = '{revision.number}')"
+            f"CREATE TABLE IF NOT EXISTS {files} ({table.ddl}) USING parquet"
+            f" PARTITIONED BY ({layout}) LOCATION {sql_literal(str(root))}"
         )
-        if revision.partitions:
-            clauses = " ".join(_partition_clause(root, path) for path in revision.partitions)
-            self.spark.sql(f"ALTER TABLE {successor} ADD {clauses}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        for partitions in batched(revision.partitions, _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(_partition_clause(root, path) for path in partitions)
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
+        self.publish_view(table.name, f"SELECT {', '.join(_quoted(table.columns))} FROM {files}")
+        if revision.number > 2:
+            # This forgets an entry but keeps its files. Readers may still use the previous entry.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._files_name(table, revision.number - 2)}")
+
+    def _files_name(self, table: Table, number: int) -> str:
+        return self.full_name(f"{table.name}__revision_{number}")
+
+    def _revision_at(self, table: Table, number: int) -> Revision:
+        if not number:
+            return Revision()
+        return Revision(**json.loads(self._revision_file(table, number).read_text()))
 
     def _revision_file(self, table: Table, number: int) -> StoragePath:
         return self.location / f"{table.name}/_revisions/{number}.json"
@@ -293,24 +359,30 @@ def _laid_out(table: Table, new_rows: DataFrame | None, survivors: DataFrame | N
         return [] if rows is None else [rows.selectExpr(*casts, *layout)]
 
     new, old = typed(new_rows), typed(survivors)
+    conf = (new + old)[0].sparkSession.conf
+    tasks = int(conf.get(TASKS_PER_PIECE_SETTING, str(DEFAULT_TASKS_PER_PIECE)))
+    piece = F.expr(f"spark_partition_id() div {tasks}")
     if table.sorted_by:
-        order = [*map(F.asc, table.partition_by), *map(F.asc_nulls_last, table.sorted_by)]
-        return union_all(new + old).repartitionByRange(*order).sortWithinPartitions(*order)
+        order = list(map(F.asc_nulls_last, table.sorted_by))
+        rows = union_all(new + old).repartitionByRange(*table.partition_by, *order)
+        return rows.withColumn("piece", piece).sortWithinPartitions(
+            *table.partition_by, "piece", *order
+        )
     if table.partition_by:
         # Unlike repartition, this spreads a large partition over several tasks. Survivors are
         # grouped by partition as they are read, and are not shuffled at all.
         new = [rows.hint("rebalance", *table.partition_by) for rows in new]
-    return union_all(new + old)
+    return union_all(new + old).withColumn("piece", piece)
 
 
 def _partition_columns(table: Table) -> list[str]:
-    return ["load", *table.partition_by]
+    return ["load", *table.partition_by, "piece"]
 
 
 def _partition_clause(root: StoragePath, partition: str) -> str:
     values = partition_values(partition).items()
-    spec = ", ".join(f"`{name}` = {_literal(value)}" for name, value in values)
-    return f"PARTITION ({spec}) LOCATION {_literal(f'{root}/{partition}')}"
+    spec = ", ".join(f"`{name}` = {sql_literal(value)}" for name, value in values)
+    return f"PARTITION ({spec}) LOCATION {sql_literal(f'{root}/{partition}')}"
 
 
 def _quoted(names: Collection[str]) -> list[str]:
@@ -321,7 +393,3 @@ def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid database or table name")
     return name
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

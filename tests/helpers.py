@@ -47,6 +47,19 @@ def event(event_id: int | None, seconds: float | None, kind: int | None = 0, **c
     return key | row | columns
 
 
+def line(event_id, user="1", label="", kind="0", second=0, card="", season="1", game="1") -> str:
+    """A CSV line of an event file."""
+    time = f"2025-03-03 10:00:{second:02}"
+    return f"{event_id},{user},{label},{kind},{time},,,{card},,,,,,{season},{game}"
+
+
+def put(stage_dir: Path, path: str, *lines: str) -> None:
+    """Stage a file with a header and `lines`."""
+    file = stage_dir / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{text}\n" for text in ("header", *lines)), encoding="utf-8")
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """`rows` in the table's types; a column that a row leaves out is null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])

@@ -7,9 +7,9 @@ import shutil
 from spectadeck.cli import main
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.registry import named_queries
-from spectadeck.schema import EVENTS, ROUNDS
+from spectadeck.schema import EVENTS
 from spectadeck.sources.dataset import restored_stage, table_path
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, put, tuples
 
 
 def test_list_describes_every_query_in_one_line(capsys):
@@ -31,14 +31,37 @@ def test_a_week_in_the_life_of_a_warehouse(spark, data_root, tmp_path):
         main(["rebuild", *target, "--stage", str(stage.location), "--seeds", data_dir])
         loaded = spark.table("weekly.viewer_events").count()
         main(["load-new", *target, "--stage", str(stage.location)])
+        main(["update", *target, "--stage", str(stage.location)])
+    spark.sql("DROP VIEW weekly.round_durations")
     assert spark.table("weekly.viewer_events").count() == loaded
 
     main(["deliver", data_dir, "--name", "first", "--merge", *target])
     main(["publish", *target])
     events = spark.table("weekly.viewer_events")
     assert events.count() > loaded
-    copied = spark.table("weekly_staging.prediction_rounds").select(*ROUNDS.columns)
-    assert_same_rows(copied, prediction_rounds(events))
+    assert_same_rows(spark.table("weekly_staging.prediction_rounds"), prediction_rounds(events))
+    assert not spark.table("weekly.round_durations").isEmpty()
+
+
+def test_inspect_reports_on_a_real_stage_with_its_own_delimiter(spark, tmp_path):
+    # The broken lines are made up for the test.
+    for name in ("card_hands_a.csv", "card_hands/again b.csv"):
+        put(tmp_path, f"stage/log/{name}", "1\t2\t3\tno", "x\ty\t3\tno", "1,2,3,no")
+    put(tmp_path, "stage/cards/notes.txt", "a", "b")
+    put(tmp_path, "stage/cards/swapped.txt", "b", "a")
+    (tmp_path / "stage/log/viewer_events 0%.csv").touch()
+    report = tmp_path / "report"
+    arguments = ["--stage", str(tmp_path / "stage"), "--report", str(report)]
+    main(["inspect", *arguments, "--delimiter", "card_hands", r"\t"])
+
+    assert tuples(spark.read.parquet(str(report / "files"))) == [
+        ("cards", "notes.txt", None, 11, 2, None, None, None, None),
+        ("cards", "swapped.txt", None, 11, 2, None, None, None, None),
+        ("log", "card_hands/again b.csv", "card_hands", 34, 3, 1, 1, 3, None),
+        ("log", "card_hands_a.csv", "card_hands", 34, 3, 1, 1, 3, "card_hands/again b.csv"),
+        ("log", "viewer_events 0%.csv", "viewer_events", 0, 0, 0, 0, None, None),
+    ]
+    assert spark.read.parquet(str(report / "errors")).count() == 6
 
 
 def test_stream_catches_up_with_a_feed(spark, awkward_dir, tmp_path):

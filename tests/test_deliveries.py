@@ -14,6 +14,7 @@ from spectadeck.plans.deliveries import (
     append_hands,
     merge_events,
 )
+from spectadeck.plans.lookups import cluster, look_up
 from spectadeck.plans.publishing import (
     ROUND_DURATIONS_VIEW,
     ROUNDS_MODEL,
@@ -138,6 +139,32 @@ def test_a_refresh_recomputes_only_touched_viewers_also_after_a_stop(filled, del
     assert tuples(filled.read(ROUNDS), "user_id", "start_event_id") == [(2, 3), (5, 6)]
 
 
+def test_a_corrected_event_rewrites_only_the_week_whose_rounds_change(spark, filled):
+    weekly = [event(10 * n + k, n * 7 * 86400 + k, k) for n in (1, 2, 3) for k in (0, 2)]
+    filled.append(EVENTS, frame(spark, EVENTS, weekly))
+    publish(filled, ROUNDS_MODEL)
+    corrected = receipt(1, weekly[3] | {"message_type": "card_voided"})
+    merge_events(filled, frame(spark, INCOMING_EVENTS, [corrected]), "correction")
+    refresh(filled, ROUNDS_MODEL)
+
+    for table in (EVENTS, ROUNDS):
+        (replaced,) = filled.unused_partitions(table)
+        assert "week=2025-03-17" in replaced
+    assert_same_rows(filled.read(ROUNDS), prediction_rounds(filled.read(EVENTS)))
+
+
+def test_a_lookup_is_never_stale_even_after_a_stop_in_mid_change(spark, filled, delivery):
+    filled.append(EVENTS, frame(spark, EVENTS, [event(9, 10**7, user_id=9)]))
+    lookup = cluster(filled, EVENTS, "user_id")
+    with stopping_at(lookup.copy):
+        merge_events(filled, delivery, "week 1")
+    assert tuples(look_up(filled, lookup, "user_id", 1), "event_id") == [(1,), (5,)]
+    assert len(filled.unused_partitions(lookup.copy)) == 3, "two abandoned buckets and one replaced"
+
+    purge_season(filled, "s2")
+    assert_same_rows(filled.read(lookup.copy), filled.read(EVENTS))
+
+
 def test_a_refresh_notices_other_changes_and_a_copy_does_not(spark, filled):
     staging = scratch_warehouse(spark)
     publish(filled, ROUNDS_MODEL)

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import UTC, datetime
-from pathlib import Path
 
 import pytest
 
 from spectadeck.definitions import sql_definition
-from spectadeck.plans import queries
+from spectadeck.plans import loading, queries
 from spectadeck.plans.loading import (
     load_history,
     load_new_files,
@@ -20,30 +19,20 @@ from spectadeck.plans.loading import (
     load_table,
     quarantine_of,
 )
-from spectadeck.plans.rebuild import Seeds, ingest_all, rebuild_warehouse, season_summary
+from spectadeck.plans.rebuild import ingest_all, rebuild_warehouse, table_summary
+from spectadeck.plans.seeding import Seeds
 from spectadeck.plans.strict_loading import load_all_or_nothing
 from spectadeck.schema import EVENTS, GAME_SEASONS, GAMES, ROUNDS, Table
-from spectadeck.sources.csv_records import parse_records
+from spectadeck.sources.csv_records import Dialect, parse_records
 from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.line_archive import ARCHIVES, ExtractedFiles
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import Stage
-from tests.helpers import frame, run_sql, settings, stopping_at, tuples
+from tests.helpers import frame, line, put, run_sql, settings, stopping_at, tuples
 
 SEASONS = [{"season_id": 1, "game_id": 1}, {"season_id": 2, "game_id": 2}]
 
 
-def line(event_id, user="1", label="", kind="0", second=0, card="", season="1", game="1") -> str:
-    time = f"2025-03-03 10:00:{second:02}"
-    return f"{event_id},{user},{label},{kind},{time},,,{card},,,,,,{season},{game}"
-
-
-def put(stage_dir: Path, path: str, *lines: str) -> None:
-    file = stage_dir / path
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_text("".join(f"{text}\n" for text in ("header", *lines)), encoding="utf-8")
-
-
 def stored_ids(warehouse) -> list[int]:
     return [event_id for (event_id,) in tuples(warehouse.read(EVENTS), "event_id")]
 
@@ -78,7 +67,7 @@ def test_the_dialect(spark):
     faulty |= dict.fromkeys(["a, 1,", 'a,"",', "a,2147483648,", "a,1,2025-03-03"], "bad_value")
     lines = frame(spark, ARCHIVES["log"], [{"line_text": text} for text in (*valid, *faulty)])
 
-    rows = tuples(parse_records(lines, table, enclosed=True), "line_text", "fault", *table.columns)
+    rows = tuples(parse_records(lines, table, Dialect()), "line_text", "fault", *table.columns)
     assert {row[0]: row[2:] for row in rows if row[1] is None} == valid
     assert {row[0]: row[1] for row in rows if row[1] is not None} == faulty
 
@@ -139,6 +128,15 @@ def test_new_files_load_once_wherever_a_run_is_stopped(stage, tmp_path, seeded,
     ]
 
 
+def test_very_many_new_files_are_loaded_in_several_runs(stage, tmp_path, seeded, monkeypatch):
+    monkeypatch.setattr(loading, "FILES_PER_RUN", 2)
+    for number in range(3):
+        put(tmp_path, f"log/viewer_events_{number}.csv", line(number), line(9))
+    load_new_files(stage, seeded, EVENTS)
+    assert tuples(load_history(seeded, EVENTS), "loaded_rows") == [(1,), (1,), (2,)]
+    assert stored_ids(seeded) == [0, 1, 2, 9]
+
+
 def test_a_strictly_rejected_file_does_not_block_later_ones(stage, tmp_path, seeded):
     for number in range(1, 6):
         put(tmp_path, f"log/viewer_events_{number}.csv", line(number), line(number + 1))
@@ -187,7 +185,7 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_tables(stage, tmp_pa
     finished = warehouse.revision(EVENTS)
     rebuild_warehouse(stage, warehouse, staging, seeds, run_id="monday")
     assert warehouse.revision(EVENTS) == finished
-    assert tuples(season_summary(warehouse, staging)) == [(1, 1, 2, 1, 1, 0, 1, 30, 1)]
+    assert tuples(table_summary(warehouse, staging)) == [(1, 1, 2, 1, 1, 0, 1, 30, 1)]
 
 
 def test_ingesting_replaces_what_was_loaded_and_new_files_follow_on(stage, tmp_path, seeded, seeds):

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spectadeck.functions.totals import counted, summed
-from spectadeck.operators.rounds import prediction_rounds
+from spectadeck.operators.rounds import prediction_rounds, round_facts
+from spectadeck.operators.sequences import event_session_tags, next_event_gap
 from spectadeck.operators.sessions import viewing_sessions
+from spectadeck.operators.slicing import SLICE
 from spectadeck.operators.timeline import Timeline
 from spectadeck.plans import lookups
+from spectadeck.plans.queries import clustered_hand_lookup
+from spectadeck.reports.audience import viewer_funnel
 from spectadeck.schema import EVENTS, HANDS
 from spectadeck.sources.dataset import read_events, warehouse_over
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, event, write_dataset
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -54,19 +58,37 @@ def test_summaries_drop_ordinary_keys_before_they_shuffle(spark):
     assert sum("LeftOuter" in line for line in key_joins) == 1
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize("build", [next_event_gap, event_session_tags, viewer_funnel, round_facts])
+def test_a_chain_over_a_cut_key_scans_the_log_once(spark, tmp_path, build):
+    one_long_round = [event(n, n, n % 2) for n in range(600)] + [event(600, 600, 2)]
+    chained = build(read_events(spark, write_dataset(tmp_path, {EVENTS.name: one_long_round})))
+    plan = plan_of(chained)
+    assert plan.count("FileScan") == 1
+    assert any("Exchange hashpartitioning" in line and SLICE in line for line in plan.splitlines())
+
+
 def test_a_lookup_opens_one_bucket_and_filters_in_the_scan(spark, awkward_dir):
     warehouse = warehouse_over(spark, awkward_dir, EVENTS)
-    copy = lookups.cluster(warehouse, EVENTS, "message_type", "reason")
-    for column in ("message_type", "reason"):
-        found = lookups.look_up(warehouse, copy, column, "")
+    lookup = lookups.cluster(warehouse, EVENTS, "message_type", "reason")
+    for column in lookup.columns:
+        found = lookups.look_up(warehouse, lookup, column, "")
         assert_same_rows(found, warehouse.read(EVENTS).where(f"{column} = ''"))
-        assert len(found.inputFiles()) < len(warehouse.read(copy).inputFiles()) / 3
+        assert len(found.inputFiles()) < len(warehouse.read(lookup.copy).inputFiles()) / 3
         assert f"EqualTo({column}," in plan_of(found)
 
 
-def test_a_lookup_of_very_many_values_becomes_a_join(spark, awkward_dir):
+def test_the_hand_lookup_opens_a_small_multiple_of_what_it_returns(spark, data_root):
+    found = clustered_hand_lookup(spark, str(data_root / "sf0.01"))
+    opened = [path for path in found.inputFiles() if HANDS.name in path]
+    assert spark.read.parquet(*opened, recursiveFileLookup=True).count() < 4 * found.count()
+
+
+def test_a_lookup_prunes_however_many_values_are_wanted(spark, awkward_dir):
     warehouse = warehouse_over(spark, awkward_dir, HANDS)
-    copy = lookups.cluster(warehouse, HANDS, "card_id")
-    wanted = spark.range(5, 2 * lookups.MAX_LISTED_VALUES).toDF("card_id")
-    found = lookups.look_up_all(warehouse, copy, wanted)
+    lookup = lookups.cluster(warehouse, HANDS, "card_id")
+    found = lookups.look_up_all(warehouse, lookup, spark.range(5000).selectExpr("5L AS card_id"))
+    assert_same_rows(found, warehouse.read(HANDS).where("card_id = 5"))
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 1
+    found = lookups.look_up_all(warehouse, lookup, spark.range(5, 2000).toDF("card_id"))
     assert_same_rows(found, warehouse.read(HANDS).where("card_id >= 5"))

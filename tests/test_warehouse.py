@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from spectadeck.schema import EVENTS, GAMES, SESSIONS
+from spectadeck.schema import EVENTS, GAMES, HANDS, SESSIONS
 from spectadeck.sources.paths import StoragePath
 from spectadeck.sources.scratch import Scratch, checkpoint_root
-from spectadeck.sources.warehouse import Warehouse
-from tests.helpers import at, event, frame, stopping_at, tuples
+from spectadeck.sources.warehouse import TASKS_PER_PIECE_SETTING, Warehouse
+from tests.helpers import Stopped, at, event, frame, settings, stopping_at, tuples
 
 WEEK_S = 7 * 86400
 
@@ -23,7 +23,8 @@ def ids(rows) -> list[int]:
 def assert_holds(warehouse: Warehouse, *event_ids: int) -> None:
     """Both the library and plain SQL see exactly these events."""
     assert ids(warehouse.read(EVENTS)) == list(event_ids)
-    assert ids(warehouse.spark.table(warehouse.full_name(EVENTS.name))) == list(event_ids)
+    by_name = warehouse.spark.table(warehouse.full_name(EVENTS.name))
+    assert ids(by_name) == list(event_ids) and dict(by_name.dtypes) == EVENTS.columns
 
 
 @pytest.fixture
@@ -91,6 +92,49 @@ def test_a_stop_just_before_the_catalog_update_is_made_good(spark, filled, monke
     assert_holds(filled, 1, 2, 3, 4)
 
 
+@pytest.mark.parametrize("step", ["CREATE TABLE", "ALTER TABLE", "ALTER VIEW", "DROP TABLE"])
+def test_a_table_stays_readable_through_every_catalog_step(spark, filled, monkeypatch, step):
+    filled.compact(EVENTS)
+    run = spark.sql
+
+    def run_or_stop(statement: str):
+        if statement.startswith(step):
+            raise Stopped
+        return run(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(spark, "sql", run_or_stop)
+        filled.append(EVENTS, frame(spark, EVENTS, [event(4, 0)]))
+    shown = ids(spark.table(filled.full_name(EVENTS.name)))
+    assert shown == ([1, 2, 3, 4] if step == "DROP TABLE" else [1, 2, 3])
+    filled.create(EVENTS)
+    assert_holds(filled, 1, 2, 3, 4)
+
+
+def test_one_deleted_row_rewrites_one_piece_of_a_large_load(spark, warehouse):
+    hands = spark.range(800).selectExpr(*(f"id AS {name}" for name in HANDS.columns))
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {TASKS_PER_PIECE_SETTING: "2", **many_tasks}):
+        warehouse.replace(HANDS, hands)
+    before = warehouse.revision(HANDS)
+    warehouse.delete(HANDS, hands.where("event_id = 5").select("event_id"))
+
+    assert len(before.partitions) == 4 and len(warehouse.unused_partitions(HANDS)) == 1
+    changes = warehouse.changes_since(HANDS, before.number)
+    assert tuples(changes, "event_id", "old_copies", "new_copies") == [(5, 1, 0)]
+
+
+def test_a_run_discards_only_old_partitions_that_it_wrote_itself(spark, filled):
+    later_run = Warehouse(spark, filled.database, str(filled.location))
+    for second in range(4):
+        moved = frame(spark, EVENTS, [event(1, second)])
+        later_run.upsert(EVENTS, moved, [moved.select("event_id")])
+    later_run.discard_replaced(EVENTS, kept_revisions=2)
+
+    assert [path.split("load=")[1][0] for path in filled.unused_partitions(EVENTS)] == ["1", "4"]
+    assert_holds(filled, 1, 2, 3)
+
+
 def test_the_newest_of_many_revisions_is_found(warehouse):
     for number in range(1, 10):
         warehouse.reset(GAMES)
