@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import accepted, mark_invalid_rows, rejected
-from spectadeck.operators.joins import having_keys_of
+from spectadeck.operators.joins import having_keys_of, in_range_of
 from spectadeck.plans.deliveries import RECEIPT_ORDER, REJECTED_RECEIPTS, latest_receipts
 from spectadeck.plans.loading import load_lines, quarantine_of
 from spectadeck.schema import EVENTS, RECEIPT_COLUMNS
@@ -47,21 +47,18 @@ def latest_events(receipts: DataFrame, warehouse: Warehouse) -> StreamingJob:
         with Scratch(warehouse.spark) as scratch:
             batch = scratch.save(batch)
             checked = mark_invalid_rows(batch, EVENTS, warehouse.read)
-            newly_invalid = (
-                rejected(checked)
-                .distinct()
-                .join(warehouse.read(INVALID_RECEIPTS), "receipt_id", "left_anti")
-            )
+            known = warehouse.read(INVALID_RECEIPTS).where(in_range_of(batch, ["receipt_id"]))
+            newly_invalid = rejected(checked).distinct().join(known, "receipt_id", "left_anti")
             warehouse.append(INVALID_RECEIPTS, newly_invalid, progress)
 
-            version = F.struct(*RECEIPT_ORDER)
-            stored = having_keys_of(warehouse.read(LATEST_EVENTS), batch, EVENTS.key)
+            version, is_near = F.struct(*RECEIPT_ORDER), in_range_of(batch, EVENTS.key)
+            stored = having_keys_of(warehouse.read(LATEST_EVENTS).where(is_near), batch, EVENTS.key)
             newer = scratch.save(
                 latest_receipts(accepted(checked))
                 .join(stored.select("event_id", version.alias("held")), "event_id", "left")
                 .where(F.isnull("held") | (version > F.col("held")))
             )
             outdated = newer.where("held IS NOT NULL").select("event_id")
-            warehouse.upsert(LATEST_EVENTS, newer, [outdated], progress)
+            warehouse.upsert(LATEST_EVENTS, newer, [outdated], progress, where=is_near)
 
     return StreamingJob(warehouse, LATEST_EVENTS, receipts, apply, (INVALID_RECEIPTS,))

@@ -1,15 +1,19 @@
-"""Live sessions and rounds, revised wherever a batch touches them, however late its events."""
+"""Live sessions and rounds, revised wherever a batch touches them, however late its events.
+
+A batch reads only the weeks that it can affect, meets stored rows by viewer key and day, and
+rewrites only the partitions whose rows really change.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present, has_type
-from spectadeck.functions.time import seconds_between, utc_date
-from spectadeck.operators.joins import having_keys_of, join_null_safe, union_all
+from spectadeck.functions.time import DAY_S, add_seconds, seconds_between, utc_date
+from spectadeck.operators.joins import having_keys_of, join_null_safe, row_differences, union_all
 from spectadeck.operators.rounds import STANDARD_RULES, prediction_rounds
 from spectadeck.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans
 from spectadeck.plans.publishing import ROUNDS_MODEL
@@ -19,6 +23,7 @@ from spectadeck.schema import (
     EVENTS,
     OUTCOMES,
     ROUNDS,
+    UNDATED_WEEK,
     VIEWER_KEY,
     Table,
     by_week_of_time,
@@ -28,14 +33,29 @@ from spectadeck.sources.warehouse import Progress, Warehouse
 from spectadeck.streaming.history import record
 from spectadeck.streaming.runner import StreamingJob
 
+# Sessions of a day or more are kept apart as undated. All others end within a day of any event
+# that could join them, so the weeks to search follow from the batch alone.
 LIVE_SESSIONS = replace(
-    CORRECTED_SESSIONS, name="live_sessions", partition_by=by_week_of_time("session_end")
+    CORRECTED_SESSIONS,
+    name="live_sessions",
+    partition_by=by_week_of_time(f"if(duration_s < {DAY_S}, session_end, NULL)"),
 )
-LIVE_ROUNDS = replace(ROUNDS, name="live_rounds", partition_by=by_week_of_time("round_end"))
-_PLAYS = Table(
-    "live_rounds_history",
-    EVENTS.pick(*ROUNDS_MODEL.reads),
-    partition_by=EVENTS.partition_by,
+LIVE_ROUNDS = replace(ROUNDS, name="live_rounds")
+PLAYS = Table(
+    "live_rounds_history", EVENTS.pick(*ROUNDS_MODEL.reads), partition_by=EVENTS.partition_by
+)
+# What each batch added to a viewer's day. It tells which weeks of the history a batch needs.
+_PLAY_DAYS = Table(
+    "live_rounds_days",
+    {
+        **EVENTS.pick(*VIEWER_KEY),
+        "day": "date",
+        "batch": "bigint",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "lowest_outcome_id": "bigint",
+        "last_outcome": "struct<at: timestamp, falling_id: bigint>",
+    },
 )
 
 
@@ -46,20 +66,28 @@ def live_sessions(
 
     The sessions are their own state: new activity is merged with them, and no event is kept.
     """
+    start, end = add_seconds("session_start", -gap_s), add_seconds("session_end", gap_s)
+    in_reach = (seconds_between("session_end", "new_from") < gap_s) & (
+        seconds_between("new_until", "session_start") < gap_s
+    )
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with Scratch(warehouse.spark) as scratch:
             spans = scratch.save(activity_spans(batch, gap_s))
-            reach = spans.groupBy(*VIEWER_KEY).agg(
-                F.min("session_start").alias("new_from"), F.max("session_end").alias("new_until")
+            weeks = {UNDATED_WEEK, *_weeks_of(spans.select(_days(start, add_seconds(end, DAY_S))))}
+            reach = spans.select(
+                *VIEWER_KEY,
+                _days(start, end),
+                F.col("session_start").alias("new_from"),
+                F.col("session_end").alias("new_until"),
             )
-            in_reach = (seconds_between("session_end", "new_from") < gap_s) & (
-                seconds_between("new_until", "session_start") < gap_s
-            )
-            stored = join_null_safe(warehouse.read(LIVE_SESSIONS), reach, VIEWER_KEY)
-            nearby = scratch.save(stored.where(in_reach).select(*LIVE_SESSIONS.columns))
+            stored = warehouse.read(LIVE_SESSIONS, week=weeks)
+            stored = stored.select("*", _days("session_start", "session_end"))
+            met = join_null_safe(stored, reach, [*VIEWER_KEY, "day"]).where(in_reach)
+            nearby = scratch.save(met.select(*LIVE_SESSIONS.columns).distinct())
             merged = merge_spans(union_all([nearby, spans]), gap_s)
-            warehouse.upsert(LIVE_SESSIONS, merged, [nearby.select(*LIVE_SESSIONS.key)], progress)
+            outdated = nearby.select(*LIVE_SESSIONS.key)
+            warehouse.upsert(LIVE_SESSIONS, merged, [outdated], progress, week=weeks)
 
     feed = events.where(all_present([EVENT_TIME])).select(*VIEWER_KEY, EVENT_TIME)
     return StreamingJob(warehouse, LIVE_SESSIONS, feed, apply)
@@ -73,53 +101,79 @@ def live_rounds(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        arrivals = record(warehouse, _PLAYS, batch, progress)
-        rounds = warehouse.read(LIVE_ROUNDS)
+        (number,) = progress.values()
+        new_plays = record(warehouse, PLAYS, batch, progress).rows
+        warehouse.append(_PLAY_DAYS, _play_days(new_plays, number), progress)
+        days = having_keys_of(warehouse.read(_PLAY_DAYS), new_plays, VIEWER_KEY)
         with Scratch(warehouse.spark) as scratch:
-            stretches = scratch.save(_stretches_to_replay(rounds, arrivals.rows))
-            plays = scratch.save(_within(warehouse.read(_PLAYS), EVENT_TIME, stretches))
-            outdated = _within(rounds, "round_end", stretches).select("end_event_id").distinct()
-            warehouse.upsert(
-                LIVE_ROUNDS, prediction_rounds(plays), [scratch.save(outdated)], progress
-            )
-
-    feed = events.where(STANDARD_RULES.is_play()).select(*_PLAYS.columns)
-    return StreamingJob(warehouse, LIVE_ROUNDS, feed, apply, (_PLAYS,))
+            stretches = scratch.save(_stretches_to_replay(days, number))
+            weeks = _weeks_of(stretches)
+            plays = scratch.save(_within(warehouse.read(PLAYS, week=weeks), EVENT_TIME, stretches))
+            stored = _within(warehouse.read(LIVE_ROUNDS, week=weeks), "round_end", stretches)
+            changes = scratch.save(row_differences(stored, prediction_rounds(plays)))
+            warehouse.apply_differences(LIVE_ROUNDS, changes, progress, week=weeks)
+
+    feed = events.where(STANDARD_RULES.is_play()).select(*PLAYS.columns)
+    return StreamingJob(warehouse, LIVE_ROUNDS, feed, apply, (PLAYS, _PLAY_DAYS))
+
+
+def _play_days(plays: DataFrame, batch: int) -> DataFrame:
+    is_outcome = has_type(*OUTCOMES)
+    outcome = F.struct(F.col(EVENT_TIME).alias("at"), F.bitwise_not("event_id").alias("falling_id"))
+    return plays.groupBy(*VIEWER_KEY, utc_date(EVENT_TIME).alias("day")).agg(
+        F.lit(batch).alias("batch"),
+        F.min(EVENT_TIME).alias("first_at"),
+        F.max(EVENT_TIME).alias("last_at"),
+        F.min(F.when(is_outcome, F.col("event_id"))).alias("lowest_outcome_id"),
+        F.max(F.when(is_outcome, outcome)).alias("last_outcome"),
+    )
 
 
-def _stretches_to_replay(rounds: DataFrame, new_plays: DataFrame) -> DataFrame:
-    """The times, past `since` and up to `until`, in which a viewer's rounds may have changed.
+def _stretches_to_replay(play_days: DataFrame, batch: int) -> DataFrame:
+    """The parts of each `day`, past `since` and up to `until`, whose rounds `batch` may change.
 
-    The end of a stored round separates a history into independent parts, unless a new outcome
-    with a smaller id is timed at or after it. Each day's last end is tried as such a fence, and a
-    stretch runs between the two fences around a new event. A missing bound is open.
+    An outcome separates a history into independent parts if none with a smaller id is timed at or
+    after it. Each day's last outcome of the earlier batches is tried as such a fence, and all
+    between the two fences around a new event is replayed. A missing bound is open.
     """
-    news = new_plays.groupBy(*VIEWER_KEY, utc_date(EVENT_TIME).alias("day")).agg(
-        F.min(F.when(has_type(*OUTCOMES), F.col("event_id"))).alias("new_outcome_id"),
-        F.explode(F.array(F.min(EVENT_TIME), F.max(EVENT_TIME))).alias("at"),
-    )
-    last_ends = (
-        having_keys_of(rounds, new_plays, VIEWER_KEY)
-        .groupBy(*VIEWER_KEY, utc_date("round_end").alias("day"))
-        .agg(F.max("end_event_id").alias("end_id"), F.max("round_end").alias("at"))
+    is_new = F.col("batch") == batch
+    days = play_days.groupBy(*VIEWER_KEY, "day").agg(
+        F.max("last_at").alias("last_at"),
+        F.min("lowest_outcome_id").alias("lowest_id"),
+        F.max(F.when(~is_new, F.col("last_outcome"))).alias("tried"),
+        F.min(F.when(is_new, F.col("lowest_outcome_id"))).alias("lowest_new_id"),
+        F.min(F.when(is_new, F.col("first_at"))).alias("first_new"),
+        F.max(F.when(is_new, F.col("last_at"))).alias("last_new"),
     )
-    viewer = Window.partitionBy(*VIEWER_KEY)
-    lowest_new_id = F.min("new_outcome_id").over(viewer.orderBy(F.desc("day")))
-    holds = F.expr("end_id IS NOT NULL AND coalesce(end_id < lowest_new_id, true)")
-    earlier = viewer.orderBy("at", "end_id").rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.partitionBy(*VIEWER_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    rival_id = F.least("lowest_new_id", F.min("lowest_id").over(others.orderBy(F.desc("day"))))
+    holds = F.coalesce(F.bitwise_not("tried.falling_id") < rival_id, F.lit(True))
+    halves = """stack(2,
+        fences, timestamp(NULL), fence, first_new <= coalesce(fence, first_new), true,
+        fences + 1, fence, timestamp(NULL), last_new > fence, last_at > fence
+    ) AS (stretch, since, until, has_news, has_plays)"""
     return (
-        union_all([news, last_ends])
-        .withColumn("lowest_new_id", lowest_new_id)
-        .withColumn("fence", F.when(holds, F.col("at")))
-        .withColumn("since", F.max("fence").over(earlier))
-        .withColumn("until", F.min("fence").over(viewer.orderBy(F.desc("at"))))
-        .where("end_id IS NULL")
-        .select(*VIEWER_KEY, "since", "until")
-        .distinct()
+        days.withColumn("fence", F.when(holds, F.col("tried.at")))
+        .withColumn("fences", F.count("fence").over(others.orderBy("day")))
+        .selectExpr(*VIEWER_KEY, "day", halves)
+        .where("has_plays")
+        .withColumn("replayed", F.max("has_news").over(Window.partitionBy(*VIEWER_KEY, "stretch")))
+        .where("replayed")
+        .select(*VIEWER_KEY, "day", "since", "until")
     )
 
 
 def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
-    """The rows timed in one of their viewer's stretches, of which there is one a day at most."""
     inside = f"(since IS NULL OR {time} > since) AND (until IS NULL OR {time} <= until)"
-    return rows.join(stretches, list(VIEWER_KEY)).where(inside).select(*rows.columns)
+    met = rows.withColumn("day", utc_date(time)).join(stretches, [*VIEWER_KEY, "day"])
+    return met.where(inside).select(*rows.columns)
+
+
+def _days(start: Column | str, end: Column | str) -> Column:
+    """One row for each UTC `day` from `start` to `end`."""
+    numbers = F.sequence(F.unix_date(utc_date(start)), F.unix_date(utc_date(end)))
+    return F.explode(F.transform(numbers, lambda day: F.date_from_unix_date(day))).alias("day")
+
+
+def _weeks_of(days: DataFrame) -> set[str]:
+    return {week for (week,) in days.selectExpr("string(trunc(day, 'week'))").distinct().collect()}

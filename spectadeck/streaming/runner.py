@@ -18,6 +18,9 @@ from spectadeck.sources.warehouse import Progress, Warehouse
 # After this many batches their loads are merged, after this many merges those, and so on. A table
 # thus stays in few pieces, and each row is rewritten only a few times.
 LOADS_PER_MERGE = 16
+# A running job deletes the partitions that it wrote and then replaced, once they are this many
+# revisions old. Readers have that long to finish.
+KEPT_REVISIONS = 24
 
 
 @dataclass(frozen=True)
@@ -62,3 +65,4 @@ class StreamingJob:
                 span *= LOADS_PER_MERGE
             if span > 1:
                 self.warehouse.compact(table, after=upcoming - span)
+            self.warehouse.discard_replaced(table, KEPT_REVISIONS)

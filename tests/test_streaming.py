@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -111,6 +112,32 @@ def test_a_late_outcome_with_a_small_id_swallows_days_of_stored_rounds(warehouse
     assert revised == [(0, 2), (10, 5), (40, 42)]
 
 
+def test_a_late_event_finds_a_session_that_ends_weeks_later(warehouse, tmp_path):
+    batches = [event(number, number * 1500) for number in range(1500)], [event(-1, -1799)]
+    tables = after_each_batch(models.live_sessions, warehouse, tmp_path, *batches)
+    assert [tuples(table, "event_count") for table in tables] == [[(1500,)], [(1501,)]]
+
+
+@pytest.mark.parametrize("job_of", [models.live_sessions, models.live_rounds])
+def test_a_small_batch_reads_and_rewrites_only_the_weeks_it_affects(warehouse, tmp_path, job_of):
+    history = [event(10 * day + k, day * DAY_S + 9 * k, k) for day in range(70) for k in (0, 2)]
+    late = [event(1000 + day, day * DAY_S + 5, 1, selected_card_id=7) for day in (9, 51)]
+    tables = after_each_batch(job_of, warehouse, tmp_path, history, late)
+    stored = set(next(tables).inputFiles())
+    scan, scanned = warehouse._scan, []
+    warehouse._scan = lambda table, paths: scanned.extend(paths) or scan(table, paths)
+    revised = next(tables)
+
+    def weeks(paths) -> set[str]:
+        return set(re.findall(r"week=([\d-]+)", " ".join(paths)))
+
+    # The last scan is that of the whole table for this test.
+    del scanned[-len(weeks(stored)) :]
+    rewritten = stored - set(revised.inputFiles())
+    assert weeks(scanned) == weeks(rewritten) == {"2025-03-10", "2025-04-21"}
+    assert revised.count() == 70
+
+
 def test_a_long_stream_merges_its_small_loads(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "LOADS_PER_MERGE", 2)
     batches = [[event(hour, hour * 3600)] for hour in range(3)]
