@@ -1,25 +1,76 @@
 """A hidden Markov model over numbered symbols, with the scaled recursions of Rabiner (1989).
 
-Sequences are advanced side by side, longest first, so each step is one small matrix product over
-all the sequences that are still running.
+Sequences are advanced side by side, so each step is one small matrix product over all that are
+still running. A long sequence is first cut into segments, and what each knows of the others is
+worked out exactly from their transfer matrices. Steps and memory are thus bounded for any length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from spectadeck.llm.arrays import bounds_of, index_ranges
+from spectadeck.llm.arrays import bounds_of, index_ranges, owners_of
 
-# Symbols whose forward probabilities are held at once, unless one sequence is longer.
+SEGMENT_SYMBOLS = 2048
+# Symbols whose forward probabilities are held at once.
 SYMBOLS_PER_SWEEP = 1 << 19
 
 _STICKINESS = 0.95
 _JITTER = 0.3
 
 
+class _Sweep(NamedTuple):
+    """The first `symbols` of some `segments`, then all second ones, and so on.
+
+    `steps` are the bounds of those groups, and `lanes` tell the place of each symbol's segment.
+    """
+
+    segments: np.ndarray
+    symbols: np.ndarray
+    steps: list[int]
+    lanes: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Segments:
+    """Consecutive parts of sequences. A part that `goes_on` has the full length."""
+
+    symbols: np.ndarray
+    bounds: np.ndarray
+    sequences: np.ndarray
+    opens: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, bounds: np.ndarray) -> _Segments:
+        parts = -(-np.diff(bounds) // SEGMENT_SYMBOLS)
+        sequences, numbers = owners_of(bounds_of(parts)), index_ranges(0 * parts, parts)
+        starts = bounds[sequences] + numbers * SEGMENT_SYMBOLS
+        return cls(symbols, np.append(starts, bounds[-1]), sequences, numbers == 0)
+
+    @property
+    def goes_on(self) -> np.ndarray:
+        return ~np.roll(self.opens, -1)
+
+    def sweeps(self, wanted: np.ndarray | None = None) -> Iterator[_Sweep]:
+        """The segments in bounded groups: first those that go on, then the others by length."""
+        lengths = np.diff(self.bounds)
+        order = np.argsort(-lengths - self.goes_on, kind="stable")
+        order = order if wanted is None else order[wanted[order]]
+        groups = bounds_of(lengths[order])[:-1] // SYMBOLS_PER_SWEEP
+        for group in np.unique(groups):
+            segments = order[groups == group]
+            times = np.arange(lengths[segments[0]])
+            running = np.searchsorted(-lengths[segments], -times)
+            lanes = index_ranges(0 * running, running)
+            symbols = self.symbols[self.bounds[segments][lanes] + np.repeat(times, running)]
+            yield _Sweep(segments, symbols.astype(np.intp), bounds_of(running).tolist(), lanes)
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """`initial[state]`, `transitions[state, next state]` and `emissions[symbol, state]`."""
@@ -54,51 +105,86 @@ class HiddenMarkovModel:
         return cls(moves[0], moves[1:], emitted / emitted.sum(axis=0))
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The exact log probability of each sequence, summed over all paths. None may be empty."""
-        lengths = np.diff(bounds)
-        result = np.zeros(len(lengths))
-        for sequences in _sweeps(lengths):
-            rows, steps, lanes = _by_step(symbols, bounds, sequences)
-            _, scales = self._forward(rows, steps)
-            result[sequences] = np.bincount(lanes, np.log10(scales[:, 0]))
+        """The exact log probability of each sequence, summed over all paths."""
+        segments = _Segments.of(symbols, bounds)
+        entering, _ = self._links(segments)
+        result = np.zeros(len(bounds) - 1)
+        for sweep in segments.sweeps():
+            _, scales = self._forward(sweep, entering[sweep.segments])
+            logs = np.bincount(sweep.lanes, np.log10(scales[:, 0]))
+            np.add.at(result, segments.sequences[sweep.segments], logs)
         return result
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Baum-Welch counts by state: a row of starts, then transitions, then one per symbol."""
-        states = len(self.initial)
+        states, segments = len(self.initial), _Segments.of(symbols, bounds)
+        entering, remaining = self._links(segments)
         counts = np.zeros((1 + states + len(self.emissions), states))
-        for sequences in _sweeps(np.diff(bounds)):
-            rows, steps, _ = _by_step(symbols, bounds, sequences)
-            posteriors, moves = self._smooth(rows, steps)
-            counts[0] += posteriors[: steps[1]].sum(axis=0)
+        for sweep in segments.sweeps():
+            going_on = sweep.segments[segments.goes_on[sweep.segments]]
+            posteriors, moves = self._smooth(sweep, entering[sweep.segments], remaining[going_on])
+            counts[0] += segments.opens[sweep.segments] @ posteriors[: sweep.steps[1]]
             counts[1 : states + 1] += moves
             for state in range(states):
-                emitted = np.bincount(rows, posteriors[:, state], len(self.emissions))
+                emitted = np.bincount(sweep.symbols, posteriors[:, state], len(self.emissions))
                 counts[states + 1 :, state] += emitted
         return counts
 
-    def _forward(self, rows: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _links(self, segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
+        """What each segment needs to know of the rest of its sequence.
+
+        That is the chance of each first state, given all earlier symbols; and the relative chance
+        of all later symbols, given each state that the next segment may begin in.
+        """
+        entering = np.tile(self.initial, (len(segments.opens), 1))
+        remaining, transfers = np.ones_like(entering), {}
+        for sweep in segments.sweeps(segments.goes_on | ~segments.opens):
+            transfers |= zip(sweep.segments, self._transfers(sweep))
+        going_on = np.flatnonzero(segments.goes_on)
+        for segment in going_on:
+            chances = entering[segment] @ transfers[segment]
+            entering[segment + 1] = chances / chances.sum()
+        for segment in reversed(going_on):
+            chances = transfers[segment + 1] @ remaining[segment + 1]
+            remaining[segment] = chances / chances.sum()
+        return entering, remaining
+
+    def _transfers(self, sweep: _Sweep) -> np.ndarray:
+        """Per segment and first state, the relative chance of its symbols and each next state."""
+        states = len(self.initial)
+        products = np.tile(np.eye(states), (len(sweep.segments), 1, 1))
+        evidence = self.emissions.take(sweep.symbols, axis=0)
+        for start, end in pairwise(sweep.steps):
+            running = products[: end - start]
+            weights = evidence[start:end] / np.einsum("sij->s", running)[:, None]
+            seen = running * weights[:, None]
+            np.dot(seen.reshape(-1, states), self.transitions, out=running.reshape(-1, states))
+        return products
+
+    def _forward(self, sweep: _Sweep, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward probabilities, scaled to sum to 1 in each row, and what they were divided by."""
-        forward = self.emissions.take(rows, axis=0)
-        scales = np.empty((len(rows), 1))
+        forward = self.emissions.take(sweep.symbols, axis=0)
+        scales = np.empty((len(forward), 1))
         ones = np.ones((len(self.initial), 1))
-        expected = self.initial[None]
-        for start, end in pairwise(steps):
+        for start, end in pairwise(sweep.steps):
             step = forward[start:end]
             step *= expected[: end - start]
             step /= np.dot(step, ones, out=scales[start:end])
             expected = np.dot(step, self.transitions)
         return forward, scales
 
-    def _smooth(self, rows: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _smooth(
+        self, sweep: _Sweep, entering: np.ndarray, remaining: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each row's state probabilities given its whole sequence, and the expected transitions."""
-        posteriors, scales = self._forward(rows, steps)
-        evidence = self.emissions.take(rows, axis=0)
+        posteriors, scales = self._forward(sweep, entering)
+        evidence = self.emissions.take(sweep.symbols, axis=0)
         evidence /= scales
         moves = np.zeros_like(self.transitions)
         reverse = np.ascontiguousarray(self.transitions.T)
-        ahead = evidence[:0]
-        for end, start in pairwise(reversed(steps)):
+        leaving = posteriors[sweep.steps[-2] :][: len(remaining)] @ self.transitions
+        ahead = remaining / (leaving * remaining).sum(axis=1, keepdims=True)
+        for end, start in pairwise(reversed(sweep.steps)):
             going_on = slice(start, start + len(ahead))
             forward = posteriors[going_on]
             moves += np.dot(forward.T, ahead)
@@ -107,23 +193,3 @@ class HiddenMarkovModel:
             evidence[going_on] *= backward
             ahead = evidence[start:end]
         return posteriors, moves * self.transitions
-
-
-def _sweeps(lengths: np.ndarray) -> list[np.ndarray]:
-    """The sequences from long to short, in groups of a bounded number of symbols."""
-    order = np.argsort(-lengths, kind="stable")
-    groups = bounds_of(lengths[order])[:-1] // SYMBOLS_PER_SWEEP
-    return np.split(order, np.flatnonzero(np.diff(groups)) + 1) if len(order) else []
-
-
-def _by_step(
-    symbols: np.ndarray, bounds: np.ndarray, sequences: np.ndarray
-) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """All first symbols, then all second ones and so on; their bounds; and whose each one is."""
-    starts = bounds[sequences]
-    lengths = bounds[sequences + 1] - starts
-    times = np.arange(lengths[0])
-    running = np.searchsorted(-lengths, -times)
-    lanes = index_ranges(np.zeros_like(running), running)
-    rows = symbols[starts[lanes] + np.repeat(times, running)].astype(np.intp)
-    return rows, bounds_of(running).tolist(), lanes
