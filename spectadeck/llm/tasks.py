@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -34,7 +36,12 @@ def map_partitions(
 ) -> DataFrame:
     """`mapInArrow` for `work` that yields its columns by name, as arrays or lists."""
     to_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        _reuse_freed_memory()
+        return map(to_batch, work(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -47,8 +54,12 @@ def map_groups(
 ) -> DataFrame:
     """Apply `work` to each group. The caller has to bound the size of the groups."""
     to_batch = _batch_maker(rows.sparkSession, schema)
-    groups = rows.groupBy(*keys)
-    return groups.applyInArrow(lambda group: pa.Table.from_batches([to_batch(work(group))]), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        _reuse_freed_memory()
+        return pa.Table.from_batches([to_batch(work(group))])
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def pieces(
@@ -81,13 +92,22 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _ship_library(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return lambda columns: pa.record_batch([_typed(columns[f.name], f.type) for f in fields], fields)
+    return lambda named: pa.record_batch([_typed(named[f.name], f.type) for f in fields], fields)
 
 
 def _typed(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Keep glibc from handing each temporary array back to the system and faulting it in again.
+
+    Freeing one large block raises its thresholds to that size, of which 32 MB is the most it takes.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed."""
     package = Path(__file__).parents[1]
@@ -97,7 +117,7 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = Scratch(spark) / f"{package.name}-tasks.zip"
+    shared = Scratch(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
     shared.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(shared))
     _contexts_with_library.add(spark.sparkContext)
