@@ -63,6 +63,16 @@ def merged_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every `width` neighbouring values, by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = pick(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def to_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell per sequence. Spark moves these much faster than arrays or single rows."""
     offsets = np.asarray(bounds, np.int64) * values.itemsize

@@ -167,17 +167,18 @@ def _name_triples(
 
 
 def _merge_keys(symbols: np.ndarray, sample_ranks: np.ndarray, positions: np.ndarray) -> Records:
-    """Each suffix's residue, first two symbols, and the ranks at its first two sampled positions."""
+    """Each suffix's residue, first two symbols, and ranks at its first two sampled positions."""
     ranks = sample_ranks.reshape(2, -1).T.ravel()
     triples, residues = np.divmod(positions, 3)
     nearest = 2 * triples + (residues == 2)
     # Residue 1 is never compared by its second symbol, and zeros cost nothing to send.
     second = np.append(symbols, np.uint64(0))[positions + 1] * (residues != 1)
-    return [residues.view(np.uint64), symbols[positions], second, ranks[nearest], ranks[nearest + 1]]
+    near, far = ranks[nearest], ranks[nearest + 1]
+    return [residues.view(np.uint64), symbols[positions], second, near, far]
 
 
 def _merge_ranges(cuts: Records, *keys: np.ndarray) -> np.ndarray:
-    """The range of each suffix. The cuts are suffixes of residue 1, which compare with all others."""
+    """The range of each suffix. Cuts are suffixes of residue 1, which compare with any other."""
     residue, first, _, near, _ = keys
     _, cut_first, _, cut_near, cut_far = cuts
     targets = np.empty(len(residue), np.int64)

@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spectadeck.llm.arrays import opens_run
-from spectadeck.llm.planes import compress_planes, expand_planes
+from spectadeck.llm.planes import compress_column, expand_column
 from spectadeck.llm.tasks import Columns, map_groups, map_partitions, single_rows
 
 Records = Sequence[np.ndarray]
 
-PACKED = "array<array<binary>>"
+PACKED = "array<binary>"
 _PARCELS = f"node long, records {PACKED}"
 
 
@@ -32,12 +32,12 @@ class Mail(NamedTuple):
     records: Records
 
 
-def pack(records: Records) -> list[list[bytes]]:
-    return [compress_planes(column) for column in records]
+def pack(records: Records) -> list[bytes]:
+    return [compress_column(column) for column in records]
 
 
-def unpack(packed: list[list[bytes]]) -> Records:
-    return [expand_planes(planes, np.uint64) for planes in packed]
+def unpack(packed: list[bytes]) -> Records:
+    return [expand_column(column, np.uint64) for column in packed]
 
 
 class Network(NamedTuple):
@@ -48,7 +48,7 @@ class Network(NamedTuple):
     """
 
     nodes: int
-    fan_out: int = 512
+    fan_out: int = 128
 
     def send(self, rows: DataFrame, address: Callable[[dict[str, Any]], Mail]) -> DataFrame:
         """The parcels for the mail that `address` makes of each row. Rows have a `node`."""
@@ -96,13 +96,9 @@ def _wrap(stride: int, node: int, mail: Mail) -> Columns:
     digits = targets // stride
     order = np.argsort(digits.astype(np.uint16), kind="stable")
     bounds = np.append(np.flatnonzero(opens_run(digits[order])), len(order))
-    return {
-        "node": digits[order[bounds[:-1]]] * stride + node % stride,
-        "records": [
-            pack([column[order[start:end]] for column in (targets, *mail.records)])
-            for start, end in pairwise(bounds)
-        ],
-    }
+    columns = (column[order] for column in (targets, *mail.records))
+    packed = [pack([column[start:end] for start, end in pairwise(bounds)]) for column in columns]
+    return {"node": digits[order[bounds[:-1]]] * stride + node % stride, "records": [*zip(*packed)]}
 
 
 def _unwrap(group: pa.Table) -> tuple[int, Mail]:

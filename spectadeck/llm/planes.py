@@ -13,26 +13,46 @@ import numpy as np
 import zstandard
 
 
-def compress_planes(values: np.ndarray, level: int = 1) -> list[bytes]:
+def compress_planes(values: np.ndarray) -> list[bytes]:
     """One zstandard frame per byte plane, lowest first. Leading planes of zeros are left out."""
-    unsigned = np.ascontiguousarray(values).view(f"<u{values.itemsize}")
-    width = max(1, -(-int(unsigned.max(initial=0)).bit_length() // 8))
-    planes = unsigned.view(np.uint8).reshape(-1, values.itemsize).T[:width]
-    return [_compressor(level).compress(plane.copy()) for plane in planes]
+    return [_compressor().compress(plane) for plane in _to_planes(values)]
 
 
 def expand_planes(planes: Sequence[bytes], dtype: type) -> np.ndarray:
     """The values that `compress_planes` took. A damaged plane fails its checksum and raises."""
-    expanded = [np.frombuffer(_decompressor().decompress(plane), np.uint8) for plane in planes]
-    values = np.zeros((len(expanded[0]), np.dtype(dtype).itemsize), np.uint8)
-    for number, plane in enumerate(expanded):
+    return _from_planes(np.stack(list(map(_expand, planes))), dtype)
+
+
+def compress_column(values: np.ndarray) -> bytes:
+    """The number of planes, and all of them in one frame. That is cheaper for short columns."""
+    planes = _to_planes(values)
+    return bytes([len(planes)]) + _compressor().compress(planes.ravel())
+
+
+def expand_column(column: bytes, dtype: type) -> np.ndarray:
+    return _from_planes(_expand(column[1:]).reshape(column[0], -1), dtype)
+
+
+def _to_planes(values: np.ndarray) -> np.ndarray:
+    unsigned = np.ascontiguousarray(values).view(f"<u{values.itemsize}")
+    width = max(1, -(-int(unsigned.max(initial=0)).bit_length() // 8))
+    return unsigned.view(np.uint8).reshape(-1, values.itemsize).T[:width].copy()
+
+
+def _from_planes(planes: np.ndarray, dtype: type) -> np.ndarray:
+    values = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    for number, plane in enumerate(planes):
         values[:, number] = plane
     return values.view(np.dtype(dtype).newbyteorder("<")).ravel()
 
 
+def _expand(frame: bytes) -> np.ndarray:
+    return np.frombuffer(_decompressor().decompress(frame), np.uint8)
+
+
 @cache
-def _compressor(level: int) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=level, write_checksum=True)
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1, write_checksum=True)
 
 
 @cache

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spectadeck.llm.arrays import GOLDEN, from_cells, index_ranges, to_cells, true_runs
+from spectadeck.llm.arrays import from_cells, index_ranges, sliding, to_cells, true_runs
 from spectadeck.llm.corpus import join_by_id, settle
 from spectadeck.llm.repeated_keys import RepeatedKeys, map_repeated_keys
 from spectadeck.llm.tasks import Columns, map_texts
-from spectadeck.llm.text import Spans, TextBatch, leading_bytes
+from spectadeck.llm.text import Spans, TextBatch, place_scores
 from spectadeck.sources.scratch import Scratch
 
 MAX_ANCHOR_BYTES = 32
@@ -65,11 +66,12 @@ class _Winnow:
     def stretches(self, rows: pa.RecordBatch) -> Columns:
         batch = TextBatch.of(rows["text"])
         anchors, scores, lowest = self._anchors(batch)
-        repeated = anchors.starts[np.isin(anchors.hashes, from_cells(rows["anchors"], np.uint64)[0])]
+        known, _ = from_cells(rows["anchors"], np.uint64)
+        repeated = anchors.starts[np.asarray(pc.is_in(anchors.hashes, pa.array(known)))]
         only_repeated = np.full_like(scores, np.iinfo(scores.dtype).max)
         only_repeated[repeated] = scores[repeated]
         possible = np.zeros(len(batch.content), bool)
-        possible[: len(lowest)] = _sliding(np.minimum, only_repeated, self.size) == lowest
+        possible[: len(lowest)] = sliding(np.minimum, only_repeated, self.size) == lowest
         overhang = np.minimum(np.diff(batch.bounds), self.window_bytes)
         possible[index_ranges(batch.bounds[1:] - overhang, overhang)] = False
 
@@ -90,20 +92,9 @@ class _Winnow:
 
     def _anchors(self, batch: TextBatch) -> tuple[Spans, np.ndarray, np.ndarray]:
         """All places with the lowest score of some window; all scores; and each window's lowest."""
-        heads = leading_bytes(batch.content, min(self.size, 8))
-        heads = heads[: max(len(heads) - self.size + 1, 0)]
-        scores = (heads * GOLDEN).view(np.uint32)[1::2].copy()
-        lowest = _sliding(np.minimum, scores, self.size)
-        best_showing = _sliding(np.maximum, np.pad(lowest, self.size - 1), self.size)
+        scores = place_scores(batch.content, min(self.size, 8))
+        scores = scores[: max(len(scores) - self.size + 1, 0)]
+        lowest = sliding(np.minimum, scores, self.size)
+        best_showing = sliding(np.maximum, np.pad(lowest, self.size - 1), self.size)
         starts = np.flatnonzero(best_showing[: len(scores)] == scores)
         return batch.spans(starts, starts + self.size), scores, lowest
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every `width` neighbouring values, by doubling."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = pick(values[:-step], values[step:])
-        covered += step
-    return values

@@ -1,7 +1,8 @@
 """Exact substring deduplication with a suffix array, after Lee et al. (2022).
 
-Suffixes that begin with the same bytes are neighbours in a suffix array. Comparing the prefix of
-each with that of the next therefore finds every repeat, and all but its earliest copy are cut.
+Suffixes that begin alike are neighbours in a suffix array, so comparing the prefix of each with
+that of the next finds every repeat. The array is built over short phrases rather than bytes. The
+few bytes by which a repeat overhangs its whole phrases are then checked among those neighbours.
 """
 
 from __future__ import annotations
@@ -16,25 +17,23 @@ from pyspark.sql import functions as F
 from spectadeck.llm.arrays import (
     bounds_of,
     from_cells,
+    index_ranges,
     merged_intervals,
     opens_run,
-    owners_of,
     to_lists,
 )
 from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.difference_cover import Row, Strings, visit_sorted_suffixes
 from spectadeck.llm.parcels import PACKED, Mail, Network, Records, pack, unpack
+from spectadeck.llm.phrases import Phrasing
 from spectadeck.llm.shared_stretches import shared_stretches
 from spectadeck.llm.tasks import Columns, map_groups, map_texts, task_count
-from spectadeck.llm.text import leading_bytes, window_hashes, without_ranges
+from spectadeck.llm.text import without_ranges
 from spectadeck.sources.scratch import Scratch
 
-BYTES_PER_NODE = 1 << 19
+BYTES_PER_NODE = 1 << 21
 
-# A symbol is four bytes, which saves a level of recursion. A text is then four strings of symbols,
-# one for each offset modulo 4, and each byte still starts exactly one suffix.
-_SYMBOL_BYTES = 4
-_FINDINGS = "doc_id long, start long, end long, open_prefix long"
+_FINDINGS = "doc_id long, start long, end long, open_window long"
 _RESULT = """doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>,
     kept binary"""
 
@@ -67,8 +66,11 @@ def remove_repeated_bytes(
         copies = settle(_later_copies(digests), scratch)
         originals = join_by_id(long_enough, copies, "left_anti")
         n_bytes = digests.agg(F.sum("end")).first()[0] or 0
-        stretches = shared_stretches(originals, n_bytes, min_length, scratch)
-        repeats = _repeats(stretches, min_length, node_bytes, scratch).unionByName(copies)
+        phrasing = Phrasing(min_length)
+        with Scratch(docs.sparkSession) as early:
+            stretches = shared_stretches(originals, n_bytes, min_length, early)
+            strings = _deal(stretches, phrasing, node_bytes, scratch)
+        repeats = _repeats(strings, phrasing, scratch).unionByName(copies)
         cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
         cuts = settle(cuts)
     return map_texts(join_by_id(texts, cuts, "left"), _cut, _RESULT)
@@ -84,28 +86,30 @@ def _later_copies(digests: DataFrame) -> DataFrame:
     return copied.where("doc_id > first_doc_id").selectExpr("doc_id", "0L AS start", "end")
 
 
-def _repeats(stretches: DataFrame, min_length: int, node_bytes: int, scratch: Scratch) -> DataFrame:
-    """Byte ranges (`doc_id`, `start`, `end`) that together cover all later copies of repeats."""
+def _deal(stretches: DataFrame, phrasing: Phrasing, node_bytes: int, scratch: Scratch) -> Strings:
+    """The stretches, joined into one string of phrases per node."""
     n_bytes = stretches.agg(F.sum(F.length("content"))).first()[0] or 0
-    network = Network(task_count(stretches.sparkSession, n_bytes, node_bytes))
-    dealt = stretches.withColumn("node", F.pmod(F.xxhash64("doc_id", "start"), F.lit(network.nodes)))
-    rows = map_groups(dealt, ["node"], _join_stretches, f"node long, content binary, origins {PACKED}")
-    verdicts = visit_sorted_suffixes(
-        Strings(network, settle(rows, scratch), _symbols),
-        -(-min_length // _SYMBOL_BYTES),
-        partial(_whole_windows, min_length),
-        _compare_neighbours,
-        scratch,
-    )
-    findings = network.receive(verdicts, partial(_findings, min_length), _FINDINGS)
-    findings = settle(findings, scratch)
+    nodes = task_count(stretches.sparkSession, n_bytes, node_bytes)
+    dealt = stretches.withColumn("node", F.pmod(F.xxhash64("doc_id", "start"), F.lit(nodes)))
+    schema = f"node long, content binary, origins {PACKED}"
+    rows = settle(map_groups(dealt, ["node"], _join_stretches, schema), scratch)
+    return Strings(Network(nodes), rows, lambda row: phrasing.cut(row["content"]).hashes >> 1)
+
+
+def _repeats(strings: Strings, phrasing: Phrasing, scratch: Scratch) -> DataFrame:
+    """Byte ranges (`doc_id`, `start`, `end`) that together cover all later copies of repeats."""
+    choose = partial(_suffixes_with_windows, phrasing)
+    visit = partial(_compare_neighbours, phrasing)
+    reports = visit_sorted_suffixes(strings, phrasing.depth, choose, visit, scratch)
+    findings = settle(strings.network.receive(reports, _findings, _FINDINGS), scratch)
     undecided = with_group_totals(
-        findings.where("open_prefix IS NOT NULL"),
-        ["open_prefix"],
-        [F.min(F.struct("doc_id", "start")).alias("earliest")],
+        findings.where("open_window IS NOT NULL"),
+        ["open_window"],
+        [F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("copies")],
+        lambda windows: windows.where("copies > 1"),
     )
-    later = undecided.where("(doc_id, start) > earliest").drop("earliest")
-    return findings.where("open_prefix IS NULL").unionByName(later).drop("open_prefix")
+    later = undecided.where("(doc_id, start) > earliest").select(*findings.columns)
+    return findings.where("open_window IS NULL").union(later).drop("open_window")
 
 
 def _join_stretches(stretches: pa.Table) -> Columns:
@@ -115,58 +119,73 @@ def _join_stretches(stretches: pa.Table) -> Columns:
     return {"node": [node], "content": [content.tobytes()], "origins": [pack(origins)]}
 
 
-def _by_phase(values: np.ndarray) -> np.ndarray:
-    """Values for each byte offset, in the order of the symbols that start there."""
-    return np.concatenate([values[phase::_SYMBOL_BYTES] for phase in range(_SYMBOL_BYTES)])
-
-
-def _symbols(row: Row) -> np.ndarray:
-    return _by_phase(leading_bytes(row["content"]).astype(np.uint32).byteswap()).astype(np.uint64)
-
-
-def _whole_windows(min_length: int, row: Row, length: int) -> tuple[np.ndarray, Records]:
-    """The suffixes with `min_length` bytes in their own stretch: their prefix hash and origin."""
-    doc_ids, starts, lengths = (column.view(np.int64) for column in unpack(row["origins"]))
-    bounds = bounds_of(lengths)
-    offsets, stretches = _by_phase(np.arange(length)), _by_phase(owners_of(bounds))
-    positions = np.flatnonzero(offsets + min_length <= bounds[stretches + 1])
-    offsets, stretches = offsets[positions], stretches[positions]
-    return positions, [
-        window_hashes(row["content"], min_length)[offsets],
-        np.full(len(positions), row["node"]),
+def _suffixes_with_windows(phrasing: Phrasing, row: Row, _: int) -> tuple[np.ndarray, Records]:
+    """The phrases to which whole windows of a stretch belong, and what is needed to judge those."""
+    doc_ids, origins, lengths = (column.view(np.int64) for column in unpack(row["origins"]))
+    bounds, phrases = bounds_of(lengths), phrasing.cut(row["content"])
+    stretches = np.searchsorted(bounds, phrases.starts, "right") - 1
+    shortest_lead = np.maximum(phrases.starts + phrasing.length - bounds[stretches + 1], 0)
+    leads = np.minimum(np.diff(phrases.starts, prepend=-1), phrases.starts - bounds[stretches] + 1)
+    chosen = np.flatnonzero(leads > shortest_lead)
+    starts, stretches = phrases.starts[chosen], stretches[chosen]
+    cores, is_full = phrasing.cores(phrases, chosen)
+    return chosen, [
+        np.full(len(chosen), row["node"]),
         doc_ids[stretches],
-        offsets + (starts - bounds[:-1])[stretches],
+        starts + (origins - bounds[:-1])[stretches],
+        shortest_lead[chosen],
+        (leads - shortest_lead)[chosen],
+        cores,
+        *phrasing.surroundings(row["content"], starts, is_full).T,
     ]
 
 
-def _compare_neighbours(_: int, suffixes: Records) -> Mail:
-    """Report all but the earliest of each run of equal prefixes to the node that it came from.
+def _compare_neighbours(phrasing: Phrasing, _: int, suffixes: Records) -> Mail:
+    """Find the runs of neighbours with equal cores, and report their windows that are repeats.
 
-    The first and last run may go on in other ranges. Their earliest suffixes are reported as
-    undecided, with the prefix by which they are compared afterwards.
+    The first and last run may go on in other ranges. Their earliest windows are reported as
+    undecided, with the key by which they are compared afterwards.
     """
-    prefixes, nodes, doc_ids, starts = (column.view(np.int64) for column in suffixes)
-    opens = opens_run(prefixes)
-    firsts, runs = np.flatnonzero(opens), np.cumsum(opens) - 1
-    in_first_doc = doc_ids == np.minimum.reduceat(doc_ids, firsts)[runs]
-    offsets = np.where(in_first_doc, starts, np.iinfo(np.int64).max)
-    earliest = offsets == np.minimum.reduceat(offsets, firsts)[runs]
-    told = np.flatnonzero(~earliest | (runs == 0) | (runs == runs[-1]))
-    undecided = earliest[told].astype(np.int64)
-    return Mail(nodes[told], [doc_ids[told], starts[told], undecided, prefixes[told] * undecided])
-
-
-def _findings(min_length: int, _: int, reports: Records) -> Columns:
-    """Byte ranges for runs of repeated suffixes, and one with its prefix for each undecided one."""
-    doc_ids, starts, undecided, prefixes = (column.view(np.int64) for column in reports)
-    order = np.lexsort((starts, doc_ids))
-    doc_ids, starts, undecided = doc_ids[order], starts[order], undecided[order] == 1
-    opens = opens_run(doc_ids, starts - np.arange(len(starts)), undecided) | undecided
+    nodes, doc_ids, starts, shortest_lead, n_windows = (c.view(np.int64) for c in suffixes[:5])
+    cores, *surroundings = suffixes[5:]
+    runs = np.cumsum(opens_run(cores)) - 1
+    on_edge = (runs == 0) | (runs == runs[-1])
+    rivals = np.flatnonzero(on_edge | (np.bincount(runs)[runs] > 1))
+    rivals = rivals[np.lexsort((starts[rivals], doc_ids[rivals], runs[rivals]))]
+    rows = np.repeat(rivals, n_windows[rivals])
+    leads = index_ranges(shortest_lead[rivals], n_windows[rivals])
+    keys = phrasing.window_keys(cores, np.column_stack(surroundings), rows, leads)
+    earliest = _first_occurrences(keys)
+
+    told = np.flatnonzero(~earliest | on_edge[rows])
+    # The repeats among one phrase's windows overlap, so they make a single range.
+    opens = opens_run(rows[told], earliest[told]) | earliest[told]
+    nearest, farthest = told[opens], told[np.roll(opens, -1)]
+    rows, undecided = rows[nearest], earliest[nearest].astype(np.uint64)
+    sizes = leads[farthest] - leads[nearest] + phrasing.length
+    ranges = [doc_ids[rows], starts[rows] - leads[farthest], sizes]
+    return Mail(nodes[rows], [*ranges, undecided, keys[nearest] * undecided])
+
+
+def _first_occurrences(keys: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys)
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.minimum.reduceat(order, np.flatnonzero(opens_run(keys[order])))] = True
+    return is_first
+
+
+def _findings(_: int, reports: Records) -> Columns:
+    """A node's reports, with overlapping ranges joined unless they are undecided."""
+    order = np.lexsort((reports[1], reports[0]))
+    doc_ids, starts, sizes, undecided, keys = (column.view(np.int64)[order] for column in reports)
+    ends = starts + sizes
+    apart = opens_run(doc_ids, undecided) | (undecided == 1) | (starts > np.roll(ends, 1))
+    firsts = np.flatnonzero(apart)
     return {
-        "doc_id": doc_ids[opens],
-        "start": starts[opens],
-        "end": starts[np.roll(opens, -1)] + min_length,
-        "open_prefix": pa.array(prefixes[order[opens]], mask=~undecided[opens]),
+        "doc_id": doc_ids[firsts],
+        "start": starts[firsts],
+        "end": np.maximum.reduceat(ends, firsts),
+        "open_window": pa.array(keys[firsts], mask=undecided[firsts] == 0),
     }
 
 

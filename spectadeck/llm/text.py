@@ -50,12 +50,12 @@ class Spans:
         """A 64-bit hash of each span's bytes."""
         lengths = self.ends - self.starts
         lanes = leading_bytes(self.content)
-        first_lane = lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, _LANE_BYTES)]
+        first_lane = only_bytes(lanes[self.starts], lengths)
         hashes = scrambled(first_lane + lengths.view(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > _LANE_BYTES)
         for done in range(_LANE_BYTES, _LONGEST_VECTORIZED_SPAN, _LANE_BYTES):
             left = lengths[longer] - done
-            lane = lanes[self.starts[longer] + done] & _LANE_MASKS[np.minimum(left, _LANE_BYTES)]
+            lane = only_bytes(lanes[self.starts[longer] + done], left)
             hashes[longer] = scrambled(hashes[longer] + lane)
             longer = longer[left > _LANE_BYTES]
         ranges = zip(self.starts[longer].tolist(), self.ends[longer].tolist())
@@ -118,18 +118,17 @@ class TextBatch:
 def leading_bytes(content: bytes, count: int = _LANE_BYTES) -> np.ndarray:
     """For each offset, its next bytes, up to 8, as a little-endian number. Zeros follow the end."""
     lanes = np.ndarray(len(content), "<u8", content + bytes(_LANE_BYTES), strides=1)
-    return lanes if count == _LANE_BYTES else lanes & _LANE_MASKS[count]
-
-
-def window_hashes(content: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of `length` bytes."""
-    covered = min(length, _LANE_BYTES)
-    hashes = leading_bytes(content, covered)
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = scrambled(scrambled(hashes[:-step] + GOLDEN) + hashes[step:])
-        covered += step
-    return hashes[: max(len(content) - length + 1, 0)]
+    return lanes if count == _LANE_BYTES else only_bytes(lanes, count)
+
+
+def only_bytes(lanes: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """The lowest `counts` bytes of each number: none below 1, and all from 8 on."""
+    return lanes & _LANE_MASKS.take(counts, mode="clip")
+
+
+def place_scores(content: bytes, count: int) -> np.ndarray:
+    """For each offset, a 32-bit number that looks random but depends on just its next bytes."""
+    return (leading_bytes(content, count) * GOLDEN).view(np.uint32)[1::2].copy()
 
 
 def without_ranges(content: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:

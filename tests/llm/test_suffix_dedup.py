@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import random
-from itertools import groupby
 
 import numpy as np
+import pytest
 
 from spectadeck.llm.difference_cover import Strings, suffix_ranks
 from spectadeck.llm.parcels import PACKED, Network, pack, unpack
+from spectadeck.llm.phrases import Phrasing
 from spectadeck.llm.suffix_dedup import remove_repeated_bytes
 from spectadeck.sources.scratch import Scratch
+from tests.llm import brute_force
 from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows
 
 
-def _sequential(texts, length: int):
-    seen = set()
-    for doc_id, text in sorted(texts.items()):
-        content = (text or "").encode()
-        removed = np.zeros(len(content), bool)
-        for start in range(len(content) - length + 1):
-            removed[start : start + length] |= content[start : start + length] in seen
-            seen.add(content[start : start + length])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.item) if gone]
-        yield doc_id, {
-            "n_bytes": len(content),
-            "n_removed": removed.sum(),
-            "spans": [{"start": run[0], "end": run[-1] + 1} for run in runs],
-            "kept": np.frombuffer(content, np.uint8)[~removed].tobytes(),
-        }
+@pytest.mark.parametrize("length", [1, 5, 14, 29, 100, 130])
+def test_windows_have_equal_cores_and_keys_exactly_if_their_bytes_are_equal(length):
+    draw = random.Random(length)
+    parts = [prose(n, 30).encode() for n in range(3)] + [b"a" * 45, b"\0" * 70, b"ab" * 30, b"b"]
+    content = b"".join(draw.choice(parts)[draw.randrange(9) :] for _ in range(150))
+    phrasing = Phrasing(length)
+    phrases, places = phrasing.cut(content), np.arange(len(content) - length + 1)
+    assert (phrases.ends - phrases.starts).max() <= phrasing.longest
+
+    chosen, rows = np.unique(np.searchsorted(phrases.starts, places), return_inverse=True)
+    cores, is_full = phrasing.cores(phrases, chosen)
+    around = phrasing.surroundings(content, phrases.starts[chosen], is_full)
+    keys = phrasing.window_keys(cores, around, rows, phrases.starts[chosen][rows] - places)
+    windows = [content[at : at + length] for at in places]
+    assert len(set(zip(windows, keys, cores[rows]))) == len(set(windows)) == len(set(keys))
 
 
 def test_ranks_order_the_suffixes_of_all_nodes_through_relays(spark):
@@ -62,15 +64,15 @@ def test_awkward_rows_and_repeats_right_at_the_length(spark):
     }
     docs = with_odd_rows(documents(spark, texts))
     result = by_id(remove_repeated_bytes(docs, node_bytes=5000))
-    assert result == dict(_sequential(texts, 100))
+    assert result == dict(brute_force.without_repeated_bytes(texts, 100))
     assert [result[doc]["n_removed"] for doc in range(1000, 1007)] == [0, 0, 100, 0, 0, 100, 101]
 
 
 def test_dense_short_repeats(spark):
     draw = random.Random(5)
-    texts = {n: "".join(draw.choices("ab\n", [9, 9, 1], k=draw.randrange(60))) for n in range(80)}
-    result = remove_repeated_bytes(documents(spark, texts), min_length=11, node_bytes=500)
-    assert by_id(result) == dict(_sequential(texts, 11))
+    texts = {n: "".join(draw.choices("ab\n", [30, 9, 1], k=draw.randrange(70))) for n in range(80)}
+    result = remove_repeated_bytes(documents(spark, texts), min_length=15, node_bytes=500)
+    assert by_id(result) == dict(brute_force.without_repeated_bytes(texts, 15))
 
 
 def test_an_empty_table(spark):
