@@ -7,6 +7,9 @@ one are one document, a null text is an empty one, and an empty table gives an e
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from spectadeck.llm.queries import (
     read_documents,
     written_token_digests,
 )
+from spectadeck.session import build_session
 from spectadeck.sources.scratch import Scratch
 
 
@@ -51,7 +55,9 @@ def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _without(docs, mix_sources(docs, max_dry_share=MAX_DRY_SHARE).where("NOT in_mix"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and return each one's place, length and checksum.
 
     Tables have no order, so the sources are interleaved again, in the shares that they now have.
@@ -59,7 +65,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     docs = one_row_per_document(docs)
     order = mix_sources(docs, exponent=1).select("doc_id", "slot", "offset")
     ordered = join_by_id(docs.select("doc_id", "text"), settle(order))
-    return written_token_digests(ordered, order_by=["slot", "offset"])
+    return written_token_digests(ordered, ["slot", "offset"], folder)
 
 
 STAGES = [
@@ -71,19 +77,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each result is written and read again."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to a dataset's documents. Each result is written and read again.
+
+    Without a `token_folder`, the token files last only until the application ends.
+    """
+    *filters, encode = (stage for _, stage in STAGES)
     docs, held = read_documents(spark, sf_dir), Scratch(spark)
-    for _, stage in STAGES:
+    for stage in (*filters, partial(encode, folder=token_folder)):
         with held:
             held = Scratch(spark)
             docs = settle(stage(spark, docs, sf_dir), held)
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.data, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _shaped_like(docs, join_by_id(docs, unwanted.select("doc_id").distinct(), "left_anti"))
 
 
 def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()

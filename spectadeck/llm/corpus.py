@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectadeck.sources.scratch import Scratch
@@ -62,6 +62,11 @@ def join_by_id(docs: DataFrame, marks: DataFrame, how: str = "inner") -> DataFra
     return docs.join(marks.hint("shuffle_hash"), "doc_id", how)
 
 
+def sum_before(amount: str, keys: list[str], order: list[str]) -> Column:
+    """The sum over the earlier rows with the same `keys`. `order` must tell them apart."""
+    return F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order)) - F.col(amount)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: list[str],

@@ -47,7 +47,7 @@ class Training:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The hashes of the common `words`; per symbol, its `counts` and the `types` that it stands for.
+    """The hashes of the common `words`; per symbol, its `counts` and the `types` it stands for.
 
     All unseen words together are one more type of the rare symbol.
     """

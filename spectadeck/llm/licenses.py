@@ -62,7 +62,8 @@ def suppress_contained(detections: list[Detection]) -> list[Detection]:
     """The detections in text order, with those marked that another one makes redundant."""
     reach: dict[float, int] = {}
     resolved = []
-    for found in sorted(detections, key=lambda d: (d.first_word, -d.end_word, -d.confidence, d.rule)):
+    in_order = sorted(detections, key=lambda d: (d.first_word, -d.end_word, -d.confidence, d.rule))
+    for found in in_order:
         contained = any(
             confidence >= found.confidence and end_word >= found.end_word
             for confidence, end_word in reach.items()

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spectadeck.llm.corpus import one_row_per_document, settle
+from spectadeck.llm.corpus import one_row_per_document, settle, sum_before
 from spectadeck.operators.joins import join_null_safe
 from spectadeck.sources.scratch import Scratch
 
@@ -100,17 +100,13 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
     drawn = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     drawn = drawn.withColumn("pile", F.shiftright("draw", 64 - _PILE_BITS))
     piles = drawn.groupBy("source", "pile").agg(F.sum("size").alias("size"))
-    piles = piles.select("source", "pile", _size_before(["source"], ["pile"]).alias("pile_offset"))
-    in_pile = _size_before(["source", "pile"], ["draw", "doc_id"])
+    piles = piles.withColumn("pile_offset", sum_before("size", ["source"], ["pile"])).drop("size")
+    in_pile = sum_before("size", ["source", "pile"], ["draw", "doc_id"])
     return join_null_safe(drawn, piles, ["source", "pile"]).select(
         "doc_id", "source", "size", (F.col("pile_offset") + in_pile).alias("offset")
     )
 
 
-def _size_before(keys: list[str], order: list[str]) -> Column:
-    return F.sum("size").over(Window.partitionBy(*keys).orderBy(*order)) - F.col("size")
-
-
 def _sized_tickets(sizes: DataFrame, exponent: float) -> DataFrame:
     weight = F.pow("total", F.lit(exponent))
     largest = sizes.agg(F.max(weight)).first()[0] or 1

@@ -87,7 +87,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _PLAIN_SECRET_KINDS),
         F.sha2(listed(of_kinds(*_PLAIN_SECRET_KINDS)), 256).alias("base_sha256"),
         listed(secrets).alias("spans"),
-        F.size(F.filter(secrets, lambda secret: secret["verified"])).cast("long").alias("n_verified"),
+        F.expr("bigint(size(filter(secrets, secret -> secret.verified))) AS n_verified"),
     )
 
 
@@ -96,9 +96,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_token_digests(read_documents(spark, data_dir))
 
 
-def written_token_digests(docs: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """Write token files to the shared scratch folder, and sum up what is read back from them."""
-    folder = str(Scratch(docs.sparkSession))
+def written_token_digests(
+    docs: DataFrame, order_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
+    """Write token files, by default to scratch space, and sum up what is read back from them."""
+    folder = folder or str(Scratch(docs.sparkSession))
     files = write_token_files(docs, folder, tokenizer_file(VOCABULARY), order_by=order_by)
     digests = files.documents().selectExpr(
         "doc_id", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"

@@ -93,7 +93,8 @@ RULES = (
     SecretRule(
         "iban",
         ("iban",),
-        r"\b(?i:iban)[ :=]{1,4}(?P<secret>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?)\b",
+        r"\b(?i:iban)[ :=]{1,4}"
+        r"(?P<secret>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?)\b",
         checksum=checksums.passes_mod97,
     ),
     SecretRule(

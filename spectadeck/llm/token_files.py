@@ -17,11 +17,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectadeck.llm.arrays import bounds_of, to_cells
-from spectadeck.llm.corpus import document_texts, total_bytes
+from spectadeck.llm.corpus import document_texts, sum_before, total_bytes
 from spectadeck.llm.encoding import worker_encoder
 from spectadeck.llm.planes import compress_planes, expand_planes
 from spectadeck.llm.tasks import Columns, map_partitions, pieces, single_rows, task_count
@@ -104,20 +104,19 @@ class TokenFiles:
         """Derive both indexes from the chunks' headers, without reading their planes."""
         chunks = self.table("chunks").withColumn("file", F.col("_metadata.file_name"))
         shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
-        shard_start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
-        in_shard = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("chunk")) - F.col("n_ids")
+        shard_start = sum_before("n_ids", [], ["shard"])
+        in_shard = sum_before("n_ids", ["shard"], ["chunk"])
         placed = chunks.join(shards.select("shard", shard_start.alias("start")), "shard")
         placed = placed.withColumn("start", F.col("start") + in_shard)
         chunk_index = placed.select("shard", "chunk", "start", "n_ids", "n_bytes", "file")
         chunk_index.write.parquet(str(self.location / "chunk_index"))
 
         entries = F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "entry")
-        length = F.col("entry.lengths")
-        in_chunk = F.sum(length).over(Window.partitionBy("shard", "chunk").orderBy("place")) - length
+        in_chunk = sum_before("entry.lengths", ["shard", "chunk"], ["place"])
         parts = placed.select("shard", "chunk", "start", entries).select(
             F.col("entry.doc_ids").alias("doc_id"),
             (F.col("start") + in_chunk).alias("start"),
-            length.alias("length"),
+            F.col("entry.lengths").alias("length"),
         )
         documents = parts.groupBy("doc_id").agg(
             F.min("start").alias("start"), F.sum("length").alias("n_tokens")
