@@ -57,7 +57,7 @@ def test_odd_documents_and_items(spark):
         1002: short.replace("what", "which"),
         1003: prose(5000, 3000) + " " + prose(77, 20),
     }
-    items = [(1, short), (1, short), (None, prose(77, 20)), (3, None), (4, ""), (5, "one two three")]
+    items = [*[(1, short)] * 2, (None, prose(77, 20)), (3, None), (4, ""), (5, "one two three")]
     flags = flag_contamination(with_odd_rows(documents(spark, texts)), _benchmark(spark, items))
     result = by_id(flags)
     assert result.keys() == texts.keys()

@@ -3,32 +3,14 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
 
 from spectadeck.llm import repeated_keys
 from spectadeck.llm.jaccard_join import cheapest_matches, jaccard_components
-from tests.llm.corpora import awkward_texts, by_id, documents, lower, with_odd_rows, words
-
-
-def _all_pairs(texts, size: int, percent: int) -> dict[int, dict]:
-    sets = {}
-    for doc_id, text in texts.items():
-        found = words(lower(text))
-        starts = range(max(len(found) - size + 1, 1)) if found else ()
-        sets[doc_id] = {tuple(found[at : at + size]) for at in starts}
-    links, component = dict.fromkeys(texts, 0), {doc_id: doc_id for doc_id in texts}
-    for a, b in combinations(texts, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            links[a], links[b] = links[a] + 1, links[b] + 1
-            kept, merged = sorted((component[a], component[b]))
-            component = {doc: kept if root == merged else root for doc, root in component.items()}
-    return {
-        doc: {"n_shingles": len(sets[doc]), "component_id": component[doc], "n_links": links[doc]}
-        for doc in texts
-    }
+from tests.llm import brute_force
+from tests.llm.corpora import awkward_texts, by_id, documents, with_odd_rows
 
 
 def test_awkward_rows_and_links_exactly_at_the_threshold(spark):
@@ -37,16 +19,17 @@ def test_awkward_rows_and_links_exactly_at_the_threshold(spark):
     texts |= {1100 + n: " ".join(f"u{k}" for k in range(n)) for n in (23, 19)}
     texts |= {1300 - n: " ".join(f"c{k}" for k in range(3 * n, 3 * n + 50)) for n in range(30)}
     result = by_id(jaccard_components(with_odd_rows(documents(spark, texts)), 4, 0.85))
-    assert result == _all_pairs(texts, 4, 85)
+    assert result == brute_force.jaccard_groups(texts, 4, 85)
     assert [result[doc]["component_id"] for doc in (1023, 1123, 1300)] == [1020, 1123, 1271]
 
 
 def test_dense_links_across_many_small_blocks_and_buckets(spark, monkeypatch):
     monkeypatch.setattr(repeated_keys, "KEYS_PER_BUCKET", 500)
     draw = random.Random(1)
-    texts = {n: " ".join(map(str, draw.sample(range(24), draw.randint(12, 22)))) for n in range(200)}
+    numbers = list(map(str, range(24)))
+    texts = {n: " ".join(draw.sample(numbers, draw.randint(12, 22))) for n in range(200)}
     result = jaccard_components(documents(spark, texts), 1, 0.8, block_shingles=400)
-    assert by_id(result) == _all_pairs(texts, 1, 80)
+    assert by_id(result) == brute_force.jaccard_groups(texts, 1, 80)
 
 
 def test_an_empty_table(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 from spectadeck.llm import markov
 from spectadeck.llm.arrays import bounds_of
 from spectadeck.llm.language_model import Training, score_texts
-from tests.llm.corpora import awkward_texts, by_id, documents, lower, with_odd_rows, words
+from tests.llm import brute_force
+from tests.llm.corpora import awkward_texts, by_id, documents, with_odd_rows
 
 
 def _random_model() -> markov.HiddenMarkovModel:
@@ -23,7 +23,9 @@ def _random_model() -> markov.HiddenMarkovModel:
 
 
 @pytest.mark.parametrize("sweep", [4, 1000])
-def test_likelihoods_and_counts_equal_sums_over_all_paths(monkeypatch, sweep):
+@pytest.mark.parametrize("segment", [1, 2, 3, 1000])
+def test_likelihoods_and_counts_equal_sums_over_all_paths(monkeypatch, segment, sweep):
+    monkeypatch.setattr(markov, "SEGMENT_SYMBOLS", segment)
     monkeypatch.setattr(markov, "SYMBOLS_PER_SWEEP", sweep)
     model, sequences = _random_model(), [[1, 2], [3, 0, 0, 1, 2], [2], [0, 3, 3], [1, 1]]
     likelihoods, counts = [], np.zeros((8, 3))
@@ -50,30 +52,22 @@ def test_scaling_keeps_a_long_sequence_finite():
 
 def test_counts_of_awkward_rows_and_that_one_state_is_the_plain_model(spark):
     texts = awkward_texts()
-    tokens = {doc_id: [*words(lower(text)), None] for doc_id, text in texts.items()}
-    counts = Counter(token for doc_id in texts if doc_id % 4 for token in tokens[doc_id])
     docs = with_odd_rows(documents(spark, texts))
     training = Training(states=1, rounds=1, common_words=50)
     result = by_id(score_texts(docs, F.expr("nullif(doc_id % 4 = 0, false)"), training))
     assert result.keys() == texts.keys()
-    for doc_id, row in result.items():
-        smoothed = counts.total() + len(counts) + 1
-        base = sum(math.log10((counts[token] + 1) / smoothed) for token in tokens[doc_id])
-        assert row == {
-            "held_out": doc_id % 4 == 0,
-            "n_tokens": len(tokens[doc_id]),
-            "n_known": sum(token in counts for token in tokens[doc_id]),
-            "train_tokens": counts.total(),
-            "base_score": pytest.approx(base),
-            "score": pytest.approx(base),
-            "perplexity": pytest.approx(10 ** (-base / len(tokens[doc_id]))),
-        }
+    for doc_id, plain in brute_force.single_token_scores(texts, lambda doc_id: doc_id % 4 == 0):
+        row = result[doc_id]
+        assert row.pop("perplexity") == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
+        assert row == plain | {"score": plain["base_score"]}
 
 
 def test_states_learn_two_languages_and_predict_held_out_texts(spark):
     draw = random.Random(0)
-    texts = {n: " ".join(f"{'ab'[n % 2]}{draw.randrange(30)}" for _ in range(80)) for n in range(90)}
-    texts[90] = " ".join(f"{draw.choice('ab')}{draw.randrange(30)}" for _ in range(80))
+    texts = {
+        doc_id: " ".join(f"{draw.choice(languages)}{draw.randrange(30)}" for _ in range(80))
+        for doc_id, languages in enumerate(["a", "b"] * 45 + ["ab"])
+    }
     result = by_id(score_texts(documents(spark, texts), F.col("doc_id") >= 80))
     gains = [(result[n]["score"] - result[n]["base_score"]) / 81 for n in range(80, 91)]
     # Knowing the language halves the choice of words, and a text that mixes both is unlikely.

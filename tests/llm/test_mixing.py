@@ -30,7 +30,8 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
     weights = {name: Fraction(count, sum(tickets.values())) for name, count in tickets.items()}
     sources = dict(enumerate(name for name, count in tickets.items() for _ in range(2 * count + 9)))
     docs = documents(spark, dict.fromkeys(sources, "nine char"), sources)
-    mixed = mix_sources(docs, {name: count / 1000 for name, count in tickets.items()}, block_chars=10)
+    decimals = {name: count / 1000 for name, count in tickets.items()}
+    mixed = mix_sources(docs, decimals, block_chars=10)
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
     rows = sorted(by_id(mixed).values(), key=lambda row: row["slot"])

@@ -2,47 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
 from spectadeck.llm.sentence_dedup import SpanRule, remove_repeated_spans
 from tests.helpers import tuples
-from tests.llm.corpora import awkward_texts, by_id, documents, lower, with_odd_rows, words
-
-
-def _sentences(text: str) -> list[str]:
-    sentences = [""]
-    for word, gap in re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text):
-        sentences[-1] += word + gap
-        if "\n" in gap or re.search(r"""[.!?]["')\]]?\Z""", word):
-            sentences.append("")
-    return list(filter(None, sentences))
-
-
-def _sequential(texts, rule: SpanRule):
-    seen = set()
-    for doc_id, text in sorted(texts.items()):
-        sentences, removed = _sentences(text or ""), set()
-        for first in range(len(sentences)):
-            for end in range(first + 1, len(sentences) + 1):
-                span = tuple(words(lower("".join(sentences[first:end]))))
-                least = rule.min_words if end - first >= rule.sentences else rule.enough_words
-                if len(span) >= least:
-                    removed.update(range(first, end) if span in seen else ())
-                    seen.add(span)
-                    break
-        kept = "".join(part for place, part in enumerate(sentences) if place not in removed)
-        yield doc_id, {
-            "n_sentences": len(sentences),
-            "n_removed_sentences": len(removed),
-            "n_removed_words": len(words(text)) - len(words(kept)),
-            "text": re.match(r"[\x20\x09-\x0D]*", text or "")[0] + kept,
-        }
+from tests.llm import brute_force
+from tests.llm.corpora import awkward_texts, by_id, documents, with_odd_rows
 
 
 def test_awkward_rows_equal_a_sequential_pass(spark):
     texts = awkward_texts()
     result = by_id(remove_repeated_spans(with_odd_rows(documents(spark, texts))))
-    assert result == dict(_sequential(texts, SpanRule()))
+    assert result == dict(brute_force.without_repeated_spans(texts, SpanRule()))
     assert sum(row["n_removed_sentences"] > 0 for row in result.values()) > 20
 
 
