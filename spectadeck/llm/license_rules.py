@@ -26,7 +26,7 @@ class Rule:
 def parse_rules(table: str, confidence: float) -> tuple[Rule, ...]:
     rules = []
     for line in table.strip().splitlines():
-        label, keywords, pattern = line.split(" | ")
+        label, keywords, pattern = line.split(" | ", maxsplit=2)
         spellings = keywords.split() + keywords.replace("license", "licence").split()
         pattern = pattern.replace("license", "licen[sc]e").replace(" ~", "( [^ ]+){0,6}?")
         rules.append(Rule(label, tuple(dict.fromkeys(spellings)), pattern, confidence))
@@ -62,17 +62,17 @@ gpl-2.0 | general | (gnu )?general public license ~ (version |v ?)2( 0)?
 gpl-3.0 | general | (gnu )?general public license ~ (version |v ?)3( 0)?
 gpl-2.0 | gnu | version 2 of the gnu general public license
 gpl-3.0 | gnu | version 3 of the gnu general public license
-gpl-2.0 | gpl gpl2 gplv2 | (gnu )?gpl ?(version |v)?2( 0)?( only)?
-gpl-3.0 | gpl gpl3 gplv3 | (gnu )?gpl ?(version |v)?3( 0)?( only)?
+gpl-2.0 | gpl gpl2 gplv2 | (gnu )?gpl( version | ?v?)2( 0)?( only)?
+gpl-3.0 | gpl gpl3 gplv3 | (gnu )?gpl( version | ?v?)3( 0)?( only)?
 lgpl-2.0 | general | (gnu )?library general public license ~ (version |v ?)2( 0)?
 lgpl-2.1 | lesser | (gnu )?lesser general public license ~ (version |v ?)2 1
 lgpl-3.0 | lesser | (gnu )?lesser general public license ~ (version |v ?)3( 0)?
 lgpl-2.0 | lgpl | (gnu )?lgpl v?2 0( only)?
-lgpl-2.1 | lgpl lgpl2 lgplv2 | (gnu )?lgpl ?(version |v)?2 1( only)?
-lgpl-3.0 | lgpl lgpl3 lgplv3 | (gnu )?lgpl ?(version |v)?3( 0)?( only)?
+lgpl-2.1 | lgpl lgpl2 lgplv2 | (gnu )?lgpl( version | ?v?)2 1( only)?
+lgpl-3.0 | lgpl lgpl3 lgplv3 | (gnu )?lgpl( version | ?v?)3( 0)?( only)?
 agpl-1.0 | affero | affero general public license ~ (version |v ?)1( 0)?
 agpl-3.0 | affero | (gnu )?affero general public license ~ (version |v ?)3( 0)?
-agpl-3.0 | agpl agpl3 agplv3 | (gnu )?agpl ?(version |v)?3( 0)?( only)?
+agpl-3.0 | agpl agpl3 agplv3 | (gnu )?agpl( version | ?v?)3( 0)?( only)?
 gfdl-1.1 | documentation gfdl | (gnu )?(free documentation license|gfdl) (version |v ?)?1 1
 gfdl-1.2 | documentation gfdl | (gnu )?(free documentation license|gfdl) (version |v ?)?1 2
 gfdl-1.3 | documentation gfdl | (gnu )?(free documentation license|gfdl) (version |v ?)?1 3
@@ -114,7 +114,7 @@ lppl-1.3 | latex lppl | (latex project public license|lppl) ~ v?1 3[abc]?
 ofl-1.1 | font ofl | (sil )?(open font license|ofl) (version |v ?)?1 1
 php-3.01 | php | php license (version |v ?)?3 01|version 3 01 of the php license
 zpl-2.1 | zope zpl | (zope public license|zpl) (version |v ?)?2 1
-mulan-psl-2.0 | mulan mulanpsl | mulan ?(psl|permissive software license) (version |v ?)?2( 0)?
+mulan-psl-2.0 | mulan mulanpsl | mulan( ?psl| permissive software license) (version |v ?)?2( 0)?
 busl-1.1 | business busl | (business source license|busl) (version |v ?)?1 1
 elastic-2.0 | elastic | elastic license (version |v ?)?2( 0)?
 cdla-permissive | cdla permissive | (cdla|community data license agreement) permissive
@@ -209,7 +209,7 @@ agpl | agpl | (gnu )?agpl
 gfdl | documentation | (gnu )?free documentation license
 gfdl | gfdl fdl | gfdl|gnu fdl
 apache | apache | apache (software )?licensed?
-mit | license licensed | mit (style )?licensed?
+mit | license licensed | mit (style )?license(d(?! under))?
 mit | license licenses licensed identifier | (licenses?|identifier|licensed under( the)?) mit
 mit | expat | expat license
 mit | lizenz licencia | (der|die) mit lizenz|licencia mit

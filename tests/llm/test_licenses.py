@@ -28,6 +28,7 @@ _NOTICES = {
     "Tous droits réservés": ["all-rights-reserved"],
     "Please submit license plates, said the Apache pilot mit Nachdruck": [],
     "gnu general public licenseé": [],
+    "Sie kommt mit. Licensed under GPLv2+": ["gpl-2.0"],
 }
 
 
