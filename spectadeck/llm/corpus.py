@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectadeck.sources.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _SALTS = 64
 
 
@@ -40,18 +44,26 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+@contextmanager
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of the block pass small batches to Python, and free their shuffles after."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffles behind them, and read them back.
 
     Without `scratch`, the files last until the application ends.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return (scratch or Scratch(spark)).save(rows)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with lean_jobs(rows.sparkSession):
+        return (scratch or Scratch(rows.sparkSession)).save(rows)
 
 
 def join_by_id(docs: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectadeck.llm.arrays import bounds_of, to_cells
-from spectadeck.llm.corpus import document_texts, sum_before, total_bytes
+from spectadeck.llm.corpus import document_texts, lean_jobs, sum_before, total_bytes
 from spectadeck.llm.encoding import worker_encoder
 from spectadeck.llm.planes import compress_planes, expand_planes
 from spectadeck.llm.tasks import Columns, map_partitions, pieces, single_rows, task_count
@@ -84,7 +84,8 @@ def write_token_files(
     )
     files = TokenFiles(spark, folder)
     chunks = chunks.select(F.spark_partition_id().alias("shard"), "*")
-    chunks.write.parquet(str(files.location / "chunks"), compression="none")
+    with lean_jobs(spark):
+        chunks.write.parquet(str(files.location / "chunks"), compression="none")
     definition.destroy()
     files.write_indexes()
     return files
