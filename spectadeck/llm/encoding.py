@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -9,14 +10,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from spectadeck.llm.arrays import bounds_of, from_cells, to_cells
-from spectadeck.llm.text import byte_class
+from spectadeck.llm.arrays import GOLDEN, bounds_of, from_cells, index_ranges, scrambled, to_cells
+from spectadeck.llm.text import byte_class, leading_bytes, only_bytes
 
-# What one worker remembers: about 100 MB at most. Other words are encoded whenever they occur.
-MAX_REMEMBERED_WORDS = 690_000
-MAX_REMEMBERED_WORD_BYTES = 24
+# A worker remembers this many short words, in about 100 MB. Each word has one slot by its hash,
+# which it takes over whenever it is not found there.
+REMEMBERED_WORDS = 1 << 21
 
-_WORDS_PER_CALL = 256
+_KEY_BYTES = 15
+_SLOT_IDS = 8
+_WORDS_PER_CALL = 128
 # First bytes of characters that are neither white space nor ASCII punctuation.
 _OPENS_WORD = np.frombuffer(byte_class(rb"[0-9A-Za-z\xC3-\xE0\xE4-\xFF]"), bool)
 
@@ -25,58 +28,78 @@ class Encoder:
     """Gives the same ids as `tokenizer.encode(text, add_special_tokens=False)`.
 
     A byte-level BPE tokenizer starts afresh at each space that a word follows. Texts are cut there,
-    and the tokenizer sees only pieces that are new. Other tokenizers get the whole texts.
+    and the tokenizer sees only the words that are not remembered. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, slots: int = REMEMBERED_WORDS) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_word = _restarts_at_words(tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # A key is a word's bytes and its length. Its ids are stored plus one, and padded with 0.
+        self._keys = np.zeros((slots, 2), np.uint64)
+        self._ids = np.zeros((slots, _SLOT_IDS), np.min_scalar_type(len(self._token_bytes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, as unsigned 32-bit numbers, and their bounds."""
         if not self._by_word:
             return self._call(texts.to_pylist())
         content, text_bounds = from_cells(texts, np.uint8)
-        is_cut = np.zeros(len(content) + 1, bool)
+        restarts = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut[spaces] = _OPENS_WORD[content[spaces + 1]]
+        restarts[spaces] = _OPENS_WORD[content[spaces + 1]]
+        is_cut = restarts.copy()
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = to_cells(content, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary), pa.large_binary())
-        ids, word_bounds = from_cells(encoded.take(words.indices), np.uint32)
-        return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            encoded[place] = ids
-        for place in missing[: MAX_REMEMBERED_WORDS - len(self._remembered)]:
-            if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
-                self._remembered[words[place]] = encoded[place]
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words per call, and tell their ids apart by the bytes that each covers."""
-        texts = [word.decode() for word in words]
-        calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
-        ids, _ = self._call(calls, is_pretokenized=True)
-        covered = bounds_of(self._token_bytes[ids])
-        bounds = np.searchsorted(covered, bounds_of(list(map(len, words))))
-        return to_cells(ids, bounds).to_numpy(zero_copy_only=False).tolist()
-
-    def _call(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        results = self._tokenizer.encode_batch_fast(
-            inputs, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
+
+        keys = _keys(content, cuts)
+        slots = (scrambled(keys[:, 0] * GOLDEN + keys[:, 1]) % len(self._keys)).view(np.int64)
+        differs = self._keys.take(slots, axis=0) != keys
+        missing = np.flatnonzero(differs[:, 0] | differs[:, 1])
+        known = self._ids.take(slots, axis=0)
+        known[missing] = 0
+        unknown = to_cells(content, cuts).take(missing)
+        new_ids, new_bounds = self._encode_words(unknown, restarts[cuts[missing]])
+        self._remember(slots[missing], keys[missing], new_ids, new_bounds)
+
+        filled = np.flatnonzero(known.ravel() > 0)
+        gaps = np.repeat(np.searchsorted(filled, missing * _SLOT_IDS), np.diff(new_bounds))
+        ids = np.insert((known.ravel()[filled] - 1).astype(np.uint32), gaps, new_ids)
+        first_words = np.searchsorted(cuts, text_bounds)
+        known_before = np.searchsorted(filled, first_words * _SLOT_IDS)
+        return ids, known_before + new_bounds[np.searchsorted(missing, first_words)]
+
+    def _encode_words(self, words: pa.Array, restarts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode each distinct word once.
+
+        Words at which the tokenizer `restarts` are strung onto the one before, which is much
+        faster. Their ids are told apart again by the bytes that each covers.
+        """
+        words = words.dictionary_encode()
+        content, bounds = from_cells(words.dictionary, np.uint8)
+        opens_call = np.arange(len(bounds) - 1) % _WORDS_PER_CALL == 0
+        opens_call[words.indices.to_numpy()[~restarts]] = True
+        strung = to_cells(content, bounds[np.append(opens_call, True)])
+        ids, _ = self._call(strung.cast(pa.large_string()).to_pylist())
+        encoded = to_cells(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        return from_cells(encoded.take(words.indices), np.uint32)
+
+    def _remember(
+        self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        counts, lengths = np.diff(bounds), keys[:, 1] >> 56
+        fitting = np.flatnonzero((counts <= _SLOT_IDS) & (lengths <= _KEY_BYTES))
+        chosen = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        rows = np.zeros((len(chosen), _SLOT_IDS), self._ids.dtype)
+        used = np.arange(_SLOT_IDS) < counts[chosen, None]
+        rows[used] = ids[index_ranges(bounds[chosen], counts[chosen])] + 1
+        self._keys[slots[chosen]], self._ids[slots[chosen]] = keys[chosen], rows
+
+    def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [result.ids for result in results]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
@@ -87,6 +110,15 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
 
 
+def _keys(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each word's first 15 bytes, and then its length, which is 16 for all longer words."""
+    lanes, starts = leading_bytes(content.tobytes() + bytes(8)), cuts[:-1]
+    lengths = np.minimum(np.diff(cuts), _KEY_BYTES + 1)
+    head = only_bytes(lanes[starts], lengths)
+    tail = only_bytes(lanes[starts + 8], np.minimum(lengths, _KEY_BYTES) - 8)
+    return np.column_stack([head, tail | (lengths << 56).view(np.uint64)])
+
+
 def _restarts_at_words(tokenizer: Tokenizer) -> bool:
     """Whether cutting before words changes nothing, and each token spells out its own bytes."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
@@ -99,9 +131,8 @@ def _restarts_at_words(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
-            token.content.isascii()
-            and " " not in token.content
-            and not (token.lstrip or token.rstrip)
+            re.fullmatch(r"[<\[][!-~]*", token.content)
+            and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
