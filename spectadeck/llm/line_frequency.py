@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.llm.arrays import GOLDEN, index_ranges, merged_intervals, opens_run, to_lists
-from spectadeck.llm.corpus import document_texts, settle, with_group_totals
+from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.tasks import Columns, map_texts
 from spectadeck.llm.text import ALPHANUMERIC, Spans, TextBatch, byte_class
+from spectadeck.operators.joins import join_null_safe
 from spectadeck.sources.scratch import Scratch
 
 REPEAT_WINDOW_WORDS = 8
+# Up to this many boilerplate lines (8 MB of hashes) are broadcast, and no text is shuffled. More
+# are joined to their documents instead, with the same result.
+MAX_BROADCAST_LINES = 1_000_000
 
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 # UTF-8 continuation bytes are left out, so that each code point counts once.
@@ -62,61 +68,74 @@ def apply_quality_rules(
     """
     texts = document_texts(docs, F.xxhash64(host).alias("host"))
     with Scratch(docs.sparkSession) as scratch:
-        boilerplate = settle(_frequent_lines(texts, rules, scratch))
-    marked = texts.drop("host").join(boilerplate, "doc_id", "left")
+        marked, boilerplate = _find_boilerplate(texts, rules, scratch)
     words, left = F.col("n_words"), F.col("n_kept_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     too_few_left = (left < rules.min_words) | (100 * left < rules.min_kept_percent * words)
     return (
-        map_texts(marked, _measure_and_clean, _MEASURES)
+        map_texts(marked, partial(_measure_and_clean, boilerplate), _MEASURES)
         .withColumn("base_failed", (words < rules.min_words) | repetitive)
         .withColumn("depleted", (left < words) & too_few_left)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
     )
 
 
-def _frequent_lines(texts: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
-    """For each document with lines above the limits, the byte offsets at which they start."""
-    schema = "doc_id long, host long, content long, lines array<struct<line: long, start: long>>"
-    hashed = map_texts(texts.withColumn("content", F.xxhash64("text")), _hash_lines, schema)
+def _find_boilerplate(
+    texts: DataFrame, rules: QualityRules, scratch: Scratch
+) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
+    """The texts, and a way to get sorted hashes that include the boilerplate of some of them."""
+    schema = "doc_id long, host long, content long, lines array<long>"
+    hashed = map_texts(texts.withColumn("content", F.xxhash64("text")), _list_lines, schema)
     hashed = settle(hashed, scratch)
     hosts = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+    lines = hashed.select("doc_id", "host", "content", F.explode("lines").alias("line"))
+    documents = F.count_distinct("content").alias("documents")
 
-    def above_limits(lines: DataFrame) -> DataFrame:
-        repeated = lines.where(F.col("documents") > rules.max_line_documents).join(hosts, "host")
+    def above_limits(counts: DataFrame) -> DataFrame:
+        repeated = counts.where(F.col("documents") > rules.max_line_documents)
+        repeated = join_null_safe(repeated, hosts, ["host"])
         return repeated.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
 
-    frequent = with_group_totals(
-        hashed.select("doc_id", "host", "content", F.inline("lines")),
-        ["host", "line"],
-        [F.count_distinct("content").alias("documents")],
-        above_limits,
-    )
-    return frequent.groupBy("doc_id").agg(F.collect_list("start").alias("frequent_starts"))
+    frequent = settle(above_limits(lines.groupBy("host", "line").agg(documents)), scratch)
+    if frequent.count() <= MAX_BROADCAST_LINES:
+        hashes = np.sort(frequent.select("line").toArrow()["line"].to_numpy())
+        shared = texts.sparkSession.sparkContext.broadcast(hashes)
+        return texts, lambda _: shared.value
+    found = with_group_totals(lines, ["host", "line"], [documents], above_limits)
+    listed = settle(found.groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
+    return join_by_id(texts, listed, "left"), lambda rows: np.sort(rows["boilerplate"].flatten())
 
 
-def _hash_lines(rows: pa.RecordBatch) -> Columns:
-    given = TextBatch.of(rows["text"])
+def _hashed_lines(given: TextBatch, hosts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """The lines that can be boilerplate, and a hash of each one's host and normalised words."""
     batch = TextBatch(given.content.lower().translate(_DIGITS_AS_ZERO), given.bounds)
     words = batch.words(ALPHANUMERIC)
     lines = _lines_with_words(batch, words)
     hashes = words.run_hashes(*np.searchsorted(words.starts, [lines.starts, lines.ends]))
-    starts = lines.starts - batch.bounds[lines.owners]
-    entries = pa.StructArray.from_arrays([hashes.view(np.int64), starts], ["line", "start"])
+    return lines, hashes.view(np.int64) ^ hosts.to_numpy()[lines.owners]
+
+
+def _list_lines(rows: pa.RecordBatch) -> Columns:
+    lines, hashes = _hashed_lines(TextBatch.of(rows["text"]), rows["host"])
     passed_on = {name: rows[name] for name in ("doc_id", "host", "content")}
-    return {**passed_on, "lines": to_lists(entries, lines.bounds)}
+    return {**passed_on, "lines": to_lists(hashes, lines.bounds)}
 
 
-def _measure_and_clean(rows: pa.RecordBatch) -> Columns:
+def _measure_and_clean(
+    boilerplate: Callable[[pa.RecordBatch], np.ndarray], rows: pa.RecordBatch
+) -> Columns:
     batch = TextBatch.of(rows["text"])
     words = batch.words()
+    lines, hashes = _hashed_lines(batch, rows["host"])
+    frequent = boilerplate(rows)
+    goes = np.searchsorted(frequent, hashes) < np.searchsorted(frequent, hashes, "right")
+    removed = batch.spans(lines.starts[goes], lines.ends[goes])
     texts = rows["text"].cast(pa.large_binary()).to_pylist()
     kept_words = words.counts
-    frequent = [starts or () for starts in rows["frequent_starts"].to_pylist()]
-    for row, starts in enumerate(frequent):
-        if starts:
-            texts[row], lost_words = _without_lines(texts[row], set(starts))
-            kept_words[row] -= lost_words
+    for row in np.flatnonzero(removed.counts):
+        starts = removed.starts[removed.bounds[row] : removed.bounds[row + 1]] - batch.bounds[row]
+        texts[row], lost_words = _without_lines(texts[row], set(starts.tolist()))
+        kept_words[row] -= lost_words
     return {
         "doc_id": rows["doc_id"],
         "n_words": words.counts,
@@ -124,7 +143,7 @@ def _measure_and_clean(rows: pa.RecordBatch) -> Columns:
         "n_symbols": batch.count(_SYMBOLS),
         "n_dup_lines": _count_duplicates(_lines_with_words(batch, words)),
         "n_repeat_words": _count_words_in_repeats(words),
-        "n_removed_lines": [len(starts) for starts in frequent],
+        "n_removed_lines": removed.counts,
         "n_kept_words": kept_words,
         "text": pa.array(texts, pa.binary()).view(pa.string()),
     }

@@ -2,27 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import pytest
 
+from spectadeck.llm import line_frequency
 from spectadeck.llm.line_frequency import QualityRules, apply_quality_rules
-from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows, words
-
-
-def _measures(text: str) -> dict:
-    found = words(text)
-    lines = [line for line in text.split("\n") if words(line)]
-    windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
-    counts = Counter(windows)
-    repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
-    return {
-        "n_words": len(found),
-        "word_chars": sum(map(len, found)),
-        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len(repeated),
-        "base_failed": len(found) < 20 or 100 * len(repeated) > 30 * len(found),
-    }
+from tests.llm import brute_force
+from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows
 
 
 def test_measures_of_awkward_rows(spark):
@@ -30,11 +15,13 @@ def test_measures_of_awkward_rows(spark):
     result = by_id(apply_quality_rules(with_odd_rows(documents(spark, texts))))
     assert result.keys() == texts.keys()
     for doc_id, text in texts.items():
-        assert result[doc_id].items() >= _measures(text or "").items()
+        assert result[doc_id].items() >= brute_force.quality_measures(text or "").items()
         assert not (result[doc_id]["kept"] and result[doc_id]["base_failed"])
 
 
-def test_lines_go_only_above_both_limits_of_their_own_host(spark):
+@pytest.mark.parametrize("broadcast_lines", [0, 100])
+def test_lines_go_only_above_both_limits_of_their_own_host(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(line_frequency, "MAX_BROADCAST_LINES", broadcast_lines)
     bodies = {doc_id: prose(doc_id, 30).replace("\n", " ") for doc_id in range(60)}
     hosts = ["shop"] * 5 + ["blog"] * 3 + ["wiki"] * 40 + [None] * 4 + ["mirror"] * 8
     banner = prose(99, 31).replace("\n", " ")
