@@ -31,6 +31,7 @@ MAX_GIVEN_TICKETS = 1_000_000
 # A source is shuffled in 2 ** _PILE_BITS piles, so that no window sees more than one of them.
 _PILE_BITS = 12
 _FRAME_SLOTS = 256
+_FRAMES_PER_TASK = 64
 
 
 def mix_sources(
@@ -64,10 +65,15 @@ def mix_sources(
         (F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1).alias("size"),
     )
     with Scratch(docs.sparkSession) as scratch:
-        streams = settle(_with_offsets(settle(sized, scratch), seed))
-    sizes = streams.groupBy("source").agg(F.sum("size").alias("total"))
-    sources = _sized_tickets(sizes, exponent) if weights is None else _given_tickets(sizes, weights)
-    sources = settle(sources.withColumn("blocks", _ceil_div("total", block_chars)))
+        sized = settle(sized, scratch)
+        streams = settle(_with_offsets(sized, seed))
+        sizes = sized.groupBy("source").agg(F.sum("size").alias("total")).coalesce(1)
+        if weights is None:
+            rated = _sized_tickets(sizes, exponent)
+        else:
+            rated = _given_tickets(sizes, weights)
+        # With one row per source, this table is too small to be worth shuffling.
+        sources = settle(rated.withColumn("blocks", _ceil_div("total", block_chars))).coalesce(1)
     period = sources.agg(F.sum("tickets")).first()[0] or 1
     turns = settle(_one_period(sources, period))
 
@@ -98,18 +104,17 @@ def mix_sources(
 def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
     """Add each document's `offset`: the size of all that precede it in its shuffled source."""
     drawn = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    drawn = drawn.withColumn("pile", F.shiftright("draw", 64 - _PILE_BITS))
-    piles = drawn.groupBy("source", "pile").agg(F.sum("size").alias("size"))
-    piles = piles.withColumn("pile_offset", sum_before("size", ["source"], ["pile"])).drop("size")
-    in_pile = sum_before("size", ["source", "pile"], ["draw", "doc_id"])
-    return join_null_safe(drawn, piles, ["source", "pile"]).select(
-        "doc_id", "source", "size", (F.col("pile_offset") + in_pile).alias("offset")
-    )
+    pile = F.struct("source", F.shiftright("draw", 64 - _PILE_BITS).alias("number"))
+    drawn = drawn.withColumn("pile", pile)
+    piles = drawn.groupBy("pile").agg(F.sum("size").alias("size"))
+    piles = piles.select("pile", sum_before("size", ["pile.source"], ["pile.number"]).alias("base"))
+    offset = F.col("base") + sum_before("size", ["pile"], ["draw", "doc_id"])
+    return drawn.join(piles, "pile").select("doc_id", "source", offset.alias("offset"))
 
 
 def _sized_tickets(sizes: DataFrame, exponent: float) -> DataFrame:
     weight = F.pow("total", F.lit(exponent))
-    largest = sizes.agg(F.max(weight)).first()[0] or 1
+    largest = F.max(weight).over(Window.partitionBy())
     tickets = F.greatest(F.round(WEIGHT_RESOLUTION * weight / largest), F.lit(1))
     return sizes.withColumn("tickets", tickets.cast("long"))
 
@@ -150,10 +155,11 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
     starts = _states(unserved, F.lit(0), n_frames, _FRAME_SLOTS, period)
     frames = (
         classes.agg(listed.alias("classes"))
+        .where("size(classes) > 0")
         .select("classes", F.posexplode(starts).alias("frame", "served"))
         .withColumn("first", F.col("frame").cast("long") * _FRAME_SLOTS)
         .where(F.col("first") < period)
-        .repartition("frame")
+        .repartition(-(-n_frames // _FRAMES_PER_TASK))
     )
     steps = _states(F.col("served"), F.col("first"), _FRAME_SLOTS - 1, 1, period)
     slots = (
