@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spectadeck.llm.corpus import join_by_id
 from spectadeck.llm.decontamination import flag_contamination
 from spectadeck.llm.jaccard_join import jaccard_components
 from spectadeck.llm.language_model import score_texts
@@ -105,7 +106,7 @@ def written_token_digests(
     digests = files.documents().selectExpr(
         "doc_id", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
-    return files.table("document_index").select("doc_id", "start").join(digests, "doc_id")
+    return join_by_id(files.table("document_index").select("doc_id", "start"), digests)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 A folder holds one stream of ids in three Parquet tables. Parquet is only the container, which
 lets Spark commit the files on any filesystem and redo the work of a lost executor.
 
-- `chunks`: per `shard` and `chunk`, the compressed `planes` of one block. The blocks of a shard
-  are all full but the last. `doc_ids` and `lengths` list the documents that it has ids of.
+- `chunks`: per `shard` and `offset` in it, the compressed `planes` of one block. The blocks of a
+  shard are all full but the last. `documents` lists those that it has ids of, each with its `place`
+  in the block, which is negative if it began in an earlier one.
 - `chunk_index`: each chunk's `start` in the stream, its `n_ids`, `n_bytes` and `file`.
 - `document_index`: each document's `start` in the stream and its `n_tokens`.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,24 +22,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spectadeck.llm.arrays import bounds_of, to_cells
+from spectadeck.llm.arrays import to_cells, to_lists
 from spectadeck.llm.corpus import document_texts, lean_jobs, sum_before, total_bytes
 from spectadeck.llm.encoding import worker_encoder
 from spectadeck.llm.planes import compress_planes, expand_planes
 from spectadeck.llm.tasks import Columns, map_partitions, pieces, single_rows, task_count
 from spectadeck.sources.paths import StoragePath
+from spectadeck.sources.scratch import Scratch
 
 BLOCK_IDS = 1 << 16
 SHARD_TEXT_BYTES = 1 << 25
 
-_CHUNK = "chunk long, n_ids long, n_bytes long, doc_ids array<long>, lengths array<long>"
-_PLANES = "planes array<binary>"
+# Document ids, their numbers of tokens, and the token ids of theirs that are not written yet.
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_CHUNK = """offset long, n_ids long, n_bytes long,
+    documents array<struct<doc_id: long, place: long, n_tokens: long>>, planes array<binary>"""
 _SCHEMAS = {
-    "chunks": f"shard int, {_CHUNK}, {_PLANES}",
-    "chunk_index": "shard int, chunk long, start long, n_ids long, n_bytes long, file string",
+    "chunks": f"shard int, {_CHUNK}",
+    "chunk_index": "shard int, offset long, start long, n_ids long, n_bytes long, file string",
     "document_index": "doc_id long, start long, n_tokens long",
 }
-_PARTS = "doc_id long, chunk long, on_edge boolean, ids binary"
+_PARTS = "doc_id long, offset long, is_whole boolean, ids binary"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,7 +64,7 @@ def write_token_files(
 
     Documents follow the columns `order_by`, nulls first, and then `doc_id`. A null or empty text
     is just the end id. Rows without an id are left out and rows that share one are one document.
-    An empty table gives empty files.
+    An empty table gives empty files. A special token that a text spells out gets its own id.
     """
     spark = docs.sparkSession
     keys = [F.col(name).alias(f"key_{number}") for number, name in enumerate(order_by)]
@@ -66,7 +72,7 @@ def write_token_files(
     order = [*texts.columns[2:], "doc_id"]
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def encode(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(piece: pa.RecordBatch) -> _Encoded:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, bounds = worker_encoder(definition.value).encode(piece["text"])
@@ -78,9 +84,7 @@ def write_token_files(
         .select("doc_id", F.make_valid_utf8("text").alias("text"))
     )
     chunks = map_partitions(
-        shards,
-        lambda batches: _chunks(map(encode, pieces(batches)), block_ids),
-        f"{_CHUNK}, {_PLANES}",
+        shards, lambda batches: _chunks(map(encode, pieces(batches)), block_ids), _CHUNK
     )
     files = TokenFiles(spark, folder)
     chunks = chunks.select(F.spark_partition_id().alias("shard"), "*")
@@ -105,32 +109,23 @@ class TokenFiles:
         """Derive both indexes from the chunks' headers, without reading their planes."""
         chunks = self.table("chunks").withColumn("file", F.col("_metadata.file_name"))
         shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
-        shard_start = sum_before("n_ids", [], ["shard"])
-        in_shard = sum_before("n_ids", ["shard"], ["chunk"])
-        placed = chunks.join(shards.select("shard", shard_start.alias("start")), "shard")
-        placed = placed.withColumn("start", F.col("start") + in_shard)
-        chunk_index = placed.select("shard", "chunk", "start", "n_ids", "n_bytes", "file")
-        chunk_index.write.parquet(str(self.location / "chunk_index"))
-
-        entries = F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "entry")
-        in_chunk = sum_before("entry.lengths", ["shard", "chunk"], ["place"])
-        parts = placed.select("shard", "chunk", "start", entries).select(
-            F.col("entry.doc_ids").alias("doc_id"),
-            (F.col("start") + in_chunk).alias("start"),
-            F.col("entry.lengths").alias("length"),
-        )
-        documents = parts.groupBy("doc_id").agg(
-            F.min("start").alias("start"), F.sum("length").alias("n_tokens")
-        )
-        documents.write.parquet(str(self.location / "document_index"))
+        shards = shards.select("shard", sum_before("n_ids", [], ["shard"]).alias("start"))
+        with Scratch(self._spark) as scratch:
+            placed = chunks.join(scratch.save(shards), "shard")
+            placed = placed.withColumn("start", F.expr("start + offset"))
+            chunk_index = placed.select("shard", "offset", "start", "n_ids", "n_bytes", "file")
+            chunk_index.write.parquet(str(self.location / "chunk_index"))
+            beginnings = placed.select("start", F.inline("documents")).where("place >= 0")
+            document_index = beginnings.selectExpr("doc_id", "start + place AS start", "n_tokens")
+            document_index.write.parquet(str(self.location / "document_index"))
 
     def documents(self) -> DataFrame:
-        """Each document's `doc_id` and `ids`. Only those at the edge of a chunk are shuffled."""
+        """Each document's `doc_id` and `ids`. Only those that span several chunks are shuffled."""
         parts = map_partitions(self.table("chunks"), _document_parts, _PARTS)
-        in_order = "array_sort(collect_list(struct(chunk, ids))).ids"
+        in_order = "array_sort(collect_list(struct(offset, ids))).ids"
         joined = F.expr(f"aggregate({in_order}, binary(''), (ids, more) -> ids || more) AS ids")
-        on_edges = parts.where("on_edge").groupBy("doc_id").agg(joined)
-        return parts.where("NOT on_edge").select("doc_id", "ids").unionByName(on_edges)
+        spanning = parts.where("NOT is_whole").groupBy("doc_id").agg(joined)
+        return parts.where("is_whole").select("doc_id", "ids").unionByName(spanning)
 
     def read_range(self, start: int, end: int) -> DataFrame:
         """The stream from `start` up to `end`, as rows of `start` and `ids`, one per chunk.
@@ -147,50 +142,47 @@ class TokenFiles:
                 ids = expand_planes(chunk["planes"], np.uint32)[skipped : end - chunk["start"]]
                 yield {"start": [chunk["start"] + skipped], "ids": [ids.tobytes()]}
 
-        found = chunks.join(wanted, ["shard", "chunk"]).select("start", "planes")
+        found = chunks.join(wanted, ["shard", "offset"]).select("start", "planes")
         return map_partitions(found, expand, "start long, ids binary")
 
 
-def _chunks(
-    encoded: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], block_ids: int
-) -> Iterator[Columns]:
-    for number, (doc_ids, lengths, ids) in enumerate(_blocks(encoded, block_ids)):
-        planes = compress_planes(ids)
-        yield {
-            "chunk": [number],
-            "n_ids": [len(ids)],
-            "n_bytes": [sum(map(len, planes))],
-            "doc_ids": [doc_ids],
-            "lengths": [lengths],
-            "planes": [planes],
-        }
-
-
-def _blocks(
-    encoded: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Regroup batches of document ids, lengths and token ids into blocks of `size` token ids."""
+def _chunks(encoded: Iterable[_Encoded], size: int) -> Iterator[Columns]:
+    offsets = count(step=size)
     waiting = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
     for batch in encoded:
-        doc_ids, lengths, ids = map(np.concatenate, zip(waiting, batch))
-        ends = np.cumsum(lengths)
-        while len(ids) >= size:
-            begun = np.searchsorted(ends, size) + 1
-            yield doc_ids[:begun], np.diff(np.minimum(ends[:begun], size), prepend=0), ids[:size]
-            unfinished = ends > size
-            doc_ids, ends, ids = doc_ids[unfinished], ends[unfinished] - size, ids[size:]
-        waiting = (doc_ids, np.diff(ends, prepend=0), ids)
-    if len(waiting[0]):
-        yield waiting
+        waiting = tuple(map(np.concatenate, zip(waiting, batch)))
+        while len(waiting[-1]) >= size:
+            chunk, waiting = _split_off_chunk(waiting, size, next(offsets))
+            yield chunk
+    if len(waiting[-1]):
+        yield _split_off_chunk(waiting, size, next(offsets))[0]
+
+
+def _split_off_chunk(waiting: _Encoded, size: int, offset: int) -> tuple[Columns, _Encoded]:
+    doc_ids, lengths, ids = waiting
+    ends = np.cumsum(lengths) + (len(ids) - lengths.sum())
+    begun, unfinished = ends - lengths < size, ends > size
+    documents = pa.StructArray.from_arrays(
+        [doc_ids[begun], (ends - lengths)[begun], lengths[begun]], ["doc_id", "place", "n_tokens"]
+    )
+    planes = compress_planes(ids[:size])
+    chunk = {
+        "offset": [offset],
+        "n_ids": [min(len(ids), size)],
+        "n_bytes": [sum(map(len, planes))],
+        "documents": to_lists(documents, np.array([0, len(documents)])),
+        "planes": [planes],
+    }
+    return chunk, (doc_ids[unfinished], lengths[unfinished], ids[size:])
 
 
 def _document_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in single_rows(batches):
-        on_edge = np.zeros(len(chunk["doc_ids"]), bool)
-        on_edge[[0, -1]] = True
+        doc_ids, places, lengths = np.array([[*entry.values()] for entry in chunk["documents"]]).T
+        bounds = np.append(np.maximum(places, 0), chunk["n_ids"])
         yield {
-            "doc_id": chunk["doc_ids"],
-            "chunk": np.full(len(on_edge), chunk["chunk"]),
-            "on_edge": on_edge,
-            "ids": to_cells(expand_planes(chunk["planes"], np.uint32), bounds_of(chunk["lengths"])),
+            "doc_id": doc_ids,
+            "offset": np.full(len(doc_ids), chunk["offset"]),
+            "is_whole": np.diff(bounds) == lengths,
+            "ids": to_cells(expand_planes(chunk["planes"], np.uint32), bounds),
         }

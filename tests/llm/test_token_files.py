@@ -26,7 +26,7 @@ _BLOCK_IDS = 500
 @pytest.fixture(scope="module", params=[VOCABULARY, "word_bpe_49k.json"])
 def encoders(request):
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    return tokenizer, Encoder(tokenizer)
+    return tokenizer, Encoder(tokenizer, slots=50)
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +73,10 @@ def test_every_document_comes_back_from_its_place(files, expected):
 
 
 def test_only_the_last_block_of_a_shard_is_short(files):
-    chunks = tuples(files.table("chunk_index"), "shard", "chunk", "n_ids")
-    last = {shard: chunk for shard, chunk, _ in chunks}
+    chunks = tuples(files.table("chunk_index"), "shard", "offset", "n_ids")
+    last = {shard: offset for shard, offset, _ in chunks}
     assert len(last) > 1
-    assert all(n_ids == _BLOCK_IDS for shard, chunk, n_ids in chunks if chunk != last[shard])
+    assert all(n_ids == _BLOCK_IDS for shard, offset, n_ids in chunks if offset != last[shard])
 
 
 def test_any_range_can_be_read_through_the_chunk_index(files, expected):
