@@ -31,11 +31,18 @@ from spectadeck.llm.arrays import (
     owners_of,
     scrambled,
 )
-from spectadeck.llm.corpus import document_texts, settle, total_bytes, with_group_totals
+from spectadeck.llm.corpus import (
+    document_texts,
+    join_by_id,
+    settle,
+    total_bytes,
+    with_group_totals,
+)
 from spectadeck.llm.repeated_keys import RepeatedKeys, map_repeated_keys
 from spectadeck.llm.tasks import Columns, map_groups
 from spectadeck.llm.text import TextBatch
 from spectadeck.operators.components import connected_components
+from spectadeck.operators.joins import join_null_safe
 from spectadeck.sources.scratch import Scratch
 
 MAX_MATCHES = 8
@@ -82,12 +89,13 @@ def jaccard_components(
             [F.min("doc_id").alias("set_id"), F.count("*").alias("copies")],
         )
         equal_sets = settle(equal_sets.drop("digest"), scratch)
-        sets = linkable.drop("digest").join(equal_sets.where("doc_id = set_id"), "doc_id")
+        sets = join_by_id(linkable.drop("digest"), equal_sets.where("doc_id = set_id"))
         links = settle(_link_sets(sets, similarity, block_shingles, scratch), scratch)
 
         roots = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
         degrees = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
-        placed = equal_sets.join(degrees.join(roots, "set_id", "left"), "set_id", "left")
+        by_set = degrees.join(roots, "set_id", "left")
+        placed = join_null_safe(equal_sets, by_set, ["set_id"], "left")
         result = signatures.join(placed, "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -165,11 +173,11 @@ def _label(shared: np.ndarray, frequencies: np.ndarray) -> int:
 def _link_sets(
     sets: DataFrame, similarity: Fraction, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """Rows of a `set_id`, a `root` of its component, and some of the documents it is `linked` to."""
+    """Rows of a `set_id`, a `root` of its component, and part of its `linked` documents."""
     sets = settle(sets.withColumn("load", F.expr("octet_length(shared) div 8")), scratch)
     homes = _split_by_load(sets.select("doc_id", "label", "load"), "label", block_shingles)
-    homes = settle(homes.select("doc_id", "load", F.xxhash64("label", "part").alias("home")), scratch)
-    postings = sets.select("doc_id", "prefix").join(homes, "doc_id")
+    homes = settle(homes.selectExpr("doc_id", "load", "xxhash64(label, part) AS home"), scratch)
+    postings = join_by_id(sets.select("doc_id", "prefix"), homes)
     postings = postings.select("doc_id", "load", "home", F.explode("prefix").alias("shingle"))
     hosts = postings.groupBy("shingle", F.col("home").alias("block"))
     hosts = hosts.agg(F.min("doc_id").alias("first_resident"))
@@ -264,6 +272,7 @@ def _settle_visits(similarity: Fraction, rows: pa.Table) -> Columns:
         linked[nodes[visitor]] += copies[partners].sum()
         linked[nodes[partners]] += copies[visitor]
         united = roots[nodes[np.append(partners, visitor)]]
-        roots[np.isin(roots, united)] = united.min()
+        if united.min() < united.max():
+            roots[np.isin(roots, united)] = united.min()
     found = linked > 0
     return {"set_id": set_ids[found], "root": set_ids[roots[found]], "linked": linked[found]}
