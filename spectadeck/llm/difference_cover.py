@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spectadeck.llm.arrays import opens_run
 from spectadeck.llm.corpus import settle
@@ -35,7 +36,10 @@ Row = dict[str, Any]
 
 # Keys drawn from each node to place the cuts between ranges. They affect balance, never results.
 KEYS_DRAWN_PER_NODE = 64
+# One cut per node is broadcast, so this bounds them at 84 MB. Beyond it, strings have to grow.
+MAX_NODES = 1 << 21
 
+_CUTS_PER_TASK = 1 << 14
 # A name or rank is the number of its range, followed by this many bits for its place in the range.
 _PLACE_BITS = 28
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
@@ -220,10 +224,14 @@ def _cuts(
         return (dict(zip(names, draw(row))) for row in single_rows(batches))
 
     sample = map_partitions(rows, drawn, ", ".join(f"{name} long" for name in names))
-    sample = sample if ranges > 1 else sample.limit(0)
-    keys = [column.to_numpy().astype(np.uint64) for column in sample.toArrow().columns]
+    in_order = sample.repartitionByRange(-(-ranges // _CUTS_PER_TASK), *names[order_by])
+    # Each task starts counting elsewhere, so that even very short ones yield their share of cuts.
+    place = F.monotonically_increasing_id() + 1 + 27 * F.spark_partition_id()
+    spaced = in_order.sortWithinPartitions(*names[order_by]).where(place % KEYS_DRAWN_PER_NODE == 0)
+    spaced = spaced if ranges > 1 else sample.limit(0)
+    keys = [column.to_numpy().astype(np.uint64) for column in spaced.toArrow().columns]
     order = np.lexsort(keys[order_by][::-1])
-    chosen = order[np.arange(1, ranges) * len(order) // ranges] if len(order) else order
+    chosen = order[(np.arange(1, ranges) * len(order) - 1) // ranges] if len(order) else order
     return rows.sparkSession.sparkContext.broadcast([column[chosen] for column in keys])
 
 

@@ -23,7 +23,7 @@ from spectadeck.llm.arrays import (
     to_lists,
 )
 from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
-from spectadeck.llm.difference_cover import Row, Strings, visit_sorted_suffixes
+from spectadeck.llm.difference_cover import MAX_NODES, Row, Strings, visit_sorted_suffixes
 from spectadeck.llm.parcels import PACKED, Mail, Network, Records, pack, unpack
 from spectadeck.llm.phrases import Phrasing
 from spectadeck.llm.shared_stretches import shared_stretches
@@ -89,7 +89,7 @@ def _later_copies(digests: DataFrame) -> DataFrame:
 def _deal(stretches: DataFrame, phrasing: Phrasing, node_bytes: int, scratch: Scratch) -> Strings:
     """The stretches, joined into one string of phrases per node."""
     n_bytes = stretches.agg(F.sum(F.length("content"))).first()[0] or 0
-    nodes = task_count(stretches.sparkSession, n_bytes, node_bytes)
+    nodes = min(task_count(stretches.sparkSession, n_bytes, node_bytes), MAX_NODES)
     dealt = stretches.withColumn("node", F.pmod(F.xxhash64("doc_id", "start"), F.lit(nodes)))
     schema = f"node long, content binary, origins {PACKED}"
     rows = settle(map_groups(dealt, ["node"], _join_stretches, schema), scratch)
