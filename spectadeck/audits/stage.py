@@ -30,10 +30,11 @@ def inspect_stage(stage: Stage) -> Inspection:
     has the same content. Files that belong to a table also get `malformed_lines`, `bad_value_lines`
     and `first_bad_line`.
     """
-    folders = {export.folder: replace(export, prefix="") for export in stage.exports}
+    folders = stage.folders()
+    all_files = {export.folder: replace(export, prefix="") for export in stage.exports}
     with Scratch(stage.spark) as scratch:
-        lines = {name: numbered(stage.lines(whole), scratch) for name, whole in folders.items()}
-        errors = saved(type_errors(lines, stage.exports))
+        lines = {name: numbered(stage.lines(all_files[name]), scratch) for name in folders}
+        errors = saved(type_errors(lines, [e for e in stage.exports if e.folder in folders]))
         contents = union_all(_contents(lines[name], name) for name in folders)
         files = scratch.save(
             stage.listing()

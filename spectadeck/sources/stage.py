@@ -74,10 +74,17 @@ class Stage:
                 return export
         raise ValueError(f"The stage has no export of {table.name}")
 
+    def folders(self) -> list[str]:
+        """The folders of the exports that exist. A stage without any is taken for a wrong path."""
+        names = dict.fromkeys(export.folder for export in self.exports)
+        found = [name for name in names if (self.location / name).exists()]
+        if not found:
+            raise FileNotFoundError(f"{self.location} has none of the folders {', '.join(names)}")
+        return found
+
     def listing(self) -> DataFrame:
         """Every file's `folder`, `file_path`, `target_table` and `size_bytes`; none is opened."""
-        folders = dict.fromkeys(export.folder for export in self.exports)
-        return union_all(self._list_folder(name, with_empty=True) for name in folders)
+        return union_all(self._list_folder(name, with_empty=True) for name in self.folders())
 
     def files(self, export: Export) -> DataFrame:
         """The `file_path` of each of the export's files that has any content."""

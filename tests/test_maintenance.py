@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from spectadeck.audits.stage import inspect_stage
 from spectadeck.plans import publishing
 from spectadeck.plans.catalogue import sync_card_catalogue
 from spectadeck.plans.exporting import export_tables, set_aside_of
@@ -44,6 +45,13 @@ def seeded(spark, warehouse):
     return warehouse
 
 
+def test_a_stage_may_lack_a_folder_but_not_all(stage, tmp_path):
+    with pytest.raises(FileNotFoundError, match="cards, log"):
+        inspect_stage(stage)
+    put(tmp_path, "log/card_hands.csv")
+    assert tuples(inspect_stage(stage).files, "file_path", "data_lines") == [("card_hands.csv", 0)]
+
+
 def test_a_repeated_seed_key_raises_before_any_write(spark, stage, warehouse):
     with pytest.raises(ValueError, match="repeated key"):
         ingest_all(stage, warehouse, seeds_of(spark, [SEASON, SEASON | {"name": "again"}]))
