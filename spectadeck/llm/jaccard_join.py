@@ -5,9 +5,13 @@ among the first `size - o + m` of each. A longer prefix thus costs more lookups
 matches before a pair is verified, and each document picks the `m` with the lowest estimated cost
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 
-Pairs are never rows. Equal sets are joined once, similar sets are housed in the same block of a
-bounded size, and a set visits only the blocks that share a shingle of its prefix. Each visit is
-settled inside a task, which reports link counts and just enough links to span the components.
+*Twins* are sets of one size that differ only in shingles that no other document has: exact copies,
+or a template filled in with an id or a time. They are equally similar to any other set, so one of
+them is joined for all.
+
+Pairs are never rows. Similar sets are housed in the same block of a bounded size, and a set visits
+only the blocks that share a shingle of its prefix. Each visit is settled inside a task, which
+reports link counts and just enough links to span the components.
 """
 
 from __future__ import annotations
@@ -51,7 +55,7 @@ BLOCK_SHINGLES = 250_000
 
 _BYTES_PER_WORD = 6
 _SIGNATURES = """doc_id long, n_shingles long, digest binary, shared binary, prefix array<long>,
-    matches int, label long"""
+    matches int, label long, links_twins boolean"""
 
 
 def jaccard_components(
@@ -83,24 +87,24 @@ def jaccard_components(
         )
         signatures = settle(signatures, scratch)
         linkable = signatures.where("digest IS NOT NULL")
-        equal_sets = with_group_totals(
+        twins = with_group_totals(
             linkable.select("doc_id", "digest"),
             ["digest"],
             [F.min("doc_id").alias("set_id"), F.count("*").alias("copies")],
         )
-        equal_sets = settle(equal_sets.drop("digest"), scratch)
-        sets = join_by_id(linkable.drop("digest"), equal_sets.where("doc_id = set_id"))
+        twins = settle(twins.drop("digest"), scratch)
+        sets = join_by_id(linkable.drop("digest", "links_twins"), twins.where("doc_id = set_id"))
         links = settle(_link_sets(sets, similarity, block_shingles, scratch), scratch)
 
         roots = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
         degrees = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
         by_set = degrees.join(roots, "set_id", "left")
-        placed = join_null_safe(equal_sets, by_set, ["set_id"], "left")
+        placed = join_null_safe(twins, by_set, ["set_id"], "left")
         result = signatures.join(placed, "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
-            "coalesce(root, set_id, doc_id) AS component_id",
-            "coalesce(copies - 1, 0) + coalesce(linked, 0) AS n_links",
+            "if(links_twins OR linked > 0, coalesce(root, set_id), doc_id) AS component_id",
+            "if(links_twins, copies - 1, 0) + coalesce(linked, 0) AS n_links",
         )
         return settle(result)
 
@@ -139,25 +143,25 @@ def _signatures(similarity: Fraction, block: RepeatedKeys) -> Columns:
     """Each document's size, and the prefix of those that share enough shingles to have a link.
 
     Shingles that occur once come first in the order and can match nothing, so they only count
-    towards the size.
+    towards the size. Twins have the same `digest`, and `links_twins` if they are similar enough.
     """
     names = ("digest", "shared", "prefix", "matches", "label")
     columns = {name: [None] * len(block.doc_ids) for name in names}
-    overlaps = -(-block.n_keys * similarity.numerator // similarity.denominator)
-    for doc in np.flatnonzero((np.diff(block.bounds) >= overlaps) & (overlaps > 0)):
+    above, below = similarity.as_integer_ratio()
+    sizes, n_shared = block.n_keys, np.diff(block.bounds)
+    overlaps = -(-sizes * above // below)
+    for doc in np.flatnonzero((n_shared >= overlaps) & (sizes > 0)):
         own = slice(block.bounds[doc], block.bounds[doc + 1])
         order = np.lexsort((block.keys[own], block.counts[own]))
         shared, frequencies = block.keys[own][order], block.counts[own][order]
         matches = cheapest_matches(frequencies, overlaps[doc])
-        # A set with a shingle of its own equals no other.
-        is_unique = len(shared) < block.n_keys[doc]
-        identity = f"document {block.doc_ids[doc]}".encode() if is_unique else shared
-        columns["digest"][doc] = xxh3_128_digest(identity)
+        columns["digest"][doc] = xxh3_128_digest(shared, seed=int(sizes[doc]))
         columns["shared"][doc] = shared.tobytes()
         columns["prefix"][doc] = shared[: len(shared) - overlaps[doc] + matches].view(np.int64)
         columns["matches"][doc] = matches
         columns["label"][doc] = _label(shared, frequencies)
-    return {"doc_id": block.doc_ids, "n_shingles": block.n_keys, **columns}
+    links_twins = (below * n_shared >= above * (2 * sizes - n_shared)) & (sizes > 0)
+    return {"doc_id": block.doc_ids, "n_shingles": sizes, "links_twins": links_twins, **columns}
 
 
 def _label(shared: np.ndarray, frequencies: np.ndarray) -> int:

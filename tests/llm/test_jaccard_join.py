@@ -10,7 +10,7 @@ import pytest
 from spectadeck.llm import repeated_keys
 from spectadeck.llm.jaccard_join import cheapest_matches, jaccard_components
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_texts, by_id, documents, with_odd_rows
+from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows
 
 
 def test_awkward_rows_and_links_exactly_at_the_threshold(spark):
@@ -43,3 +43,24 @@ def test_an_empty_table(spark):
 )
 def test_a_prefix_grows_only_while_it_pays(frequencies, matches):
     assert cheapest_matches(np.array(frequencies), overlap=36) == matches
+
+
+def _filled_in(template: str, serial: int, places: list[int]) -> str:
+    parts = template.split()
+    for place in places:
+        parts[place] = f"serial{serial}"
+    return " ".join(parts)
+
+
+def test_filled_in_templates_link_directly_or_through_the_blank_one_or_not_at_all(spark):
+    close, bridged, apart = (prose(seed, 64) for seed in range(3))
+    texts = {doc: _filled_in(close, doc, [10 + doc % 3]) for doc in range(30)}
+    texts |= {doc: f"{close} {f'tail{doc} ' * (doc % 5)}" for doc in range(30, 40)}
+    texts |= {doc: _filled_in(bridged, doc, [20, 22]) for doc in range(40, 50)}
+    texts |= {doc: _filled_in(apart, doc, [20, 22]) for doc in range(50, 60)}
+    texts[60] = " ".join(bridged.split()[:20] + bridged.split()[23:])
+    result = by_id(jaccard_components(documents(spark, texts)))
+    assert result == brute_force.jaccard_groups(texts, 5, 80)
+    assert (result[3]["component_id"], result[3]["n_links"]) == (0, 27)
+    assert (result[45]["component_id"], result[45]["n_links"]) == (40, 1)
+    assert (result[55]["component_id"], result[55]["n_links"]) == (55, 0)
