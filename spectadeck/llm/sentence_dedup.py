@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spectadeck.llm.arrays import GOLDEN, merged_intervals
+from spectadeck.llm.arrays import GOLDEN, index_ranges, merged_intervals
 from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.tasks import Columns, map_texts
 from spectadeck.llm.text import Spans, TextBatch, byte_class, without_ranges
 from spectadeck.sources.scratch import Scratch
 
+# A sentence with more words than this is run-on text, which is cut into clauses.
+RUN_ON_WORDS = 50
+CLAUSE_WORDS = 8
+
 _IS_STOP = np.frombuffer(byte_class(rb"[.!?]"), bool)
 _IS_CLOSER = np.frombuffer(byte_class(rb"""["')\]]"""), bool)
 
@@ -45,6 +49,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     or bracket. Spans are compared word by word, with A to Z in lower case, and are judged on the
     input, not on what is left. A sentence goes with the white space after it; all else is kept.
 
+    Transcripts and lists may have no stops. In a sentence of over 50 words, the first longest of
+    any eight consecutive words therefore starts a new one. Copies are then cut alike wherever they
+    stand, and the default rule finds every repeat of over 50 words that has no sentence end.
+
     Returns each document's `doc_id`, `n_sentences`, `n_removed_sentences`, `n_removed_words` and
     remaining `text`, which may be empty. A null text is empty. Rows without an id are left out,
     rows that share one are one document, and other columns are ignored.
@@ -69,10 +77,20 @@ def _sentences(batch: TextBatch, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     last, before = content[words.ends - 1], content[words.ends - 2]
     opens = np.append(True, _IS_STOP[last] | (_IS_CLOSER[last] & _IS_STOP[before]))
     opens[np.searchsorted(words.starts, np.flatnonzero(content == ord("\n")))] = True
+    opens[_clause_starts(words, np.flatnonzero(opens))] = True
     first_words = np.flatnonzero(opens)
     return first_words, np.searchsorted(first_words, words.bounds)
 
 
+def _clause_starts(words: Spans, sentence_bounds: np.ndarray) -> np.ndarray:
+    """The words at which run-on sentences are cut. Each depends only on the few words around it."""
+    counts = np.diff(sentence_bounds)
+    run_on = np.flatnonzero(counts > RUN_ON_WORDS)
+    windows = index_ranges(sentence_bounds[run_on], counts[run_on] - CLAUSE_WORDS + 1)
+    lengths = (words.ends - words.starts)[windows[:, None] + np.arange(CLAUSE_WORDS)]
+    return windows + lengths.argmax(axis=1)
+
+
 def _hash_spans(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
     batch = TextBatch.of(rows["text"]).lowered()
     words = batch.words()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -66,12 +66,19 @@ def without_repeated_bytes(texts, length: int):
 
 
 def _sentences(text: str) -> list[str]:
-    sentences = [""]
+    sentences = [[]]
     for word, gap in re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text):
-        sentences[-1] += word + gap
+        sentences[-1].append((word, gap))
         if "\n" in gap or re.search(r"""[.!?]["')\]]?\Z""", word):
-            sentences.append("")
-    return list(filter(None, sentences))
+            sentences.append([])
+    return [clause for sentence in sentences for clause in _clauses(sentence)]
+
+
+def _clauses(sentence: list[tuple[str, str]]) -> list[str]:
+    lengths, cuts = [len(word.encode()) for word, _ in sentence], {0, len(sentence)}
+    if len(sentence) > 50:
+        cuts |= {max(range(at, at + 8), key=lengths.__getitem__) for at in range(len(sentence) - 7)}
+    return ["".join(map("".join, sentence[first:end])) for first, end in pairwise(sorted(cuts))]
 
 
 def without_repeated_spans(texts, rule: SpanRule):

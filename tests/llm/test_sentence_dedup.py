@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from spectadeck.llm.sentence_dedup import SpanRule, remove_repeated_spans
 from tests.helpers import tuples
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_texts, by_id, documents, with_odd_rows
+from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows
 
 
 def test_awkward_rows_equal_a_sequential_pass(spark):
@@ -31,5 +33,17 @@ def test_the_first_copy_stays_and_spans_are_judged_on_the_input(spark):
     ]
 
 
+def test_every_long_repeat_without_a_stop_is_found_wherever_it_stands(spark):
+    def run_on(seed: int, length: int) -> str:
+        return " ".join(re.findall(r"\w+", prose(seed, length)))
+
+    around = {doc: (run_on(doc + 500, doc % 13), run_on(doc + 900, doc % 7)) for doc in range(300)}
+    texts = {doc: f"{head} {run_on(doc % 100, 51)} {tail}" for doc, (head, tail) in around.items()}
+    result = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert result == dict(brute_force.without_repeated_spans(texts, SpanRule()))
+    assert all(result[doc]["text"] == texts[doc] for doc in range(100))
+    assert all(result[doc]["n_removed_words"] >= 20 for doc in range(100, 300))
+
+
 def test_an_empty_table(spark):
     assert by_id(remove_repeated_spans(documents(spark, {}))) == {}
