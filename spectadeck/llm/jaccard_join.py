@@ -7,7 +7,8 @@ matches before a pair is verified, and each document picks the `m` with the lowe
 
 *Twins* are sets of one size that differ only in shingles that no other document has: exact copies,
 or a template filled in with an id or a time. They are equally similar to any other set, so one of
-them is joined for all.
+them is joined for all. In a large group of near copies, those close to its common core form a
+*clique*: each provably links with all the others, so they are counted and not compared.
 
 Pairs are never rows. Similar sets are housed in the same block of a bounded size, and a set visits
 only the blocks that share a shingle of its prefix. Each visit is settled inside a task, which
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from spectadeck.llm.arrays import (
     GOLDEN,
@@ -43,7 +44,7 @@ from spectadeck.llm.corpus import (
     with_group_totals,
 )
 from spectadeck.llm.repeated_keys import RepeatedKeys, map_repeated_keys
-from spectadeck.llm.tasks import Columns, map_groups
+from spectadeck.llm.tasks import Columns, map_groups, map_partitions
 from spectadeck.llm.text import TextBatch
 from spectadeck.operators.components import connected_components
 from spectadeck.operators.joins import join_null_safe
@@ -52,6 +53,8 @@ from spectadeck.sources.scratch import Scratch
 MAX_MATCHES = 8
 # Shingles that a task gets from the residents of a block, and again from its visitors.
 BLOCK_SHINGLES = 250_000
+# Sets on either side, however short they are, since a task's work follows their pairs.
+BLOCK_SETS = 250
 
 _BYTES_PER_WORD = 6
 _SIGNATURES = """doc_id long, n_shingles long, digest binary, shared binary, prefix array<long>,
@@ -178,39 +181,121 @@ def _link_sets(
     sets: DataFrame, similarity: Fraction, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """Rows of a `set_id`, a `root` of its component, and part of its `linked` documents."""
-    sets = settle(sets.withColumn("load", F.expr("octet_length(shared) div 8")), scratch)
-    homes = _split_by_load(sets.select("doc_id", "label", "load"), "label", block_shingles)
-    homes = settle(homes.selectExpr("doc_id", "load", "xxhash64(label, part) AS home"), scratch)
-    postings = join_by_id(sets.select("doc_id", "prefix"), homes)
-    postings = postings.select("doc_id", "load", "home", F.explode("prefix").alias("shingle"))
-    hosts = postings.groupBy("shingle", F.col("home").alias("block"))
-    hosts = hosts.agg(F.min("doc_id").alias("first_resident"))
-    # Of two sets, the one that comes later by block and id pays the visit.
-    visits = postings.join(hosts, "shingle").where("(block, first_resident) < (home, doc_id)")
-    visits = settle(visits.select("doc_id", "load", "home", "block").distinct(), scratch)
-    visits = settle(_split_by_load(visits, "block", block_shingles), scratch)
+    load = F.expr(f"greatest(octet_length(shared) div 8, {block_shingles // BLOCK_SETS:d})")
+    sets = settle(sets.withColumn("load", load), scratch)
+    cores = settle(_find_cores(sets, block_shingles), scratch)
+    members = settle(_find_members(sets, cores, similarity), scratch)
+    homes = settle(_house(sets, members, block_shingles), scratch)
+    visits = settle(_plan_visits(sets, homes), scratch)
+    visits = settle(_split_by_load(visits, "block", block_shingles).drop("parts"), scratch)
 
     parties = visits.select("block", "part").distinct()
-    residents = homes.withColumn("block", F.col("home")).join(parties, "block")
+    residents = homes.selectExpr("doc_id", "load", "home", "home AS block").join(parties, "block")
     attending = residents.withColumn("visiting", F.lit(False)).unionByName(
         visits.withColumn("visiting", F.lit(True))
     )
     contents = sets.select(
         "doc_id", "n_shingles", "copies", "matches", "shared", F.size("prefix").alias("prefix_size")
     )
-    return map_groups(
+    verified = map_groups(
         attending.join(contents, "doc_id"),
         ["block", "part"],
         partial(_settle_visits, similarity),
         "set_id long, root long, linked long",
     )
+    totals = [F.min("doc_id").alias("root"), F.sum("copies").alias("documents")]
+    cliques = with_group_totals(members, ["clique"], totals)
+    return verified.union(cliques.selectExpr("doc_id", "root", "documents - copies"))
+
+
+def _find_cores(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """The `core` of each `clique`, proposed by the parts of the labels that overfill a block."""
+    labelled = _split_by_load(sets.select("doc_id", "label", "load"), "label", block_shingles)
+    crowded = join_by_id(sets.select("doc_id", "shared"), labelled.where("parts > 1"))
+    proposed = map_groups(
+        crowded, ["label", "part"], _propose_core, "clique long, core binary, labels array<long>"
+    )
+    return proposed.groupBy("clique", "core", "labels").agg(F.count("*").alias("votes"))
+
+
+def _propose_core(rows: pa.Table) -> Columns:
+    """The shingles that most of `rows` have, and the `labels` that copies of them can get."""
+    shingles, holders = np.unique(from_cells(rows["shared"], np.uint64)[0], return_counts=True)
+    core = shingles[2 * holders > len(rows)]
+    return {
+        "clique": np.array([xxh3_64_intdigest(core)], np.uint64).view(np.int64),
+        "core": [core.tobytes()],
+        "labels": [scrambled(core).view(np.int64)],
+    }
+
+
+def _find_members(sets: DataFrame, cores: DataFrame, similarity: Fraction) -> DataFrame:
+    """The `doc_id`, `copies` and `clique` of the sets that are close to a core.
+
+    A set tries the most voted core that has its label's shingle. So a copy whose edit changed its
+    label still joins the clique of the others.
+    """
+    offers = cores.select("clique", "votes", F.explode("labels").alias("label"))
+    offers = offers.groupBy("label").agg(F.expr("max_by(clique, (votes, clique)) AS clique"))
+    applicants = sets.select("doc_id", "label", "n_shingles", "copies", "shared")
+    applicants = join_null_safe(applicants, offers, ["label"])
+    return map_partitions(
+        join_null_safe(applicants, cores.select("clique", "core"), ["clique"]),
+        partial(map, partial(_close_to_core, similarity)),
+        "doc_id long, copies long, clique long",
+    )
+
+
+def _close_to_core(similarity: Fraction, rows: pa.RecordBatch) -> Columns:
+    """The sets that take up at most half of the difference that the threshold allows.
+
+    Two sets share at least the core less what either lacks of it, and their union is at most the
+    core plus what either adds. So any two of these are linked.
+    """
+    (shared, bounds), (cores, core_bounds) = (
+        from_cells(rows[name], np.uint64) for name in ("shared", "core")
+    )
+    pairs = zip(np.split(shared, bounds[1:-1]), np.split(cores, core_bounds[1:-1]))
+    held = np.array([len(np.intersect1d(own, core, assume_unique=True)) for own, core in pairs])
+    core_sizes = np.diff(core_bounds)
+    lacking, added = core_sizes - held, rows["n_shingles"].to_numpy() - held
+    above, below = similarity.as_integer_ratio()
+    return rows.filter(below * (core_sizes - 2 * lacking) >= above * (core_sizes + 2 * added))
+
+
+def _house(sets: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each set's block (`home`) and `district`: its clique's blocks, or else just its own."""
+    placed = join_by_id(sets.select("doc_id", "label", "load"), members.drop("copies"), "left")
+    placed = placed.withColumn("label", F.coalesce("clique", "label"))
+    return _split_by_load(placed, "label", block_shingles).selectExpr(
+        "doc_id",
+        "load",
+        "xxhash64(label, part) AS home",
+        "struct(clique IS NULL AS loose, coalesce(clique, home) AS id) AS district",
+    )
+
+
+def _plan_visits(sets: DataFrame, homes: DataFrame) -> DataFrame:
+    """The `block`s that each set must visit.
+
+    Of two sets, the one that comes later by district and id pays the visit. Cliques come first, so
+    their many members do not travel to meet a single outsider.
+    """
+    postings = join_by_id(sets.select("doc_id", "prefix"), homes)
+    postings = postings.select(*homes.columns, F.explode("prefix").alias("shingle"))
+    hosts = postings.groupBy("shingle", F.col("district").alias("target"))
+    hosts = hosts.agg(F.min("doc_id").alias("first_resident"))
+    is_later = "target < district OR target = district AND target.loose AND first_resident < doc_id"
+    visits = postings.join(hosts, "shingle").where(is_later)
+    visits = visits.select("doc_id", "load", "home", "target").distinct()
+    blocks = homes.selectExpr("district AS target", "home AS block").distinct()
+    return join_null_safe(visits, blocks, ["target"]).drop("target")
 
 
 def _split_by_load(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """Deal the rows of each key into as many `part`s as keep their `load` near `limit`."""
-    summed = with_group_totals(rows, [key], [F.sum("load").alias("total_load")])
-    part = F.expr(f"pmod(xxhash64(doc_id, {key}), total_load div {limit:d} + 1)")
-    return summed.withColumn("part", part).drop("total_load")
+    """Give each row a `part`, of as many `parts` per key as keep their `load` near `limit`."""
+    counted = with_group_totals(rows, [key], [F.expr(f"sum(load) div {limit:d} + 1 AS parts")])
+    return counted.withColumn("part", F.pmod(F.xxhash64("doc_id", key), "parts"))
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from spectadeck.llm import repeated_keys
+from spectadeck.llm import jaccard_join, repeated_keys
 from spectadeck.llm.jaccard_join import cheapest_matches, jaccard_components
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_texts, by_id, documents, prose, with_odd_rows
+from tests.llm.corpora import awkward_texts, by_id, documents, edited, prose, with_odd_rows
 
 
 def test_awkward_rows_and_links_exactly_at_the_threshold(spark):
@@ -64,3 +64,22 @@ def test_filled_in_templates_link_directly_or_through_the_blank_one_or_not_at_al
     assert (result[3]["component_id"], result[3]["n_links"]) == (0, 27)
     assert (result[45]["component_id"], result[45]["n_links"]) == (40, 1)
     assert (result[55]["component_id"], result[55]["n_links"]) == (55, 0)
+
+
+def test_neighbouring_cliques_and_their_outsiders_keep_every_link(spark):
+    first = prose(1, 200)
+    originals = [first, f"{first} {prose(2, 22)}", prose(3, 120)]
+    texts = {doc: edited(originals[doc % 3], doc, doc % 7) for doc in range(400)}
+    result = jaccard_components(documents(spark, texts), block_shingles=2000)
+    assert by_id(result) == brute_force.jaccard_groups(texts, 5, 80)
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_a_pair(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Sets were compared")
+
+    monkeypatch.setattr(jaccard_join, "_settle_visits", refuse)
+    original = prose(1, 300)
+    texts = {doc: edited(original, doc, 3) for doc in range(3000)}
+    result = by_id(jaccard_components(documents(spark, texts)))
+    assert {(row["component_id"], row["n_links"]) for row in result.values()} == {(0, 2999)}
