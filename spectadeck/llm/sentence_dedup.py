@@ -1,4 +1,9 @@
-"""Substring deduplication by sliding spans of sentences, after C4 (Raffel et al., 2020)."""
+"""Substring deduplication by sliding spans of sentences, after C4 (Raffel et al., 2020).
+
+Spans find the bulk of what repeats, but a passage may start and end inside sentences and hold no
+span at all. What they leave is therefore searched for repeated windows of words. Each window picks
+an *anchor* by its content alone, and only windows that share an anchor are compared.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spectadeck.llm.arrays import GOLDEN, index_ranges, merged_intervals
+from spectadeck.llm.arrays import GOLDEN, bounds_of, index_ranges, opens_run, sliding, true_runs
 from spectadeck.llm.corpus import document_texts, join_by_id, settle, with_group_totals
 from spectadeck.llm.tasks import Columns, map_texts
 from spectadeck.llm.text import Spans, TextBatch, byte_class, without_ranges
@@ -25,6 +30,7 @@ _IS_STOP = np.frombuffer(byte_class(rb"[.!?]"), bool)
 _IS_CLOSER = np.frombuffer(byte_class(rb"""["')\]]"""), bool)
 
 _SPANS = "doc_id long, high long, low int, first int, size int, again boolean"
+_ANCHORS = "doc_id long, anchor long, first int, size int, uncut boolean, twice boolean"
 _RESULT = """doc_id long, n_sentences long, n_removed_sentences long, n_removed_words long,
     text string"""
 
@@ -35,23 +41,26 @@ class SpanRule:
 
     It takes more until it has `min_words`, because a few short sentences recur by chance. It takes
     fewer once it has `enough_words`, so that a passage of one or two long sentences is found too.
+
+    A repeat of `passage_words` or more goes whole, wherever its sentences start and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove every sentence in a span that also occurs earlier, by `doc_id` and then by place.
+    """Remove every span and every long passage that also occurs earlier, by `doc_id` and then by place.
 
     A sentence ends at a line feed, or with a word that ends in `.`, `!` or `?` and perhaps a quote
     or bracket. Spans are compared word by word, with A to Z in lower case, and are judged on the
-    input, not on what is left. A sentence goes with the white space after it; all else is kept.
+    input, not on what is left. A word goes with the white space after it; all else is kept.
 
     Transcripts and lists may have no stops. In a sentence of over 50 words, the first longest of
     any eight consecutive words therefore starts a new one. Copies are then cut alike wherever they
-    stand, and the default rule finds every repeat of over 50 words that has no sentence end.
+    stand. A sentence that a passage covers in part keeps its other words, and counts as kept.
 
     Returns each document's `doc_id`, `n_sentences`, `n_removed_sentences`, `n_removed_words` and
     remaining `text`, which may be empty. A null text is empty. Rows without an id are left out,
@@ -59,16 +68,51 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     texts = document_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        spans = settle(map_texts(texts, partial(_hash_spans, rule), _SPANS), scratch)
+        span_cuts = _later_copies(map_texts(texts, partial(_hash_spans, rule), _SPANS), scratch)
+        doubted = join_by_id(texts, _doubtful_windows(texts, span_cuts, rule, scratch))
+        windows = map_texts(doubted, partial(_hash_windows, rule), _SPANS)
+        both = span_cuts.union(_later_copies(windows, scratch)).groupBy("doc_id")
+        cuts = settle(both.agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    return map_texts(join_by_id(texts, cuts, "left"), _cut_words, _RESULT)
+
+
+def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """By document, the `ranges` of the hashed runs of words that also occur earlier."""
+    with Scratch(runs.sparkSession) as here:
         repeated = with_group_totals(
-            spans,
+            settle(runs, here),
             ["high", "low"],
             [F.min("doc_id").alias("first_doc_id"), F.count("*").alias("occurrences")],
             lambda groups: groups.where("occurrences > 1"),
         )
-        later = repeated.where("again OR doc_id > first_doc_id").groupBy("doc_id")
-        cuts = settle(later.agg(F.collect_list(F.struct("first", "size")).alias("cuts")))
-    return map_texts(join_by_id(texts, cuts, "left"), _cut_sentences, _RESULT)
+        return settle(_by_document(repeated.where("again OR doc_id > first_doc_id")), scratch)
+
+
+def _doubtful_windows(
+    texts: DataFrame, cuts: DataFrame, rule: SpanRule, scratch: Scratch
+) -> DataFrame:
+    """By document, `ranges` of the words at which the windows to be compared start.
+
+    Equal windows have equal anchors. So these include every later copy that `cuts` do not cover
+    already, and all the windows that equal it.
+    """
+    anchors = map_texts(join_by_id(texts, cuts, "left"), partial(_pick_anchors, rule), _ANCHORS)
+    with Scratch(texts.sparkSession) as here:
+        shared = with_group_totals(
+            settle(anchors, here),
+            ["anchor"],
+            [
+                F.min("doc_id").alias("first_doc_id"),
+                F.expr("max(if(uncut, doc_id, NULL)) AS last_uncut_doc_id"),
+                F.expr("bool_or(uncut AND twice) AS within_text"),
+            ],
+            lambda groups: groups.where("within_text OR last_uncut_doc_id > first_doc_id"),
+        )
+        return settle(_by_document(shared), scratch)
+
+
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
 
 
 def _sentences(batch: TextBatch, words: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +145,19 @@ def _hash_spans(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
         np.maximum(firsts + rule.sentences, np.searchsorted(first_words, starts + rule.min_words)),
         np.searchsorted(first_words, starts + rule.enough_words),
     )
-    owners = words.owners[starts]
-    fits = ends <= bounds[owners + 1]
-    firsts, ends, owners = firsts[fits], ends[fits], owners[fits]
+    fits = ends <= bounds[words.owners[starts] + 1]
+    return _hash_runs(rows, words, starts[fits], first_words[ends[fits]])
+
 
-    hashes = memoryview(words.hashes)
-    runs = zip(first_words[firsts].tolist(), first_words[ends].tolist())
+def _hash_windows(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
+    words = TextBatch.of(rows["text"]).lowered().words()
+    firsts = np.flatnonzero(_in_ranges(rows, words))
+    return _hash_runs(rows, words, firsts, firsts + rule.passage_words)
+
+
+def _hash_runs(rows: pa.RecordBatch, words: Spans, firsts: np.ndarray, ends: np.ndarray) -> Columns:
+    hashes, owners = memoryview(words.hashes), words.owners[firsts]
+    runs = zip(firsts.tolist(), ends.tolist())
     digests = b"".join([xxh3_128_digest(hashes[first:end]) for first, end in runs])
     high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
     again = np.ones(len(firsts), bool)
@@ -115,30 +166,68 @@ def _hash_spans(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
         "doc_id": rows["doc_id"].take(owners),
         "high": high.astype(np.int64),
         "low": low.astype(np.int32),
-        "first": firsts - bounds[owners],
+        "first": firsts - words.bounds[owners],
         "size": ends - firsts,
         "again": again,
     }
 
 
-def _cut_sentences(rows: pa.RecordBatch) -> Columns:
+def _pick_anchors(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
+    """One row for each run of windows with the same anchor: the lowest hash of a phrase in them.
+
+    `uncut` tells that a word of theirs is outside `ranges`, and `twice` that the text has the
+    anchor's phrase more than once.
+    """
+    words = TextBatch.of(rows["text"]).lowered().words()
+    choices = rule.passage_words // 3 + 1
+    places, hashes = words.windows(range(rule.passage_words - choices + 1))
+    owners = words.owners[places]
+    lowest = sliding(np.minimum, hashes, choices)
+    fitting = np.flatnonzero(owners[: len(lowest)] == owners[choices - 1 :])
+    runs = np.flatnonzero(opens_run(owners[fitting], lowest[fitting]))
+    sizes, leading = np.diff(runs, append=len(fitting)), fitting[runs]
+
+    phrases = np.sort(hashes + owners.view(np.uint64) * GOLDEN)
+    recurring = phrases[~opens_run(phrases)]
+    firsts, anchors, owners = places[leading], lowest[leading], owners[leading]
+    uncut_before = bounds_of(~_in_ranges(rows, words))
+    return {
+        "doc_id": rows["doc_id"].take(owners),
+        "anchor": anchors.view(np.int64),
+        "first": firsts - words.bounds[owners],
+        "size": sizes,
+        "uncut": uncut_before[firsts + sizes - 1 + rule.passage_words] > uncut_before[firsts],
+        "twice": np.isin(anchors + owners.view(np.uint64) * GOLDEN, recurring),
+    }
+
+
+def _in_ranges(rows: pa.RecordBatch, words: Spans) -> np.ndarray:
+    """Whether each word lies in one of the `ranges` of its text."""
+    counts = rows["ranges"].value_lengths().fill_null(0).to_numpy()
+    first, size = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
+    firsts, limit = np.repeat(words.bounds[:-1], counts) + first, len(words.starts) + 1
+    opened = np.bincount(firsts, minlength=limit) - np.bincount(firsts + size, minlength=limit)
+    return np.cumsum(opened[:-1]) > 0
+
+
+def _cut_words(rows: pa.RecordBatch) -> Columns:
     batch = TextBatch.of(rows["text"])
     words = batch.words()
     first_words, bounds = _sentences(batch, words)
-    offsets = np.append(words.starts, len(batch.content))[first_words]
+    lost = _in_ranges(rows, words)
+    lost_before = bounds_of(lost)
+    emptied = np.diff(lost_before[first_words]) == np.diff(first_words)
+    lost_words = np.diff(lost_before[words.bounds])
     texts = rows["text"].cast(pa.large_binary()).to_pylist()
-    lost_sentences, lost_words = np.zeros((2, len(texts)), np.int64)
-    for row in np.flatnonzero(rows["cuts"].is_valid()):
-        first, size = (field.to_numpy() for field in rows["cuts"][row].values.flatten())
-        firsts, ends = merged_intervals(bounds[row] + first, bounds[row] + first + size)
-        lost_sentences[row] = np.sum(ends - firsts)
-        lost_words[row] = np.sum(first_words[ends] - first_words[firsts])
-        origin = batch.bounds[row]
-        texts[row] = without_ranges(texts[row], offsets[firsts] - origin, offsets[ends] - origin)
+    for row in np.flatnonzero(lost_words):
+        own = slice(words.bounds[row], words.bounds[row + 1])
+        offsets = np.append(words.starts[own] - batch.bounds[row], len(texts[row]))
+        firsts, ends = true_runs(lost[own])
+        texts[row] = without_ranges(texts[row], offsets[firsts], offsets[ends])
     return {
         "doc_id": rows["doc_id"],
         "n_sentences": np.diff(bounds),
-        "n_removed_sentences": lost_sentences,
+        "n_removed_sentences": np.diff(bounds_of(emptied)[bounds]),
         "n_removed_words": lost_words,
         "text": pa.array(texts, pa.binary()).view(pa.string()),
     }

@@ -82,7 +82,7 @@ def _clauses(sentence: list[tuple[str, str]]) -> list[str]:
 
 
 def without_repeated_spans(texts, rule: SpanRule):
-    seen = set()
+    seen, passages = set(), set()
     for doc_id, text in sorted(texts.items()):
         sentences, removed = _sentences(text or ""), set()
         for first in range(len(sentences)):
@@ -93,10 +93,18 @@ def without_repeated_spans(texts, rule: SpanRule):
                     removed.update(range(first, end) if span in seen else ())
                     seen.add(span)
                     break
-        kept = "".join(part for place, part in enumerate(sentences) if place not in removed)
+        found = words(lower(text))
+        owners = [place for place, part in enumerate(sentences) for _ in words(part)]
+        left = {at for at, place in enumerate(owners) if place not in removed}
+        for at in range(len(found) - rule.passage_words + 1):
+            passage = tuple(found[at : at + rule.passage_words])
+            left.difference_update(range(at, at + len(passage)) if passage in passages else ())
+            passages.add(passage)
+        spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text or "")
+        kept = "".join(spaced[at] for at in sorted(left))
         yield doc_id, {
             "n_sentences": len(sentences),
-            "n_removed_sentences": len(removed),
+            "n_removed_sentences": len(sentences) - len({owners[at] for at in left}),
             "n_removed_words": len(words(text)) - len(words(kept)),
             "text": re.match(r"[\x20\x09-\x0D]*", text or "")[0] + kept,
         }

@@ -45,5 +45,30 @@ def test_every_long_repeat_without_a_stop_is_found_wherever_it_stands(spark):
     assert all(result[doc]["n_removed_words"] >= 20 for doc in range(100, 300))
 
 
+def test_a_long_passage_goes_whole_wherever_it_starts_in_punctuated_prose(spark):
+    origins = {doc: prose(doc, 160) for doc in range(100)}
+    passages = {doc: " ".join(origins[doc].split()[doc : doc + 51]) for doc in origins}
+    copies = {100 + doc: f"Own{doc} start {passages[doc]} own{doc} end." for doc in origins}
+    result = by_id(remove_repeated_spans(documents(spark, origins | copies)))
+    left = {100 + doc: f"Own{doc} start own{doc} end." for doc in origins}
+    assert {doc: row["text"] for doc, row in result.items()} == origins | left
+    assert result == dict(brute_force.without_repeated_spans(origins | copies, SpanRule()))
+
+
+def test_a_passage_without_a_whole_sentence_goes_from_51_words_on(spark):
+    def passage(letter: str, length: int) -> str:
+        return " ".join(f"{letter}{n}" + "." * (n == 25) for n in range(length))
+
+    texts = {
+        1: f"one {passage('a', 50)} one",
+        2: f"two {passage('a', 51)} two",
+        3: f"three {passage('A', 51)} three",
+        4: f"four {passage('b', 51)} four. Five {passage('b', 51)} five",
+    }
+    left = {3: "three three", 4: f"four {passage('b', 51)} four. Five five"}
+    result = remove_repeated_spans(documents(spark, texts))
+    assert dict(tuples(result, "doc_id", "text")) == texts | left
+
+
 def test_an_empty_table(spark):
     assert by_id(remove_repeated_spans(documents(spark, {}))) == {}
