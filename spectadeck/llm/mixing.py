@@ -8,6 +8,7 @@ a source has had `w * t` blocks, give or take less than one (Baruah, Cohen, Plax
 
 Weights are whole numbers of tickets, which makes the schedule repeat after as many slots as there
 are tickets. Only that one period is worked out, and documents find their slots in it by a join.
+A source that is worth less than a ticket takes its turn only once in `every` periods.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ MAX_GIVEN_TICKETS = 1_000_000
 _PILE_BITS = 12
 _FRAME_SLOTS = 256
 _FRAMES_PER_TASK = 64
+# Keeps slot numbers within 64 bits under extreme exponents.
+_LEAST_TARGET = 1e-9
 
 
 def mix_sources(
@@ -46,13 +49,14 @@ def mix_sources(
     """Interleave the documents of all sources so that every prefix has the target weights.
 
     `weights` are relative shares of characters. Without them, a source's weight is its size to the
-    power `exponent`, rounded to hundredths of the largest weight but never to zero.
+    power `exponent`, rounded to hundredths of the largest weight, or below that to a whole fraction
+    of one hundredth. The slots that such a light source passes over stay empty.
 
     Returns one row per document: `doc_id`, `source`, its `weight`, the document's `offset` in the
     shuffled source, the `block` in which it starts, and that block's `release`, `deadline` and
     `slot`. The mixed order is by `slot` and `offset`. Nothing is repeated, so sources run dry and
     leave their slots empty. `in_mix` marks the documents before the slot at which dry sources first
-    hold more than `max_dry_share` of the weight; with 0, the weights hold throughout the mix.
+    hold more than `max_dry_share` of the unrounded weight; with 0, the weights hold throughout.
 
     A document counts its characters and one more, so null and empty texts are placed too. Null
     sources form one source. A source that `weights` lacks, or sets to 0, gets no slots; a weighted
@@ -80,22 +84,23 @@ def mix_sources(
     def with_slots(blocks: DataFrame) -> DataFrame:
         blocks = blocks.withColumn("turn", F.expr("block % tickets"))
         timed = join_null_safe(blocks, turns, ["source", "turn"], "left")
-        return timed.withColumn("slot", F.expr(f"(block div tickets) * {period} + phase"))
+        return timed.withColumn("slot", F.expr(f"(block div tickets) * every * {period} + phase"))
 
     dry = with_slots(sources.withColumn("block", F.col("blocks")))
-    dry = dry.withColumn("dry_tickets", F.sum("tickets").over(Window.orderBy("slot")))
-    end = dry.where(F.col("dry_tickets") > max_dry_share * period).agg(F.min("slot")).first()[0]
+    dry = dry.withColumn("too_dry", _dry_beyond(max_dry_share, "slot"))
+    end = dry.where("too_dry").agg(F.min("slot")).first()[0]
     in_mix = F.col("slot").isNotNull() & (F.lit(True) if end is None else F.col("slot") < end)
 
-    placed = join_null_safe(streams, sources.select("source", "tickets"), ["source"], "left")
+    rates = sources.select("source", "tickets", "every")
+    placed = join_null_safe(streams, rates, ["source"], "left")
     return with_slots(placed.withColumn("block", F.expr(f"offset div {block_chars:d}"))).select(
         "doc_id",
         "source",
-        F.expr(f"coalesce(tickets / {period}, 0) AS weight"),
+        F.expr(f"coalesce(tickets / (every * {period}), 0) AS weight"),
         "offset",
         "block",
-        F.expr(f"(block * {period}) div tickets AS release"),
-        _ceil_div(f"(block + 1) * {period}", "tickets").alias("deadline"),
+        F.expr(f"(block * every * {period}) div tickets AS release"),
+        _ceil_div(f"(block + 1) * every * {period}", "tickets").alias("deadline"),
         "slot",
         in_mix.alias("in_mix"),
     )
@@ -112,11 +117,23 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
     return drawn.join(piles, "pile").select("doc_id", "source", offset.alias("offset"))
 
 
+def _dry_beyond(share: float, order: str) -> Column:
+    """Whether the sources up to this one in `order` hold over `share` of the unrounded weight."""
+    targets = F.sum("target")
+    in_order = Window.orderBy(order)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return targets.over(in_order) > share * targets.over(everything)
+
+
 def _sized_tickets(sizes: DataFrame, exponent: float) -> DataFrame:
+    """Add each source's unrounded `target`, and about as many `tickets` in `every` periods."""
     weight = F.pow("total", F.lit(exponent))
-    largest = F.max(weight).over(Window.partitionBy())
-    tickets = F.greatest(F.round(WEIGHT_RESOLUTION * weight / largest), F.lit(1))
-    return sizes.withColumn("tickets", tickets.cast("long"))
+    target = WEIGHT_RESOLUTION * weight / F.max(weight).over(Window.partitionBy())
+    return sizes.withColumn("target", F.greatest(target, F.lit(_LEAST_TARGET))).selectExpr(
+        "*",
+        "bigint(greatest(round(target), 1)) AS tickets",
+        "bigint(greatest(round(1 / target), 1)) AS every",
+    )
 
 
 def _given_tickets(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
@@ -132,7 +149,8 @@ def _given_tickets(sizes: DataFrame, weights: Mapping[str | None, float]) -> Dat
         raise ValueError(f"The weights need over {MAX_GIVEN_TICKETS} tickets; round them")
     rows = [(name, int(share / unit)) for name, share in shares.items() if share]
     tickets = sizes.sparkSession.range(1).select(F.inline(F.array(*map(_ticket_entry, rows))))
-    return join_null_safe(sizes, tickets, ["source"])
+    exact = {"target": F.col("tickets"), "every": F.lit(1).cast("long")}
+    return join_null_safe(sizes, tickets, ["source"]).withColumns(exact)
 
 
 def _ticket_entry(entry: tuple[str | None, int]) -> Column:

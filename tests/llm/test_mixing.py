@@ -74,5 +74,17 @@ def test_unweighted_absent_and_tiny_sources(spark):
     assert result[0]["weight"] == 0.95
 
 
+def test_one_document_sources_neither_gain_weight_nor_end_the_mix(spark):
+    sizes = {"hot": 6000, "plain": 3000} | {f"tiny{n}": 1 for n in range(40)}
+    sources = dict(enumerate(name for name, size in sizes.items() for _ in range(size)))
+    docs = documents(spark, dict.fromkeys(sources, ""), sources)
+    rows = by_id(mix_sources(docs, exponent=1, block_chars=1, max_dry_share=0.05)).values()
+    assert Counter(row["source"] for row in rows if row["in_mix"]) == sizes
+    assert len({row["slot"] for row in rows}) == len(rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    weights = {row["source"]: row["weight"] for row in rows}
+    assert weights["hot"] / weights["tiny0"] == pytest.approx(6000)
+
+
 def test_an_empty_table(spark):
     assert by_id(mix_sources(documents(spark, {}))) == {}
