@@ -37,8 +37,11 @@ class QualityRules:
     """The limits for lines and documents.
 
     A line goes if it is in more than `max_line_documents` of a host's documents and also in more
-    than `max_line_share` of them. A document needs `min_words` before and after that, must keep
-    `min_kept_percent` of its words, and may have `max_repeat_percent` of them in repeated windows.
+    than `max_line_share` of them. With `long_line_words` or more, it also goes whatever its share
+    if it is in more than `max_long_line_documents`; shorter lines recur by chance on a large host.
+
+    A document needs `min_words` before and after that, must keep `min_kept_percent` of its words,
+    and may have `max_repeat_percent` of them in repeated windows.
     """
 
     max_line_documents: int = 3
@@ -46,6 +49,8 @@ class QualityRules:
     min_words: int = 20
     min_kept_percent: int = 50
     max_repeat_percent: int = 30
+    long_line_words: int = 3
+    max_long_line_documents: int = 10
 
 
 def apply_quality_rules(
@@ -84,41 +89,48 @@ def _find_boilerplate(
     texts: DataFrame, rules: QualityRules, scratch: Scratch
 ) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
     """The texts, and a way to get sorted hashes that include the boilerplate of some of them."""
-    schema = "doc_id long, host long, content long, lines array<long>"
+    schema = "doc_id long, host long, content long, line array<long>, words array<int>"
     hashed = map_texts(texts.withColumn("content", F.xxhash64("text")), _list_lines, schema)
     hashed = settle(hashed, scratch)
     hosts = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    lines = hashed.select("doc_id", "host", "content", F.explode("lines").alias("line"))
+    lines = hashed.select("doc_id", "host", "content", F.inline(F.arrays_zip("line", "words")))
+    keys = ["host", "line", "words"]
     documents = F.count_distinct("content").alias("documents")
 
     def above_limits(counts: DataFrame) -> DataFrame:
-        repeated = counts.where(F.col("documents") > rules.max_line_documents)
+        count, is_long = F.col("documents"), F.col("words") >= rules.long_line_words
+        widespread = is_long & (count > rules.max_long_line_documents)
+        repeated = counts.where(widespread | (count > rules.max_line_documents))
         repeated = join_null_safe(repeated, hosts, ["host"])
-        return repeated.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        return repeated.where(widespread | (count > rules.max_line_share * F.col("host_documents")))
 
-    frequent = settle(above_limits(lines.groupBy("host", "line").agg(documents)), scratch)
+    frequent = settle(above_limits(lines.groupBy(*keys).agg(documents)), scratch)
     if frequent.count() <= MAX_BROADCAST_LINES:
         hashes = np.sort(frequent.select("line").toArrow()["line"].to_numpy())
         shared = texts.sparkSession.sparkContext.broadcast(hashes)
         return texts, lambda _: shared.value
-    found = with_group_totals(lines, ["host", "line"], [documents], above_limits)
+    found = with_group_totals(lines, keys, [documents], above_limits)
     listed = settle(found.groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
     return join_by_id(texts, listed, "left"), lambda rows: np.sort(rows["boilerplate"].flatten())
 
 
-def _hashed_lines(given: TextBatch, hosts: pa.Array) -> tuple[Spans, np.ndarray]:
-    """The lines that can be boilerplate, and a hash of each one's host and normalised words."""
+def _hashed_lines(given: TextBatch, hosts: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The lines that can be boilerplate, a hash of each one's host and words, and their number."""
     batch = TextBatch(given.content.lower().translate(_DIGITS_AS_ZERO), given.bounds)
     words = batch.words(ALPHANUMERIC)
     lines = _lines_with_words(batch, words)
-    hashes = words.run_hashes(*np.searchsorted(words.starts, [lines.starts, lines.ends]))
-    return lines, hashes.view(np.int64) ^ hosts.to_numpy()[lines.owners]
+    firsts, ends = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    hashes = words.run_hashes(firsts, ends)
+    return lines, hashes.view(np.int64) ^ hosts.to_numpy()[lines.owners], ends - firsts
 
 
 def _list_lines(rows: pa.RecordBatch) -> Columns:
-    lines, hashes = _hashed_lines(TextBatch.of(rows["text"]), rows["host"])
-    passed_on = {name: rows[name] for name in ("doc_id", "host", "content")}
-    return {**passed_on, "lines": to_lists(hashes, lines.bounds)}
+    lines, hashes, n_words = _hashed_lines(TextBatch.of(rows["text"]), rows["host"])
+    return {
+        **{name: rows[name] for name in ("doc_id", "host", "content")},
+        "line": to_lists(hashes, lines.bounds),
+        "words": to_lists(n_words, lines.bounds),
+    }
 
 
 def _measure_and_clean(
@@ -126,7 +138,7 @@ def _measure_and_clean(
 ) -> Columns:
     batch = TextBatch.of(rows["text"])
     words = batch.words()
-    lines, hashes = _hashed_lines(batch, rows["host"])
+    lines, hashes, _ = _hashed_lines(batch, rows["host"])
     frequent = boilerplate(rows)
     goes = np.searchsorted(frequent, hashes) < np.searchsorted(frequent, hashes, "right")
     removed = batch.spans(lines.starts[goes], lines.ends[goes])

@@ -45,5 +45,18 @@ def test_lines_go_only_above_both_limits_of_their_own_host(spark, monkeypatch, b
     assert sorted(doc_id for doc_id, row in result.items() if not row["kept"]) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("broadcast_lines", [0, 100])
+def test_a_footer_on_many_pages_goes_however_large_its_host(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(line_frequency, "MAX_BROADCAST_LINES", broadcast_lines)
+    bodies = {doc_id: prose(doc_id, 30).replace("\n", " ") for doc_id in range(2000)}
+    footer = prose(9999, 40).replace("\n", " ") + "\nAll rights reserved."
+    clean = bodies | {doc_id: f"{bodies[doc_id]}\nThank you." for doc_id in range(11)}
+    clean |= {doc_id: f"{bodies[doc_id]}\nA line on ten pages." for doc_id in range(20, 30)}
+    texts = clean | {doc_id: f"{clean[doc_id]}\n{footer}" for doc_id in range(11)}
+    result = by_id(apply_quality_rules(documents(spark, texts)))
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == clean
+    assert {doc_id for doc_id, row in result.items() if row["depleted"]} == set(range(11))
+
+
 def test_an_empty_table(spark):
     assert by_id(apply_quality_rules(documents(spark, {}))) == {}
