@@ -55,8 +55,9 @@ def mix_sources(
     Returns one row per document: `doc_id`, `source`, its `weight`, the document's `offset` in the
     shuffled source, the `block` in which it starts, and that block's `release`, `deadline` and
     `slot`. The mixed order is by `slot` and `offset`. Nothing is repeated, so sources run dry and
-    leave their slots empty. `in_mix` marks the documents before the slot at which dry sources first
-    hold more than `max_dry_share` of the unrounded weight; with 0, the weights hold throughout.
+    leave their slots empty. `in_mix` marks the documents before the first source runs dry, so every
+    `weight` holds throughout the mix. The sources that would run dry first, up to `max_dry_share`
+    of the unrounded weight, do not end it: their weight is lowered so that they last.
 
     A document counts its characters and one more, so null and empty texts are placed too. Null
     sources form one source. A source that `weights` lacks, or sets to 0, gets no slots; a weighted
@@ -76,8 +77,9 @@ def mix_sources(
             rated = _sized_tickets(sizes, exponent)
         else:
             rated = _given_tickets(sizes, weights)
+        rated = rated.withColumn("blocks", _ceil_div("total", block_chars))
         # With one row per source, this table is too small to be worth shuffling.
-        sources = settle(rated.withColumn("blocks", _ceil_div("total", block_chars))).coalesce(1)
+        sources = settle(_stretched(rated, max_dry_share) if max_dry_share else rated).coalesce(1)
     period = sources.agg(F.sum("tickets")).first()[0] or 1
     turns = settle(_one_period(sources, period))
 
@@ -86,9 +88,7 @@ def mix_sources(
         timed = join_null_safe(blocks, turns, ["source", "turn"], "left")
         return timed.withColumn("slot", F.expr(f"(block div tickets) * every * {period} + phase"))
 
-    dry = with_slots(sources.withColumn("block", F.col("blocks")))
-    dry = dry.withColumn("too_dry", _dry_beyond(max_dry_share, "slot"))
-    end = dry.where("too_dry").agg(F.min("slot")).first()[0]
+    end = with_slots(sources.withColumn("block", F.col("blocks"))).agg(F.min("slot")).first()[0]
     in_mix = F.col("slot").isNotNull() & (F.lit(True) if end is None else F.col("slot") < end)
 
     rates = sources.select("source", "tickets", "every")
@@ -117,12 +117,26 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
     return drawn.join(piles, "pile").select("doc_id", "source", offset.alias("offset"))
 
 
-def _dry_beyond(share: float, order: str) -> Column:
-    """Whether the sources up to this one in `order` hold over `share` of the unrounded weight."""
-    targets = F.sum("target")
-    in_order = Window.orderBy(order)
+def _stretched(sources: DataFrame, share: float) -> DataFrame:
+    """Slow down the sources that run dry first, up to `share` of the weight, to outlast the next.
+
+    How long a source `lasts`, and the `horizon` that they must reach, are counted in periods.
+    """
+    in_order = Window.orderBy("lasts")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return targets.over(in_order) > share * targets.over(everything)
+    beyond = F.sum("target").over(in_order) > share * F.sum("target").over(everything)
+    first_beyond = F.min(F.when(F.col("beyond"), F.col("lasts"))).over(everything)
+    slowed = {
+        "tickets": F.expr("if(lasts < horizon, greatest(floor(blocks / horizon), 1), tickets)"),
+        "every": F.expr("if(lasts < horizon, ceil(horizon / blocks), every)"),
+    }
+    return (
+        sources.withColumn("lasts", F.expr("blocks * every / tickets"))
+        .withColumn("beyond", beyond)
+        .withColumn("horizon", F.coalesce(first_beyond, F.max("lasts").over(everything)))
+        .withColumns(slowed)
+        .select(sources.columns)
+    )
 
 
 def _sized_tickets(sizes: DataFrame, exponent: float) -> DataFrame:

@@ -22,8 +22,8 @@ from spectadeck.llm.token_files import tokenizer_file, write_token_files
 from spectadeck.sources.scratch import Scratch
 
 VOCABULARY = "byte_bpe_50k.json"
-# A mix goes on until sources with this share of the weight have run out, so that a tiny source
-# cannot end it early.
+# The sources that would run out first, up to this share of the weight, are spread over the whole
+# mix instead, so that a tiny source cannot end it early.
 MAX_DRY_SHARE = 0.05
 
 _PLAIN_SECRET_KINDS = ("assign", "access", "hex")

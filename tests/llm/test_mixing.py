@@ -86,5 +86,20 @@ def test_one_document_sources_neither_gain_weight_nor_end_the_mix(spark):
     assert weights["hot"] / weights["tiny0"] == pytest.approx(6000)
 
 
+def test_a_scarce_source_is_reweighted_and_stays_within_one_block(spark):
+    sizes = {"web": 200, "code": 300, "law": 6}
+    sources = dict(enumerate(name for name, size in sizes.items() for _ in range(size)))
+    docs = documents(spark, dict.fromkeys(sources, ""), sources)
+    mixed = mix_sources(docs, {"web": 64, "code": 33, "law": 4}, block_chars=1, max_dry_share=0.05)
+    mix = sorted(by_id(mixed.where("in_mix")).values(), key=lambda row: row["slot"])
+    assert [row["slot"] for row in mix] == list(range(len(mix)))
+    assert sum(row["source"] == "web" for row in mix) == sizes["web"]
+    weights = {row["source"]: row["weight"] for row in mix}
+    assert weights["web"] / weights["code"] == pytest.approx(64 / 33)
+    for name in sizes:
+        served = accumulate(row["source"] == name for row in mix)
+        assert all(abs(count - weights[name] * slots) < 1 for slots, count in enumerate(served, 1))
+
+
 def test_an_empty_table(spark):
     assert by_id(mix_sources(documents(spark, {}))) == {}
