@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.llm.arrays import from_cells, to_cells
@@ -41,34 +41,56 @@ _MATCHES = "doc_id long, item_id long, shift long, first_word long, end_word lon
 class SpacedSeeds:
     """An overlap is `window` aligned words, of which `substitutions` may differ.
 
+    An item that is shorter than the window but has `min_words` must occur whole, and one of its
+    words may differ. Such items are seeded with `short_masks`.
+
     The masks must be lossless: wherever the substitutions fall, one mask fits between them.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
     window: int = 13
     substitutions: int = 2
+    short_masks: tuple[str, ...] = ("11111", "110111", "111011")
+    min_words: int = 7
 
     def __post_init__(self) -> None:
-        if not all(re.fullmatch("1([01]*1)?", m) and len(m) <= self.window for m in self.masks):
-            raise ValueError("Masks must fit the window, hold 0 and 1, and start and end with 1")
-        placements = [
-            {shift + offset for offset in offsets}
-            for offsets in self.offsets
-            for shift in range(self.window - offsets[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss a window whose words {changed} are substituted")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if self.min_words < self.window:
+            _require_lossless(self.short_masks, self.min_words, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1)
 
     @property
     def offsets(self) -> list[list[int]]:
-        """For each mask, the places of the words that it hashes."""
-        return [[offset for offset, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+        """For each mask and then each short mask, the places of the words that it hashes."""
+        return [_ones(mask) for mask in (*self.masks, *self.short_masks)]
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, (*self.masks, *self.short_masks)))
+
+    def is_short(self, n_words: np.ndarray | Column) -> np.ndarray | Column:
+        return (n_words >= self.min_words) & (n_words < self.window)
+
+
+def _ones(mask: str) -> list[int]:
+    return [offset for offset, bit in enumerate(mask) if bit == "1"]
+
+
+def _require_lossless(masks: tuple[str, ...], window: int, substitutions: int) -> None:
+    if not all(re.fullmatch("1([01]*1)?", mask) and len(mask) <= window for mask in masks):
+        raise ValueError("Masks must fit the window, hold 0 and 1, and start and end with 1")
+    placements = [
+        {shift + offset for offset in offsets}
+        for offsets in map(_ones, masks)
+        for shift in range(window - offsets[-1])
+    ]
+    for changed in combinations(range(window), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            raise ValueError(f"The masks miss a window whose words {changed} are substituted")
 
 
 def find_overlaps(
@@ -80,9 +102,9 @@ def find_overlaps(
     item and alignment: `doc_id`, `item_id`, the document's `first_word` and `end_word` of the
     overlapping windows, the item's `item_first_word`, and the fewest `substitutions` in a window.
 
-    An item shorter than the window must occur whole and unchanged; one shorter than every mask,
-    or without text, is too vague to match. Items with a null or repeated id all count. Documents
-    without an id are left out, and rows that share one are one document.
+    An item shorter than the window must occur whole, with one changed word at most. By default, one
+    of under seven words or without text is too vague to match. Items with a null or repeated id all
+    count. Documents without an id are left out, and rows that share one are one document.
     """
     return _overlaps(document_texts(docs), benchmark, seeds)
 
@@ -114,7 +136,8 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Dat
         test = settle(_seeds_of(benchmark, "item_id", seeds), scratch)
         wanted = spark.sparkContext.broadcast(_seed_filter(test))
         test = test.toDF("item_id", "seed", "item_place", "item_words", "item_context")
-        hits = _seeds_of(texts, "doc_id", seeds, wanted).join(test, "seed")
+        any_short = not test.where(seeds.is_short(F.col("item_words"))).isEmpty()
+        hits = _seeds_of(texts, "doc_id", seeds, wanted, any_short).join(test, "seed")
         matches = map_partitions(hits, partial(map, partial(_verify, seeds)), _MATCHES)
         alignments = matches.groupBy("doc_id", "item_id", "shift").agg(
             F.min("first_word").alias("first_word"),
@@ -128,19 +151,30 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Dat
 
 
 def _seeds_of(
-    rows: DataFrame, id_column: str, seeds: SpacedSeeds, wanted: Broadcast | None = None
+    rows: DataFrame,
+    id_column: str,
+    seeds: SpacedSeeds,
+    wanted: Broadcast | None = None,
+    any_short: bool = True,
 ) -> DataFrame:
-    """The seeds of all texts, or those that pass the filter, each with the words around it."""
+    """The seeds of items, or those of documents that pass the filter, with the words around each.
+
+    Short masks are applied to short items alone, and to documents only if there is `any_short` one.
+    """
+    masks = seeds.offsets if any_short else seeds.offsets[: len(seeds.masks)]
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces(batches):
             words = TextBatch.of(pc.utf8_lower(piece["text"])).words(ALPHANUMERIC)
-            for number, offsets in enumerate(seeds.offsets):
+            for number, offsets in enumerate(masks):
                 places, hashes = words.windows(offsets)
                 hashes += np.uint64(number)
                 if wanted is not None:
                     passing = _passing(wanted.value, hashes)
                     places, hashes = places[passing], hashes[passing]
+                elif number >= len(seeds.masks):
+                    short = seeds.is_short(words.counts)[words.owners[places]]
+                    places, hashes = places[short], hashes[short]
                 owners = words.owners[places]
                 yield {
                     "id": piece["id"].take(owners),
@@ -198,6 +232,7 @@ def _verify(seeds: SpacedSeeds, hits: pa.RecordBatch) -> Columns:
     changed = sliding_window_view(paired & (ours != theirs), seeds.window, axis=1).sum(axis=2)
     length = np.minimum(item_words, seeds.window)
     allowed = np.where(length == seeds.window, seeds.substitutions, 0)
+    allowed[seeds.is_short(length)] = seeds.short_substitutions
     qualifies = (aligned == length[:, None]) & (changed <= allowed[:, None])
 
     shift = place - item_place

@@ -62,7 +62,21 @@ def test_odd_documents_and_items(spark):
     result = by_id(flags)
     assert result.keys() == texts.keys()
     hit = {doc_id: row["longest_overlap"] for doc_id, row in result.items() if row["contaminated"]}
-    assert hit == {1001: 9, 1003: 20}
+    assert hit == {1001: 9, 1002: 9, 1003: 20}
+
+
+def test_a_short_item_may_have_one_changed_word_anywhere(spark):
+    def item(length: int, changed: tuple[int, ...] = ()) -> str:
+        return " ".join("other" if n in changed else f"i{length}w{n}" for n in range(length))
+
+    items = {length: item(length) for length in range(6, 13)}
+    cases = [(n, at) for n in items for count in range(3) for at in combinations(range(n), count)]
+    texts = {doc: f"{'head ' * (doc % 3)}{item(*case)} tail" for doc, case in enumerate(cases)}
+    assert tuples(find_overlaps(documents(spark, texts), _benchmark(spark, items))) == [
+        (doc, length, doc % 3, doc % 3 + length, 0, len(changed))
+        for doc, (length, changed) in enumerate(cases)
+        if length >= 7 and len(changed) <= 1
+    ]
 
 
 def test_empty_tables(spark):
