@@ -7,13 +7,16 @@ a `fault`, the first constraint that it breaks, or null if it may be stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.functions.events import all_present
-from spectadeck.operators.joins import flag_present, having_keys_of
-from spectadeck.schema import SEEDED_TABLES, Table
+from spectadeck.operators.joins import flag_present, having_keys_of, union_all
+from spectadeck.operators.key_sets import KeySet
+from spectadeck.schema import EVENTS, SEEDED_TABLES, ForeignKey, Table
 from spectadeck.sources.scratch import Scratch
 
 FAULT = "fault"
@@ -97,17 +100,33 @@ def mark_invalid_rows(
     return rows
 
 
+def without_large_parents(table: Table) -> Table:
+    """`table` up to its link to the event log, which is too large to join whole rows with."""
+    links = takewhile(lambda link: link.parent != EVENTS, table.foreign_keys)
+    return replace(table, foreign_keys=tuple(links))
+
+
+def mark_large_parents(
+    rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Check the saved `rows` against the parents that `without_large_parents` leaves out."""
+    for link in table.foreign_keys[len(without_large_parents(table).foreign_keys) :]:
+        rows = _mark_orphans(rows, link, read_parent(link.parent), scratch)
+    return rows
+
+
 def mark_key_violations(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Fault the rows whose key is stored already, and all but the first by `order` of a new key.
 
-    `rows` are read twice, and `order` must tell rows with one key apart. The offending keys are
-    saved before they are joined back. Spark then knows their size beforehand, and as they are
+    `rows` are read several times, and `order` must tell rows with one key apart. The offending keys
+    are saved before they are joined back. Spark then knows their size beforehand, and as they are
     normally few it need not shuffle the wide rows.
     """
     position = F.struct(*order)
-    offending = find_key_violations(accepted(rows), stored, key, F.min(position).alias("_first"))
+    suspects, rivals = _possible_violations(accepted(rows), stored, key, scratch)
+    offending = find_key_violations(suspects, rivals, key, F.min(position).alias("_first"))
     offending = scratch.save(offending.selectExpr(*key, "_first", "already_stored AS _stored"))
     marked = _mark(rows.join(offending, list(key), "left"), F.col("_stored"), ALREADY_STORED)
     return _mark(marked, position > F.col("_first"), REPEATED_KEY).drop("_first", "_stored")
@@ -121,6 +140,44 @@ def rejected(marked: DataFrame) -> DataFrame:
     return marked.where(f"{FAULT} IS NOT NULL")
 
 
+def _mark_orphans(
+    rows: DataFrame, link: ForeignKey, parent: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Fault the saved `rows` that name a missing parent, where the parent may be large.
+
+    Only distinct values are joined with it. The missing ones are saved and joined back, and as they
+    are normally few, the wide rows need not be shuffled.
+    """
+    named = KeySet.of(accepted(rows).select(*link.columns))
+    parent = named.narrow(parent) if named.size < parent.count() else parent
+    missing = scratch.save(find_orphans(named.keys, parent, link.columns).select(*link.columns))
+    rows = flag_present(rows, missing, link.columns, "_missing")
+    return _mark(rows, F.col("_missing"), link.fault).drop("_missing")
+
+
+def _possible_violations(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Those of `rows` and of the `stored` keys that an exact check has to look at.
+
+    Rows are counted per value of the key's last column, and the rest of each key is hashed to one
+    bit in each of two words. A group with as many bits in a word as rows repeats no key, so a whole
+    hand is cleared as one short row.
+    """
+    keys = KeySet.of(rows.select(*key))
+    rivals = keys.narrow(stored.select(*key))
+    if keys.is_small:
+        return rows, rivals
+    *rest, last = key
+    hashes = (F.hash(F.lit(seed), *rest).bitwiseAND(63) for seed in (1, 2))
+    bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in hashes)
+    told_apart = F.greatest(*(F.bit_count(F.bit_or(bit)) for bit in bits)) if rest else F.lit(1)
+    groups = rows.groupBy(last).agg((told_apart < F.count("*")).alias("_crowded"))
+    found = scratch.save(union_all([groups.where("_crowded"), rivals]))
+    suspects = KeySet.of(found.select(last)).narrow(rows)
+    return suspects, found.where("_crowded IS NULL").select(*key)
+
+
 def _mark(rows: DataFrame, condition: Column, fault: str) -> DataFrame:
     found = F.when(condition, fault)
     return rows.withColumn(FAULT, F.coalesce(FAULT, found) if FAULT in rows.columns else found)

@@ -18,10 +18,13 @@ from spectadeck.operators.integrity import (
     accepted,
     mark_invalid_rows,
     mark_key_violations,
+    mark_large_parents,
     rejected,
+    without_large_parents,
 )
 from spectadeck.operators.joins import having_keys_of
-from spectadeck.plans.lookups import keep_current
+from spectadeck.operators.key_sets import KeySet
+from spectadeck.plans.lookups import keep_current, upsert_with_copies
 from spectadeck.schema import EVENTS, HANDS, INCOMING_EVENTS, INCOMING_HANDS, VIEWER_KEY, Table
 from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch, saved
@@ -77,18 +80,19 @@ def append_hands(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
     before = warehouse.revision(HANDS).number
     distinct = incoming.groupBy(*INCOMING_HANDS.columns).agg(F.count("*").alias("copies"))
     flag_rank = F.expr("CASE match_end_card WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END")
-    hands = mark_invalid_rows(distinct.withColumn("flag_rank", flag_rank), HANDS, warehouse.read)
+    hands = distinct.withColumn("flag_rank", flag_rank)
+    hands = mark_invalid_rows(hands, without_large_parents(HANDS), warehouse.read)
     with Scratch(warehouse.spark) as scratch:
+        hands = mark_large_parents(scratch.save(hands), HANDS, warehouse.read, scratch)
         stored, order = warehouse.read(HANDS), ["received_at", "flag_rank"]
-        hands = mark_key_violations(scratch.save(hands), stored, HANDS.key, order, scratch)
+        hands = mark_key_violations(hands, stored, HANDS.key, order, scratch)
         spare_copies = (
             accepted(hands)
             .where("copies > 1")
             .withColumns({FAULT: F.lit(REPEATED_KEY), "copies": F.expr("copies - 1")})
         )
         warehouse.append(REJECTED_HANDS, rejected(hands).unionByName(spare_copies), _once(delivery))
-        warehouse.append(HANDS, accepted(hands))
-    keep_current(warehouse, HANDS)
+        upsert_with_copies(warehouse, HANDS, accepted(hands))
     return warehouse.read(HANDS, after=before)
 
 
@@ -104,8 +108,7 @@ def merge_events(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
         changes = scratch.save(changed_events(incoming, warehouse.read))
         corrected = changes.where(F.col("change_kind") == UPDATED).select(*EVENTS.key)
         _write_ahead(warehouse, changes, invalid, delivery)
-        warehouse.upsert(EVENTS, changes, [corrected], _as_logged(warehouse))
-    keep_current(warehouse, EVENTS)
+        upsert_with_copies(warehouse, EVENTS, changes, [corrected], _as_logged(warehouse))
     return warehouse.read(EVENT_CHANGES, after=logged).select("event_id", "change_kind")
 
 
@@ -119,7 +122,8 @@ def changed_events(incoming: DataFrame, read: Callable[[Table], DataFrame]) -> D
     """The new version of each event that merging would change, as `EVENT_CHANGES` logs it."""
     version = F.struct(*EVENTS.value_columns)
     # Narrowing the stored side first lets a small delivery be matched without shuffling the log.
-    previous = having_keys_of(read(EVENTS), incoming, EVENTS.key).select(
+    stored = KeySet.of(incoming.select(*EVENTS.key)).narrow(read(EVENTS))
+    previous = having_keys_of(stored, incoming, EVENTS.key).select(
         "event_id", version.alias("previous"), F.struct(*VIEWER_KEY).alias("old_viewer")
     )
     return (

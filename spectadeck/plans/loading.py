@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spectadeck.operators.integrity import FAULT, accepted, mark_key_violations
 from spectadeck.operators.joins import in_range_of
-from spectadeck.plans.lookups import keep_current
+from spectadeck.plans.lookups import keep_current, upsert_with_copies
 from spectadeck.schema import Table
 from spectadeck.session import run_together
 from spectadeck.sources.scratch import Scratch
@@ -87,7 +87,7 @@ def reload_table(
     progress = {**(progress or {}), _FILE_LOAD: _last_run(warehouse, _journal_of(table))}
     with checked_records(stage.lines(export), export, warehouse) as records:
         writes = [
-            partial(warehouse.replace, table, accepted(records), progress),
+            partial(warehouse.replace, table, accepted(records), progress, saved=True),
             partial(warehouse.replace, quarantine, rejected_lines(records), progress),
             partial(warehouse.replace, record, _count_by_file(records), progress),
         ]
@@ -159,8 +159,7 @@ def _append_records(
 ) -> None:
     # The table goes last: once it has the rows, a retry would judge them as stored already.
     warehouse.append(quarantine_of(table), rejected_lines(records), progress)
-    warehouse.append(table, accepted(records), progress)
-    keep_current(warehouse, table)
+    upsert_with_copies(warehouse, table, accepted(records), progress=progress)
 
 
 def _count_by_file(records: DataFrame) -> DataFrame:

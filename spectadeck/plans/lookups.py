@@ -10,6 +10,7 @@ along, and a lookup does so too if a stop came in between, so no answer is ever
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from spectadeck.operators.joins import having_keys_of
 from spectadeck.schema import Table
 from spectadeck.sources.scratch import Scratch
-from spectadeck.sources.warehouse import Warehouse
+from spectadeck.sources.warehouse import Progress, Warehouse
 
 # The folders of a copy. Its lookup columns share them, so one column alone is the most selective.
 FOLDERS = 400
@@ -54,11 +55,29 @@ def cluster(warehouse: Warehouse, table: Table, *columns: str) -> Lookup:
 
 def keep_current(warehouse: Warehouse, table: Table) -> None:
     """Apply the latest changes of `table` to all of its copies, if it has any."""
-    prefix = f"{table.name}_by_"
-    for name in warehouse.location.glob(f"{prefix}*"):
-        columns = tuple(name.removeprefix(prefix).split("_and_"))
-        if table.columns.keys() >= set(columns):
-            _catch_up(warehouse, Lookup(table, columns))
+    for lookup in _lookups_of(warehouse, table):
+        _catch_up(warehouse, lookup)
+
+
+def upsert_with_copies(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame | None,
+    replacing: Sequence[DataFrame] = (),
+    progress: Progress | None = None,
+) -> None:
+    """Upsert the saved `rows` into `table`, and then make the same change to each of its copies.
+
+    A copy that was current thus need not work out the change from the rewritten partitions.
+    """
+    before = warehouse.revision(table).number
+    warehouse.upsert(table, rows, replacing, progress, saved=True)
+    now = {_SHOWN: warehouse.revision(table).number}
+    for lookup in _lookups_of(warehouse, table):
+        if warehouse.revision(lookup.copy).progress.get(_SHOWN) == before:
+            warehouse.upsert(lookup.copy, rows, replacing, now, saved=True)
+        else:
+            _catch_up(warehouse, lookup)
 
 
 def look_up(warehouse: Warehouse, lookup: Lookup, column: str, *values: object) -> DataFrame:
@@ -73,6 +92,14 @@ def look_up_all(warehouse: Warehouse, lookup: Lookup, wanted: DataFrame) -> Data
     return having_keys_of(_buckets_of(warehouse, lookup, wanted), wanted, wanted.columns)
 
 
+def _lookups_of(warehouse: Warehouse, table: Table) -> Iterator[Lookup]:
+    prefix = f"{table.name}_by_"
+    for name in warehouse.location.glob(f"{prefix}*"):
+        columns = tuple(name.removeprefix(prefix).split("_and_"))
+        if table.columns.keys() >= set(columns):
+            yield Lookup(table, columns)
+
+
 def _buckets_of(warehouse: Warehouse, lookup: Lookup, wanted: DataFrame) -> DataFrame:
     _catch_up(warehouse, lookup)
     (column,), copy = wanted.columns, lookup.copy
@@ -88,7 +115,7 @@ def _catch_up(warehouse: Warehouse, lookup: Lookup) -> None:
         return
     changes = warehouse.changes_since(lookup.source, revision.progress.get(_SHOWN, 0))
     if changes is None:
-        warehouse.replace(lookup.copy, warehouse.read(lookup.source), now)
+        warehouse.replace(lookup.copy, warehouse.read(lookup.source), now, saved=True)
         return
     with Scratch(warehouse.spark) as scratch:
         warehouse.apply_differences(lookup.copy, scratch.save(changes), now)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectadeck.operators.joins import union_all
-from spectadeck.plans.lookups import keep_current
+from spectadeck.plans.lookups import upsert_with_copies
 from spectadeck.plans.publishing import MODELS
 from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS, SEASON_KEY, Table
-from spectadeck.session import run_together
 from spectadeck.sources.warehouse import Warehouse
 
 _PURGED_TABLES = (GAME_SEASONS, CARDS, EVENTS, HANDS)
@@ -27,13 +24,13 @@ def purge_season(warehouse: Warehouse, season_name: str) -> DataFrame:
     seasons = before[GAME_SEASONS.name].where(F.col("name") == season_name).select(*SEASON_KEY)
 
     def keys_in_season(table: Table) -> DataFrame:
-        return before[table.name].join(seasons, list(SEASON_KEY), "left_semi").select(*table.key)
+        rows = before[table.name].join(F.broadcast(seasons), list(SEASON_KEY), "left_semi")
+        return rows.select(*table.key)
 
-    warehouse.delete(HANDS, keys_in_season(EVENTS), keys_in_season(CARDS))
+    upsert_with_copies(warehouse, HANDS, None, [keys_in_season(CARDS), keys_in_season(EVENTS)])
     published = [model.table for model in MODELS if warehouse.revision(model.table).number]
     for table in (*published, EVENTS, CARDS, GAME_SEASONS):
-        warehouse.delete(table, seasons)
-    run_together(warehouse.spark, (partial(keep_current, warehouse, t) for t in _PURGED_TABLES))
+        upsert_with_copies(warehouse, table, None, [seasons])
 
     counts = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {moment}")

@@ -37,8 +37,8 @@ class Table:
     """A table's declaration.
 
     `columns` maps names to SQL types, in the order in which CSV fields bind. `partition_by` maps
-    partition names to SQL for a number or date that is never null, and `sorted_by` orders rows
-    within and across the files of a partition.
+    partition names to SQL for a number or date that is never null, and `sorted_by` orders the rows
+    of each write within and across the files of a partition. Later changes keep these sorted runs.
     """
 
     name: str

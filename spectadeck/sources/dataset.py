@@ -54,9 +54,8 @@ def warehouse_over(spark: SparkSession, data_dir: str, *tables: Table) -> Wareho
 
 def copy_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Store copies of the dataset's `tables`, for jobs that change them."""
-    spark = warehouse.spark
-    copies = (partial(warehouse.replace, t, read_table(spark, data_dir, t)) for t in tables)
-    run_together(spark, copies)
+    spark, store = warehouse.spark, partial(warehouse.replace, saved=True)
+    run_together(spark, (partial(store, t, read_table(spark, data_dir, t)) for t in tables))
 
 
 @contextmanager

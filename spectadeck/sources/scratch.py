@@ -15,6 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spectadeck.sources.parquet import write_compact
 from spectadeck.sources.paths import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,10 +39,17 @@ class Scratch(StoragePath):
         self._filesystem.cancelDeleteOnExit(self._path)
         super().remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and return a scan of what was written."""
+    def save(self, rows: DataFrame, compact: bool = False) -> DataFrame:
+        """Write `rows` here and return a scan of what was written.
+
+        `compact` is for bulk data. It does not suit keys that are joined next, since Spark decides
+        by the size of their files whether to broadcast them.
+        """
         folder = self / uuid.uuid4().hex
-        rows.write.parquet(str(folder))
+        if compact:
+            write_compact(rows, str(folder))
+        else:
+            rows.write.parquet(str(folder))
         return self._spark.read.schema(rows.schema).parquet(folder.pattern)
 
 

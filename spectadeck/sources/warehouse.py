@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectadeck.functions.text import sql_literal
-from spectadeck.operators.joins import join_null_safe, row_differences, union_all
+from spectadeck.operators.joins import row_differences, union_all
+from spectadeck.operators.key_sets import KeySet
 from spectadeck.schema import Table
+from spectadeck.sources.parquet import write_compact
 from spectadeck.sources.paths import StoragePath
 
 # How far a job has got, by name: a batch number, a run number or any other rising counter.
@@ -37,6 +39,10 @@ Progress = Mapping[str, int]
 TASKS_PER_PIECE_SETTING = "spark.spectadeck.tasksPerPiece"
 DEFAULT_TASKS_PER_PIECE = 32
 
+# Rows are not shuffled into their partitions if the files average this many rows without that.
+MIN_FILE_ROWS_SETTING = "spark.spectadeck.minFileRows"
+DEFAULT_MIN_FILE_ROWS = 50_000
+
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -153,14 +159,22 @@ class Warehouse:
         """Make the table empty and forget the progress recorded with it."""
         self._commit(table, self.revision(table), None, kept=[], progress={})
 
-    def replace(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Make `rows` the whole table, and `progress` all that is recorded with it."""
-        rows = _laid_out(table, rows, survivors=None)
+    def replace(
+        self, table: Table, rows: DataFrame, progress: Progress | None = None, saved: bool = False
+    ) -> None:
+        """Make `rows` the whole table, and `progress` all that is recorded with it.
+
+        `saved` says that `rows` come from files and are cheap to read again. They are then counted
+        first, to fit the write to their number.
+        """
+        rows = _laid_out(table, [rows], saved=saved)
         self._commit(table, self.revision(table), rows, kept=[], progress=progress or {})
 
-    def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, progress: Progress | None = None, saved: bool = False
+    ) -> None:
         """Add `rows`, unless the table has reached `progress` already."""
-        self.upsert(table, rows, replacing=(), progress=progress)
+        self.upsert(table, rows, replacing=(), progress=progress, saved=saved)
 
     def delete(self, table: Table, *matching: DataFrame) -> None:
         """Remove the rows that equal a row of any of `matching` in that DataFrame's columns."""
@@ -173,28 +187,33 @@ class Warehouse:
         replacing: Sequence[DataFrame],
         progress: Progress | None = None,
         where: Column | None = None,
+        saved: bool = False,
         **only: Collection[str],
     ) -> None:
         """Delete what `replacing` matches and add `rows`, in one change.
 
         Just the partitions that hold a match are rewritten. The search for them may be narrowed by
         `only`, as in `read`, and by a condition `where` that every match meets. `replacing` is
-        evaluated twice and should hold each key once.
+        evaluated several times and should hold each key once. `saved` is as in `replace`.
         """
         current = self.revision(table)
         if current.has_reached(progress):
             self.create(table)
             return
-        affected = self._partitions_matching(table, current.select(**only), replacing, where)
-        survivors = None
+        searched = current.select(**only)
+        key_sets = list(filter(None, map(KeySet.of, replacing))) if searched else []
+        affected = self._partitions_matching(table, searched, key_sets, where)
+        survivors, moved = None, []
         if affected:
             survivors = self._scan(table, sorted(affected))
-            for keys in replacing:
-                survivors = join_null_safe(survivors, keys, keys.columns, "left_anti")
+            for keys in key_sets:
+                survivors, *shuffled = keys.without(survivors)
+                moved = [left for part in moved for left in keys.without(part)] + shuffled
+        unplaced = moved if rows is None else [rows, *moved]
         self._commit(
             table,
             current,
-            _laid_out(table, rows, survivors) if rows is not None or affected else None,
+            _laid_out(table, unplaced, survivors, saved) if unplaced or affected else None,
             kept=[partition for partition in current.partitions if partition not in affected],
             progress={**current.progress, **(progress or {})},
         )
@@ -210,13 +229,13 @@ class Warehouse:
         copies = F.explode(F.sequence(F.lit(1), "new_copies"))
         rows = differences.where("new_copies > 0").withColumn("_copy", copies)
         outdated = differences.where("old_copies > 0").select(*_quoted(table.key or table.columns))
-        self.upsert(table, rows, [outdated], progress, **only)
+        self.upsert(table, rows, [outdated], progress, saved=True, **only)
 
     def compact(self, table: Table, after: int = 0) -> None:
         """Merge the table's loads, or those since revision `after`, into one."""
         current = self.revision(table)
         merged = current.select(after)
-        rows = _laid_out(table, self._scan(table, merged), survivors=None)
+        rows = _laid_out(table, [self._scan(table, merged)])
         kept = sorted(set(current.partitions) - set(merged))
         self._commit(table, current, rows, kept, current.progress)
 
@@ -258,18 +277,15 @@ class Warehouse:
         self,
         table: Table,
         partitions: Sequence[str],
-        matching: Sequence[DataFrame],
+        key_sets: Sequence[KeySet],
         where: Column | None,
     ) -> set[str]:
-        if not matching or not partitions:
+        if not key_sets:
             return set()
         names = _partition_columns(table)
         stored = self._scan(table, partitions)
         stored = stored if where is None else stored.where(where)
-        matches = union_all(
-            join_null_safe(stored, keys, keys.columns, "left_semi").select(*names)
-            for keys in matching
-        )
+        matches = union_all(keys.matching(stored).select(*names) for keys in key_sets)
         found = matches.distinct().collect()
         return {"/".join(f"{name}={row[name]}" for name in names) for row in found}
 
@@ -289,7 +305,7 @@ class Warehouse:
         added = []
         if rows is not None:
             folder = self.location / f"{table.name}/{load}"
-            rows.write.partitionBy(*table.partition_by, "piece").parquet(str(folder))
+            write_compact(rows, str(folder), [*table.partition_by, "piece"])
             added = self._partitions_in(table, load)
         revision = Revision(number, kept + added, dict(progress))
 
@@ -350,29 +366,49 @@ def empty_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def _laid_out(table: Table, new_rows: DataFrame | None, survivors: DataFrame | None) -> DataFrame:
-    """Rows in the table's types, with its partition columns, distributed for writing."""
+def _laid_out(
+    table: Table,
+    unplaced: Sequence[DataFrame],
+    survivors: DataFrame | None = None,
+    saved: bool = False,
+) -> DataFrame:
+    """Rows in the table's types, with its partition columns, distributed for writing.
+
+    `survivors` are grouped and ordered as they are read from the table, and are not shuffled.
+    """
 
-    def typed(rows: DataFrame | None) -> list[DataFrame]:
+    def typed(rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         layout = [f"{expression} AS `{name}`" for name, expression in table.partition_by.items()]
-        return [] if rows is None else [rows.selectExpr(*casts, *layout)]
+        return rows.selectExpr(*casts, *layout)
 
-    new, old = typed(new_rows), typed(survivors)
-    conf = (new + old)[0].sparkSession.conf
-    tasks = int(conf.get(TASKS_PER_PIECE_SETTING, str(DEFAULT_TASKS_PER_PIECE)))
-    piece = F.expr(f"spark_partition_id() div {tasks}")
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        tasks = _setting(rows, TASKS_PER_PIECE_SETTING, DEFAULT_TASKS_PER_PIECE)
+        return rows.withColumn("piece", F.expr(f"spark_partition_id() div {tasks}"))
+
+    parts = [] if survivors is None else [in_pieces(typed(survivors))]
+    if not unplaced:
+        return union_all(parts)
+    rows = union_all(map(typed, unplaced))
     if table.sorted_by:
         order = list(map(F.asc_nulls_last, table.sorted_by))
-        rows = union_all(new + old).repartitionByRange(*table.partition_by, *order)
-        return rows.withColumn("piece", piece).sortWithinPartitions(
-            *table.partition_by, "piece", *order
-        )
-    if table.partition_by:
-        # Unlike repartition, this spreads a large partition over several tasks. Survivors are
-        # grouped by partition as they are read, and are not shuffled at all.
-        new = [rows.hint("rebalance", *table.partition_by) for rows in new]
-    return union_all(new + old).withColumn("piece", piece)
+        rows = in_pieces(rows.repartitionByRange(*table.partition_by, *order))
+        return union_all([rows.sortWithinPartitions(*table.partition_by, "piece", *order), *parts])
+    if table.partition_by and not (saved and _fills_files(rows, list(table.partition_by))):
+        # Unlike repartition, this spreads a large partition over several tasks.
+        rows = rows.hint("rebalance", *table.partition_by)
+    return union_all([in_pieces(rows), *parts])
+
+
+def _fills_files(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether the files are large enough if every task writes the rows that it reads."""
+    files = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", *partition_by).count()
+    (mean_rows,) = files.agg(F.avg("count")).first()
+    return (mean_rows or 0) >= _setting(rows, MIN_FILE_ROWS_SETTING, DEFAULT_MIN_FILE_ROWS)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
 
 
 def _partition_columns(table: Table) -> list[str]:
