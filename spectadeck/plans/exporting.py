@@ -36,7 +36,7 @@ def _export(warehouse: Warehouse, stage: Stage, export: Export) -> None:
     warehouse.replace(set_aside_of(export.table), rejected(records))
     writer = _with_headers(accepted(records).select("line_text"), export).write
     writer.option("maxRecordsPerFile", 0).text(
-        str(stage.location / export.folder / export.prefix), "none", export.line_end
+        str(stage.location / export.folder / export.prefix), export.compression, export.line_end
     )
 
 

@@ -202,9 +202,9 @@ def sync_card_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_warehouse(spark: SparkSession, data_dir: str, delimiters: str = "|;\t") -> DataFrame:
     """The events, with their hand sizes, of a second warehouse filled from exported files."""
     source, target = warehouse_over(spark, data_dir, *STAGED_TABLES), scratch_warehouse(spark)
-    exports = list(map(Export.delimited_by, STANDARD_EXPORTS, delimiters))
+    exports = map(Export.delimited_by, STANDARD_EXPORTS, delimiters)
     with Scratch(spark) as scratch:
-        stage = Stage(spark, str(scratch), exports)
+        stage = Stage(spark, str(scratch), [export.compressed() for export in exports])
         exporting.export_tables(source, stage)
         rebuild.ingest_all(stage, target, _read_seeds(spark, data_dir))
     hand_sizes = target.read(HANDS).groupBy("event_id").agg(F.count("*").alias("hand_rows"))

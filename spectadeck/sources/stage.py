@@ -12,7 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spectadeck.operators.integrity import FAULT, mark_invalid_rows
+from spectadeck.operators.integrity import (
+    FAULT,
+    mark_invalid_rows,
+    mark_large_parents,
+    without_large_parents,
+)
 from spectadeck.operators.joins import union_all
 from spectadeck.schema import CARDS, EVENTS, HANDS, Table
 from spectadeck.sources.csv_records import Dialect, parse_records
@@ -27,7 +32,10 @@ ANY_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Export:
-    """The files for one table: those under `folder` whose relative path starts with `prefix`."""
+    """The files for one table: those under `folder` whose relative path starts with `prefix`.
+
+    `compression` is the codec that they are written with. A load goes by each file's extension.
+    """
 
     table: Table
     folder: str
@@ -35,10 +43,14 @@ class Export:
     dialect: Dialect = Dialect()
     header_lines: int = 1
     line_end: str = "\n"
+    compression: str = "none"
 
     def delimited_by(self, delimiter: str) -> Export:
         return replace(self, dialect=replace(self.dialect, delimiter=delimiter))
 
+    def compressed(self, codec: str = "gzip") -> Export:
+        return replace(self, compression=codec)
+
     def covers_path(self) -> Column:
         """Whether `file_path` names one of these files."""
         return F.col("file_path").startswith(self.prefix)
@@ -157,10 +169,12 @@ def read_records(
 
     def parse(in_read_order: DataFrame) -> DataFrame:
         parsed = parse_records(in_read_order, export.table, export.dialect)
-        return mark_invalid_rows(parsed, export.table, read_parent)
+        return mark_invalid_rows(parsed, without_large_parents(export.table), read_parent)
 
+    records = numbered(lines, scratch, parse)
+    records = mark_large_parents(records, export.table, read_parent, scratch)
     fault = F.expr(f"if(line_no <= {export.header_lines}, '{HEADER}', {FAULT})")
-    return numbered(lines, scratch, parse).withColumn(FAULT, fault)
+    return records.withColumn(FAULT, fault)
 
 
 def numbered(
@@ -174,7 +188,8 @@ def numbered(
     line counts then give the offsets, so no line is shuffled to be numbered. The prepared lines are
     saved in between, which fixes the numbering and spares later steps from preparing them again.
     """
-    prepared = scratch.save(prepare(lines.withColumn("_ordinal", F.monotonically_increasing_id())))
+    in_read_order = lines.withColumn("_ordinal", F.monotonically_increasing_id())
+    prepared = scratch.save(prepare(in_read_order), compact=True)
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = (
         prepared.groupBy("file_path", "block_start")

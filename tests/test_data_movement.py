@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from spectadeck.operators import key_sets
 from spectadeck.operators.integrity import mark_key_violations, rejected
 from spectadeck.plans import deliveries, lookups, purge
+from spectadeck.plans.exporting import export_tables
+from spectadeck.plans.loading import load_table, quarantine_of
 from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS
 from spectadeck.sources.scratch import Scratch
-from tests.helpers import assert_same_rows, frame, settings, tuples
+from spectadeck.sources.stage import HAND_FILES, Stage
+from tests.helpers import assert_same_rows, frame, put, settings, tuples
 
 COUNT = 4000
 
@@ -142,3 +146,28 @@ def test_tables_are_compact_and_the_session_keeps_its_settings(spark, warehouse)
     warehouse.replace(EVENTS, events_of(spark))
     codecs = {file.row_group(0).column(0).compression for file in footers(warehouse.read(EVENTS))}
     assert codecs == {"ZSTD"} and spark.conf.getAll == before
+
+
+def test_a_compressed_export_loads_back_exactly(spark, tmp_path, filled):
+    stage = Stage(spark, str(tmp_path), [HAND_FILES.delimited_by("\t").compressed()])
+    export_tables(filled, stage)
+    filled.reset(HANDS)
+    load_table(stage, filled, HANDS)
+
+    assert tuples(filled.read(HANDS)) == tuples(hands_of(spark))
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("log/*/part-*")]
+    assert {text.decode().splitlines()[0] for text in texts} == {"\t".join(HANDS.columns)}
+
+
+def test_hand_lines_are_not_shuffled_to_find_their_events(spark, tmp_path, filled):
+    filled.replace(EVENTS, events_of(spark, 200_000))
+    filled.reset(HANDS)
+    lines = [f"{n % 8},{n % 7},{n // 8 - 1},no" for n in range(COUNT)]
+    put(tmp_path, "log/card_hands.csv", *lines)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        with shuffles_of_writes() as sizes:
+            load_table(Stage(spark, str(tmp_path)), filled, HANDS)
+
+    assert sum(size > COUNT / 2 for size in sizes) == 1, "only storing them in order shuffles them"
+    faults = tuples(filled.read(quarantine_of(HANDS)), "line_no", "line_text", "fault")
+    assert faults == [(n + 2, lines[n], "unknown_event") for n in range(8)]
