@@ -64,33 +64,38 @@ ROUND_DURATIONS_VIEW = "round_durations"
 
 # A view cannot look for busy keys beforehand, so it cuts every history into ten-minute slots.
 # A deal's outcome is the best of its own slot from the deal on, or the best of all later slots.
+# The latter is added to each slot as one more row, so that the plays are shuffled only once.
 _ROUND_DURATIONS = """
-WITH instants AS (
-    SELECT user_id, game_id, season_id, timestamp_utc,
+WITH plays AS (
+    SELECT user_id, game_id, season_id, event_id, timestamp_utc, message_type,
            floor(unix_seconds(timestamp_utc) / 600) AS slot,
-           min(event_id) FILTER (WHERE message_type_id = {deal}) AS deal_id,
-           min(struct(event_id, timestamp_utc, message_type))
-               FILTER (WHERE message_type_id IN {outcomes}) AS outcome
+           message_type_id = {deal} AS is_deal
     FROM {events}
     WHERE (message_type_id = {deal} OR message_type_id IN {outcomes})
       AND timestamp_utc IS NOT NULL AND game_id IS NOT NULL AND season_id IS NOT NULL
-    GROUP BY user_id, game_id, season_id, timestamp_utc
 ),
 slots AS (
     SELECT user_id, game_id, season_id, slot,
-           min(min(outcome)) OVER (
+           min(min(if(is_deal, NULL, struct(event_id, timestamp_utc, message_type)))) OVER (
                PARTITION BY user_id, game_id, season_id ORDER BY slot DESC
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) AS later_outcome
-    FROM instants
+    FROM plays
     GROUP BY user_id, game_id, season_id, slot
 ),
+candidates AS (
+    SELECT * FROM plays
+    UNION ALL
+    SELECT user_id, game_id, season_id, later_outcome.*, slot, false
+    FROM slots
+    WHERE later_outcome IS NOT NULL
+),
 settled AS (
-    SELECT user_id, game_id, season_id, deal_id, timestamp_utc,
-           least(later_outcome, min(outcome) OVER (
+    SELECT user_id, game_id, season_id, if(is_deal, event_id, NULL) AS deal_id, timestamp_utc,
+           min(if(is_deal, NULL, struct(event_id, timestamp_utc, message_type))) OVER (
                PARTITION BY user_id, game_id, season_id, slot ORDER BY timestamp_utc DESC
-           )) AS closing
-    FROM instants JOIN slots USING (user_id, game_id, season_id, slot)
+           ) AS closing
+    FROM (SELECT * FROM candidates DISTRIBUTE BY user_id, game_id, season_id, slot)
 )
 SELECT user_id, game_id, season_id,
        min(deal_id) AS start_event_id,
@@ -138,7 +143,7 @@ def copy_table(table: Table, source: Warehouse, target: Warehouse) -> None:
     partitions = source.revision(table).partitions
     copied = {f"copy of {sha256(' '.join(partitions).encode()).hexdigest()}": 1}
     if not (partitions and target.have_reached(copied, table)):
-        target.replace(table, source.read(table), copied)
+        target.replace(table, source.read(table), copied, saved=True)
 
 
 def publish_round_durations(warehouse: Warehouse) -> None:
@@ -163,5 +168,9 @@ def _touched_since(warehouse: Warehouse, built_from: Progress, now: Progress) ->
     """
     if built_from.get(_OTHER_CHANGES) == now[_OTHER_CHANGES]:
         return touched_viewers(warehouse.read(EVENT_CHANGES, after=built_from[_CHANGE_LOG]))
-    changes = warehouse.changes_since(EVENTS, built_from.get(_EVENT_LOG, 0))
+    built = built_from.get(_EVENT_LOG, 0)
+    if warehouse.has_only_grown(EVENTS, built):
+        changes = warehouse.read(EVENTS, after=built)
+    else:
+        changes = warehouse.changes_since(EVENTS, built)
     return None if changes is None else changes.select(*VIEWER_KEY).distinct()

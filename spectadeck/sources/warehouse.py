@@ -139,6 +139,11 @@ class Warehouse:
         sides = (self._scan(table, sorted(side)) for side in (before - now, now - before))
         return row_differences(*(rows.selectExpr(*_quoted(table.columns)) for rows in sides))
 
+    def has_only_grown(self, table: Table, number: int) -> bool:
+        """Whether the table had partitions at revision `number`, and still has all of them."""
+        before = set(self._revision_at(table, number).partitions)
+        return bool(before) and before <= set(self.revision(table).partitions)
+
     def attach(self, table: Table, path: str) -> None:
         """Make Parquet data kept elsewhere readable under the table's name. It is never changed."""
         self.spark.sql(

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from spectadeck.operators import key_sets
 from spectadeck.operators.integrity import mark_key_violations, rejected
-from spectadeck.plans import deliveries, lookups, purge
+from spectadeck.operators.rounds import prediction_rounds
+from spectadeck.plans import deliveries, lookups, publishing, purge
 from spectadeck.plans.exporting import export_tables
 from spectadeck.plans.loading import load_table, quarantine_of
 from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS
+from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HAND_FILES, Stage
+from spectadeck.sources.warehouse import MIN_FILE_ROWS_SETTING
 from tests.helpers import assert_same_rows, frame, put, settings, tuples
 
 COUNT = 4000
@@ -171,3 +174,19 @@ def test_hand_lines_are_not_shuffled_to_find_their_events(spark, tmp_path, fille
     assert sum(size > COUNT / 2 for size in sizes) == 1, "only storing them in order shuffles them"
     faults = tuples(filled.read(quarantine_of(HANDS)), "line_no", "line_text", "fault")
     assert faults == [(n + 2, lines[n], "unknown_event") for n in range(8)]
+
+
+def test_the_view_shuffles_the_plays_once(spark, filled):
+    publishing.publish_round_durations(filled)
+    view = spark.table(filled.full_name(publishing.ROUND_DURATIONS_VIEW))
+    assert sum(size >= COUNT for size in shuffle_sizes(view)) == 1
+    assert_same_rows(view, prediction_rounds(filled.read(EVENTS)).select(*view.columns))
+
+
+def test_a_copy_is_shuffled_only_to_avoid_small_files(spark, filled):
+    for min_rows, shuffled in [(100, 0), (COUNT, COUNT)]:
+        staging = scratch_warehouse(spark)
+        with settings(spark, {MIN_FILE_ROWS_SETTING: str(min_rows)}), shuffles_of_writes() as sizes:
+            publishing.copy_table(EVENTS, filled, staging)
+        assert max(sizes) == shuffled
+        assert_same_rows(staging.read(EVENTS), filled.read(EVENTS))
