@@ -139,14 +139,14 @@ def _tag_closing(events: DataFrame, rules: RoundRules) -> Timeline:
     """Add `closing`: the outcome with the smallest id at or after each event's time."""
     # Within an instant, outcomes come last and the smallest id last of all, so that looking
     # ahead from any event finds it.
-    ordered = events.withColumns(
-        {
-            "settles": F.coalesce(has_type(*rules.outcomes) & rules.is_placed(), F.lit(False)),
-            "falling_id": F.bitwise_not("event_id"),
-        }
-    )
+    ties = {
+        "settles": F.coalesce(has_type(*rules.outcomes) & rules.is_placed(), F.lit(False)),
+        "falling_id": F.bitwise_not("event_id"),
+    }
     outcome = F.struct("event_id", rules.time, "message_type_id", "message_type")
-    timeline = _cut_between_rounds(ordered, rules.keys, (rules.time, "settles", "falling_id"))
+    timeline = _cut_between_rounds(events.withColumns(ties), rules.keys, (rules.time, *ties))
+    # Deriving the tie-breakers again is cheaper than shuffling them.
+    timeline = timeline.distributed().with_columns(**ties)
     tagged = timeline.onward(closing=smallest(F.when(F.col("settles"), outcome)))
     return tagged.with_columns(closing=F.when(all_present([rules.time]), F.col("closing")))
 

@@ -57,6 +57,10 @@ class Timeline:
         """
         return replace(self, saved_busy_rows=saved(self._busy_rows)) if self.is_cut else self
 
+    def distributed(self) -> Timeline:
+        """Shuffle the rows here, so that the columns derived next need not travel with them."""
+        return replace(self, sliced_rows=self.sliced_rows.repartition(*self._partition))
+
     def where(self, condition: Column | str) -> Timeline:
         return self._then(lambda rows: rows.where(condition))
 

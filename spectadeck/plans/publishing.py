@@ -8,7 +8,8 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from spectadeck.operators.joins import join_null_safe, row_differences
+from spectadeck.operators.joins import row_differences
+from spectadeck.operators.key_sets import KeySet
 from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.operators.sessions import viewing_sessions, viewing_sessions_corrected
 from spectadeck.plans.deliveries import EVENT_CHANGES, touched_viewers, unlogged_changes
@@ -130,10 +131,10 @@ def refresh(warehouse: Warehouse, model: Model) -> None:
         publish(warehouse, model)
         return
     with Scratch(warehouse.spark) as scratch:
-        touched = scratch.save(touched)
+        viewers = KeySet.of(scratch.save(touched))
         events = warehouse.read(EVENTS).select(*model.reads)
-        events = scratch.save(join_null_safe(events, touched, VIEWER_KEY, "left_semi"))
-        stored = join_null_safe(warehouse.read(model.table), touched, VIEWER_KEY, "left_semi")
+        events = scratch.save(viewers.matching(events), compact=True)
+        stored = viewers.matching(warehouse.read(model.table))
         changes = scratch.save(row_differences(stored, model.build(events)))
         warehouse.apply_differences(model.table, changes, now)
 

@@ -19,7 +19,7 @@ from spectadeck.operators.rounds import prediction_rounds
 from spectadeck.plans import deliveries, lookups, publishing, purge
 from spectadeck.plans.exporting import export_tables
 from spectadeck.plans.loading import load_table, quarantine_of
-from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS
+from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS, ROUNDS
 from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HAND_FILES, Stage
@@ -190,3 +190,21 @@ def test_a_copy_is_shuffled_only_to_avoid_small_files(spark, filled):
             publishing.copy_table(EVENTS, filled, staging)
         assert max(sizes) == shuffled
         assert_same_rows(staging.read(EVENTS), filled.read(EVENTS))
+
+
+def test_a_refresh_shuffles_only_the_touched_viewers(spark, filled):
+    publishing.publish(filled, publishing.ROUNDS_MODEL)
+    corrected = events_of(spark).where("event_id % 400 = 1").fillna("late", ["message_type"])
+    deliveries.merge_events(filled, as_receipts(corrected), "corrections")
+    with shuffles_of_writes() as sizes:
+        publishing.refresh(filled, publishing.ROUNDS_MODEL)
+
+    assert max(sizes) < COUNT / 8
+    assert filled.read(ROUNDS).where("outcome = 'late'").count() == 10
+    assert_same_rows(filled.read(ROUNDS), prediction_rounds(filled.read(EVENTS)))
+
+
+def test_rounds_shuffle_no_derived_columns(filled):
+    plan = executed_plan(prediction_rounds(filled.read(EVENTS)))
+    shuffled = re.search(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)[1]
+    assert set(re.findall(r"(\w+)#", shuffled)) == set(publishing.ROUNDS_MODEL.reads)
