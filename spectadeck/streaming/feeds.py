@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spectadeck.schema import Table
+from spectadeck.sources.parquet import write_compact
 from spectadeck.sources.paths import escape_wildcards
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import ANY_FILE_AGE
@@ -33,7 +34,7 @@ def replay(
     spark = rows.sparkSession
     files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
     folder = scratch / table.name
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(folder))
+    write_compact(rows.repartitionByRange(batches * files_per_batch, *order), str(folder))
     # File names follow the ranges, but a stream takes files by their modification time.
     for place, name in enumerate(folder.names(), start=1):
         (folder / name).set_modified(place * 1000)

@@ -24,9 +24,14 @@ class Arrivals:
     weeks: frozenset[str]
 
 
-def record(warehouse: Warehouse, history: Table, rows: DataFrame, progress: Progress) -> Arrivals:
-    """Append a batch to a job's own history table, once, and return it as stored."""
-    warehouse.append(history, rows, progress)
+def record(
+    warehouse: Warehouse, history: Table, rows: DataFrame, progress: Progress, saved: bool = False
+) -> Arrivals:
+    """Append a batch to a job's own history table, once, and return it as stored.
+
+    `saved` says that `rows` are cheap to read again, as for `Warehouse.append`.
+    """
+    warehouse.append(history, rows, progress, saved)
     revision = warehouse.revision(history)
     partitions = revision.select(after=revision.number - 1)
     weeks = frozenset(partition_values(partition)["week"] for partition in partitions)

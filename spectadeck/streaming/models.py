@@ -102,15 +102,16 @@ def live_rounds(events: DataFrame, warehouse: Warehouse) -> StreamingJob:
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         (number,) = progress.values()
-        new_plays = record(warehouse, PLAYS, batch, progress).rows
+        new_plays = record(warehouse, PLAYS, batch, progress, saved=True).rows
         warehouse.append(_PLAY_DAYS, _play_days(new_plays, number), progress)
         days = having_keys_of(warehouse.read(_PLAY_DAYS), new_plays, VIEWER_KEY)
         with Scratch(warehouse.spark) as scratch:
             stretches = scratch.save(_stretches_to_replay(days, number))
             weeks = _weeks_of(stretches)
-            plays = scratch.save(_within(warehouse.read(PLAYS, week=weeks), EVENT_TIME, stretches))
+            plays = _within(warehouse.read(PLAYS, week=weeks), EVENT_TIME, stretches)
+            plays = scratch.save(plays, compact=True)
             stored = _within(warehouse.read(LIVE_ROUNDS, week=weeks), "round_end", stretches)
-            changes = scratch.save(row_differences(stored, prediction_rounds(plays)))
+            changes = scratch.save(row_differences(stored, prediction_rounds(plays)), compact=True)
             warehouse.apply_differences(LIVE_ROUNDS, changes, progress, week=weeks)
 
     feed = events.where(STANDARD_RULES.is_play()).select(*PLAYS.columns)

@@ -24,6 +24,8 @@ from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HAND_FILES, Stage
 from spectadeck.sources.warehouse import MIN_FILE_ROWS_SETTING
+from spectadeck.streaming.feeds import replay
+from spectadeck.streaming.models import PLAYS, live_rounds
 from tests.helpers import assert_same_rows, frame, put, settings, tuples
 
 COUNT = 4000
@@ -208,3 +210,14 @@ def test_rounds_shuffle_no_derived_columns(filled):
     plan = executed_plan(prediction_rounds(filled.read(EVENTS)))
     shuffled = re.search(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)[1]
     assert set(re.findall(r"(\w+)#", shuffled)) == set(publishing.ROUNDS_MODEL.reads)
+
+
+def test_a_batch_of_live_rounds_shuffles_no_earlier_rounds(spark, warehouse):
+    job = live_rounds(replay(events_of(spark), EVENTS, EVENTS.key, Scratch(spark)), warehouse)
+    with settings(spark, {MIN_FILE_ROWS_SETTING: "10"}):
+        with shuffles_of_writes(f"/{PLAYS.name}/") as plays:
+            with shuffles_of_writes(f"/{job.table.name}/") as rounds:
+                live = job.catch_up()
+
+    assert max(plays) == 0 and max(rounds) < COUNT / 4
+    assert tuples(live) == tuples(prediction_rounds(events_of(spark)))
