@@ -13,6 +13,7 @@ for a retention job. A table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left
@@ -43,6 +44,11 @@ DEFAULT_TASKS_PER_PIECE = 32
 MIN_FILE_ROWS_SETTING = "spark.spectadeck.minFileRows"
 DEFAULT_MIN_FILE_ROWS = 50_000
 
+# A task sorts about this many rows of a sorted table. Spark would size the tasks by their shuffled
+# bytes, but narrow rows take many times as much memory as they do compressed.
+SORT_ROWS_SETTING = "spark.spectadeck.sortRows"
+DEFAULT_SORT_ROWS = 1_000_000
+
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -397,7 +403,7 @@ def _laid_out(
     rows = union_all(map(typed, unplaced))
     if table.sorted_by:
         order = list(map(F.asc_nulls_last, table.sorted_by))
-        rows = in_pieces(rows.repartitionByRange(*table.partition_by, *order))
+        rows = in_pieces(_in_ranges(rows, [*table.partition_by, *order], saved))
         return union_all([rows.sortWithinPartitions(*table.partition_by, "piece", *order), *parts])
     if table.partition_by and not (saved and _fills_files(rows, list(table.partition_by))):
         # Unlike repartition, this spreads a large partition over several tasks.
@@ -405,6 +411,16 @@ def _laid_out(
     return union_all([in_pieces(rows), *parts])
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], saved: bool) -> DataFrame:
+    """`rows` in consecutive ranges of `order`, whose size is bounded if the rows are `saved`."""
+    limit = _setting(rows, SORT_ROWS_SETTING, DEFAULT_SORT_ROWS)
+    ranges = math.ceil(rows.count() / limit) if saved else 0
+    if ranges <= 1:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(ranges, cores), *order)
+
+
 def _fills_files(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """Whether the files are large enough if every task writes the rows that it reads."""
     files = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", *partition_by).count()

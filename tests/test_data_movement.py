@@ -23,7 +23,7 @@ from spectadeck.schema import CARDS, EVENTS, GAME_SEASONS, HANDS, ROUNDS
 from spectadeck.sources.dataset import scratch_warehouse
 from spectadeck.sources.scratch import Scratch
 from spectadeck.sources.stage import HAND_FILES, Stage
-from spectadeck.sources.warehouse import MIN_FILE_ROWS_SETTING
+from spectadeck.sources.warehouse import MIN_FILE_ROWS_SETTING, SORT_ROWS_SETTING
 from spectadeck.streaming.feeds import replay
 from spectadeck.streaming.models import PLAYS, live_rounds
 from tests.helpers import assert_same_rows, frame, put, settings, tuples
@@ -221,3 +221,13 @@ def test_a_batch_of_live_rounds_shuffles_no_earlier_rounds(spark, warehouse):
 
     assert max(plays) == 0 and max(rounds) < COUNT / 4
     assert tuples(live) == tuples(prediction_rounds(events_of(spark)))
+
+
+def test_a_task_sorts_a_bounded_number_of_rows_even_of_one_card(spark, warehouse):
+    hands = hands_of(spark).replace(list(range(7)), 5, ["card_id"])
+    warehouse.replace(HANDS, hands)
+    with settings(spark, {SORT_ROWS_SETTING: "100"}):
+        lookup = lookups.cluster(warehouse, HANDS, "card_id")
+
+    assert max(file.num_rows for file in footers(warehouse.read(lookup.copy))) <= 200
+    assert tuples(lookups.look_up(warehouse, lookup, "card_id", 5)) == tuples(hands)
